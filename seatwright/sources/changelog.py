@@ -1,0 +1,88 @@
+"""Keyed tables that are updated batch by batch, at a cost that follows the batch and not the table.
+
+A batch is one release holding the new version of each row that it touched. Reading takes the latest
+version of every key. Now and then a release holds the whole table again, so that reads stay short.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seatwright.operators.frames import extend, stack, summary_frame
+from seatwright.sources.releases import ReleaseStore
+
+REMOVED = "_removed"
+"""A changed row in which this column is true takes its key out of the table."""
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    columns: str
+    key: Sequence[str]
+
+
+class ChangeLog:
+    """Several keyed tables at one location, which change together or not at all."""
+
+    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, KeyedTable], compact_after: int = 16):
+        self._spark = spark
+        self._store = ReleaseStore(spark, location)
+        self._tables = tables
+        self._compact_after = compact_after
+
+    def has_applied(self, number: int) -> bool:
+        latest = self._store.current()
+        return latest is not None and latest.number >= number
+
+    def upsert(self, number: int, changes: Mapping[str, DataFrame]) -> None:
+        """Apply batch ``number``, given as at most one row per key and table. A repeated batch is ignored."""
+        if self.has_applied(number):
+            return
+        written = {}
+        for table, rows in changes.items():
+            rows = rows if REMOVED in rows.columns else extend(rows, **{REMOVED: "false"})
+            rows = extend(rows, _version=f"{number}L")
+            parts = self._parts(table)
+            if not parts:
+                written[table] = rows.where(f"NOT {REMOVED}")
+            elif len(parts) >= self._compact_after:
+                written[table] = self._latest(table, stack(self._scan(table, parts), rows))
+            else:
+                written[f"{table}.changes"] = rows
+        self._store.publish(written, number)
+
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or only those that agree with a row of ``matching`` in all its columns.
+
+        Those columns must never change for a key, because rows are matched before their versions are merged.
+        """
+        parts = self._parts(table)
+        if not parts:
+            return summary_frame(self._spark, [], self._tables[table].columns)
+        rows = self._scan(table, parts)
+        if matching is not None:
+            wanted = matching.toDF(*(f"_wanted_{column}" for column in matching.columns))
+            agrees = " AND ".join(f"{column} <=> _wanted_{column}" for column in matching.columns)
+            rows = rows.join(wanted, F.expr(agrees), "left_semi")
+        return (self._latest(table, rows) if len(parts) > 1 else rows).drop(REMOVED, "_version")
+
+    def _parts(self, table: str) -> list[str]:
+        """The folders from the newest changes back to the last whole copy of the table."""
+        parts = []
+        for release in self._store.history():
+            if release.holds(table):
+                return [*parts, f"{release.path}/{table}"]
+            if release.holds(f"{table}.changes"):
+                parts.append(f"{release.path}/{table}.changes")
+        return parts
+
+    def _scan(self, table: str, parts: list[str]) -> DataFrame:
+        return self._spark.read.load(parts, "parquet", f"{self._tables[table].columns}, {REMOVED} BOOLEAN, _version BIGINT")
+
+    def _latest(self, table: str, versions: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._tables[table].key)} ORDER BY _version DESC)"
+        return extend(versions, _age=age).where(f"_age = 1 AND NOT {REMOVED}").drop("_age")
