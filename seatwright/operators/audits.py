@@ -34,7 +34,7 @@ def judge_seats(seats: DataFrame, students: DataFrame, classes: DataFrame) -> Da
     offered = classes.selectExpr("turma_id", "escola_id AS class_school", "serie_id AS class_grade", "aberta <=> 1 AS is_open")
     known = lookup(seats, students, ["kind", "id"], spread_by="turma_id")
     return extend(
-        lookup(known, offered, ["turma_id"], key_counts=seats.groupBy("turma_id").count()),
+        lookup(known, offered, ["turma_id"], counted_by=seats),
         verdict="""CASE WHEN escola_id IS NULL THEN 'not_on_roster'
                         WHEN is_open IS NULL THEN 'unknown_class'
                         WHEN NOT (class_school <=> escola_id AND class_grade <=> serie_id) THEN 'wrong_cell'
@@ -130,5 +130,5 @@ def overtaken(applicants: DataFrame, extent: Extent | None = None) -> DataFrame:
     timed = applicants.withColumn("minute", epoch_minute("data_inscricao"))
     # Latest first, and on equal times the unseated first, so that a tie never counts as overtaking.
     latest_first = ["-(minute * 60 + second(data_inscricao))", "seated", "id"]
-    counted = running_totals(timed, CELL, latest_first, {"overtaken_by": "INT(seated)"}, extent)
+    counted = running_totals(timed, CELL, latest_first, {"overtaken_by": "INT(seated)"}, extent, stored=False)
     return counted.where("NOT seated AND overtaken_by > 0").selectExpr("id", *CELL, "data_inscricao", "overtaken_by")

@@ -101,13 +101,11 @@ def with_region(rows: DataFrame, schools: DataFrame, spread_by: str = "id") -> D
     return lookup(rows, schools, ["escola_id"], spread_by=spread_by)
 
 
-def with_name_stem(
-    rows: DataFrame, schools: DataFrame, regions: DataFrame, grades: DataFrame, spread_by: str = "escola_id, serie_id"
-) -> DataFrame:
+def with_name_stem(cells: DataFrame, schools: DataFrame, regions: DataFrame, grades: DataFrame) -> DataFrame:
     """Add ``stem``: the region's name and the initial of the grade's, or null if either is missing."""
-    named = with_region(rows, schools, spread_by)
-    named = lookup(named, regions.selectExpr("regiao_id", "nome AS region"), ["regiao_id"], spread_by=spread_by)
-    named = lookup(named, grades.selectExpr("serie_id", "nome AS grade"), ["serie_id"], spread_by=spread_by)
+    named = with_region(cells, schools, spread_by="serie_id")
+    named = lookup(named, regions.selectExpr("regiao_id", "nome AS region"), ["regiao_id"], spread_by="escola_id")
+    named = lookup(named, grades.selectExpr("serie_id", "nome AS grade"), ["serie_id"], spread_by="escola_id")
     return extend(named, stem="concat(region, '_', left(grade, 1))")
 
 

@@ -19,17 +19,21 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     spread_by: str = "id",
-    key_counts: DataFrame | None = None,
+    counted_by: str | DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or a few, per key.
 
     A table within the session's broadcast threshold is broadcast by Spark, and the rows do not move.
     A larger one is joined through a shuffle in which frequent keys are salted by ``spread_by``, an
-    expression that varies within a key. ``key_counts`` (the keys and ``count``) saves counting them.
+    expression that varies within a key. Finding them takes a pass over the rows, unless ``counted_by``
+    gives a cheaper way: the table's own count of each key's rows, or a simpler frame with the same keys.
     """
     if _is_broadcastable(table):
         return rows.join(table, list(keys), how)
-    counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+    if isinstance(counted_by, str):
+        counts = table.selectExpr(*keys, f"{counted_by} AS count").distinct()
+    else:
+        counts = (counted_by or rows).groupBy(*keys).count()
     salts = _hot_keys(counts, keys, group_rows(rows.sparkSession))
     if salts is None:
         return rows.join(table, list(keys), how)

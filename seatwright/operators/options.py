@@ -51,7 +51,7 @@ def plannable(cells: DataFrame) -> DataFrame:
 
 def queue_by_cell(queue: DataFrame, cells: DataFrame) -> DataFrame:
     """Give every queued applicant the columns of their cell, which must include ``applicants``."""
-    return lookup(queue, cells, CELL, key_counts=cells.selectExpr(*CELL, "applicants AS count").distinct())
+    return lookup(queue, cells, CELL, counted_by="applicants")
 
 
 def with_classes_and_cost(choices: DataFrame, settings: Settings) -> DataFrame:

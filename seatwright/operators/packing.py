@@ -92,6 +92,6 @@ def with_slot(rows: DataFrame, size: str | int, ordinal: str) -> DataFrame:
 
 def place_blocks(blocks: DataFrame, cells: DataFrame, extent: Extent | None = None) -> DataFrame:
     """Add each block's ``slot``, and the columns of its cell."""
-    numbered = running_totals(blocks, [*CELL, "size"], ["cluster"], {"ordinal": "1"}, extent)
-    laid_out = lookup(numbered, cells, CELL, spread_by="cluster", key_counts=cells.selectExpr(*CELL, "blocks AS count"))
+    numbered = running_totals(blocks, [*CELL, "size"], ["cluster"], {"ordinal": "1"}, extent, stored=False)
+    laid_out = lookup(numbered, cells, CELL, spread_by="cluster", counted_by="blocks")
     return with_slot(laid_out, "size", "ordinal").drop("ordinal")

@@ -64,8 +64,7 @@ def person_clusters(students: DataFrame, forms: DataFrame) -> DataFrame:
     components = connected_components(links.where("node <> other").selectExpr("node AS a", "other AS b").distinct())
     members = lookup(links, components, ["node"], spread_by="cod").selectExpr("cod", "coalesce(component, node) AS root")
     clusters = materialize(aggregate(members, ["root"], person="min(cod)", records="count(*)"), "clusters")
-    sizes = clusters.selectExpr("root", "records AS count")
-    labelled = lookup(members, clusters, ["root"], spread_by="cod", key_counts=sizes)
+    labelled = lookup(members, clusters, ["root"], spread_by="cod", counted_by="records")
     return records.join(labelled, "cod", "left").selectExpr(
         "cod", "coalesce(person, cod) AS person", "coalesce(records, 1) AS records"
     )
@@ -94,7 +93,7 @@ def probable_matches(students: DataFrame, forms: DataFrame, threshold: float = 0
     # The anchor has a person number and a name if any member does, and is enrolled if any of those is.
     best = "max(struct(cpf IS NOT NULL AS numbered, name IS NOT NULL AS named, cod, cpf, name))"
     anchors = materialize(aggregate(members, group, anchor=best, count="count(*)").where("count > 1"), "anchors")
-    met = lookup(members, anchors.drop("count"), group, "inner", spread_by="cod", key_counts=anchors)
+    met = lookup(members, anchors, group, "inner", spread_by="cod", counted_by="count")
     unresolved = met.where("cod <> anchor.cod AND NOT coalesce(cpf = anchor.cpf, false)")
     pairs = aggregate(unresolved, ["cod", "cpf", "name", "anchor"], fields="sort_array(collect_set(field))")
 
@@ -127,7 +126,7 @@ def _group_members(profiles: DataFrame) -> DataFrame:
         one_number="sum(numbered) = sum(uses) AND min(low) = max(high)",
     )
     telling = materialize(usage.where(f"count > 1 AND NOT one_number AND names <= {PLACEHOLDER_USES}"), "contacts")
-    sharing = lookup(uses, telling.selectExpr(*contact, "names"), contact, "inner", "cod", key_counts=telling)
+    sharing = lookup(uses, telling.selectExpr(*contact, "names"), contact, "inner", spread_by="cod")
     by_name = F.when(F.expr("names > 1"), one_letter_variants("name")).otherwise(F.array("name"))
     variants = F.when(F.expr("field = 'phone'"), F.array(F.lit(""))).otherwise(by_name)
     return sharing.withColumn("variant", F.explode(variants)).where("variant IS NOT NULL").drop("names")

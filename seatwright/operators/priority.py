@@ -20,6 +20,10 @@ QUEUE_ORDER = ["data_inscricao", "id"]
 # 16,384 minutes, about eleven days. The years 1 to 9999 hold fewer than 330,000 periods.
 _PERIOD = "shiftright(minute, 14)"
 
+# Up to four years of minutes, some 100 MB, are broadcast once that spares a shuffle of ten times the rows.
+_MAX_BROADCAST_MINUTES = 2_100_000
+_BROADCAST_PAYS_FROM = 10
+
 
 @dataclass(frozen=True)
 class SignupIndex:
@@ -31,6 +35,7 @@ class SignupIndex:
 
     minutes: DataFrame
     periods: DataFrame
+    minute_count: int
     applicants: int
 
     @classmethod
@@ -41,33 +46,31 @@ class SignupIndex:
             seconds="bit_or(shiftleft(1L, second(data_inscricao)))",
             people="count(*)",
         )
-        latest_first = f"OVER (PARTITION BY {_PERIOD} ORDER BY minute DESC)"
-        counted = used.selectExpr(
-            "minute",
-            "seconds",
-            f"sum(bit_count(seconds)) {latest_first} AS times_from_minute",
-            f"sum(people) {latest_first} AS people_from_minute",
-            f"lead(minute) {latest_first} IS NULL AS starts_period",
-        )
-        minutes = materialize(counted, "signup-minutes")
+        latest_first = f"OVER (PARTITION BY {_PERIOD} ORDER BY minute DESC ROWS UNBOUNDED PRECEDING)"
+        later = f"sum(bit_count(seconds)) {latest_first} - bit_count(seconds)"
+        minutes = materialize(used.selectExpr("*", f"{_PERIOD} AS period", f"{later} AS later_in_period"), "minutes")
 
-        totals = minutes.where("starts_period").selectExpr(_PERIOD, "times_from_minute", "people_from_minute")
+        totals = aggregate(minutes, ["period"], times="sum(bit_count(seconds))", rows="count(*)", people="sum(people)")
         periods = sorted(totals.collect(), reverse=True)
-        later = accumulate((times for _, times, _ in periods), initial=0)
-        offsets = zip((period for period, _, _ in periods), later)
+        offsets = zip((row.period for row in periods), accumulate((row.times for row in periods), initial=0))
         return cls(
-            minutes.selectExpr("minute", "seconds", "times_from_minute - bit_count(seconds) AS later_in_period"),
+            minutes.drop("period", "people"),
             summary_frame(applicants.sparkSession, offsets, "period BIGINT, in_later_periods BIGINT"),
-            sum(people for _, _, people in periods),
+            minute_count=sum(row.rows for row in periods),
+            applicants=sum(row.people for row in periods),
         )
 
     def rank(self, applicants: DataFrame) -> DataFrame:
         """Add ``signup_rank``, the number of distinct times at or after the row's, and ``peso_inscricao``."""
-        indexed = lookup(applicants.withColumn("minute", epoch_minute("data_inscricao")), self.minutes, ["minute"])
-        dated = indexed.join(F.broadcast(self.periods), F.expr(f"{_PERIOD} = period"), "left")
+        timed = applicants.withColumn("minute", epoch_minute("data_inscricao"))
+        if self.minute_count <= min(_MAX_BROADCAST_MINUTES, self.applicants // _BROADCAST_PAYS_FROM):
+            indexed = timed.join(F.broadcast(self.minutes), "minute", "left")
+        else:
+            indexed = lookup(timed, self.minutes, ["minute"])
         rank = "(in_later_periods + later_in_period + bit_count(shiftright(seconds, second(data_inscricao))))"
-        ranked = extend(dated, signup_rank=rank, peso_inscricao=f"{rank} / {max(self.applicants, 1)}D")
-        return ranked.drop(*self.minutes.columns, *self.periods.columns)
+        return indexed.join(F.broadcast(self.periods), F.expr(f"{_PERIOD} = period"), "left").selectExpr(
+            *applicants.columns, f"{rank} AS signup_rank", f"{rank} / {max(self.applicants, 1)}D AS peso_inscricao"
+        )
 
 
 def queue(applicants: DataFrame, extent: Extent | None = None) -> DataFrame:
@@ -76,5 +79,7 @@ def queue(applicants: DataFrame, extent: Extent | None = None) -> DataFrame:
 
 
 def ranked_queue(ranked: DataFrame, extent: Extent | None = None) -> DataFrame:
-    """Add ``queue_place`` and ``rank_total``, the sign-up ranks summed up to that place."""
-    return running_totals(ranked, CELL, QUEUE_ORDER, {"queue_place": "1", "rank_total": "signup_rank"}, extent)
+    """Each applicant's ``signup_rank``, ``queue_place`` and ``rank_total``, the ranks summed up to that place."""
+    needed = ranked.selectExpr(*CELL, *QUEUE_ORDER, "signup_rank")
+    totals = {"queue_place": "1", "rank_total": "signup_rank"}
+    return running_totals(needed, CELL, QUEUE_ORDER, totals, extent, stored=False)

@@ -25,7 +25,7 @@ def preferred_classes(eligible: DataFrame, blocks: DataFrame) -> DataFrame:
 def preferred_seats(eligible: DataFrame) -> DataFrame:
     """One seat for each applicant who has any: in an open class if possible, and in the least crowded."""
     loads = materialize(eligible.groupBy("turma_id").count(), "draft-loads")
-    seats = lookup(eligible.where(f"kind = '{APPLICANT}'"), loads, ["turma_id"], key_counts=loads)
+    seats = lookup(eligible.where(f"kind = '{APPLICANT}'"), loads, ["turma_id"], counted_by="count")
     return aggregate(seats, ["id", *CELL, "data_inscricao"], turma_id="min_by(turma_id, struct(NOT is_open, count, turma_id))")
 
 
@@ -63,7 +63,7 @@ def house_blocks(homeless: DataFrame, classes: DataFrame, class_size: int) -> Da
     items = materialize(items, "housing-items")
     counts = aggregate(items, CELL, count="count(*)", needed="count(size)").where("needed > 0")
     striped = extend(
-        lookup(items, counts, CELL, "inner", spread_by="item", key_counts=counts),
+        lookup(items, counts, CELL, "inner", spread_by="item"),
         stripe=f"pmod(xxhash64(item), ceil(count / {_STRIPE_ITEMS}))",
     )
     stripes = aggregate(

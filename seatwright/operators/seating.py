@@ -5,32 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from seatwright.operators.frames import aggregate, extend, stack, sums
-from seatwright.operators.joins import lookup
+from seatwright.operators.options import queue_by_cell
 from seatwright.operators.packing import FREE_SEAT, with_slot
 from seatwright.settings import Settings
 from seatwright.sources.schemas import BLOCK, CELL
 
-_SEAT = ["id", "has_cpf", *CELL, "salas", "slot", "ids_before + slot AS turma_id"]
+_SEAT = ["id", "has_cpf", *CELL, "slot", "ids_before + slot AS turma_id"]
 
 
 def seat_enrolled(enrolled: DataFrame, placed_blocks: DataFrame) -> DataFrame:
     """Seat every continuing student in their block's class. A block fits a class, so no key is large."""
-    classes = placed_blocks.selectExpr(*BLOCK, "salas", "ids_before", "slot")
+    classes = placed_blocks.selectExpr(*BLOCK, "ids_before", "slot")
     return enrolled.join(classes, BLOCK).selectExpr(*_SEAT, "cluster")
 
 
 def seat_applicants(queue: DataFrame, choices: DataFrame, numbered: DataFrame) -> DataFrame:
     """Seat the admitted applicants, in queue order, in the free seats from the cell's first class onwards."""
-    layouts = numbered.selectExpr(*CELL, "runs", "salas", "ids_before")
-    cells = choices.selectExpr(*CELL, "admitted").join(layouts, CELL)
-    queued = lookup(queue, cells, CELL, key_counts=numbered.selectExpr(*CELL, "applicants AS count"))
+    layouts = numbered.selectExpr(*CELL, "applicants", "runs", "ids_before")
+    queued = queue_by_cell(queue, layouts.join(choices.selectExpr(*CELL, "admitted"), CELL))
     return with_slot(queued.where("queue_place <= admitted"), FREE_SEAT, "queue_place").selectExpr(*_SEAT)
 
 
 def head_counts(*seat_lists: DataFrame) -> DataFrame:
     """One row per class in use. ``qtd_alunos`` counts only the students who have a ``cpf``."""
-    seats = stack(*(seats.drop("cluster") for seats in seat_lists))
-    return aggregate(seats, ["turma_id", *CELL, "salas", "slot"], seats="count(*)", qtd_alunos="count_if(has_cpf)")
+    return aggregate(stack(*seat_lists), ["turma_id", *CELL, "slot"], seats="count(*)", qtd_alunos="count_if(has_cpf)")
 
 
 def indicators(choices: DataFrame, settings: Settings) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from seatwright.operators.frames import aggregate, extend
 from seatwright.session import group_rows, shuffle_partitions
+from seatwright.sources.scratch import materialize
 
 _MAX_SHARDS = 8192
 _SHARDS_PER_PARTITION = 4
@@ -41,12 +42,13 @@ def running_totals(
     order: Sequence[str],
     totals: Mapping[str, str],
     extent: Extent | None = None,
+    stored: bool = True,
 ) -> DataFrame:
     """Add, for each entry of ``totals``, the sum of that whole-number expression up to and including the row.
 
     Sums restart in every group of ``keys``; without keys they run over the whole frame. ``order`` lists
-    ascending expressions that tell a group's rows apart. A total of ``"1"`` numbers the rows. The frame
-    may be scanned several times, so it should be stored or cheap.
+    ascending expressions that tell a group's rows apart. A total of ``"1"`` numbers the rows. Sharding
+    reads the frame three times, so one that is not ``stored`` yet is written out first if it comes to that.
     """
     spark = frame.sparkSession
     extent = extent or measure(frame, keys)
@@ -54,6 +56,7 @@ def running_totals(
     if keys and extent.largest_group <= max(group_rows(spark), extent.rows // partitions):
         return extend(frame, **{name: _running(value, keys, order) for name, value in totals.items()})
 
+    frame = frame if stored else materialize(frame, "sharded")
     sharded, cut_keys = _shard(frame, keys, order, extent.rows, min(_SHARDS_PER_PARTITION * partitions, _MAX_SHARDS))
     carried = _carried_totals(sharded, keys, totals, cut_keys)
     continues = _in_group_of_cut("_shard - 1", keys)
@@ -122,7 +125,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     if count <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
         return extend(frame, **{name: place}).where(f"{name} <= {count}")
-    return running_totals(frame, keys, order, {name: "1"}).where(f"{name} <= {count}")
+    return running_totals(materialize(frame, "groups"), keys, order, {name: "1"}).where(f"{name} <= {count}")
 
 
 def count_out(frame: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:

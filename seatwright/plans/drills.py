@@ -5,12 +5,13 @@ from __future__ import annotations
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seatwright.operators.frames import stack, summary_frame
 from seatwright.plans.plan import Plan
 from seatwright.plans.run import RESULT_TABLES, open_checked, publish_plan, run_plan
 from seatwright.session import concurrently
-from seatwright.sources.releases import ReleaseStore
+from seatwright.sources.releases import ReleaseStore, Rows
 from seatwright.sources.schemas import CELL
 from seatwright.sources.tables import Tables
 
@@ -22,10 +23,10 @@ class StoppedOnPurpose(Exception):
 class StoppingStore(ReleaseStore):
     """A store that lets a run write its first result table and then stops it."""
 
-    def write_table(self, release_path: str, table: str, frame: DataFrame) -> None:
+    def write_table(self, release_path: str, table: str, rows: Rows) -> StructType:
         if table != RESULT_TABLES[0]:
             raise StoppedOnPurpose(table)
-        super().write_table(release_path, table, frame)
+        return super().write_table(release_path, table, rows)
 
 
 def rehearse_replanning(spark: SparkSession, source: str | Tables, location: str) -> DataFrame:

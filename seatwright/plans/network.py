@@ -162,6 +162,10 @@ class Network:
         )
         return Summary(**totals.first().asDict())
 
+    def prepare(self) -> None:
+        """Work out the cells and the sign-up ranks, which do not depend on each other, side by side."""
+        concurrently(self.spark, lambda: self.summary, lambda: self.ranked_applicants)
+
     @stage
     def numbered_cells(self) -> DataFrame:
         return materialize(classes.number_candidates(self.cells, self.summary.cells), "numbered-cells")
@@ -180,8 +184,8 @@ class Network:
 
     @stage
     def ranked_queue(self) -> DataFrame:
-        ranked, extent = concurrently(self.spark, lambda: self.ranked_applicants, lambda: self._queue_extent)
-        return priority.ranked_queue(ranked, extent)
+        self.prepare()
+        return priority.ranked_queue(self.ranked_applicants, self._queue_extent)
 
     def placed_blocks(self) -> DataFrame:
         extent = Extent(self.summary.blocks, self.summary.most_blocks)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 
 from seatwright.functions.scoring import SCORE_TYPE
 from seatwright.operators import classes, rosters, seating
-from seatwright.operators.frames import extend
+from seatwright.operators.frames import aggregate, extend, summary_frame, sums
+from seatwright.operators.joins import lookup
 from seatwright.operators.options import plannable
 from seatwright.plans.network import Network
 from seatwright.plans.stage import stage
@@ -64,7 +67,7 @@ class Plan:
     @stage
     def _choices_and_gap(self) -> tuple[DataFrame, int]:
         network = self.network
-        concurrently(network.spark, lambda: network.summary, lambda: network.ranked_applicants)
+        network.prepare()
         if not self.feasible:
             nothing = dict.fromkeys(("admitted", "classes", "cost", "wanted"), "0L")
             return extend(plannable(network.cells).where("false"), **nothing, score=f"CAST(0 AS {SCORE_TYPE})"), 0
@@ -87,6 +90,22 @@ class Plan:
     def stored_choices(self) -> DataFrame:
         return materialize(self.choices, "choices")
 
+    @stage
+    def score(self) -> int:
+        return int(aggregate(self.stored_choices, [], **sums("score")).first()[0])
+
+    @property
+    def objective(self) -> float:
+        return self.network.weights.objective(self.score)
+
+    def report(self) -> DataFrame:
+        """One row on how good the plan is: its score and objective, and how far from the best it can be."""
+        return summary_frame(
+            self.network.spark,
+            [(self.budget, Decimal(self.score), Decimal(self.score + self.gap), self.objective, self.gap == 0)],
+            f"budget BIGINT, score {SCORE_TYPE}, upper_bound {SCORE_TYPE}, objective DOUBLE, proven_optimal BOOLEAN",
+        )
+
     def _choices_and_numbering(self) -> list[DataFrame]:
         return concurrently(self.network.spark, lambda: self.stored_choices, lambda: self.network.numbered_cells)
 
@@ -96,32 +115,41 @@ class Plan:
         cells = numbered.selectExpr(*CELL, "candidates", "ids_before").join(choices.selectExpr(*CELL, "classes"), CELL)
         return classes.candidate_slots(cells).selectExpr("turma_id", *CELL, "slot", "slot <= classes AS opened")
 
+    @stage
     def enrolled_seats(self) -> DataFrame:
         placed = self.network.placed_blocks()
         return self.if_feasible(seating.seat_enrolled(self.network.enrolled, placed))
 
+    @stage
     def applicant_seats(self) -> DataFrame:
         choices, numbered = self._choices_and_numbering()
         return seating.seat_applicants(self.network.queue, choices, numbered)
 
     def seat_lists(self) -> list[DataFrame]:
         """The seats of the enrolled students and those of the applicants."""
-        return concurrently(self.network.spark, self.enrolled_seats, self.applicant_seats)
+        return concurrently(self.network.spark, lambda: self.enrolled_seats, lambda: self.applicant_seats)
 
-    def placed_enrolled(self, seats: DataFrame) -> DataFrame:
-        """The table ``sol_alunos`` for the enrolled students' seats."""
-        return rosters.with_details(seats, self.network.tables["aluno"]).selectExpr(*_SEAT_COLUMNS)
+    def placed_enrolled(self) -> DataFrame:
+        """The table ``sol_alunos``."""
+        return rosters.with_details(self.enrolled_seats, self.network.tables["aluno"]).selectExpr(*_SEAT_COLUMNS)
 
-    def admitted_applicants(self, seats: DataFrame) -> DataFrame:
-        """The table ``sol_priorizacao_formulario`` for the applicants' seats."""
-        detailed = rosters.with_details(seats, self.network.tables["formulario_inscricao"])
+    def admitted_applicants(self) -> DataFrame:
+        """The table ``sol_priorizacao_formulario``."""
+        detailed = rosters.with_details(self.applicant_seats, self.network.tables["formulario_inscricao"])
         return detailed.selectExpr(*_SEAT_COLUMNS, "CAST(NULL AS INT) AS status_id")
 
-    def opened_classes(self, *seat_lists: DataFrame) -> DataFrame:
+    def opened_classes(self) -> DataFrame:
         """The table ``sol_turmas``. A plan opens no empty class, so its seats name all of them."""
         tables = self.network.tables
+
+        def name_cells() -> DataFrame:
+            cells = classes.with_name_stem(self.network.cells, tables["escola"], tables["regiao"], tables["serie"])
+            most_classes = "min_classes + applicants DIV class_size AS most_classes"
+            return materialize(cells.selectExpr(*CELL, "salas", "stem", most_classes), "name-stems")
+
+        seat_lists, stems = concurrently(self.network.spark, self.seat_lists, name_cells)
         counted = seating.head_counts(*seat_lists)
-        named = classes.with_name_stem(counted, tables["escola"], tables["regiao"], tables["serie"], "turma_id")
+        named = lookup(counted, stems, CELL, spread_by="turma_id", counted_by="most_classes")
         return classes.describe_classes(named, self.network.settings).selectExpr(
             "turma_id", "nome", *CELL, "qtd_alunos", *classes.STAFFING, "aprova"
         )

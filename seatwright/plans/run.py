@@ -9,14 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from seatwright.operators import quality, seating
-from seatwright.operators.frames import aggregate, sums
 from seatwright.operators.options import OPTION
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.session import concurrently
 from seatwright.sources.releases import Release, ReleaseStore
 from seatwright.sources.schemas import CELL, PLANNING_TABLES
-from seatwright.sources.scratch import materialize
 from seatwright.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,12 +25,10 @@ ALLOCATION_COLUMNS = [*CELL, "enrolled", *OPTION]
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run did. ``release``, ``score`` and ``objective`` are None if the plan was infeasible."""
+    """What a run did. ``release`` holds the published tables, and is None if the plan was infeasible."""
 
     plan: Plan
     release: Release | None = None
-    score: int | None = None
-    objective: float | None = None
 
     @property
     def status(self) -> str:
@@ -65,13 +61,11 @@ def run_plan(
 def open_checked(spark: SparkSession, source: str | Tables, overrides: Mapping[str, int] | None = None) -> Network:
     """Open a network after checking the schemas, all nine settings and the ids of its seven tables."""
     tables = source if isinstance(source, Tables) else Tables.in_folder(spark, source)
-    tables.check_schemas(*PLANNING_TABLES)
-    network, _ = concurrently(
-        spark,
-        lambda: Network.open(spark, tables, **(overrides or {})),
-        lambda: quality.require_unique_ids(tables, PLANNING_TABLES),
+    _, network = concurrently(
+        spark, lambda: tables.check_schemas(*PLANNING_TABLES), lambda: Network.open(spark, tables, **(overrides or {}))
     )
     network.settings.require()
+    concurrently(spark, lambda: quality.require_unique_ids(tables, PLANNING_TABLES), network.prepare)
     return network
 
 
@@ -81,38 +75,25 @@ def publish_plan(plan: Plan, store: ReleaseStore) -> Outcome:
     An infeasible plan leaves them as they are, and stores its per-cell diagnosis under ``infeasible``.
     """
     network = plan.network
-    spark = network.spark
-    gap = plan.gap
     if not plan.feasible:
-        diagnosis = ReleaseStore(spark, f"{store.location}/infeasible").publish({"feasibility": plan.feasibility()})
+        diagnoses = ReleaseStore(network.spark, f"{store.location}/infeasible")
+        diagnosis = diagnoses.publish({"feasibility": plan.feasibility()})
         log.warning("no plan published: %s; see %s", "; ".join(plan.obstacles), diagnosis.path)
         return Outcome(plan)
 
-    enrolled, applicants, score = concurrently(
-        spark,
-        lambda: materialize(plan.enrolled_seats(), "enrolled-seats"),
-        lambda: materialize(plan.applicant_seats(), "applicant-seats"),
-        lambda: int(aggregate(plan.stored_choices, [], **sums("score")).first()[0]),
-    )
-    objective = network.weights.objective(score)
-    report = spark.sql(
-        f"""SELECT {plan.budget}L AS budget, CAST({score} AS DECIMAL(38)) AS score,
-                   CAST({score + gap} AS DECIMAL(38)) AS upper_bound,
-                   DOUBLE('{objective!r}') AS objective, {gap == 0} AS proven_optimal"""
-    )
     release = store.publish(
         {
-            "sol_alunos": plan.placed_enrolled(enrolled),
-            "sol_priorizacao_formulario": plan.admitted_applicants(applicants),
-            "sol_turmas": plan.opened_classes(enrolled, applicants),
-            "indicadores": seating.indicators(plan.stored_choices, network.settings),
-            "allocation": plan.stored_choices.selectExpr(*ALLOCATION_COLUMNS),
-            "quarantine": network.quarantine(),
-            "report": report,
+            "sol_alunos": plan.placed_enrolled,
+            "sol_priorizacao_formulario": plan.admitted_applicants,
+            "sol_turmas": plan.opened_classes,
+            "indicadores": lambda: seating.indicators(plan.stored_choices, network.settings),
+            "allocation": lambda: plan.stored_choices.selectExpr(*ALLOCATION_COLUMNS),
+            "quarantine": network.quarantine,
+            "report": plan.report,
         }
     )
     release.read("indicadores").createOrReplaceTempView("indicadores")
     network.publish_roster_views()
-    outcome = Outcome(plan, release, score, objective)
-    log.info("published %s: objective %.4f, %s", release.path, objective, outcome.status)
+    outcome = Outcome(plan, release)
+    log.info("published %s: objective %.4f, %s", release.path, plan.objective, outcome.status)
     return outcome

@@ -51,8 +51,8 @@ def allocation_plan_tight_budget(spark: SparkSession, data_dir: str, output: str
         return summary_frame(spark, [], f"budget BIGINT, score {SCORE_TYPE}, objective DOUBLE, {counts}")
     return outcome.release.read("indicadores").selectExpr(
         f"{outcome.plan.budget}L AS budget",
-        f"CAST({outcome.score} AS {SCORE_TYPE}) AS score",
-        f"DOUBLE('{outcome.objective!r}') AS objective",
+        f"CAST({outcome.plan.score} AS {SCORE_TYPE}) AS score",
+        f"DOUBLE('{outcome.plan.objective!r}') AS objective",
         *totals,
     )
 
@@ -69,19 +69,19 @@ def write_results(spark: SparkSession, data_dir: str, output: str | None = None)
 def placed_enrolled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``sol_alunos`` on its own: each continuing student's new class, with contact details."""
     plan = Plan(Network.open(spark, data_dir))
-    return _replace_table(plan, "sol_alunos", plan.placed_enrolled(plan.enrolled_seats()), output)
+    return _replace_table(plan, "sol_alunos", plan.placed_enrolled(), output)
 
 
 def admitted_applicants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``sol_priorizacao_formulario`` on its own: the applicants who get a seat, with contact details."""
     plan = Plan(Network.open(spark, data_dir))
-    return _replace_table(plan, "sol_priorizacao_formulario", plan.admitted_applicants(plan.applicant_seats()), output)
+    return _replace_table(plan, "sol_priorizacao_formulario", plan.admitted_applicants(), output)
 
 
 def opened_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``sol_turmas`` on its own: the classes that open, with names, head counts and staffing."""
     plan = Plan(Network.open(spark, data_dir))
-    return _replace_table(plan, "sol_turmas", plan.opened_classes(*plan.seat_lists()), output)
+    return _replace_table(plan, "sol_turmas", plan.opened_classes(), output)
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ clean-up, tables of two runs never mix, and nothing is renamed or deleted, which
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from seatwright.session import concurrently
 from seatwright.sources.files import Folder
 
+Rows = DataFrame | Callable[[], DataFrame]
+
 _MARKER = "_PUBLISHED"
 _RELEASE_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 
@@ -62,16 +64,21 @@ class ReleaseStore:
     def current(self) -> Release | None:
         return next(self.history(), None)
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> Release:
-        """Replace the current tables with ``tables``, empty ones included."""
+    def publish(self, tables: Mapping[str, Rows], number: int | None = None) -> Release:
+        """Replace the current tables with ``tables``, empty ones included.
+
+        They are written side by side. One given as a function also does its preparation alongside the others.
+        """
         if number is None:
             previous = self.current()
             number = previous.number + 1 if previous else 1
         name = f"{number:010d}-{uuid4().hex[:8]}"
         path = f"{self.location}/{name}"
-        concurrently(self.spark, *(partial(self.write_table, path, table, frame) for table, frame in tables.items()))
+        schemas = concurrently(self.spark, *(partial(self.write_table, path, *entry) for entry in tables.items()))
         self._folder.touch(f"{name}/{_MARKER}")
-        return Release(self.spark, number, path, {table: frame.schema for table, frame in tables.items()})
+        return Release(self.spark, number, path, dict(zip(tables, schemas)))
 
-    def write_table(self, release_path: str, table: str, frame: DataFrame) -> None:
+    def write_table(self, release_path: str, table: str, rows: Rows) -> StructType:
+        frame = rows() if callable(rows) else rows
         frame.write.parquet(f"{release_path}/{table}")
+        return frame.schema
