@@ -14,6 +14,10 @@ def _text(name: str) -> str:
     return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def statement_names() -> list[str]:
+    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+
+
 def _needed(sql: str) -> dict[str, str]:
     needed = {}
     for line in re.findall(r"^-- uses: (.*)$", sql, re.MULTILINE):
