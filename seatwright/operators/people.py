@@ -87,15 +87,17 @@ def probable_matches(students: DataFrame, forms: DataFrame, threshold: float = 0
         clean_email().alias("email"),
         clean_phone("telefone_aluno").alias("phone"),
     )
-    members = materialize(_group_members(materialize(described, "profiles")), "match-groups")
+    members = _group_members(materialize(described, "profiles"))
 
-    group = ["field", "contact", "variant"]
     # The anchor has a person number and a name if any member does, and is enrolled if any of those is.
-    best = "max(struct(cpf IS NOT NULL AS numbered, name IS NOT NULL AS named, cod, cpf, name))"
-    anchors = materialize(aggregate(members, group, anchor=best, count="count(*)").where("count > 1"), "anchors")
-    met = lookup(members, anchors, group, "inner", spread_by="cod", counted_by="count")
+    best = "max(struct(cpf IS NOT NULL AS numbered, name IS NOT NULL AS named, cod, cpf, name, contacts))"
+    meetings = materialize(members.groupBy("group").count().where("count > 1"), "meetings")
+    members = materialize(lookup(members, meetings, ["group"], "inner", "cod", counted_by="count"), "members")
+    anchors = aggregate(members, ["group"], anchor=best, count="count(*)")
+    met = lookup(members.drop("count"), anchors, ["group"], "inner", spread_by="cod", counted_by="count")
     unresolved = met.where("cod <> anchor.cod AND NOT coalesce(cpf = anchor.cpf, false)")
-    pairs = aggregate(unresolved, ["cod", "cpf", "name", "anchor"], fields="sort_array(collect_set(field))")
+    shared = "sort_array(array_intersect(contacts, anchor.contacts).field) AS fields"
+    pairs = unresolved.selectExpr("cod", "cpf", "name", "anchor", shared).distinct()
 
     compared = extend(pairs, name_match=_agreement("name"), cpf_match=_agreement("cpf"))
     contacts = f"aggregate(fields, 0D, (total, field) -> total + {_weight('field', CONTACT_EVIDENCE)})"
@@ -113,23 +115,35 @@ def probable_matches(students: DataFrame, forms: DataFrame, threshold: float = 0
 
 
 def _group_members(profiles: DataFrame) -> DataFrame:
-    """One row per record and group. A group is a shared contact with one ``variant`` of the name."""
+    """One row per record and ``group``, which stands for a shared contact with one variant of the name.
+
+    ``contacts`` lists all that the record shares with others. Those used by many different names say nothing
+    about anyone, and those whose users all have the same person number nothing new.
+    """
     fields = ", ".join(f"'{field}', {field}" for field in CONTACT_EVIDENCE)
-    contact = ["field", "contact"]
-    uses = profiles.selectExpr("cod", "cpf", "name", f"stack({len(CONTACT_EVIDENCE)}, {fields}) AS (field, contact)")
-    uses = uses.where("contact IS NOT NULL")
-    usage = aggregate(
-        aggregate(uses, [*contact, "name"], uses="count(*)", numbered="count(cpf)", low="min(BIGINT(cpf))", high="max(BIGINT(cpf))"),
-        contact,
-        names="count(name)",
-        count="sum(uses)",
-        one_number="sum(numbered) = sum(uses) AND min(low) = max(high)",
+    uses = (
+        profiles.selectExpr("cod", "cpf", "name", f"stack({len(CONTACT_EVIDENCE)}, {fields}) AS (field, value)")
+        .where("value IS NOT NULL")
+        .selectExpr("cod", "cpf", "name", "field", "xxhash64(field, value) AS contact")
+    )
+    numbers = {"low": "min(low)", "high": "max(high)", "count": "sum(count)"}
+    single = uses.selectExpr(
+        "contact", "xxhash64(name) AS name", "coalesce(BIGINT(cpf), 0) AS low", "BIGINT(cpf) AS high", "1L AS count"
     )
-    telling = materialize(usage.where(f"count > 1 AND NOT one_number AND names <= {PLACEHOLDER_USES}"), "contacts")
-    sharing = lookup(uses, telling.selectExpr(*contact, "names"), contact, "inner", spread_by="cod")
+    usage = aggregate(aggregate(single, ["contact", "name"], **numbers), ["contact"], names="count(*)", **numbers)
+    telling = usage.where(f"count > 1 AND NOT low <=> high AND names <= {PLACEHOLDER_USES}").select("contact", "names")
+    sharing = lookup(uses, materialize(telling, "contacts"), ["contact"], "inner", spread_by="cod")
+    records = aggregate(sharing, ["cod", "cpf", "name"], contacts="collect_list(struct(field, contact, names))")
+
     by_name = F.when(F.expr("names > 1"), one_letter_variants("name")).otherwise(F.array("name"))
     variants = F.when(F.expr("field = 'phone'"), F.array(F.lit(""))).otherwise(by_name)
-    return sharing.withColumn("variant", F.explode(variants)).where("variant IS NOT NULL").drop("names")
+    return (
+        materialize(records, "sharing-records")
+        .selectExpr("*", "inline(contacts)")
+        .withColumn("variant", F.explode(variants))
+        .where("variant IS NOT NULL")
+        .selectExpr("cod", "cpf", "name", "contacts", "xxhash64(contact, variant) AS group")
+    )
 
 
 def _agreement(column: str) -> str:

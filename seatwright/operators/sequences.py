@@ -7,13 +7,12 @@ total that its first group carries over from the shards before it.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DataType
 
 from seatwright.operators.frames import aggregate, extend
 from seatwright.session import group_rows, shuffle_partitions
@@ -47,8 +46,9 @@ def running_totals(
     """Add, for each entry of ``totals``, the sum of that whole-number expression up to and including the row.
 
     Sums restart in every group of ``keys``; without keys they run over the whole frame. ``order`` lists
-    ascending expressions that tell a group's rows apart. A total of ``"1"`` numbers the rows. Sharding
-    reads the frame three times, so one that is not ``stored`` yet is written out first if it comes to that.
+    ascending expressions that tell a group's rows apart; like the keys, they are numbers, flags or times.
+    A total of ``"1"`` numbers the rows. Sharding reads the frame three times, so one that is not ``stored``
+    yet is written out first if it comes to that.
     """
     spark = frame.sparkSession
     extent = extent or measure(frame, keys)
@@ -57,63 +57,74 @@ def running_totals(
         return extend(frame, **{name: _running(value, keys, order) for name, value in totals.items()})
 
     frame = frame if stored else materialize(frame, "sharded")
-    sharded, cut_keys = _shard(frame, keys, order, extent.rows, min(_SHARDS_PER_PARTITION * partitions, _MAX_SHARDS))
-    carried = _carried_totals(sharded, keys, totals, cut_keys)
-    continues = _in_group_of_cut("_shard - 1", keys)
+    cuts = _Cuts(frame, keys, order, extent.rows, min(_SHARDS_PER_PARTITION * partitions, _MAX_SHARDS))
+    sharded = extend(frame, _shard=cuts.shard)
+    carried = _carried_totals(sharded, totals, cuts)
+    continues = cuts.splits_group("_shard - 1")
     columns = {
-        name: f"{_running(value, ['_shard', *keys], order)} + IF(_continues, array({carried[name]})[_shard], 0)"
+        name: f"{_running(value, ['_shard', *keys], order)} + IF({continues}, {carried[name]}[_shard], 0)"
         for name, value in totals.items()
     }
-    return extend(extend(sharded, _continues=continues).drop("_cuts"), **columns).drop("_shard", "_continues")
+    return extend(sharded, **columns).drop("_shard")
 
 
 def _running(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
     return f"sum({value}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
 
 
-def _shard(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, shards: int
-) -> tuple[DataFrame, list[tuple]]:
-    """Add the sorted cut points (``_cuts``) and how many lie at or before the row (``_shard``).
+def _constant(values: Iterable, element_type: DataType) -> str:
+    """An array as SQL that stays one short expression however long it is. Spark evaluates it once."""
+    text = ",".join("" if value is None else str(value) for value in values)
+    return f"try_cast(split('{text}', ',') AS ARRAY<{element_type.simpleString()}>)"
 
-    The cuts become a constant, so a retried task puts every row in the same shard again. Their sample
-    has a fixed expected size and steers only the balance. Also returns the group of each cut.
+
+class _Cuts:
+    """At most ``shards`` points that cut the order of (keys, order) into parts of about equal size.
+
+    The cuts become constants, so a retried task puts every row in the same shard again. They come from a
+    sample of fixed expected size, which steers only the balance.
     """
-    position = f"struct({', '.join(f'{part} AS p{index}' for index, part in enumerate([*keys, *order]))})"
-    fraction = min(1.0, shards * _SAMPLES_PER_SHARD / max(rows, 1))
-    stride = max(1, int(rows * fraction) // shards)
-    sample = frame.selectExpr(f"{position} AS cut").sample(fraction, seed=0)
-    cuts = sample.selectExpr(f"to_json(filter(sort_array(collect_list(cut)), (cut, i) -> (i + 1) % {stride} = 0))")
-    encoded = cuts.first()[0]
-    cut_keys = [tuple(cut.get(f"p{index}") for index in range(len(keys))) for cut in json.loads(encoded)]
-
-    halvings = ", ".join(str(1 << bit) for bit in reversed(range(max(len(cut_keys), 1).bit_length())))
-    binary_search = "(found, step) -> IF(get(_cuts, found + step - 1) <= _position, found + step, found)"
-    located = frame.withColumns(
-        {"_cuts": F.from_json(F.lit(encoded), ArrayType(sample.schema["cut"].dataType)), "_position": F.expr(position)}
-    )
-    return extend(located, _shard=f"aggregate(array({halvings}), 0, {binary_search})").drop("_position"), cut_keys
-
-
-def _in_group_of_cut(index: str, keys: Sequence[str]) -> str:
-    cut = f"get(_cuts, {index})"
-    return " AND ".join([f"{cut} IS NOT NULL", *(f"{key} <=> {cut}.p{i}" for i, key in enumerate(keys))])
-
-
-def _carried_totals(
-    sharded: DataFrame, keys: Sequence[str], totals: Mapping[str, str], cut_keys: list[tuple]
-) -> dict[str, str]:
+
+    def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, shards: int):
+        self._keys = keys
+        self._parts = {f"p{index}": part for index, part in enumerate([*keys, *order])}
+        fraction = min(1.0, shards * _SAMPLES_PER_SHARD / max(rows, 1))
+        sample = frame.selectExpr(*(f"{part} AS {name}" for name, part in self._parts.items())).sample(fraction, seed=0)
+        ordered = f"sort_array(collect_list(struct({', '.join(self._parts)})))"
+        evenly_spaced = f"filter({ordered}, (cut, i) -> (i + 1) % ceil(count(*) / {shards}) = 0)"
+        as_text = f"array({', '.join(f'STRING(cut.{name})' for name in self._parts)})"
+        cuts = sample.selectExpr(f"transform({evenly_spaced}, cut -> {as_text})").first()[0]
+        self.groups = [cut[: len(keys)] for cut in cuts]
+        self._columns = [_constant((cut[i] for cut in cuts), part.dataType) for i, part in enumerate(sample.schema)]
+
+    @property
+    def shard(self) -> str:
+        """How many cuts lie at or before the row, by binary search."""
+        count = len(self.groups)
+        halvings = ", ".join(str(1 << bit) for bit in reversed(range(max(count, 1).bit_length())))
+        cut = ", ".join(f"{column}[found + step - 1] AS {name}" for name, column in zip(self._parts, self._columns))
+        row = ", ".join(f"{part} AS {name}" for name, part in self._parts.items())
+        advance = f"CASE WHEN found + step > {count} THEN 0 WHEN struct({cut}) <= struct({row}) THEN step ELSE 0 END"
+        return f"aggregate(array({halvings}), 0, (found, step) -> found + {advance})"
+
+    def splits_group(self, index: str) -> str:
+        """Whether the cut at ``index`` lies within the row's own group."""
+        same_keys = (f"{key} <=> get({column}, {index})" for key, column in zip(self._keys, self._columns))
+        return " AND ".join([f"{index} BETWEEN 0 AND {len(self.groups) - 1}", *same_keys])
+
+
+def _carried_totals(sharded: DataFrame, totals: Mapping[str, str], cuts: _Cuts) -> dict[str, str]:
     """For each total, the amounts that the shards inherit, as SQL. One row per shard is collected."""
-    cut_short = sharded.where(_in_group_of_cut("_shard", keys))
-    subtotals = aggregate(cut_short, ["_shard"], **{name: f"sum({value})" for name, value in totals.items()})
+    cut_short = cuts.splits_group("_shard")
+    subtotals = aggregate(sharded, ["_shard"], **{name: f"sum(IF({cut_short}, {value}, 0))" for name, value in totals.items()})
     tails = {row["_shard"]: row for row in subtotals.collect()}
     carried = {}
     for name in totals:
         amounts = [0]
-        for shard, group in enumerate(cut_keys):
-            inherited = amounts[shard] if shard and cut_keys[shard - 1] == group else 0
-            amounts.append(inherited + (int(tails[shard][name] or 0) if shard in tails else 0))
-        carried[name] = ", ".join(map(str, amounts))
+        for shard, group in enumerate(cuts.groups):
+            inherited = amounts[shard] if shard and cuts.groups[shard - 1] == group else 0
+            amounts.append(inherited + (int(tails[shard][name]) if shard in tails else 0))
+        carried[name] = _constant(amounts, subtotals.schema[name].dataType)
     return carried
 
 

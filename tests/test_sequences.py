@@ -8,6 +8,7 @@ import pytest
 from seatwright.operators.frames import summary_frame
 from seatwright.operators.joins import lookup, tiled_join
 from seatwright.operators.sequences import Extent, count_out, first_per_group, running_totals
+from seatwright.sources.scratch import materialize
 from tests.laws import tuples
 
 
@@ -28,7 +29,7 @@ def records():
 
 
 def frame_of(session, records):
-    return summary_frame(session, records, "key BIGINT, time BIGINT, id BIGINT, amount BIGINT")
+    return materialize(summary_frame(session, records, "key BIGINT, time BIGINT, id BIGINT, amount BIGINT"), "records")
 
 
 def largest_task_share(frame) -> float:
@@ -52,6 +53,13 @@ def test_running_totals(session, records, keys, extent):
         assert largest_task_share(result) < 0.3
 
 
+def test_running_totals_with_as_many_shards_as_a_large_cluster_uses(crowded_spark):
+    crowded_spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    numbers = crowded_spark.range(1, 200_001, numPartitions=4).selectExpr("id", "id > 150000 AS late")
+    result = running_totals(numbers, ["late"], ["id"], {"place": "1"}, Extent(200_000, 150_000))
+    assert result.where("place = id - IF(late, 150000, 0)").count() == 200_000
+
+
 def test_running_totals_of_nothing(session):
     assert running_totals(frame_of(session, []), [], ["id"], {"place": "1"}).count() == 0
 
