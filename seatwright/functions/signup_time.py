@@ -22,6 +22,6 @@ def signup_time(column: str = "data_inscricao") -> Column:
     )
 
 
-def epoch_minute(column: str) -> Column:
-    """Whole wall-clock minutes from the start of 1970 to a ``timestamp_ntz``."""
-    return F.expr(f"unix_date(CAST({column} AS DATE)) * 1440L + hour({column}) * 60 + minute({column})")
+def epoch_second(column: str) -> str:
+    """SQL for the wall-clock seconds from the start of 1970 to a ``timestamp_ntz``."""
+    return f"BIGINT({column} - TIMESTAMP_NTZ '1970-01-01')"

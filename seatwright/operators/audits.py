@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from seatwright.functions.scoring import GRADE_DIVISOR, SCORE_TYPE, VACANCY_DIVISOR, Weights
-from seatwright.functions.signup_time import epoch_minute
+from seatwright.functions.signup_time import epoch_second
 from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.joins import lookup
 from seatwright.operators.sequences import Extent, running_totals
@@ -127,8 +127,7 @@ def objective(judged: DataFrame, classes: DataFrame, weights: Weights, class_siz
 
 def overtaken(applicants: DataFrame, extent: Extent | None = None) -> DataFrame:
     """The applicants without a seat, counting those of their cell who signed up later and are ``seated``."""
-    timed = applicants.withColumn("minute", epoch_minute("data_inscricao"))
     # Latest first, and on equal times the unseated first, so that a tie never counts as overtaking.
-    latest_first = ["-(minute * 60 + second(data_inscricao))", "seated", "id"]
-    counted = running_totals(timed, CELL, latest_first, {"overtaken_by": "INT(seated)"}, extent, stored=False)
+    latest_first = [f"-{epoch_second('data_inscricao')}", "seated", "id"]
+    counted = running_totals(applicants, CELL, latest_first, {"overtaken_by": "INT(seated)"}, extent, stored=False)
     return counted.where("NOT seated AND overtaken_by > 0").selectExpr("id", *CELL, "data_inscricao", "overtaken_by")

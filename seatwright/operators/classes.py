@@ -18,20 +18,12 @@ STAFFING = ["qtd_max_alunos", "qtd_professores_acd", "qtd_professores_pedagogico
 HEAD_COUNTS = ("enrolled", "applicants", "existing_classes")
 
 
-def census_entries(enrolled: DataFrame, applicants: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows that add up to :data:`HEAD_COUNTS` per cell. ``enrolled`` brings its own count and any extras."""
+def census(enrolled: DataFrame | None, applicants: DataFrame, classes: DataFrame) -> DataFrame:
+    """Enrolled students, if given, applicants and existing classes per cell, in one shuffle of partial sums."""
     located = classes.where("escola_id IS NOT NULL AND serie_id IS NOT NULL")
-    return stack(
-        enrolled,
-        applicants.selectExpr(*CELL, "1L AS applicants"),
-        located.selectExpr(*CELL, "1L AS existing_classes"),
-    )
-
-
-def census(enrolled: DataFrame, applicants: DataFrame, classes: DataFrame) -> DataFrame:
-    """Enrolled students, applicants and existing classes per cell, in one shuffle of partial sums."""
-    entries = census_entries(enrolled.selectExpr(*CELL, "1L AS enrolled"), applicants, classes)
-    return aggregate(entries, CELL, **sums(*HEAD_COUNTS))
+    counted = {name: rows for name, rows in zip(HEAD_COUNTS, (enrolled, applicants, located)) if rows is not None}
+    entries = stack(*(rows.selectExpr(*CELL, f"1L AS {name}") for name, rows in counted.items()))
+    return aggregate(entries, CELL, **sums(*counted))
 
 
 def with_demand(cells: DataFrame, settings: Settings) -> DataFrame:
@@ -87,8 +79,8 @@ def existing_capacity(classes: DataFrame, students: DataFrame, class_size: int)
 def number_candidates(cells: DataFrame, cell_count: int | None = None) -> DataFrame:
     """Add ``ids_before``. Candidates are numbered in cell order, so slot *s* has the id ``ids_before + s``."""
     extent = None if cell_count is None else Extent(cell_count, cell_count)
-    numbered = running_totals(cells, [], CELL, {"ids_before": "candidates"}, extent)
-    return extend(numbered, ids_before="ids_before - candidates")
+    numbered = running_totals(cells, [], CELL, {"last_id": "candidates"}, extent)
+    return numbered.selectExpr("* EXCEPT (last_id)", "last_id - candidates AS ids_before")
 
 
 def candidate_slots(numbered: DataFrame) -> DataFrame:

@@ -42,7 +42,11 @@ from seatwright.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(exchange)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FUNDING_ORDER = ["urgency", *TRANCHE, "taken"]
+_FUNDING_ORDER = ["urgency", "urgency_fraction", *TRANCHE, "taken"]
+
+# The fraction of a step's score per unit of money is kept in these parts, which tell any two rates apart as
+# long as a full class costs less than three billion.
+_FRACTION_PARTS = 9 * 10**18
 
 
 @dataclass(frozen=True)
@@ -89,8 +93,7 @@ class Cutoff:
     @property
     def position(self) -> str:
         """The step's place in the funding order, as SQL."""
-        whole_numbers = ", ".join(f"{self.step[name]}L AS {name}" for name in _FUNDING_ORDER[1:])
-        return f"struct(CAST('{self.step.urgency:f}' AS DECIMAL(38, 19)) AS urgency, {whole_numbers})"
+        return f"struct({', '.join(f'{self.step[name]}L AS {name}' for name in _FUNDING_ORDER)})"
 
 
 @dataclass(frozen=True)
@@ -134,10 +137,16 @@ def cut_tranches(queue: DataFrame, cells: DataFrame, weights: Weights, settings:
         f"array_prepend(transform(rank_totals, (total, i) -> {gain}), 0L) AS gains",
     )
 
-    def per_unit(score: str, cost: str) -> str:
-        return f"try_divide(CAST({score} AS DECIMAL(19, 0)), CAST({cost} AS DECIMAL(18, 0)))"
+    def raises_rate(m: str) -> str:
+        """Whether the m-th applicant leaves the new class's score per unit of money at least as high."""
+        before = plan_cost(settings, f"{m} - 1", "1")
+        added = f"CAST(gains[{m}] - gains[{m} - 1] AS {SCORE_TYPE})"
+        return f"{added} * {before} >= CAST(gains[{m} - 1] AS {SCORE_TYPE}) * {student_cost}"
 
-    rates = f"transform(sequence(1, size), m -> struct({per_unit('gains[m]', plan_cost(settings, 'm', '1'))}, m AS m))"
+    # A new class's rate first rises and then falls with its size, and usually it is still rising when full.
+    first_step = f"""CASE WHEN opens = 0 OR size = 1 THEN 1
+                          WHEN {raises_rate("size")} THEN size
+                          ELSE 1 + size(filter(sequence(2, size), m -> {raises_rate("m")})) END"""
     steps = f"""transform(sequence(first_step, size), m -> named_struct(
         'taken', CAST(m AS BIGINT),
         'admitted', IF(m = first_step, m, 1L),
@@ -145,12 +154,14 @@ def cut_tranches(queue: DataFrame, cells: DataFrame, weights: Weights, settings:
         'gain', gains[m] - IF(m = first_step, 0, gains[m - 1]),
         'cost', IF(m = first_step, m * {student_cost}L + opens * {class_cost}L, {student_cost}L)))"""
     paying = f"filter({steps}, s -> s.gain > 0 OR (s.gain = 0 AND s.cost = 0))"
+    urgency = f"""IF(s.cost > 0, -s.gain DIV s.cost, NULL) AS urgency,
+        IF(s.cost > 0, CAST(-s.gain % s.cost AS {SCORE_TYPE}) * {_FRACTION_PARTS} DIV s.cost, NULL) AS urgency_fraction"""
     fields = ", ".join(f"s.{name} AS {name}" for name in ("taken", "admitted", "classes", "gain", "cost"))
-    return extend(valued, first_step=f"IF(opens = 1, array_max({rates}).m, 1)").selectExpr(
+    return extend(valued, first_step=first_step).selectExpr(
         *TRANCHE,
         "opens",
         "gains",
-        f"transform({paying}, s -> struct({per_unit('-s.gain', 's.cost')} AS urgency, {fields})) AS steps",
+        f"transform({paying}, s -> struct({urgency}, {fields})) AS steps",
     )
 
 
@@ -267,7 +278,7 @@ class Funding:
                        {float(cutoff.price)!r}D AS price, {cutoff.position} AS cutoff)"""
             for cutoff in cutoffs
         )
-        is_funded = f"struct(s.urgency AS urgency, {', '.join(TRANCHE)}, s.taken AS taken) < cutoff"
+        is_funded = f"struct(s.urgency, s.urgency_fraction, {', '.join(TRANCHE)}, s.taken) < cutoff"
         held = f"CAST(coalesce(array_max(filter(steps, s -> {is_funded}).taken), 0) AS INT)"
         alternatives = (
             self._tranches.selectExpr("*", f"inline(array({described}))")

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from seatwright.functions.scoring import Weights, ceil_div, plan_cost
-from seatwright.operators.classes import HEAD_COUNTS, census_entries, with_candidates, with_demand
-from seatwright.operators.frames import aggregate, extend, sums
+from seatwright.operators.classes import HEAD_COUNTS, census, with_candidates, with_demand
+from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.joins import lookup
 from seatwright.operators.packing import BLOCK_MEASURES, size_counts, with_layout
 from seatwright.settings import Settings
@@ -31,7 +31,7 @@ def describe_cells(
 
     ``min_cost`` seats only the enrolled students, and ``room`` is the most applicants that fit beside them.
     """
-    entries = census_entries(size_counts(blocks, max(class_sizes)), applicants, classes)
+    entries = stack(size_counts(blocks, max(class_sizes)), census(None, applicants, classes))
     cells = aggregate(entries, CELL, **sums(*HEAD_COUNTS), **BLOCK_MEASURES).where("enrolled + applicants > 0")
     sized = extend(cells, class_size=f"explode(array({', '.join(f'{size}L' for size in class_sizes)}))")
     return extend(

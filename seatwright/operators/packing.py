@@ -31,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FREE_SEAT = 0
 """The size under which runs list the seats that blocks leave free."""
 
-# A run: after the first `before` items of this size, classes from `first_slot` on take `per_class` each.
-_RUN = pa.struct([(name, pa.int64()) for name in ("size", "before", "first_slot", "per_class")])
+# A run: items `first` to `last` of this size go to the classes from `first_slot` on, `per_class` to each.
+_RUN = pa.struct([(name, pa.int64()) for name in ("size", "first", "last", "first_slot", "per_class")])
 _LAYOUT = pa.struct([("min_classes", pa.int64()), ("runs", pa.list_(_RUN))])
 
 BLOCK_MEASURES = {
@@ -76,22 +76,22 @@ def _layout(histogram: list[list[int]], class_size: int) -> tuple:
     for pattern, classes in packing:
         for size, per_class in (*zip(sizes, pattern), (FREE_SEAT, class_size - dot(sizes, pattern))):
             if per_class:
-                runs.append((size, placed[size], slot, per_class))
+                runs.append((size, placed[size] + 1, placed[size] + per_class * classes, slot, per_class))
                 placed[size] += per_class * classes
         slot += classes
-    further_classes = (FREE_SEAT, placed[FREE_SEAT], slot, class_size)
+    further_classes = (FREE_SEAT, placed[FREE_SEAT] + 1, sys.maxsize, slot, class_size)
     return class_count(packing), [*runs, further_classes]
 
 
-def with_slot(rows: DataFrame, size: str | int, ordinal: str) -> DataFrame:
-    """Add the ``slot`` that the cell's ``runs`` give to its ``ordinal``-th item of ``size``."""
-    located = extend(rows, run=f"try_element_at(filter(runs, r -> r.size = {size} AND r.before < {ordinal}), -1)")
-    slot = f"run.first_slot + ({ordinal} - run.before - 1) DIV run.per_class"
-    return located.selectExpr("* EXCEPT (run, runs)", f"{slot} AS slot")
+def with_slot(items_and_runs: DataFrame, ordinal: str) -> DataFrame:
+    """Keep each item beside the run that covers its ``ordinal``, and add the ``slot`` that this gives it."""
+    covered = items_and_runs.where(f"first IS NULL OR {ordinal} BETWEEN first AND last")
+    return extend(covered, slot=f"first_slot + ({ordinal} - first) DIV per_class")
 
 
-def place_blocks(blocks: DataFrame, cells: DataFrame, extent: Extent | None = None) -> DataFrame:
-    """Add each block's ``slot``, and the columns of its cell."""
-    numbered = running_totals(blocks, [*CELL, "size"], ["cluster"], {"ordinal": "1"}, extent, stored=False)
-    laid_out = lookup(numbered, cells, CELL, spread_by="cluster", counted_by="blocks")
-    return with_slot(laid_out, "size", "ordinal").drop("ordinal")
+def place_blocks(blocks: DataFrame, cells: DataFrame, extent: Extent) -> DataFrame:
+    """Add each block's ``slot`` and the columns of its cell, all null if the cell has no packing."""
+    kind = [*CELL, "size"]
+    numbered = running_totals(blocks, kind, ["cluster"], {"ordinal": "1"}, extent, stored=False)
+    runs = cells.selectExpr("* EXCEPT (runs)", "inline(runs)")
+    return with_slot(lookup(numbered, runs, kind, spread_by="cluster", counted_by="blocks"), "ordinal")

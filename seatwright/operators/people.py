@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from seatwright.functions.identity import clean_cpf, clean_email, clean_name, clean_phone, one_letter_variants
+from seatwright.functions.identity import clean_cpf, clean_email, clean_name, clean_phone
 from seatwright.operators.components import connected_components
-from seatwright.operators.frames import aggregate, extend, stack
+from seatwright.operators.frames import aggregate, extend
 from seatwright.operators.joins import lookup, tiled_join
 from seatwright.operators.rosters import pool
+from seatwright.operators.sequences import first_per_group
 from seatwright.session import concurrently
 from seatwright.sources.scratch import materialize
 
@@ -18,14 +18,18 @@ PLACEHOLDER_USES = 25
 
 # Log-odds that two records are one child: the odds before looking, and what each finding adds to them.
 PRIOR = -5.0
-NAME_EVIDENCE = {"same": 6.0, "similar": 4.0, "missing": 0.0, "different": -10.0}
+NAME_EVIDENCE = {"same": 6.0, "similar": 4.0, "missing": 0.0}
 CPF_EVIDENCE = {"similar": 5.0, "missing": 0.0, "different": -4.0}
-CONTACT_EVIDENCE = {"guardian": 2.0, "guardian_phone": 2.0, "email": 2.0, "phone": 4.0}
-# Brothers and sisters share every contact, so contacts alone never count for more than this.
-MOST_CONTACT_EVIDENCE = 6.0
-# Names one letter apart with unrelated person numbers are typical of them, too.
+OWN_PHONE_EVIDENCE = 4.0
+# Each of the first two household contacts in common. Brothers and sisters share those too.
+HOUSEHOLD_EVIDENCE = 2.0
+# Names a letter apart with unrelated person numbers are typical of them as well.
 SIBLING_EVIDENCE = -3.0
 
+CONTACTS = ("guardian", "guardian_phone", "email", "phone")
+MOST_EDITS = 2
+"""Two edits cover a wrong, lost, added or swapped character."""
+
 
 def roster_overlap(enrolled: DataFrame, applicants: DataFrame) -> DataFrame:
     """The enrolled students and applicants whose person numbers are the same once cleaned."""
@@ -71,14 +75,13 @@ def person_clusters(students: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def probable_matches(students: DataFrame, forms: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Records that are probably the same child as another although their person numbers do not agree.
+    """For each record, the better documented one that is probably the same child despite its person number.
 
-    Records meet if they share a contact (guardian, telephone or address) and their names are at most one
-    typing slip apart, or if they share the child's own telephone. Each is then compared with the best
-    documented record of every group that it is in, so the work is linear however large a group is.
-    ``score`` runs from 0 to 1 and is meant for ranking; it is not a calibrated probability.
+    Records meet through a contact that they share: guardian, telephone or address. For each name used with
+    a contact only the best documented record stands as a candidate, so the work stays linear however often
+    somebody applied. ``score`` runs from 0 to 1 and is meant for ranking; it is not a calibrated probability.
     """
-    described = pool(students, forms).select(
+    profiles = pool(students, forms).select(
         "cod",
         clean_cpf().alias("cpf"),
         clean_name("nome").alias("name"),
@@ -87,70 +90,55 @@ def probable_matches(students: DataFrame, forms: DataFrame, threshold: float = 0
         clean_email().alias("email"),
         clean_phone("telefone_aluno").alias("phone"),
     )
-    members = _group_members(materialize(described, "profiles"))
-
-    # The anchor has a person number and a name if any member does, and is enrolled if any of those is.
-    best = "max(struct(cpf IS NOT NULL AS numbered, name IS NOT NULL AS named, cod, cpf, name, contacts))"
-    meetings = materialize(members.groupBy("group").count().where("count > 1"), "meetings")
-    members = materialize(lookup(members, meetings, ["group"], "inner", "cod", counted_by="count"), "members")
-    anchors = aggregate(members, ["group"], anchor=best, count="count(*)")
-    met = lookup(members.drop("count"), anchors, ["group"], "inner", spread_by="cod", counted_by="count")
-    unresolved = met.where("cod <> anchor.cod AND NOT coalesce(cpf = anchor.cpf, false)")
-    shared = "sort_array(array_intersect(contacts, anchor.contacts).field) AS fields"
-    pairs = unresolved.selectExpr("cod", "cpf", "name", "anchor", shared).distinct()
+    uses = materialize(_shared_contacts(materialize(profiles, "profiles")), "contact-uses")
+    # Records rank by having a person number, having a name, and being enrolled.
+    record = "struct(cpf IS NOT NULL AS numbered, name IS NOT NULL AS named, cod, cpf, name)"
+    best_of_name = aggregate(uses, ["contact", "count", "name"], best=f"max({record})")
+    # One name past the limit is enough to show that a contact is a placeholder.
+    names = first_per_group(best_of_name, ["contact"], ["name"], PLACEHOLDER_USES + 1, "place")
+    candidates = f"IF(count(*) <= {PLACEHOLDER_USES}, collect_list(best), NULL)"
+    contacts = materialize(aggregate(names, ["contact", "count"], candidates=candidates), "candidates")
+
+    plausible = f"""other > {record} AND NOT coalesce(other.cpf = cpf, false)
+                    AND coalesce(levenshtein(other.name, name, {MOST_EDITS}), 0) >= 0"""
+    met = lookup(uses.drop("count"), contacts, ["contact"], "inner", spread_by="cod", counted_by="count")
+    met = extend(met, other=f"explode(filter(candidates, other -> {plausible}))")
+    pairs = aggregate(met, ["cod", "cpf", "name", "other"], fields="sort_array(collect_set(field))")
 
-    compared = extend(pairs, name_match=_agreement("name"), cpf_match=_agreement("cpf"))
-    contacts = f"aggregate(fields, 0D, (total, field) -> total + {_weight('field', CONTACT_EVIDENCE)})"
     log_odds = f"""{PRIOR}D + {_weight("name_match", NAME_EVIDENCE)} + {_weight("cpf_match", CPF_EVIDENCE)}
-                   + least({contacts}, {MOST_CONTACT_EVIDENCE}D)
+                   + IF(array_contains(fields, 'phone'), {OWN_PHONE_EVIDENCE}D, 0)
+                   + least(size(array_remove(fields, 'phone')), 2) * {HOUSEHOLD_EVIDENCE}D
                    + IF(name_match = 'similar' AND cpf_match = 'different', {SIBLING_EVIDENCE}D, 0)"""
-    return compared.selectExpr(
+    compared = extend(pairs, name_match=_agreement("name"), cpf_match=_agreement("cpf"))
+    likely = extend(compared, score=f"1 / (1 + exp(-({log_odds})))").where(f"score > {threshold}")
+    return aggregate(likely, ["cod"], best="max(struct(score, other, name_match, cpf_match, fields))").selectExpr(
         "cod",
-        "anchor.cod AS same_as",
-        f"1 / (1 + exp(-({log_odds}))) AS score",
-        "name_match",
-        "cpf_match",
-        "array_join(fields, ',') AS shared_contacts",
-    ).where(f"score > {threshold}")
-
+        "best.other.cod AS same_as",
+        "best.score",
+        "best.name_match",
+        "best.cpf_match",
+        "array_join(best.fields, ',') AS shared_contacts",
+    )
 
-def _group_members(profiles: DataFrame) -> DataFrame:
-    """One row per record and ``group``, which stands for a shared contact with one variant of the name.
 
-    ``contacts`` lists all that the record shares with others. Those used by many different names say nothing
-    about anyone, and those whose users all have the same person number nothing new.
-    """
-    fields = ", ".join(f"'{field}', {field}" for field in CONTACT_EVIDENCE)
+def _shared_contacts(profiles: DataFrame) -> DataFrame:
+    """Each use of a contact whose users do not all have one person number, with the ``count`` of its uses."""
+    fields = ", ".join(f"'{field}', {field}" for field in CONTACTS)
     uses = (
-        profiles.selectExpr("cod", "cpf", "name", f"stack({len(CONTACT_EVIDENCE)}, {fields}) AS (field, value)")
+        profiles.selectExpr("cod", "cpf", "name", f"stack({len(CONTACTS)}, {fields}) AS (field, value)")
         .where("value IS NOT NULL")
         .selectExpr("cod", "cpf", "name", "field", "xxhash64(field, value) AS contact")
     )
-    numbers = {"low": "min(low)", "high": "max(high)", "count": "sum(count)"}
-    single = uses.selectExpr(
-        "contact", "xxhash64(name) AS name", "coalesce(BIGINT(cpf), 0) AS low", "BIGINT(cpf) AS high", "1L AS count"
-    )
-    usage = aggregate(aggregate(single, ["contact", "name"], **numbers), ["contact"], names="count(*)", **numbers)
-    telling = usage.where(f"count > 1 AND NOT low <=> high AND names <= {PLACEHOLDER_USES}").select("contact", "names")
-    sharing = lookup(uses, materialize(telling, "contacts"), ["contact"], "inner", spread_by="cod")
-    records = aggregate(sharing, ["cod", "cpf", "name"], contacts="collect_list(struct(field, contact, names))")
-
-    by_name = F.when(F.expr("names > 1"), one_letter_variants("name")).otherwise(F.array("name"))
-    variants = F.when(F.expr("field = 'phone'"), F.array(F.lit(""))).otherwise(by_name)
-    return (
-        materialize(records, "sharing-records")
-        .selectExpr("*", "inline(contacts)")
-        .withColumn("variant", F.explode(variants))
-        .where("variant IS NOT NULL")
-        .selectExpr("cod", "cpf", "name", "contacts", "xxhash64(contact, variant) AS group")
-    )
+    one_number = "min(coalesce(BIGINT(cpf), 0)) <=> max(BIGINT(cpf))"
+    repeated = aggregate(uses, ["contact"], count="count(*)", one_number=one_number).where("count > 1")
+    shared = lookup(uses, materialize(repeated, "contacts"), ["contact"], "inner", spread_by="cod", counted_by="count")
+    return shared.where("NOT one_number").drop("one_number")
 
 
 def _agreement(column: str) -> str:
-    """How a value compares with the anchor's. Two edits cover a wrong, lost, added or swapped character."""
-    return f"""CASE WHEN {column} IS NULL OR anchor.{column} IS NULL THEN 'missing'
-                    WHEN {column} = anchor.{column} THEN 'same'
-                    WHEN levenshtein({column}, anchor.{column}, 2) > 0 THEN 'similar'
+    return f"""CASE WHEN {column} IS NULL OR other.{column} IS NULL THEN 'missing'
+                    WHEN {column} = other.{column} THEN 'same'
+                    WHEN levenshtein({column}, other.{column}, {MOST_EDITS}) > 0 THEN 'similar'
                     ELSE 'different' END"""
 
 

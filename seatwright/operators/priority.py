@@ -8,78 +8,81 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.functions.signup_time import epoch_minute
+from seatwright.functions.signup_time import epoch_second
 from seatwright.operators.frames import aggregate, extend, summary_frame
 from seatwright.operators.joins import lookup
 from seatwright.operators.sequences import Extent, running_totals
 from seatwright.sources.schemas import CELL
 from seatwright.sources.scratch import materialize
 
-QUEUE_ORDER = ["data_inscricao", "id"]
+_SECOND = epoch_second("data_inscricao")
 
-# 16,384 minutes, about eleven days. The years 1 to 9999 hold fewer than 330,000 periods.
-_PERIOD = "shiftright(minute, 14)"
+QUEUE_ORDER = [_SECOND, "id"]
 
-# Up to four years of minutes, some 100 MB, are broadcast once that spares a shuffle of ten times the rows.
-_MAX_BROADCAST_MINUTES = 2_100_000
+# A tick is 64 seconds, and a period 16,384 ticks or twelve days. The years 1 to 9999 hold 301,000 periods.
+_TICK = "shiftright(second, 6)"
+_SECOND_OF_TICK = "INT(second & 63)"
+_PERIOD = "shiftright(tick, 14)"
+
+# Up to four years of ticks, some 100 MB, are broadcast once that spares a shuffle of ten times the rows.
+_MAX_BROADCAST_TICKS = 2_000_000
 _BROADCAST_PAYS_FROM = 10
 
 
+def _with_tick(applicants: DataFrame) -> DataFrame:
+    return applicants.selectExpr("*", f"{_SECOND} AS second", f"{_TICK} AS tick")
+
+
 @dataclass(frozen=True)
 class SignupIndex:
     """The distinct sign-up times of a roster, from which any applicant's rank follows without a global sort.
 
-    A minute with sign-ups is one row, holding a bit for each of its seconds in which somebody signed up.
-    So the index has at most 527,040 rows a year however many people apply, and ties cost nothing.
+    A tick with sign-ups is one row, holding a bit for each of its seconds in which somebody signed up.
+    So the index has under half a million rows a year however many people apply, and ties cost nothing.
     """
 
-    minutes: DataFrame
+    ticks: DataFrame
     periods: DataFrame
-    minute_count: int
+    tick_count: int
     applicants: int
 
     @classmethod
     def build(cls, applicants: DataFrame) -> SignupIndex:
-        used = aggregate(
-            applicants.withColumn("minute", epoch_minute("data_inscricao")),
-            ["minute"],
-            seconds="bit_or(shiftleft(1L, second(data_inscricao)))",
-            people="count(*)",
-        )
-        latest_first = f"OVER (PARTITION BY {_PERIOD} ORDER BY minute DESC ROWS UNBOUNDED PRECEDING)"
+        seconds = f"bit_or(shiftleft(1L, {_SECOND_OF_TICK}))"
+        used = aggregate(_with_tick(applicants), ["tick"], seconds=seconds, people="count(*)")
+        latest_first = f"OVER (PARTITION BY {_PERIOD} ORDER BY tick DESC ROWS UNBOUNDED PRECEDING)"
         later = f"sum(bit_count(seconds)) {latest_first} - bit_count(seconds)"
-        minutes = materialize(used.selectExpr("*", f"{_PERIOD} AS period", f"{later} AS later_in_period"), "minutes")
+        ticks = materialize(extend(used, period=_PERIOD, later_in_period=later), "ticks")
 
-        totals = aggregate(minutes, ["period"], times="sum(bit_count(seconds))", rows="count(*)", people="sum(people)")
+        totals = aggregate(ticks, ["period"], times="sum(bit_count(seconds))", ticks="count(*)", people="sum(people)")
         periods = sorted(totals.collect(), reverse=True)
         offsets = zip((row.period for row in periods), accumulate((row.times for row in periods), initial=0))
         return cls(
-            minutes.drop("period", "people"),
+            ticks.drop("period", "people"),
             summary_frame(applicants.sparkSession, offsets, "period BIGINT, in_later_periods BIGINT"),
-            minute_count=sum(row.rows for row in periods),
+            tick_count=sum(row.ticks for row in periods),
             applicants=sum(row.people for row in periods),
         )
 
     def rank(self, applicants: DataFrame) -> DataFrame:
         """Add ``signup_rank``, the number of distinct times at or after the row's, and ``peso_inscricao``."""
-        timed = applicants.withColumn("minute", epoch_minute("data_inscricao"))
-        if self.minute_count <= min(_MAX_BROADCAST_MINUTES, self.applicants // _BROADCAST_PAYS_FROM):
-            indexed = timed.join(F.broadcast(self.minutes), "minute", "left")
+        if self.tick_count <= min(_MAX_BROADCAST_TICKS, self.applicants // _BROADCAST_PAYS_FROM):
+            indexed = _with_tick(applicants).join(F.broadcast(self.ticks), "tick", "left")
         else:
-            indexed = lookup(timed, self.minutes, ["minute"])
-        rank = "(in_later_periods + later_in_period + bit_count(shiftright(seconds, second(data_inscricao))))"
+            indexed = lookup(_with_tick(applicants), self.ticks, ["tick"])
+        rank = f"(in_later_periods + later_in_period + bit_count(shiftrightunsigned(seconds, {_SECOND_OF_TICK})))"
         return indexed.join(F.broadcast(self.periods), F.expr(f"{_PERIOD} = period"), "left").selectExpr(
             *applicants.columns, f"{rank} AS signup_rank", f"{rank} / {max(self.applicants, 1)}D AS peso_inscricao"
         )
 
 
-def queue(applicants: DataFrame, extent: Extent | None = None) -> DataFrame:
+def queue(applicants: DataFrame, extent: Extent) -> DataFrame:
     """Add ``queue_place``, which numbers each cell's applicants from the earliest."""
-    return running_totals(applicants, CELL, QUEUE_ORDER, {"queue_place": "1"}, extent)
+    return running_totals(applicants, CELL, QUEUE_ORDER, {"queue_place": "1"}, extent, stored=False)
 
 
-def ranked_queue(ranked: DataFrame, extent: Extent | None = None) -> DataFrame:
+def ranked_queue(ranked: DataFrame, extent: Extent) -> DataFrame:
     """Each applicant's ``signup_rank``, ``queue_place`` and ``rank_total``, the ranks summed up to that place."""
-    needed = ranked.selectExpr(*CELL, *QUEUE_ORDER, "signup_rank")
+    needed = ranked.selectExpr(*CELL, "id", "has_cpf", "data_inscricao", "signup_rank")
     totals = {"queue_place": "1", "rank_total": "signup_rank"}
-    return running_totals(needed, CELL, QUEUE_ORDER, totals, extent, stored=False)
+    return running_totals(needed, CELL, ["-signup_rank", "id"], totals, extent, stored=False)

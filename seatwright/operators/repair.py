@@ -99,7 +99,7 @@ def repack(homes: DataFrame, placed_blocks: DataFrame, classes_to_save: int) ->
     needed = aggregate(placed_blocks, CELL, min_classes="max(slot)", students="sum(size)")
     loose = used.groupBy(*CELL).count().join(needed, CELL).selectExpr(*CELL, "students", "count - min_classes AS saving")
     loose = materialize(loose.where("saving > 0"), "loose-cells")
-    ordered = running_totals(loose, [], ["students / saving", *CELL], {"saved": "saving"})
+    ordered = running_totals(loose, [], ["students DIV saving", *CELL], {"saved": "saving"})
     chosen = materialize(ordered.where(f"saved - saving < {classes_to_save}L").select(*CELL), "repacked-cells")
 
     slots = lookup(running_totals(used, CELL, ["turma_id"], {"slot": "1"}), chosen, CELL, "inner", spread_by="turma_id")

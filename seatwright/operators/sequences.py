@@ -11,8 +11,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from seatwright.operators.frames import aggregate, extend
 from seatwright.session import group_rows, shuffle_partitions
@@ -21,6 +19,10 @@ from seatwright.sources.scratch import materialize
 _MAX_SHARDS = 8192
 _SHARDS_PER_PARTITION = 4
 _SAMPLES_PER_SHARD = 20
+_HEX_DIGITS = 16
+
+# Up to this many rows per group, Spark applies a rank filter before the shuffle by itself.
+_SPARK_GROUP_LIMIT = 1000
 
 
 class Extent(NamedTuple):
@@ -43,11 +45,11 @@ def running_totals(
     extent: Extent | None = None,
     stored: bool = True,
 ) -> DataFrame:
-    """Add, for each entry of ``totals``, the sum of that whole-number expression up to and including the row.
+    """Add, for each entry of ``totals``, the sum of that expression up to and including the row.
 
     Sums restart in every group of ``keys``; without keys they run over the whole frame. ``order`` lists
-    ascending expressions that tell a group's rows apart; like the keys, they are numbers, flags or times.
-    A total of ``"1"`` numbers the rows. Sharding reads the frame three times, so one that is not ``stored``
+    ascending expressions that tell a group's rows apart. Keys, order and totals are all whole numbers, and
+    a total of ``"1"`` numbers the rows. Sharding reads the frame three times, so one that is not ``stored``
     yet is written out first if it comes to that.
     """
     spark = frame.sparkSession
@@ -57,83 +59,80 @@ def running_totals(
         return extend(frame, **{name: _running(value, keys, order) for name, value in totals.items()})
 
     frame = frame if stored else materialize(frame, "sharded")
-    cuts = _Cuts(frame, keys, order, extent.rows, min(_SHARDS_PER_PARTITION * partitions, _MAX_SHARDS))
-    sharded = extend(frame, _shard=cuts.shard)
-    carried = _carried_totals(sharded, totals, cuts)
-    continues = cuts.splits_group("_shard - 1")
-    columns = {
-        name: f"{_running(value, ['_shard', *keys], order)} + IF({continues}, {carried[name]}[_shard], 0)"
-        for name, value in totals.items()
-    }
-    return extend(sharded, **columns).drop("_shard")
+    placed = frame.selectExpr("*", f"{_sortable_text([*keys, *order])} AS _position", "0 AS _shard")
+    cuts = _cut_points(placed, extent.rows, min(_SHARDS_PER_PARTITION * partitions, _MAX_SHARDS))
+    sharded = _with_shard(placed, cuts)
+    cut_groups = [cut[: len(keys) * (_HEX_DIGITS + 1)] for cut in cuts]
+    carried = _carried_totals(sharded, totals, cut_groups)
+    flagged = sharded.selectExpr("* EXCEPT (_position)", f"{_in_group(cut_groups, '_shard - 1')} AS _continues")
+    return flagged.selectExpr(
+        "* EXCEPT (_shard, _continues)",
+        *(
+            f"{_running(value, ['_shard', *keys], order)} + IF(_continues, {carried[name]}[_shard], 0) AS {name}"
+            for name, value in totals.items()
+        ),
+    )
 
 
 def _running(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
     return f"sum({value}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
 
 
-def _constant(values: Iterable, element_type: DataType) -> str:
-    """An array as SQL that stays one short expression however long it is. Spark evaluates it once."""
-    text = ",".join("" if value is None else str(value) for value in values)
-    return f"try_cast(split('{text}', ',') AS ARRAY<{element_type.simpleString()}>)"
+def _sortable_text(numbers: Sequence[str]) -> str:
+    """Fixed-width text that sorts like the tuple of ``numbers``, nulls first, and compares much faster."""
+    width = _HEX_DIGITS + 1
+    parts = (f"coalesce(lpad(hex(BIGINT({n}) ^ shiftleft(1L, 63)), {width}, '0'), repeat('-', {width}))" for n in numbers)
+    return f"concat({', '.join(parts)})"
+
+
+def _constant(values: Iterable) -> str:
+    """An array of text that stays one short SQL expression however long it is. Spark evaluates it once."""
+    return f"split('{','.join(map(str, values))}', ',')"
 
 
-class _Cuts:
-    """At most ``shards`` points that cut the order of (keys, order) into parts of about equal size.
+def _cut_points(placed: DataFrame, rows: int, shards: int) -> list[str]:
+    """Positions that cut the frame into parts of about equal size, from a sample of fixed expected size.
 
-    The cuts become constants, so a retried task puts every row in the same shard again. They come from a
-    sample of fixed expected size, which steers only the balance.
+    They become constants of the query, so a retried task puts every row in the same shard again.
     """
+    fraction = min(1.0, shards * _SAMPLES_PER_SHARD / max(rows, 1))
+    sample = sorted(position for (position,) in placed.sample(fraction, seed=0).select("_position").collect())
+    stride = len(sample) // shards + 1
+    return sample[stride::stride]
+
+
+def _with_shard(placed: DataFrame, cuts: list[str]) -> DataFrame:
+    """Count the cuts at or before each row, by a binary search unrolled so that it runs in generated code."""
+    for bit in reversed(range(len(cuts).bit_length())):
+        probes = _constant(cuts[(1 << bit) - 1 :: 2 << bit])
+        placed = extend(placed, _shard=f"2 * _shard + IF(get({probes}, _shard) <= _position, 1, 0)")
+    return placed
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int, shards: int):
-        self._keys = keys
-        self._parts = {f"p{index}": part for index, part in enumerate([*keys, *order])}
-        fraction = min(1.0, shards * _SAMPLES_PER_SHARD / max(rows, 1))
-        sample = frame.selectExpr(*(f"{part} AS {name}" for name, part in self._parts.items())).sample(fraction, seed=0)
-        ordered = f"sort_array(collect_list(struct({', '.join(self._parts)})))"
-        evenly_spaced = f"filter({ordered}, (cut, i) -> (i + 1) % ceil(count(*) / {shards}) = 0)"
-        as_text = f"array({', '.join(f'STRING(cut.{name})' for name in self._parts)})"
-        cuts = sample.selectExpr(f"transform({evenly_spaced}, cut -> {as_text})").first()[0]
-        self.groups = [cut[: len(keys)] for cut in cuts]
-        self._columns = [_constant((cut[i] for cut in cuts), part.dataType) for i, part in enumerate(sample.schema)]
-
-    @property
-    def shard(self) -> str:
-        """How many cuts lie at or before the row, by binary search."""
-        count = len(self.groups)
-        halvings = ", ".join(str(1 << bit) for bit in reversed(range(max(count, 1).bit_length())))
-        cut = ", ".join(f"{column}[found + step - 1] AS {name}" for name, column in zip(self._parts, self._columns))
-        row = ", ".join(f"{part} AS {name}" for name, part in self._parts.items())
-        advance = f"CASE WHEN found + step > {count} THEN 0 WHEN struct({cut}) <= struct({row}) THEN step ELSE 0 END"
-        return f"aggregate(array({halvings}), 0, (found, step) -> found + {advance})"
-
-    def splits_group(self, index: str) -> str:
-        """Whether the cut at ``index`` lies within the row's own group."""
-        same_keys = (f"{key} <=> get({column}, {index})" for key, column in zip(self._keys, self._columns))
-        return " AND ".join([f"{index} BETWEEN 0 AND {len(self.groups) - 1}", *same_keys])
-
-
-def _carried_totals(sharded: DataFrame, totals: Mapping[str, str], cuts: _Cuts) -> dict[str, str]:
+
+def _in_group(cut_groups: list[str], index: str) -> str:
+    """Whether the row belongs to the group that the cut at ``index`` falls in."""
+    return f"startswith(_position, get({_constant(cut_groups)}, {index}))"
+
+
+def _carried_totals(sharded: DataFrame, totals: Mapping[str, str], cut_groups: list[str]) -> dict[str, str]:
     """For each total, the amounts that the shards inherit, as SQL. One row per shard is collected."""
-    cut_short = cuts.splits_group("_shard")
-    subtotals = aggregate(sharded, ["_shard"], **{name: f"sum(IF({cut_short}, {value}, 0))" for name, value in totals.items()})
+    cut_short = _in_group(cut_groups, "_shard")
+    measures = {name: f"sum(IF({cut_short}, {value}, 0))" for name, value in totals.items()}
+    subtotals = aggregate(sharded, ["_shard"], **measures)
     tails = {row["_shard"]: row for row in subtotals.collect()}
     carried = {}
     for name in totals:
         amounts = [0]
-        for shard, group in enumerate(cuts.groups):
-            inherited = amounts[shard] if shard and cuts.groups[shard - 1] == group else 0
+        for shard, group in enumerate(cut_groups):
+            inherited = amounts[shard] if shard and cut_groups[shard - 1] == group else 0
             amounts.append(inherited + (int(tails[shard][name]) if shard in tails else 0))
-        carried[name] = _constant(amounts, subtotals.schema[name].dataType)
+        carried[name] = f"CAST({_constant(amounts)} AS ARRAY<{subtotals.schema[name].dataType.simpleString()}>)"
     return carried
 
 
 def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows of each group, numbered in the column ``name``.
-
-    Up to a configured count Spark cuts each group down before the shuffle; beyond it, groups are sharded.
-    """
-    if count <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    """The first ``count`` rows of each group, numbered in the column ``name``."""
+    if count <= _SPARK_GROUP_LIMIT:
         place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
         return extend(frame, **{name: place}).where(f"{name} <= {count}")
     return running_totals(materialize(frame, "groups"), keys, order, {name: "1"}).where(f"{name} <= {count}")

@@ -174,25 +174,18 @@ class Network:
     def weights(self) -> Weights:
         return Weights.of(self.summary.applicants, self.summary.highest_grade)
 
-    @property
-    def _queue_extent(self) -> Extent:
-        return Extent(self.summary.applicants, self.summary.longest_queue)
-
     @stage
     def queue(self) -> DataFrame:
-        return priority.queue(self.applicants, self._queue_extent)
-
-    @stage
-    def ranked_queue(self) -> DataFrame:
         self.prepare()
-        return priority.ranked_queue(self.ranked_applicants, self._queue_extent)
+        extent = Extent(self.summary.applicants, self.summary.longest_queue)
+        return materialize(priority.ranked_queue(self.ranked_applicants, extent), "queue")
 
     def placed_blocks(self) -> DataFrame:
         extent = Extent(self.summary.blocks, self.summary.most_blocks)
         return packing.place_blocks(self.blocks, self.numbered_cells, extent)
 
     def admission_options(self) -> DataFrame:
-        return options.admission_options(self.ranked_queue, self.cells, self.weights, self.settings)
+        return options.admission_options(self.queue, self.cells, self.weights, self.settings)
 
     def best_options(self) -> DataFrame:
         """What each plannable cell would do with unlimited money."""
@@ -200,4 +193,4 @@ class Network:
 
     @stage
     def funding(self) -> Funding:
-        return Funding(self.ranked_queue, self.cells, self.weights, self.settings)
+        return Funding(self.queue, self.cells, self.weights, self.settings)

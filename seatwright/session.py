@@ -15,6 +15,9 @@ DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A planning run generates some 250 classes, most of them more than once. These settings let Spark reuse them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 GROUP_ROWS_KEY = "spark.seatwright.groupRows"

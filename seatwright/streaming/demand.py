@@ -97,7 +97,7 @@ class OversubscriptionAlerts(LiveDemand):
         members = stack(self.store.read("forms"), forms.where(f"NOT {REMOVED}").drop(REMOVED))
         members = rosters.accepted(members).join(forms.where(REMOVED), "id", "left_anti")
         extent = Extent(*over.selectExpr("coalesce(sum(applicants), 0)", "coalesce(max(applicants), 0)").first())
-        queue = priority.queue(queue_by_cell(members, over).where("free_seats IS NOT NULL"), extent)
+        queue = priority.queue(queue_by_cell(members.drop("cpf", "reason"), over).where("free_seats IS NOT NULL"), extent)
         raised = queue.where("queue_place = free_seats + 1").selectExpr(
             *CELL, "free_seats", "applicants", "id AS first_over_id", "data_inscricao AS full_since", f"false AS {REMOVED}"
         )

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from seatwright.functions.signup_time import epoch_minute, signup_time
+from seatwright.functions.signup_time import epoch_second, signup_time
 from seatwright.operators.classes import with_region
 from seatwright.operators.frames import aggregate, extend, stack
 from seatwright.operators.rosters import first_per_person
@@ -78,8 +78,8 @@ class ResubmissionBursts(StreamJob):
     TABLES = {"slots": KeyedTable(f"cpf STRING, slot BIGINT, {_SPAN_COLUMNS}, forms BIGINT, lowest_id BIGINT", ["cpf", "slot"])}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where("cpf <> ''").withColumn("signed_up", signup_time()).withColumn("minute", epoch_minute("signed_up"))
-        slotted = extend(timed, slot=f"minute - pmod(minute, {BURST_GAP_MINUTES})")
+        timed = stream.where("cpf <> ''").withColumn("signed_up", signup_time())
+        slotted = extend(timed, slot=f"floor({epoch_second('signed_up')} / {60 * BURST_GAP_MINUTES})")
         return aggregate(slotted, ["cpf", "slot"], **_SPAN_OF_FORMS, lowest_id="min(id)")
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:

@@ -40,9 +40,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
-def assert_matches_sql(frame, sql: str, folder: str) -> None:
-    assert_same_rows(frame.toArrow(), duckdb_over(folder).sql(sql).to_arrow_table())
-
-
 def sql_rows(sql: str, folder: str) -> list[dict]:
     return duckdb_over(folder).sql(sql).to_arrow_table().to_pylist()
