@@ -21,18 +21,31 @@ _SUBJECT = ["kind", "id", *BLOCK, "turma_id", "detail"]
 
 
 class Draft:
-    """A network's draft tables, read against its rosters."""
+    """The three draft tables, by default the network's own, read against the network's rosters."""
 
-    def __init__(self, network: Network):
+    def __init__(self, network: Network, tables: Tables | None = None):
         self.network = network
+        self.tables = tables or network.tables
+
+    @classmethod
+    def of_plan(cls, plan: Plan) -> Draft:
+        """A computed plan in the shape of a draft, to audit it or to start editing from it."""
+        enrolled, applicants = (seats.selectExpr("id", "turma_id") for seats in plan.seat_lists())
+        classes = plan.opened_classes().selectExpr("turma_id", "nome", *CELL, "1 AS aberta")
+        tables = plan.network.tables.replace(
+            rascunho_turma=materialize(classes, "planned-classes"),
+            rascunho_aluno=enrolled,
+            rascunho_formulario=applicants,
+        )
+        return cls(plan.network, tables)
 
     @property
     def classes(self) -> DataFrame:
-        return self.network.tables["rascunho_turma"]
+        return self.tables["rascunho_turma"]
 
     def seats(self, *kinds: str) -> DataFrame:
         """The distinct seats of the given kinds of student; by default of both."""
-        lists = (audits.listed_seats(self.network.tables[SEAT_LISTS[kind]], kind) for kind in kinds or SEAT_LISTS)
+        lists = (audits.listed_seats(self.tables[SEAT_LISTS[kind]], kind) for kind in kinds or SEAT_LISTS)
         return stack(*lists).distinct()
 
     def judged_seats(self, seats: DataFrame | None = None) -> DataFrame:
@@ -72,7 +85,7 @@ class Draft:
     def audit(self, store: ReleaseStore) -> DataFrame:
         """Check all six rules, replace the table ``violations`` in ``store``, and sum up by rule."""
         network = self.network
-        network.tables.check_schemas(*DRAFT_TABLES)
+        self.tables.check_schemas(*DRAFT_TABLES)
         seats, _ = concurrently(network.spark, lambda: materialize(self.seats(), "seats"), lambda: network.both_rosters)
         checks = self._checks(seats)
 
@@ -119,12 +132,12 @@ class Draft:
         network = self.network
         class_size = network.settings.class_size
         table = SEAT_LISTS[APPLICANT]
-        listed = audits.listed_seats(network.tables[table], APPLICANT).select("id").distinct()
+        listed = audits.listed_seats(self.tables[table], APPLICANT).select("id").distinct()
         waiting = rosters.accepted(network.screen_applicants()).join(listed, "id", "left_anti")
         loads = audits.class_loads(self.seats(), self.classes, class_size)
         classes = self.classes.join(loads.selectExpr("turma_id", "capacity - enrolled - applicants AS free"), "turma_id")
         added = materialize(backfill.fill_free_seats(waiting, classes, class_size), "new-seats")
 
         stored = store.current()
-        store.publish({table: backfill.merge_seats(stored.read(table) if stored else network.tables[table], added)})
+        store.publish({table: backfill.merge_seats(stored.read(table) if stored else self.tables[table], added)})
         return added

@@ -63,6 +63,11 @@ def draft_audit_report(spark: SparkSession, data_dir: str, output: str | None =
     return _draft(spark, data_dir).audit(output_store(spark, output, "audit"))
 
 
+def plan_audit_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hold the computed plan to the same six rules as a draft, as an independent check of the planner."""
+    return Draft.of_plan(Plan(Network.open(spark, data_dir))).audit(output_store(spark, output, "plan-audit"))
+
+
 def vacancy_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the empty seats of each draft class and what they take off the objective."""
     draft = _draft(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Keyed tables that are updated batch by batch, at a cost that follows the batch and not the table.
+"""Keyed tables that are updated batch by batch, writing only the rows that a batch changes.
 
 A batch is one release holding the new version of each row that it touched. Reading takes the latest
 version of every key. Now and then a release holds the whole table again, so that reads stay short.
@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seatwright.operators.frames import extend, stack, summary_frame
+from seatwright.operators.joins import lookup
 from seatwright.sources.releases import ReleaseStore
 
 REMOVED = "_removed"
@@ -56,19 +56,20 @@ class ChangeLog:
         self._store.publish(written, number)
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those that agree with a row of ``matching`` in all its columns.
+        """The table's current rows, or only those that agree with one of the distinct rows of ``matching``.
 
-        Those columns must never change for a key, because rows are matched before their versions are merged.
+        Its columns must never change for a key, because rows are matched before their versions are merged.
         """
         parts = self._parts(table)
         if not parts:
             return summary_frame(self._spark, [], self._tables[table].columns)
         rows = self._scan(table, parts)
         if matching is not None:
-            wanted = matching.toDF(*(f"_wanted_{column}" for column in matching.columns))
-            agrees = " AND ".join(f"{column} <=> _wanted_{column}" for column in matching.columns)
-            rows = rows.join(wanted, F.expr(agrees), "left_semi")
-        return (self._latest(table, rows) if len(parts) > 1 else rows).drop(REMOVED, "_version")
+            # Unlike bare columns, structs count two nulls as equal.
+            match = f"struct({', '.join(matching.columns)}) AS _match"
+            spread_by = ", ".join(self._tables[table].key)
+            rows = lookup(rows.selectExpr("*", match), matching.selectExpr(match), ["_match"], "inner", spread_by)
+        return (self._latest(table, rows) if len(parts) > 1 else rows).drop(REMOVED, "_version", "_match")
 
     def _parts(self, table: str) -> list[str]:
         """The folders from the newest changes back to the last whole copy of the table."""

@@ -15,7 +15,7 @@ from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.options import queue_by_cell
 from seatwright.operators.sequences import Extent
 from seatwright.plans.network import Network
-from seatwright.sources.changelog import REMOVED, KeyedTable
+from seatwright.streaming.changelog import REMOVED, KeyedTable
 from seatwright.sources.schemas import CELL
 from seatwright.sources.scratch import materialize
 from seatwright.streaming.job import StreamJob
@@ -94,7 +94,8 @@ class OversubscriptionAlerts(LiveDemand):
         touched = demand.selectExpr(*CELL, f"{self._free_seats} AS free_seats", "applicants")
         over = touched.where("applicants > free_seats")
 
-        members = stack(self.store.read("forms"), forms.where(f"NOT {REMOVED}").drop(REMOVED))
+        held = self.store.read("forms", matching=over.selectExpr(*CELL))
+        members = stack(held, forms.where(f"NOT {REMOVED}").drop(REMOVED))
         members = rosters.accepted(members).join(forms.where(REMOVED), "id", "left_anti")
         extent = Extent(*over.selectExpr("coalesce(sum(applicants), 0)", "coalesce(max(applicants), 0)").first())
         queue = priority.queue(queue_by_cell(members.drop("cpf", "reason"), over).where("free_seats IS NOT NULL"), extent)

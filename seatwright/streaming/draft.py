@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from seatwright.operators.audits import class_capacity, listed_seats
 from seatwright.operators.frames import aggregate, stack, sums
 from seatwright.plans.network import Network
-from seatwright.sources.changelog import KeyedTable
+from seatwright.streaming.changelog import KeyedTable
 from seatwright.sources.schemas import APPLICANT, ENROLLED
 from seatwright.sources.scratch import materialize
 from seatwright.streaming.job import StreamJob

@@ -10,7 +10,7 @@ from seatwright.functions.signup_time import epoch_second, signup_time
 from seatwright.operators.classes import with_region
 from seatwright.operators.frames import aggregate, extend, stack
 from seatwright.operators.rosters import first_per_person
-from seatwright.sources.changelog import KeyedTable
+from seatwright.streaming.changelog import KeyedTable
 from seatwright.sources.schemas import SCHEMAS
 from seatwright.sources.scratch import materialize
 from seatwright.streaming.job import StreamJob

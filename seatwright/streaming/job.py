@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwright.sources.changelog import ChangeLog, KeyedTable
+from seatwright.streaming.changelog import ChangeLog, KeyedTable
 from seatwright.sources.schemas import SCHEMAS
 
 

@@ -27,6 +27,7 @@ PLAN_QUERIES = """
 """.split()
 SEAT_QUERIES = """
     placed_enrolled admitted_applicants opened_classes assign_seats class_headcount pack_cohorts write_results
+    plan_audit_report
 """.split()
 
 
@@ -180,6 +181,10 @@ def test_seats_keep_every_rule_on_dirty_skewed_tables(ran, lopsided):
     }
 
 
+def test_the_plan_passes_the_audit_for_drafts(ran):
+    assert [(row["checked"] > 0, row["violations"]) for row in ran("lopsided", "plan_audit_report")] == [(True, 0)] * 6
+
+
 def test_packing_uses_the_fewest_classes(ran, lopsided):
     blocks = ran("lopsided", "pack_cohorts")
     fewest = {cell(row): row["packed"] for row in sql_rows(statement("fewest_classes"), lopsided)}

@@ -11,7 +11,7 @@ import pytest
 from seatwright import ReleaseStore, SchemaMismatch, Tables
 from seatwright.operators.frames import summary_frame
 from seatwright.queries import inputs
-from seatwright.sources.changelog import REMOVED, ChangeLog, KeyedTable
+from seatwright.streaming.changelog import REMOVED, ChangeLog, KeyedTable
 from seatwright.sources.exports import ingest_export, write_export
 from seatwright.sources.schemas import SCHEMAS
 from seatwright.sources.scratch import materialize
