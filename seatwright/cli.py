@@ -147,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("output", help="location of the published tables")
     job.add_argument("--format", choices=SOURCES, default="parquet")
     settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--set", type=_setting, action="append", default=[], metavar="KEY=N", help="replace a setting")
+    settings.add_argument("--set", type=_setting, action="append", default=[], metavar="KEY=N", help="new setting")
 
     plan = command("plan", _plan, job, settings)
     plan.add_argument("--funding-percent", type=int, help="fund this share of what the applicants could use")

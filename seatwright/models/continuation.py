@@ -37,7 +37,8 @@ def predict_continuation(students: DataFrame, classes: DataFrame, schools: DataF
         f"""CASE WHEN continua IN (0, 1) THEN IF(id % {HOLD_OUT_EVERY} = 0, 'test', 'train')
                  ELSE 'unlabelled' END AS role""",
     )
-    rows = materialize(extend(described, trials="INT(role = 'train')", stays="IF(role = 'train', continua, 0)"), "students")
+    labelled = extend(described, trials="INT(role = 'train')", stays="IF(role = 'train', continua, 0)")
+    rows = materialize(labelled, "students")
 
     scored = lookup(rows, _common_log_odds(rows), TRAITS)
     for level in ADJUSTED_LEVELS:
@@ -69,7 +70,8 @@ def _adjustments(scored: DataFrame, level: str) -> DataFrame:
         information=f"sum({_PROBABILITY} * (1 - {_PROBABILITY}))",
     )
     evidence = materialize(evidence, "evidence")
-    spread = evidence.selectExpr("greatest(try_divide(sum(pow(surprise, 2) - information), sum(pow(information, 2))), 0D)")
+    beyond_chance = "try_divide(sum(pow(surprise, 2) - information), sum(pow(information, 2)))"
+    spread = evidence.selectExpr(f"greatest({beyond_chance}, 0D)")
     return evidence.withColumn("variance", spread.scalar()).selectExpr(
         level, "variance * surprise / (1 + variance * information) AS adjustment"
     )

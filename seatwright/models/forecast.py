@@ -49,12 +49,13 @@ def forecast_december(forms: DataFrame, schools: DataFrame, regions: DataFrame,
     calendar = regions.join(totals, "regiao_id", "left").selectExpr(
         "regiao_id", "coalesce(total, 0) AS total", f"explode(sequence({start}, date_add({start}, {_DAYS - 1}))) AS day"
     )
+    whole_network = f"{_doubles(levels)}[dayofmonth(day) - 1] * {_doubles(weekdays)}[weekday(day)]"
     return calendar.join(counts, ["regiao_id", "day"], "left").selectExpr(
         "regiao_id",
         "day",
         "coalesce(forms, 0) AS actual",
         f"total / {_YEAR}D AS baseline",
-        f"{_doubles(levels)}[dayofmonth(day) - 1] * {_doubles(weekdays)}[weekday(day)] * total / {max(last_year, 1)}D AS forecast",
+        f"{whole_network} * total / {max(last_year, 1)}D AS forecast",
     )
 
 

@@ -31,7 +31,9 @@ def class_capacity(class_size: int) -> str:
 
 def judge_seats(seats: DataFrame, students: DataFrame, classes: DataFrame) -> DataFrame:
     """Give each seat its student's columns and a ``verdict`` on whether that student may sit there."""
-    offered = classes.selectExpr("turma_id", "escola_id AS class_school", "serie_id AS class_grade", "aberta <=> 1 AS is_open")
+    offered = classes.selectExpr(
+        "turma_id", "escola_id AS class_school", "serie_id AS class_grade", "aberta <=> 1 AS is_open"
+    )
     known = lookup(seats, students, ["kind", "id"], spread_by="turma_id")
     return extend(
         lookup(known, offered, ["turma_id"], counted_by=seats),

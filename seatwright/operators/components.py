@@ -20,10 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = materialize(edges, "edges")
     while not remaining.isEmpty():
-        seed = len(merges)
-        ends = remaining.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        first = f"least(struct(xxhash64(node, {seed}) AS draw, node), struct(xxhash64(other, {seed}) AS draw, other AS node))"
-        merge = materialize(aggregate(ends, ["node"], component=f"min({first}).node"), "merges")
+        reach = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        first = f"min(struct(xxhash64(neighbour, {len(merges)}), neighbour)).neighbour"
+        merge = materialize(aggregate(reach, ["node"], component=first), "merges")
         merges.append(merge)
         for end, other in (("a", "b"), ("b", "a")):
             moved = lookup(remaining, merge.withColumnRenamed("node", end), [end], spread_by=other)

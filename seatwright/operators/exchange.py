@@ -1,41 +1,121 @@
-"""The last step of sharing a budget exactly: the best combination of a short list of moves.
+"""From a greedy plan to the best one, by exchanging a bounded number of tranches.
 
-:mod:`seatwright.operators.funding` draws up the list, whose length is bounded by the cost settings and
-does not grow with the network.
+A *move* funds one tranche differently. Let W be the cost of a full class, counted in the largest unit that
+divides the costs of a student and of a class. The best plan is fewer than 2W moves away from the greedy one:
+among more, some would cancel in cost, and undoing those would lose nothing (Eisenbrand and Weismantel,
+*Proximity Results and Faster Algorithms for Integer Programming Using the Steinitz Lemma*, 2018).
+
+So of all moves that change the cost by the same amount, only the best 2W can matter. Spark picks them from
+all tranches. That shortlist is bounded by the cost settings, whatever the size of the network, and one task
+combines it exactly.
 """
 
 from __future__ import annotations
 
+import sys
+from math import gcd
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from seatwright.functions.scoring import plan_cost
+from seatwright.operators.sequences import first_per_group
+from seatwright.operators.tranches import TRANCHE
+from seatwright.settings import Settings
+
+# The task-side code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Bounds only serve to prune. They are floats, loosened by this share so that they never cut too much.
+_FLOAT_MARGIN = 1e-12
+_FIRST_TRY_MOVES = 64
+_BUDGET = ["budget", "slack", "price"]
+
+
+def best_exchanges(tranches: DataFrame, settings: Settings) -> DataFrame:
+    """The moves that make the greedy plan the best one, for each ``budget``.
+
+    Every tranche comes once per budget, with the greedy plan's ``cutoff`` in the funding order, the money
+    that it leaves over (``slack``) and the score per unit of money at that point (``price``).
+    """
+    full_class = settings.class_cost + settings.class_size * settings.student_cost
+    most_moves = 2 * full_class // gcd(settings.class_cost, settings.student_cost)
+    # Of two equal moves the better adds to an earlier tranche, or takes from a later one.
+    preference = ["-extra_gain", *(f"IF(extra_cost > 0, {column}, ~{column})" for column in TRANCHE)]
+    shortlist = first_per_group(_moves(tranches, settings), ["budget", "extra_cost"], preference, most_moves, "place")
+
+    def combine(moves: pd.DataFrame) -> pd.DataFrame:
+        return best_moves(moves, max_swing=most_moves * full_class)
 
-TRANCHE = ["escola_id", "serie_id", "tranche"]
+    return shortlist.groupBy("budget").applyInPandas(combine, shortlist.schema)
 
-FLOAT_MARGIN = 1e-9
-"""Bounds are only used to prune. They are floats, loosened by this share so that they never cut too much."""
+
+def _moves(tranches: DataFrame, settings: Settings) -> DataFrame:
+    """Every other way to fund a tranche that loses no more than the money left over could win back."""
+    is_funded = f"struct(s.urgency, s.urgency_fraction, {', '.join(TRANCHE)}, s.taken) < cutoff"
+    held = f"INT(coalesce(array_max(filter(steps, s -> {is_funded}).taken), 0))"
+    current = tranches.selectExpr(*_BUDGET, *TRANCHE, "opens", "gains", f"{held} AS held")
+    alternatives = current.selectExpr("*", "posexplode(gains) AS (taken, gain)")
+    if settings.student_cost == 0:
+        alternatives = alternatives.where("taken IN (0, size(gains) - 1)")
+    moves = alternatives.selectExpr(
+        *_BUDGET,
+        *TRANCHE,
+        "BIGINT(taken - held) AS extra_admitted",
+        f"{plan_cost(settings, 'taken - held', 'opens * (least(taken, 1) - least(held, 1))')} AS extra_cost",
+        "gain - gains[held] AS extra_gain",
+    )
+    margin = f"{_FLOAT_MARGIN}D * (abs(extra_gain) + 1)"
+    return moves.where(f"extra_cost <> 0 AND extra_gain + price * (slack - extra_cost) + {margin} >= 0")
 
 
 def best_moves(moves: pd.DataFrame, max_swing: int) -> pd.DataFrame:
     """Pick at most one move per tranche for the highest ``extra_gain`` at an ``extra_cost`` within ``slack``.
 
-    Ties go to the cheaper pick, then to the one that admits more in the earliest tranche. The tranches are
-    added last to first to a list of undominated (cost, gain) states, so the earlier one decides each tie.
+    Ties go to the cheaper pick, then to the one that admits more in the earliest tranche. No move returns
+    more than ``price`` for its cost, so a high gain leaves room for few of them. The search therefore aims
+    high first, and lowers its aim until a pick reaches it.
     """
     moves = moves.sort_values([*TRANCHE, "extra_cost"], ascending=False, ignore_index=True)
-    slack, price = int(moves["slack"][0]), float(moves["price"][0])
+    slack, price = int(moves["slack"].iloc[0]), float(moves["price"].iloc[0])
+    loss = _least_total_loss(moves, price)
+    allowed = max(loss.nsmallest(_FIRST_TRY_MOVES).max(), 1.0)
+    while True:
+        aim = max(price * slack * (1 + _FLOAT_MARGIN) - allowed, 0)
+        picked = _combine(moves[loss <= allowed], slack, price, aim, max_swing)
+        if picked["extra_gain"].sum() >= aim:
+            return picked
+        allowed *= 2
+
+
+def _least_total_loss(moves: pd.DataFrame, price: float) -> pd.Series:
+    """How far below ``price`` a best pick must fall in all if it includes the move.
+
+    It also changes the tranche of every better move of the same cost, or it would have taken that one instead.
+    """
+    ranked = moves.sort_values("place")
+    loss = price * ranked["extra_cost"] - ranked["extra_gain"] - _FLOAT_MARGIN * ranked["extra_gain"].abs()
+    of_tranche = loss.groupby([ranked[column] for column in TRANCHE]).transform("min")
+    return (loss + of_tranche.groupby(ranked["extra_cost"]).cumsum() - of_tranche).sort_index()
+
+
+def _combine(moves: pd.DataFrame, slack: int, price: float, aim: float, max_swing: int) -> pd.DataFrame:
+    """Add the tranches, last to first, to a list of undominated (cost, gain) states that can still reach ``aim``.
+
+    Of equal states the first is kept, which is the one that admits more in the earliest tranche so far.
+    """
     stay = len(moves)
-    extra_cost, extra_gain = (np.append(moves[column].to_numpy(np.int64), 0) for column in ("extra_cost", "extra_gain"))
-    tranches = np.split(np.arange(stay), np.flatnonzero(~moves.duplicated(TRANCHE).to_numpy())[1:])
-
-    cost, gain = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    best, trail = 0, []
-    for rows in tranches:
-        picks = np.insert(rows, np.count_nonzero(extra_cost[rows] > 0), stay)
-        width = len(cost)
+    extra_cost = np.append(moves["extra_cost"].to_numpy(np.int64), 0)
+    extra_gain = np.append(moves["extra_gain"].to_numpy(np.int64), 0)
+    cost, gain, trail = np.zeros(1, np.int64), np.zeros(1, np.int64), []
+    for rows in np.split(np.arange(stay), np.flatnonzero(~moves.duplicated(TRANCHE).to_numpy())[1:]):
+        picks, width = np.insert(rows, np.count_nonzero(extra_cost[rows] > 0), stay), len(cost)
         cost, gain = np.add.outer(extra_cost[picks], cost).ravel(), np.add.outer(extra_gain[picks], gain).ravel()
-        best = gain[cost <= slack].max(initial=best)
-        ceiling = gain + price * (slack - cost) + FLOAT_MARGIN * (np.abs(gain) + best + 1)
-        alive = np.flatnonzero((ceiling >= best) & (np.abs(cost) <= float(max_swing)))
+        aim = max(aim, gain[cost <= slack].max(initial=0))
+        ceiling = gain + price * (slack - cost) + _FLOAT_MARGIN * (np.abs(gain) + aim + 1)
+        alive = np.flatnonzero((ceiling >= aim) & (np.abs(cost) <= float(max_swing)))
         alive = alive[np.lexsort((-gain[alive], cost[alive]))]
         record = np.maximum.accumulate(gain[alive])
         alive = alive[np.append(True, record[1:] > record[:-1])]
@@ -47,4 +127,4 @@ def best_moves(moves: pd.DataFrame, max_swing: int) -> pd.DataFrame:
         pick, state = divmod(int(origins[state]), width)
         if picks[pick] != stay:
             chosen.append(picks[pick])
-    return moves.loc[chosen]
+    return moves.iloc[chosen]

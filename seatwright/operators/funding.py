@@ -2,52 +2,32 @@
 
 This is a multiple-choice knapsack problem, solved in three table operations:
 
-1. **Tranches.** Each cell's queue is cut wherever a class fills up. A tranche holds at most one class's
-   worth of applicants, so a huge cell is just many small tranches. They can be funded independently,
-   because an earlier tranche of a cell is always worth at least as much as a later one.
-2. **Cut-off.** A tranche is funded in *steps*: first its class with the applicants that make the class
-   pay best, then one applicant at a time. Funding all steps in the order of score per unit of money until
-   one does not fit gives a plan that is less than one step short of the best.
-3. **Exchange.** Let W be the cost of a full class, counted in the largest unit that divides both costs. The
-   best plan differs from the cut-off plan in fewer than 2W tranches: among more, some changes would cancel
-   in cost, and undoing them would lose nothing (Eisenbrand and Weismantel, *Proximity Results and Faster
-   Algorithms for Integer Programming Using the Steinitz Lemma*, 2018). So of all moves that change the
-   cost by the same amount, only the best 2W can matter, and those are combined exactly.
+1. The queues are cut into tranches and steps (:mod:`seatwright.operators.tranches`).
+2. All steps are funded in the order of score per unit of money until one does not fit. This greedy plan is
+   less than one step short of the best, and the step at its cut-off gives the price of money.
+3. A bounded exchange closes that gap (:mod:`seatwright.operators.exchange`).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from math import ceil, floor, gcd
+from math import ceil, floor
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 
 from seatwright.errors import InvalidInput
-from seatwright.functions.scoring import SCORE_TYPE, Weights, ceil_div, plan_cost
-from seatwright.operators import exchange
-from seatwright.operators.exchange import FLOAT_MARGIN, TRANCHE, best_moves
+from seatwright.functions.scoring import SCORE_TYPE, Weights
+from seatwright.operators.exchange import best_exchanges
 from seatwright.operators.frames import aggregate, extend, stack, sums
-from seatwright.operators.options import CELL_FACTS, OPTION, plannable, queue_by_cell, with_classes_and_cost
-from seatwright.operators.sequences import Extent, first_per_group, running_totals
+from seatwright.operators.options import CELL_FACTS, OPTION, plannable, with_classes_and_cost
+from seatwright.operators.sequences import Extent, running_totals
+from seatwright.operators.tranches import FUNDING_ORDER, TRANCHE, cut_tranches
 from seatwright.settings import Settings
 from seatwright.sources.schemas import CELL
 from seatwright.sources.scratch import materialize
 
-# The task-side code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(exchange)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FUNDING_ORDER = ["urgency", "urgency_fraction", *TRANCHE, "taken"]
-
-# The fraction of a step's score per unit of money is kept in these parts, which tell any two rates apart as
-# long as a full class costs less than three billion.
-_FRACTION_PARTS = 9 * 10**18
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -68,7 +48,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class Cutoff:
-    """Where ``budget`` runs out. ``step`` is the first step left unfunded, or None if all are funded."""
+    """The greedy plan for ``budget``. ``step`` is the first step left unfunded, or None if all are funded."""
 
     budget: int
     cost: int
@@ -93,7 +73,7 @@ class Cutoff:
     @property
     def position(self) -> str:
         """The step's place in the funding order, as SQL."""
-        return f"struct({', '.join(f'{self.step[name]}L AS {name}' for name in _FUNDING_ORDER)})"
+        return f"struct({', '.join(f'{self.step[name]}L AS {name}' for name in FUNDING_ORDER)})"
 
 
 @dataclass(frozen=True)
@@ -108,62 +88,6 @@ class Selection:
     score: int
     upper_bound: int
 
-    @property
-    def proven_optimal(self) -> bool:
-        return self.score == self.upper_bound
-
-
-def cut_tranches(queue: DataFrame, cells: DataFrame, weights: Weights, settings: Settings) -> DataFrame:
-    """One row per tranche. ``gains[m]`` is the score added by admitting its first *m* applicants.
-
-    ``opens`` is 1 if the tranche needs a new class. ``steps`` lists the steps worth paying for; the lower
-    their ``urgency``, the sooner they are funded, and free steps, whose urgency is null, come first.
-    """
-    student_cost, class_cost = settings.student_cost, settings.class_cost
-    admissible = queue_by_cell(queue, plannable(cells)).where("queue_place <= room")
-    grouped = aggregate(
-        extend(admissible, tranche=ceil_div("enrolled + queue_place", "class_size")),
-        TRANCHE,
-        opens="max(IF(tranche > min_classes, 1L, 0L))",
-        rank_before="min(rank_total - signup_rank)",
-        rank_totals="sort_array(collect_list(rank_total))",
-    )
-    filled_seats = f"(i + 1 - opens * {settings.class_size}L)"
-    gain = f"{weights.per_rank} * (total - rank_before) + {filled_seats} * {weights.empty_seat}L"
-    valued = grouped.selectExpr(
-        *TRANCHE,
-        "opens",
-        "size(rank_totals) AS size",
-        f"array_prepend(transform(rank_totals, (total, i) -> {gain}), 0L) AS gains",
-    )
-
-    def raises_rate(m: str) -> str:
-        """Whether the m-th applicant leaves the new class's score per unit of money at least as high."""
-        before = plan_cost(settings, f"{m} - 1", "1")
-        added = f"CAST(gains[{m}] - gains[{m} - 1] AS {SCORE_TYPE})"
-        return f"{added} * {before} >= CAST(gains[{m} - 1] AS {SCORE_TYPE}) * {student_cost}"
-
-    # A new class's rate first rises and then falls with its size, and usually it is still rising when full.
-    first_step = f"""CASE WHEN opens = 0 OR size = 1 THEN 1
-                          WHEN {raises_rate("size")} THEN size
-                          ELSE 1 + size(filter(sequence(2, size), m -> {raises_rate("m")})) END"""
-    steps = f"""transform(sequence(first_step, size), m -> named_struct(
-        'taken', CAST(m AS BIGINT),
-        'admitted', IF(m = first_step, m, 1L),
-        'classes', IF(m = first_step, opens, 0L),
-        'gain', gains[m] - IF(m = first_step, 0, gains[m - 1]),
-        'cost', IF(m = first_step, m * {student_cost}L + opens * {class_cost}L, {student_cost}L)))"""
-    paying = f"filter({steps}, s -> s.gain > 0 OR (s.gain = 0 AND s.cost = 0))"
-    urgency = f"""IF(s.cost > 0, -s.gain DIV s.cost, NULL) AS urgency,
-        IF(s.cost > 0, CAST(-s.gain % s.cost AS {SCORE_TYPE}) * {_FRACTION_PARTS} DIV s.cost, NULL) AS urgency_fraction"""
-    fields = ", ".join(f"s.{name} AS {name}" for name in ("taken", "admitted", "classes", "gain", "cost"))
-    return extend(valued, first_step=first_step).selectExpr(
-        *TRANCHE,
-        "opens",
-        "gains",
-        f"transform({paying}, s -> struct({urgency}, {fields})) AS steps",
-    )
-
 
 class Funding:
     """A network's tranches, stored once, from which the best plan for any budget can be drawn.
@@ -185,7 +109,8 @@ class Funding:
             "false AS optional", "min_classes AS classes", "min_cost AS cost", "min_score AS score"
         )
         parts = stack(required, self._steps.selectExpr("true AS optional", *OPTION))
-        summed = {row.optional: row for row in aggregate(parts, ["optional"], rows="count(*)", **sums(*OPTION)).collect()}
+        totals = aggregate(parts, ["optional"], rows="count(*)", **sums(*OPTION))
+        summed = {row.optional: row for row in totals.collect()}
         self._step_count = summed[True].rows if True in summed else 0
         self.minimum = Totals.of(summed.get(False))
         self.full = self.minimum + Totals.of(summed.get(True))
@@ -202,7 +127,7 @@ class Funding:
         found = {budget: Cutoff(budget, self.full.cost, self.full.score) for budget in set(budgets) - short}
         if short:
             extent = Extent(self._step_count, self._step_count)
-            ordered = running_totals(self._steps, [], _FUNDING_ORDER, {"spent": "cost", "scored": "score"}, extent)
+            ordered = running_totals(self._steps, [], FUNDING_ORDER, {"spent": "cost", "scored": "score"}, extent)
             spare = [budget - self.minimum.cost for budget in short]
             crossing = ordered.where(" OR ".join(f"{money}L BETWEEN spent - cost AND spent - 1" for money in spare))
             for step in crossing.collect():
@@ -223,7 +148,7 @@ class Funding:
         unproven = {cutoff.budget: cutoff for cutoff in cutoffs if not cutoff.is_within(tolerance)}
         gained = {}
         if unproven:
-            moves = self._exchanges(list(unproven.values()))
+            moves = self._exchanges(unproven.values())
             gained = dict(aggregate(moves, ["budget"], gained="sum(extra_gain)").collect())
         return [cutoff.score + gained.get(cutoff.budget, 0) for cutoff in cutoffs]
 
@@ -233,7 +158,7 @@ class Funding:
         Among equally good plans the best is the cheapest, then the one admitting more in the earliest cell.
         """
         (cutoff,) = self.cutoffs([budget])
-        is_funded = f"struct({', '.join(_FUNDING_ORDER)}) < {cutoff.position}" if cutoff.step else "true"
+        is_funded = f"struct({', '.join(FUNDING_ORDER)}) < {cutoff.position}" if cutoff.step else "true"
         funded = self._steps.selectExpr(
             *CELL, "admitted AS wanted", *(f"IF({is_funded}, {name}, 0) AS {name}" for name in ("admitted", "score"))
         )
@@ -255,46 +180,10 @@ class Funding:
         )
         return with_classes_and_cost(chosen, self._settings).selectExpr(*CELL, *CELL_FACTS, *OPTION, "wanted")
 
-    def _exchanges(self, cutoffs: Sequence[Cutoff]) -> DataFrame:
-        """The moves that turn each cut-off plan into the best plan for its budget."""
-        settings = self._settings
-        full_class = settings.class_cost + settings.class_size * settings.student_cost
-        most_moves = 2 * full_class // gcd(settings.class_cost, settings.student_cost)
-        # Of two equal moves the better adds to an earlier tranche, or takes from a later one.
-        preference = ["-extra_gain", *(f"IF(extra_cost > 0, {column}, ~{column})" for column in TRANCHE)]
-        moves = self._moves(cutoffs)
-        shortlist = first_per_group(moves, ["budget", "extra_cost"], preference, most_moves, "place").drop("place")
-
-        def combine(candidates: pd.DataFrame) -> pd.DataFrame:
-            return best_moves(candidates, max_swing=most_moves * full_class)
-
-        return shortlist.groupBy("budget").applyInPandas(combine, shortlist.schema)
-
-    def _moves(self, cutoffs: Sequence[Cutoff]) -> DataFrame:
-        """Every other way to fund a tranche that loses no more than the unspent money could win back."""
-        settings = self._settings
+    def _exchanges(self, cutoffs: Iterable[Cutoff]) -> DataFrame:
         described = ", ".join(
             f"""struct({cutoff.budget}L AS budget, {cutoff.budget - cutoff.cost}L AS slack,
                        {float(cutoff.price)!r}D AS price, {cutoff.position} AS cutoff)"""
             for cutoff in cutoffs
         )
-        is_funded = f"struct(s.urgency, s.urgency_fraction, {', '.join(TRANCHE)}, s.taken) < cutoff"
-        held = f"CAST(coalesce(array_max(filter(steps, s -> {is_funded}).taken), 0) AS INT)"
-        alternatives = (
-            self._tranches.selectExpr("*", f"inline(array({described}))")
-            .selectExpr("budget", "slack", "price", *TRANCHE, "opens", "gains", f"{held} AS held")
-            .selectExpr("*", "posexplode(gains) AS (taken, gain)")
-        )
-        if settings.student_cost == 0:
-            alternatives = alternatives.where("taken IN (0, size(gains) - 1)")
-        moves = alternatives.selectExpr(
-            "budget",
-            "slack",
-            "price",
-            *TRANCHE,
-            "CAST(taken - held AS BIGINT) AS extra_admitted",
-            f"{plan_cost(settings, 'taken - held', 'opens * (least(taken, 1) - least(held, 1))')} AS extra_cost",
-            "gain - gains[held] AS extra_gain",
-        )
-        margin = f"{FLOAT_MARGIN}D * (abs(extra_gain) + 1)"
-        return moves.where(f"extra_cost <> 0 AND extra_gain + price * (slack - extra_cost) + {margin} >= 0")
+        return best_exchanges(self._tranches.selectExpr("*", f"inline(array({described}))"), self._settings)

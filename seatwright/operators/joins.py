@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.operators.frames import extend
+from seatwright.operators.frames import aggregate, extend
 from seatwright.session import group_rows, shuffle_partitions
 
+_SALTS_PER_PARTITION = 4
+_SAMPLES_PER_SALT = 100
 _ROWS_PER_TILE = 200
 
 
@@ -30,29 +32,37 @@ def lookup(
     """
     if _is_broadcastable(table):
         return rows.join(table, list(keys), how)
+    rows_per_salt = group_rows(rows.sparkSession)
     if isinstance(counted_by, str):
         counts = table.selectExpr(*keys, f"{counted_by} AS count").distinct()
     else:
-        counts = (counted_by or rows).groupBy(*keys).count()
-    salts = _hot_keys(counts, keys, group_rows(rows.sparkSession))
+        counts = _estimated_counts(counted_by or rows, keys, rows_per_salt)
+    salts = _hot_keys(counts, keys, rows_per_salt)
     if salts is None:
         return rows.join(table, list(keys), how)
-    salted, copied = _salt(rows, table, keys, spread_by, salts)
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt, copied = _salt(rows, table, salts, spread_by, "_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """A many-to-many inner join, for reports whose rows are the matches themselves.
 
-    The work on a key grows with its output, so even a few hundred rows are dealt over several tasks.
-    The fixed partition count keeps Spark from merging those tasks because their input looks small.
+    The work on a key grows with its output, so a key's matches are cut into tiles of a few hundred left
+    rows each. The fixed partition count keeps Spark from merging their tasks because the input looks small.
     """
-    salts = _hot_keys(left.groupBy(*keys).count(), keys, _ROWS_PER_TILE)
-    if salts is None:
-        return left.join(right, list(keys))
-    salted, copied = _salt(left, right, keys, spread_by, salts)
-    tiles = salted.repartition(shuffle_partitions(left.sparkSession), *keys, "_salt")
-    return tiles.join(copied, [*keys, "_salt"]).drop("_salt")
+    spark = left.sparkSession
+    left_salts = _hot_keys(_estimated_counts(left, keys, _ROWS_PER_TILE), keys, _ROWS_PER_TILE)
+    right_salts = _hot_keys(_estimated_counts(right, keys, group_rows(spark)), keys, group_rows(spark))
+    tile = []
+    if left_salts is not None:
+        left, right = _salt(left, right, left_salts, left_id, "_left_part")
+        tile.append("_left_part")
+    if right_salts is not None:
+        right, left = _salt(right, left, right_salts, right_id, "_right_part")
+        tile.append("_right_part")
+    if tile:
+        left, right = (side.repartition(shuffle_partitions(spark), *keys, *tile) for side in (left, right))
+    return left.join(right, [*keys, *tile]).drop(*tile)
 
 
 def _is_broadcastable(table: DataFrame) -> bool:
@@ -60,6 +70,12 @@ def _is_broadcastable(table: DataFrame) -> bool:
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _estimated_counts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """Rows per key, close enough for keys worth splitting. An error only affects the balance of the join."""
+    fraction = min(1.0, _SAMPLES_PER_SALT / rows_per_salt)
+    return aggregate(rows.sample(fraction, seed=0), keys, count=f"count(*) / {fraction}D")
+
+
 def _hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     """The keys to split and into how many parts, frozen so that both sides of a join see the same.
 
@@ -67,29 +83,19 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Dat
     """
     spark = counts.sparkSession
     partitions = shuffle_partitions(spark)
-    hottest = (
-        counts.where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"))
-        .limit(partitions)
-        .selectExpr(
-            *(f"{key} AS _hot_{key}" for key in keys),
-            f"least(ceil(count / {rows_per_salt}), {4 * partitions}) AS _salts",
-        )
-        .toArrow()
-    )
-    return spark.createDataFrame(hottest) if hottest.num_rows else None
-
-
-def _salt(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Deal a hot key's rows over its salts and copy its table rows to each. Retried tasks deal alike."""
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+    salts = f"least(ceil(count / {rows_per_salt}), {_SALTS_PER_PARTITION * partitions}) AS _salts"
+    hottest = counts.where(f"count > {rows_per_salt}").orderBy(F.desc("count")).limit(partitions)
+    found = hottest.selectExpr(*keys, salts).toArrow()
+    return spark.createDataFrame(found) if found.num_rows else None
 
-    def with_salt(frame: DataFrame, salt: str) -> DataFrame:
-        return extend(frame.join(F.broadcast(salts), is_hot, "left"), _salt=salt).drop(*salts.columns)
 
-    return (
-        with_salt(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))"),
-        with_salt(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
-    )
+def _salt(dealt: DataFrame, copied: DataFrame, salts: DataFrame, spread_by: str, name: str) -> list[DataFrame]:
+    """Deal one side's rows of a hot key over its salts, and copy the other's to each. Retried tasks deal alike."""
+    keys = salts.columns[:-1]
+    hot = F.broadcast(salts.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
+    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+    sides = [
+        (dealt, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))"),
+        (copied, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
+    ]
+    return [extend(side.join(hot, is_hot, "left"), **{name: salt}).drop(*hot.columns) for side, salt in sides]

@@ -30,6 +30,7 @@ def describe_cells(
     """One row per cell with students and per class size: demand, candidates, packing and ``status``.
 
     ``min_cost`` seats only the enrolled students, and ``room`` is the most applicants that fit beside them.
+    A cell that cannot seat its enrolled students has no room.
     """
     entries = stack(size_counts(blocks, max(class_sizes)), census(None, applicants, classes))
     cells = aggregate(entries, CELL, **sums(*HEAD_COUNTS), **BLOCK_MEASURES).where("enrolled + applicants > 0")
@@ -40,7 +41,7 @@ def describe_cells(
                        WHEN min_classes > candidates THEN 'too_few_classes'
                        ELSE 'ok' END""",
         min_cost=plan_cost(settings, "enrolled", "min_classes"),
-        room="least(applicants, try_multiply(candidates, class_size) - enrolled)",
+        room="IF(min_classes <= candidates, least(applicants, try_multiply(candidates, class_size) - enrolled), NULL)",
     )
 
 
@@ -54,6 +55,11 @@ def queue_by_cell(queue: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup(queue, cells, CELL, counted_by="applicants")
 
 
+def admissible(queue: DataFrame, cells: DataFrame) -> DataFrame:
+    """The queued applicants for whom their cell has room, with its facts."""
+    return queue_by_cell(queue, cells.selectExpr(*CELL, *CELL_FACTS)).where("queue_place <= room")
+
+
 def with_classes_and_cost(choices: DataFrame, settings: Settings) -> DataFrame:
     """Add the ``classes`` and the ``cost`` that follow from the number ``admitted``."""
     classes = f"greatest(min_classes, {ceil_div('enrolled + admitted', 'class_size')})"
@@ -62,11 +68,8 @@ def with_classes_and_cost(choices: DataFrame, settings: Settings) -> DataFrame:
 
 def admission_options(queue: DataFrame, cells: DataFrame, weights: Weights, settings: Settings) -> DataFrame:
     """One row for every number of applicants that a plannable cell can admit, from none up to its room."""
-    open_cells = plannable(cells)
-    admitting = queue_by_cell(queue, open_cells).where("queue_place <= room")
-    choices = admitting.selectExpr(*CELL, *CELL_FACTS, "queue_place AS admitted", "rank_total").unionByName(
-        extend(open_cells, admitted="0L", rank_total="0L")
-    )
+    admitting = admissible(queue, cells).selectExpr(*CELL, *CELL_FACTS, "queue_place AS admitted", "rank_total")
+    choices = admitting.unionByName(extend(plannable(cells), admitted="0L", rank_total="0L"))
     score = weights.score("enrolled", "rank_total", "classes * class_size - enrolled - admitted")
     return extend(with_classes_and_cost(choices, settings), score=score)
 

@@ -21,7 +21,8 @@ def top_origins(applicants: DataFrame, forms: DataFrame, schools: DataFrame, pla
     located = with_region(applicants.selectExpr("id", "escola_id"), schools)
     # Counting the texts as typed first leaves far fewer of them to clean.
     typed = forms.join(located.select("id", "regiao_id"), "id").groupBy("regiao_id", "nome_escola_origem").count()
-    counted = aggregate(typed.withColumn("origin", clean_origin()), ["regiao_id", "origin"], applicants="sum(IF(origin IS NULL, 0, count))")
+    cleaned = typed.withColumn("origin", clean_origin())
+    counted = aggregate(cleaned, ["regiao_id", "origin"], applicants="sum(IF(origin IS NULL, 0, count))")
     ranked = first_per_group(counted.where("applicants > 0"), ["regiao_id"], ["-applicants", "origin"], places, "place")
     return ranked.selectExpr("regiao_id", "INT(place) AS place", "origin", "applicants")
 

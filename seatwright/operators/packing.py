@@ -32,7 +32,7 @@ FREE_SEAT = 0
 """The size under which runs list the seats that blocks leave free."""
 
 # A run: items `first` to `last` of this size go to the classes from `first_slot` on, `per_class` to each.
-_RUN = pa.struct([(name, pa.int64()) for name in ("size", "first", "last", "first_slot", "per_class")])
+_RUN = pa.struct([(name, pa.int64()) for name in ("item_size", "first", "last", "first_slot", "per_class")])
 _LAYOUT = pa.struct([("min_classes", pa.int64()), ("runs", pa.list_(_RUN))])
 
 BLOCK_MEASURES = {
@@ -51,7 +51,9 @@ def cohort_blocks(enrolled: DataFrame) -> DataFrame:
 def size_counts(blocks: DataFrame, class_size: int) -> DataFrame:
     """Blocks per cell and size. Oversized blocks share one entry, which bounds a cell's entries."""
     clamped = blocks.selectExpr(*CELL, f"least(size - 1, {class_size}L) + 1 AS size", "size AS students")
-    return aggregate(clamped, [*CELL, "size"], blocks="count(*)", enrolled="sum(students)", largest_block="max(students)")
+    return aggregate(
+        clamped, [*CELL, "size"], blocks="count(*)", enrolled="sum(students)", largest_block="max(students)"
+    )
 
 
 def with_layout(cells: DataFrame) -> DataFrame:
@@ -83,15 +85,14 @@ def _layout(histogram: list[list[int]], class_size: int) -> tuple:
     return class_count(packing), [*runs, further_classes]
 
 
-def with_slot(items_and_runs: DataFrame, ordinal: str) -> DataFrame:
-    """Keep each item beside the run that covers its ``ordinal``, and add the ``slot`` that this gives it."""
-    covered = items_and_runs.where(f"first IS NULL OR {ordinal} BETWEEN first AND last")
+def with_slot(items_and_runs: DataFrame, size: str | int, ordinal: str) -> DataFrame:
+    """Keep each item beside the run that covers its ``size`` and ``ordinal``, and add the ``slot`` that follows."""
+    covered = items_and_runs.where(f"item_size IS NULL OR (item_size = {size} AND {ordinal} BETWEEN first AND last)")
     return extend(covered, slot=f"first_slot + ({ordinal} - first) DIV per_class")
 
 
 def place_blocks(blocks: DataFrame, cells: DataFrame, extent: Extent) -> DataFrame:
-    """Add each block's ``slot`` and the columns of its cell, all null if the cell has no packing."""
-    kind = [*CELL, "size"]
-    numbered = running_totals(blocks, kind, ["cluster"], {"ordinal": "1"}, extent, stored=False)
-    runs = cells.selectExpr("* EXCEPT (runs)", "inline(runs)")
-    return with_slot(lookup(numbered, runs, kind, spread_by="cluster", counted_by="blocks"), "ordinal")
+    """Add the columns of each block's cell, and its ``slot``, which is null if the cell has no packing."""
+    numbered = running_totals(blocks, [*CELL, "size"], ["cluster"], {"ordinal": "1"}, extent, stored=False)
+    runs = cells.selectExpr("* EXCEPT (runs)", "inline_outer(runs)")
+    return with_slot(lookup(numbered, runs, CELL, spread_by="cluster", counted_by="blocks"), "size", "ordinal")

@@ -40,8 +40,9 @@ def roster_overlap(enrolled: DataFrame, applicants: DataFrame) -> DataFrame:
         )
         return materialize(usable, f"{name}-numbers").where("clean_cpf IS NOT NULL")
 
-    left, right = concurrently(enrolled.sparkSession, lambda: side(enrolled, "enrolled"), lambda: side(applicants, "applicant"))
-    return tiled_join(left, right, ["clean_cpf"], spread_by="enrolled_id").selectExpr(
+    spark = enrolled.sparkSession
+    left, right = concurrently(spark, lambda: side(enrolled, "enrolled"), lambda: side(applicants, "applicant"))
+    return tiled_join(left, right, ["clean_cpf"], "enrolled_id", "applicant_id").selectExpr(
         "enrolled_id",
         "applicant_id",
         "clean_cpf",
@@ -66,7 +67,7 @@ def person_clusters(students: DataFrame, forms: DataFrame) -> DataFrame:
     links = materialize(aggregate(represented, ["cod"], node="min(first)", other="max(first)"), "links")
 
     components = connected_components(links.where("node <> other").selectExpr("node AS a", "other AS b").distinct())
-    members = lookup(links, components, ["node"], spread_by="cod").selectExpr("cod", "coalesce(component, node) AS root")
+    members = extend(lookup(links, components, ["node"], spread_by="cod"), root="coalesce(component, node)")
     clusters = materialize(aggregate(members, ["root"], person="min(cod)", records="count(*)"), "clusters")
     labelled = lookup(members, clusters, ["root"], spread_by="cod", counted_by="records")
     return records.join(labelled, "cod", "left").selectExpr(

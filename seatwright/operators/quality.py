@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from seatwright.errors import InvalidInput
 from seatwright.functions.signup_time import signup_time
@@ -25,14 +25,13 @@ LINKS = {
 def column_completeness(tables: Tables, names: Sequence[str]) -> DataFrame:
     """Rows, nulls and blank strings for each column of the named tables, in one scan per table."""
 
+    def counts(column: StructField) -> str:
+        blanks = f"count_if(trim({column.name}) = '')" if column.dataType == StringType() else "0L"
+        return f"""struct('{column.name}' AS column_name, count(*) AS row_count,
+                          count(*) - count({column.name}) AS null_count, {blanks} AS blank_count)"""
+
     def profile(name: str) -> DataFrame:
-        columns = ", ".join(
-            f"""struct('{column.name}' AS column_name,
-                       count(*) AS row_count,
-                       count(*) - count({column.name}) AS null_count,
-                       {f"count_if(trim({column.name}) = '')" if column.dataType == StringType() else "0L"} AS blank_count)"""
-            for column in SCHEMAS[name]
-        )
+        columns = ", ".join(map(counts, SCHEMAS[name]))
         return tables[name].selectExpr(f"'{name}' AS table_name", f"inline(array({columns}))")
 
     return stack(*map(profile, names))
@@ -41,8 +40,8 @@ def column_completeness(tables: Tables, names: Sequence[str]) -> DataFrame:
 def require_unique_ids(tables: Tables, names: Sequence[str]) -> None:
     """Raise if an id of one of the named tables is null or repeated."""
     keyed = [name for name in names if name in ID_COLUMNS]
-    ids = stack(*(tables[name].selectExpr(f"{n} AS source", f"{ID_COLUMNS[name]} AS id") for n, name in enumerate(keyed)))
-    bad = ids.groupBy("source", "id").count().where("count > 1 OR id IS NULL")
+    ids = [tables[name].selectExpr(f"{n} AS source", f"{ID_COLUMNS[name]} AS id") for n, name in enumerate(keyed)]
+    bad = stack(*ids).groupBy("source", "id").count().where("count > 1 OR id IS NULL")
     found = aggregate(bad, ["source"], ids="count(*)", example="min(id)").collect()
     if found:
         problems = (
@@ -56,11 +55,12 @@ def broken_links(tables: Tables) -> DataFrame:
     """For each link, the rows that point nowhere. Values are counted first, so a frequent one joins once."""
 
     def pointers(name: str) -> DataFrame:
-        links = ", ".join(f"'{ID_COLUMNS[parent]}', {ID_COLUMNS[parent]}" for parent in LINKS[name])
-        return tables[name].selectExpr(f"'{name}' AS table_name", f"stack({len(LINKS[name])}, {links}) AS (column_name, id)")
+        columns = [ID_COLUMNS[parent] for parent in LINKS[name]]
+        return extend(tables[name].unpivot([], columns, "column_name", "id"), table_name=f"'{name}'")
 
     def targets(name: str) -> DataFrame:
-        return tables[name].selectExpr(f"'{ID_COLUMNS[name]}' AS column_name", f"{ID_COLUMNS[name]} AS id", "true AS found")
+        column = ID_COLUMNS[name]
+        return tables[name].selectExpr(f"'{column}' AS column_name", f"{column} AS id", "true AS found")
 
     link = ["table_name", "column_name"]
     values = stack(*map(pointers, LINKS)).groupBy(*link, "id").count()
@@ -91,14 +91,13 @@ def signup_times(forms: DataFrame) -> DataFrame:
 
 def conflicting_forms(forms: DataFrame) -> DataFrame:
     """People whose forms name several schools or ages, or whose kept form is not their earliest."""
-    described = extend(forms.withColumn("signed_up", signup_time()), cohort="CAST(serie_id AS DECIMAL(20)) - ano_referencia")
     people = aggregate(
-        described,
+        forms.withColumn("signed_up", signup_time()),
         ["cpf"],
         kept_id="min(id)",
         forms="count(*)",
         schools="count(DISTINCT escola_id)",
-        cohorts="count(DISTINCT cohort)",
+        cohorts="count(DISTINCT CAST(serie_id AS DECIMAL(20)) - ano_referencia)",
         earliest_signup="min(signed_up)",
         loses_priority="min(signed_up) IS DISTINCT FROM min_by(signed_up, id)",
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from seatwright.functions.scoring import plan_cost
 from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.joins import lookup
 from seatwright.operators.priority import QUEUE_ORDER
@@ -18,15 +19,16 @@ _STRIPE_ITEMS = 200
 def preferred_classes(eligible: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each block with the class that already seats most of it (``votes``); null if none does."""
     votes = aggregate(eligible.where(f"kind = '{ENROLLED}'"), [*BLOCK, "turma_id", "is_open"], votes="count(*)")
-    winners = aggregate(votes, BLOCK, turma_id="max_by(turma_id, struct(votes, is_open, ~turma_id))", votes="max(votes)")
-    return blocks.join(winners, BLOCK, "left")
+    winner = "max_by(turma_id, struct(votes, is_open, ~turma_id))"
+    return blocks.join(aggregate(votes, BLOCK, turma_id=winner, votes="max(votes)"), BLOCK, "left")
 
 
 def preferred_seats(eligible: DataFrame) -> DataFrame:
     """One seat for each applicant who has any: in an open class if possible, and in the least crowded."""
     loads = materialize(eligible.groupBy("turma_id").count(), "draft-loads")
     seats = lookup(eligible.where(f"kind = '{APPLICANT}'"), loads, ["turma_id"], counted_by="count")
-    return aggregate(seats, ["id", *CELL, "data_inscricao"], turma_id="min_by(turma_id, struct(NOT is_open, count, turma_id))")
+    best = "min_by(turma_id, struct(NOT is_open, count, turma_id))"
+    return aggregate(seats, ["id", *CELL, "data_inscricao"], turma_id=best)
 
 
 def settle_blocks(preferred: DataFrame, class_size: int) -> DataFrame:
@@ -70,19 +72,28 @@ def house_blocks(homeless: DataFrame, classes: DataFrame, class_size: int) -> Da
         striped,
         [*CELL, "stripe"],
         blocks="sort_array(collect_list(struct(size, item AS cluster)) FILTER (WHERE size > 0), false)",
-        rooms="collect_list(struct(free, false AS extra, item)) FILTER (WHERE free > 0)",
+        rooms="collect_list(struct(free, item)) FILTER (WHERE free > 0)",
     )
-    start = "transform(rooms, r -> struct(r.free AS free, r.extra AS extra, r.item AS item, slice(blocks, 1, 0) AS guests))"
-    extra = f"struct({class_size}L AS free, true AS extra, b.cluster AS item, slice(blocks, 1, 0) AS guests)"
-    tightest = f"coalesce(array_min(filter(state, r -> r.free >= b.size)), {extra})"
-    moved_in = "struct(t.free - b.size AS free, t.extra AS extra, t.item AS item, array_append(t.guests, b) AS guests)"
-    step = f"transform(array({tightest}), t -> array_append(array_remove(state, t), {moved_in}))[0]"
-    return (
-        stripes.selectExpr(*CELL, f"inline(aggregate(blocks, {start}, (state, b) -> {step}))")
-        .selectExpr(*CELL, "IF(extra, NULL, item) AS turma_id", "IF(extra, item, NULL) AS founder", "inline(guests)")
+    rooms = stripes.selectExpr(*CELL, f"inline({_best_fit(class_size)})")
+    return rooms.selectExpr(
+        *CELL, "IF(extra, NULL, item) AS turma_id", "IF(extra, item, NULL) AS founder", "inline(guests)"
     )
 
 
+def _best_fit(class_size: int) -> str:
+    """A fold over a stripe's ``blocks`` that moves each into one of its ``rooms``, or into an extra one."""
+
+    def room(free: str, extra: str, item: str, guests: str = "slice(blocks, 1, 0)") -> str:
+        return f"struct({free} AS free, {extra} AS extra, {item} AS item, {guests} AS guests)"
+
+    unused = f"transform(rooms, r -> {room('r.free', 'false', 'r.item')})"
+    extra_class = room(f"{class_size}L", "true", "block.cluster")
+    tightest = f"coalesce(array_min(filter(state, r -> r.free >= block.size)), {extra_class})"
+    entered = room("chosen.free - block.size", "chosen.extra", "chosen.item", "array_append(chosen.guests, block)")
+    move_in = f"transform(array({tightest}), chosen -> array_append(array_remove(state, chosen), {entered}))[0]"
+    return f"aggregate(blocks, {unused}, (state, block) -> {move_in})"
+
+
 def name_extra_classes(housed: DataFrame, highest_id: int) -> DataFrame:
     """Give the extra classes the ids after ``highest_id``."""
     extra = [*CELL, "founder"]
@@ -97,7 +108,7 @@ def repack(homes: DataFrame, placed_blocks: DataFrame, classes_to_save: int) ->
     """Free ``classes_to_save`` classes by packing cells tightly, starting where that moves fewest students."""
     used = materialize(homes.select(*CELL, "turma_id").distinct(), "used-classes")
     needed = aggregate(placed_blocks, CELL, min_classes="max(slot)", students="sum(size)")
-    loose = used.groupBy(*CELL).count().join(needed, CELL).selectExpr(*CELL, "students", "count - min_classes AS saving")
+    loose = extend(used.groupBy(*CELL).count().join(needed, CELL), saving="count - min_classes")
     loose = materialize(loose.where("saving > 0"), "loose-cells")
     ordered = running_totals(loose, [], ["students DIV saving", *CELL], {"saved": "saving"})
     chosen = materialize(ordered.where(f"saved - saving < {classes_to_save}L").select(*CELL), "repacked-cells")
@@ -121,7 +132,7 @@ def choose_cuts(loads: DataFrame, applicant_seats: DataFrame, deficit: int, sett
     Then single applicants go, the latest to sign up first. Seats need their ``signup_rank``.
     """
     closures = loads.where("enrolled = 0").selectExpr(
-        "0 AS phase", "applicants AS rank", "turma_id", f"applicants * {settings.student_cost}L + {settings.class_cost}L AS saving"
+        "0 AS phase", "applicants AS rank", "turma_id", f"{plan_cost(settings, 'applicants', '1')} AS saving"
     )
     singles = applicant_seats.join(loads.where("enrolled > 0").select("turma_id"), "turma_id").selectExpr(
         "1 AS phase", "signup_rank AS rank", "turma_id", "id", f"{settings.student_cost}L AS saving"

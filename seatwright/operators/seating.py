@@ -21,9 +21,9 @@ def seat_enrolled(enrolled: DataFrame, placed_blocks: DataFrame) -> DataFrame:
 
 def seat_applicants(queue: DataFrame, choices: DataFrame, numbered: DataFrame) -> DataFrame:
     """Seat the admitted applicants, in queue order, in the free seats from the cell's first class onwards."""
-    runs = numbered.selectExpr(*CELL, "applicants", "ids_before", "inline(runs)").where(f"size = {FREE_SEAT}")
+    runs = numbered.selectExpr(*CELL, "applicants", "ids_before", "inline(runs)").where(f"item_size = {FREE_SEAT}")
     queued = queue_by_cell(queue, runs.join(choices.selectExpr(*CELL, "admitted"), CELL))
-    return with_slot(queued.where("queue_place <= admitted"), "queue_place").selectExpr(*_SEAT)
+    return with_slot(queued.where("queue_place <= admitted"), FREE_SEAT, "queue_place").selectExpr(*_SEAT)
 
 
 def head_counts(*seat_lists: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def _running(value: str, keys: Sequence[str], order: Sequence[str]) -> str:
 def _sortable_text(numbers: Sequence[str]) -> str:
     """Fixed-width text that sorts like the tuple of ``numbers``, nulls first, and compares much faster."""
     width = _HEX_DIGITS + 1
-    parts = (f"coalesce(lpad(hex(BIGINT({n}) ^ shiftleft(1L, 63)), {width}, '0'), repeat('-', {width}))" for n in numbers)
+    unsigned = (f"BIGINT({number}) ^ shiftleft(1L, 63)" for number in numbers)
+    parts = (f"coalesce(lpad(hex({number}), {width}, '0'), repeat('-', {width}))" for number in unsigned)
     return f"concat({', '.join(parts)})"
 
 

@@ -56,8 +56,9 @@ class Draft:
         """The draft's worth under the planner's objective, whether or not it keeps the rules."""
         network = self.network
         weights = network.roster_weights()
-        ranked = network.signup_index.rank(self.judged_seats())
-        return audits.objective(ranked, self.classes, weights, network.settings.class_size)
+        students = rosters.pool(network.enrolled, network.ranked_applicants)
+        judged = audits.judge_seats(self.seats(), students, self.classes)
+        return audits.objective(judged, self.classes, weights, network.settings.class_size)
 
     def overtaken_applicants(self) -> DataFrame:
         """The applicants whom the draft passes over for people who signed up later."""
@@ -106,13 +107,16 @@ class Draft:
     def _checks(self, seats: DataFrame) -> dict[str, DataFrame]:
         settings = self.network.settings
         enrolled, applicants = self.network.both_rosters
-        seat_count = ["id", *CELL, "ok", "concat(seats, ' seats') AS detail"]
+
+        def about(kind: str) -> list[str]:
+            return [f"'{kind}' AS kind", "id", *CELL, "ok", "concat(seats, ' seats') AS detail"]
+
         return {
             "seat_eligibility": self.judged_seats(seats).selectExpr(
                 "kind", "id", *CELL, "turma_id", "verdict = 'ok' AS ok", "verdict AS detail"
             ),
-            "enrolled_placed": audits.enrolled_placed(enrolled, seats).selectExpr(f"'{ENROLLED}' AS kind", *seat_count),
-            "applicant_once": audits.applicant_once(applicants, seats).selectExpr(f"'{APPLICANT}' AS kind", *seat_count),
+            "enrolled_placed": audits.enrolled_placed(enrolled, seats).selectExpr(about(ENROLLED)),
+            "applicant_once": audits.applicant_once(applicants, seats).selectExpr(about(APPLICANT)),
             "cohorts": audits.cohorts_whole(enrolled, seats).selectExpr(
                 *BLOCK, "ok", "concat(unseated, ' unseated, ', classes, ' classes') AS detail"
             ),
@@ -135,7 +139,7 @@ class Draft:
         listed = audits.listed_seats(self.tables[table], APPLICANT).select("id").distinct()
         waiting = rosters.accepted(network.screen_applicants()).join(listed, "id", "left_anti")
         loads = audits.class_loads(self.seats(), self.classes, class_size)
-        classes = self.classes.join(loads.selectExpr("turma_id", "capacity - enrolled - applicants AS free"), "turma_id")
+        classes = extend(self.classes.join(loads, "turma_id"), free="capacity - enrolled - applicants")
         added = materialize(backfill.fill_free_seats(waiting, classes, class_size), "new-seats")
 
         stored = store.current()

@@ -7,7 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seatwright.operators.frames import stack, summary_frame
+from seatwright.operators.frames import extend, stack, summary_frame
 from seatwright.plans.plan import Plan
 from seatwright.plans.run import RESULT_TABLES, open_checked, publish_plan, run_plan
 from seatwright.session import concurrently
@@ -35,6 +35,7 @@ def rehearse_replanning(spark: SparkSession, source: str | Tables, location: str
     Returns, for each run, whether it published and how many rows the stored tables then hold.
     """
     network = open_checked(spark, source)
+    network.prepare()
     store = ReleaseStore(spark, location)
     minimum = network.summary.min_cost
     runs = []
@@ -58,6 +59,7 @@ def rehearse_restart(spark: SparkSession, source: str | Tables, location: str) -
     Returns every row that is stored in the end, with the school and grade of its class.
     """
     network = open_checked(spark, source)
+    network.prepare()
     store = ReleaseStore(spark, location)
     publish_plan(Plan(network, network.summary.min_cost), store)
     with suppress(StoppedOnPurpose):
@@ -67,12 +69,11 @@ def rehearse_restart(spark: SparkSession, source: str | Tables, location: str) -
     release = store.current()
     if release is None:
         return summary_frame(spark, [], "table_name STRING, row_id BIGINT, escola_id BIGINT, serie_id BIGINT")
-    enrolled, applicants, classes = RESULT_TABLES
-    opened = release.read(classes).selectExpr("turma_id", *CELL)
-    seats = stack(
-        *(release.read(table).selectExpr(f"'{table}' AS table_name", "id", "turma_id") for table in (enrolled, applicants))
-    )
+    *seat_tables, class_table = RESULT_TABLES
+    stored = {table: extend(release.read(table), table_name=f"'{table}'") for table in RESULT_TABLES}
+    seats = stack(*(stored[table] for table in seat_tables))
+    located = seats.join(stored[class_table].select("turma_id", *CELL), "turma_id", "left")
     return stack(
-        seats.join(opened, "turma_id", "left").selectExpr("table_name", "id AS row_id", *CELL),
-        opened.selectExpr(f"'{classes}' AS table_name", "turma_id AS row_id", *CELL),
+        located.selectExpr("table_name", "id AS row_id", *CELL),
+        stored[class_table].selectExpr("table_name", "turma_id AS row_id", *CELL),
     )

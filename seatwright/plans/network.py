@@ -10,7 +10,7 @@ from seatwright.functions.scoring import Weights, ceil_div, plan_cost
 from seatwright.operators import classes, options, packing, priority, rosters
 from seatwright.operators.frames import aggregate, stack, sums
 from seatwright.operators.funding import Funding
-from seatwright.operators.sequences import Extent
+from seatwright.operators.sequences import Extent, measure
 from seatwright.plans.stage import stage
 from seatwright.session import concurrently
 from seatwright.settings import Settings
@@ -31,7 +31,6 @@ class Summary:
     blocks: int
     min_cost: int
     max_cost: int
-    longest_queue: int
     most_blocks: int
     highest_grade: int | None
 
@@ -90,6 +89,13 @@ class Network:
     def ranked_applicants(self) -> DataFrame:
         return self.signup_index.rank(self.applicants)
 
+    @stage
+    def queue(self) -> DataFrame:
+        """The applicants of each cell in sign-up order, with their running total of ranks."""
+        applicants = self.applicants
+        ranked, extent = concurrently(self.spark, lambda: self.ranked_applicants, lambda: measure(applicants, CELL))
+        return materialize(priority.ranked_queue(ranked, extent), "queue")
+
     def enrolled_roster(self) -> DataFrame:
         """The continuing students as staff see them, with names and contact details."""
         return rosters.with_details(self.enrolled, self.tables["aluno"]).selectExpr(
@@ -156,15 +162,14 @@ class Network:
             blocked_cells="count_if(status <> 'ok')",
             **sums("applicants", "blocks", "min_cost"),
             max_cost=f"coalesce(sum({plan_cost(self.settings, 'enrolled + room', most_classes)}), 0)",
-            longest_queue="coalesce(max(applicants), 0)",
             most_blocks="coalesce(max(blocks), 0)",
             highest_grade="max(IF(demanda > 0, serie_id, NULL))",
         )
         return Summary(**totals.first().asDict())
 
     def prepare(self) -> None:
-        """Work out the cells and the sign-up ranks, which do not depend on each other, side by side."""
-        concurrently(self.spark, lambda: self.summary, lambda: self.ranked_applicants)
+        """Work out the cells and the queues, which do not depend on each other, side by side."""
+        concurrently(self.spark, lambda: self.summary, lambda: self.queue)
 
     @stage
     def numbered_cells(self) -> DataFrame:
@@ -174,17 +179,12 @@ class Network:
     def weights(self) -> Weights:
         return Weights.of(self.summary.applicants, self.summary.highest_grade)
 
-    @stage
-    def queue(self) -> DataFrame:
-        self.prepare()
-        extent = Extent(self.summary.applicants, self.summary.longest_queue)
-        return materialize(priority.ranked_queue(self.ranked_applicants, extent), "queue")
-
     def placed_blocks(self) -> DataFrame:
         extent = Extent(self.summary.blocks, self.summary.most_blocks)
         return packing.place_blocks(self.blocks, self.numbered_cells, extent)
 
     def admission_options(self) -> DataFrame:
+        self.prepare()
         return options.admission_options(self.queue, self.cells, self.weights, self.settings)
 
     def best_options(self) -> DataFrame:
@@ -193,4 +193,5 @@ class Network:
 
     @stage
     def funding(self) -> Funding:
+        self.prepare()
         return Funding(self.queue, self.cells, self.weights, self.settings)

@@ -96,9 +96,10 @@ def repair_draft(network: Network) -> RepairedDraft | None:
         return None
 
     staying = materialize(repair.settle_applicants(claims, homes, settings.class_size), "staying")
-    promised = judged.where(f"kind = '{APPLICANT}' AND verdict <> 'not_on_roster'").select("id", *CELL, "data_inscricao")
+    promised = judged.where(f"kind = '{APPLICANT}' AND verdict <> 'not_on_roster'")
+    displaced = promised.select("id", *CELL, "data_inscricao").distinct().join(staying, "id", "left_anti")
     room = repair.free_seats(draft.classes, homes, staying, settings.class_size)
-    moved = backfill.fill_free_seats(promised.distinct().join(staying, "id", "left_anti"), room, settings.class_size)
+    moved = backfill.fill_free_seats(displaced, room, settings.class_size)
     applicants = materialize(staying.unionByName(moved.drop("place")), "applicant-seats")
     in_use = materialize(repair.free_seats(draft.classes, homes, applicants, settings.class_size), "open-classes")
     in_use, applicants = _within_budget(network, in_use, applicants)

@@ -61,11 +61,13 @@ def run_plan(
 def open_checked(spark: SparkSession, source: str | Tables, overrides: Mapping[str, int] | None = None) -> Network:
     """Open a network after checking the schemas, all nine settings and the ids of its seven tables."""
     tables = source if isinstance(source, Tables) else Tables.in_folder(spark, source)
-    _, network = concurrently(
-        spark, lambda: tables.check_schemas(*PLANNING_TABLES), lambda: Network.open(spark, tables, **(overrides or {}))
+    _, network, _ = concurrently(
+        spark,
+        lambda: tables.check_schemas(*PLANNING_TABLES),
+        lambda: Network.open(spark, tables, **(overrides or {})),
+        lambda: quality.require_unique_ids(tables, PLANNING_TABLES),
     )
     network.settings.require()
-    concurrently(spark, lambda: quality.require_unique_ids(tables, PLANNING_TABLES), network.prepare)
     return network
 
 
@@ -75,6 +77,7 @@ def publish_plan(plan: Plan, store: ReleaseStore) -> Outcome:
     An infeasible plan leaves them as they are, and stores its per-cell diagnosis under ``infeasible``.
     """
     network = plan.network
+    network.prepare()
     if not plan.feasible:
         diagnoses = ReleaseStore(network.spark, f"{store.location}/infeasible")
         diagnosis = diagnoses.publish({"feasibility": plan.feasibility()})

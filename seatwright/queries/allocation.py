@@ -18,7 +18,9 @@ from seatwright.sources.schemas import CELL
 
 def _allocation(spark: SparkSession, data_dir: str, output: str | None, **overrides: int) -> DataFrame:
     outcome = run_plan(spark, data_dir, output_store(spark, output, "plan"), overrides)
-    return outcome.release.read("allocation") if outcome.release else outcome.plan.choices.selectExpr(*ALLOCATION_COLUMNS)
+    if outcome.release is None:
+        return outcome.plan.choices.selectExpr(*ALLOCATION_COLUMNS)
+    return outcome.release.read("allocation")
 
 
 def _replace_table(plan: Plan, table: str, rows: DataFrame, output: str | None) -> DataFrame:

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.functions.scoring import SCORE_TYPE
-from seatwright.operators.frames import summary_frame
+from seatwright.operators.frames import extend, summary_frame
 from seatwright.operators.options import OPTION
 from seatwright.plans import scenarios
 from seatwright.plans.network import Network
@@ -33,17 +33,15 @@ def admission_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what each school and grade would do with unlimited money, and the extra funding that needs."""
     best = Network.open(spark, data_dir).best_options()
-    return best.selectExpr(
-        *CELL, "admitted", "applicants - admitted AS refused", "classes", "cost", "cost - min_cost AS extra_cost", "score"
-    )
+    explained = extend(best, refused="applicants - admitted", extra_cost="cost - min_cost")
+    return explained.selectExpr(*CELL, "admitted", "refused", "classes", "cost", "extra_cost", "score")
 
 
 def _tight_selection(spark: SparkSession, data_dir: str, tolerance: float, bound_name: str) -> DataFrame:
     funding = Network.open(spark, data_dir).funding
     selection = funding.select(funding.budget_at(TIGHT_PERCENT), tolerance)
-    return selection.choices.selectExpr(
-        *CELL, *OPTION, f"{selection.budget}L AS budget", f"CAST({selection.upper_bound} AS {SCORE_TYPE}) AS {bound_name}"
-    )
+    bound = f"CAST({selection.upper_bound} AS {SCORE_TYPE}) AS {bound_name}"
+    return selection.choices.selectExpr(*CELL, *OPTION, f"{selection.budget}L AS budget", bound)
 
 
 def select_under_budget(spark: SparkSession, data_dir: str) -> DataFrame:

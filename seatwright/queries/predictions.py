@@ -29,5 +29,5 @@ def continuation_model(spark: SparkSession, data_dir: str, output: str | None =
 def signup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each region's daily forms for the last month before the planned year."""
     network = Network.open(spark, data_dir)
-    tables = network.tables
-    return forecast.forecast_december(tables["formulario_inscricao"], tables["escola"], tables["regiao"], network.settings.year)
+    tables, year = network.tables, network.settings.year
+    return forecast.forecast_december(tables["formulario_inscricao"], tables["escola"], tables["regiao"], year)

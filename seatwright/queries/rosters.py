@@ -54,7 +54,8 @@ def published_views(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run, network in enumerate((mid_year, stored), start=1):
         for view in network.publish_roster_views():
-            grades = aggregate(spark.table(view), ["serie_id"], students="count(*)", schools="count(DISTINCT escola_id)")
+            roster = spark.table(view)
+            grades = aggregate(roster, ["serie_id"], students="count(*)", schools="count(DISTINCT escola_id)")
             counts.append(grades.selectExpr(f"{run} AS run", f"'{view}' AS view_name", "*"))
     return stack(*counts)
 
@@ -104,7 +105,8 @@ def active_grade_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people who reach each target grade, and say whether that grade is offered to them."""
     network = Network.open(spark, data_dir)
     people = rosters.pool(network.screen_enrolled(), network.screen_applicants()).where("serie_id IS NOT NULL")
-    return aggregate(people, ["kind", "serie_id"], offered="bool_and(NOT reason <=> 'grade_not_offered')", people="count(*)")
+    offered = "bool_and(NOT reason <=> 'grade_not_offered')"
+    return aggregate(people, ["kind", "serie_id"], offered=offered, people="count(*)")
 
 
 def signup_priority(spark: SparkSession, data_dir: str) -> DataFrame:

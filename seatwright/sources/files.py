@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -27,11 +29,16 @@ class Folder:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._hadoop_path(self._root, name), False).close()
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends."""
-        if self.contains(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        created = self._hadoop_path(self._root, name)
-        self._system.mkdirs(created)
-        self._system.deleteOnExit(created)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/seatwright-{uuid4().hex}")
+        self._system.mkdirs(self._root)
+        self._system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)

@@ -2,21 +2,26 @@
 
 A step that several later steps read is written there once as Parquet. That cuts its lineage, survives
 the loss of any executor, and tells Spark the table's true size when it chooses how to join it.
+Everything goes into a new subfolder, which is removed when the application ends.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwright.sources.files import Folder
+from seatwright.sources.files import TemporaryFolder
 
-_LOCK = Lock()
-_OWN_FOLDERS: dict[str, str] = {}
+_lock = Lock()
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,18 +35,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def session_path(spark: SparkSession, name: str) -> str:
-    """A shared location that stays the same for ``name`` and lasts until the application ends."""
-    with _LOCK:
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    with _lock:
         shared = _shared_folder(spark)
-        if shared not in _OWN_FOLDERS:
-            _OWN_FOLDERS[shared] = Folder(spark, shared).make_temporary(f"seatwright-{uuid4().hex}")
-    return f"{_OWN_FOLDERS[shared]}/{name}"
+        if shared not in _application_folders:
+            _application_folders[shared] = TemporaryFolder(spark, shared)
+    return _scoped_folder.get() or _application_folders[shared]
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A shared location that nothing has used yet."""
-    return session_path(spark, f"{label}-{uuid4().hex}")
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -50,3 +54,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = fresh_path(spark, label)
     frame.write.parquet(path)
     return spark.read.load(path, "parquet", frame.schema)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends, for applications that run for long."""
+    folder = TemporaryFolder(spark, _current_folder(spark).path)
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()

@@ -82,7 +82,8 @@ class ChangeLog:
         return parts
 
     def _scan(self, table: str, parts: list[str]) -> DataFrame:
-        return self._spark.read.load(parts, "parquet", f"{self._tables[table].columns}, {REMOVED} BOOLEAN, _version BIGINT")
+        columns = f"{self._tables[table].columns}, {REMOVED} BOOLEAN, _version BIGINT"
+        return self._spark.read.load(parts, "parquet", columns)
 
     def _latest(self, table: str, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._tables[table].key)} ORDER BY _version DESC)"

@@ -11,28 +11,28 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from seatwright.operators import classes, priority, rosters
-from seatwright.operators.frames import aggregate, extend, stack, sums
+from seatwright.operators.frames import aggregate, stack, sums
 from seatwright.operators.options import queue_by_cell
 from seatwright.operators.sequences import Extent
 from seatwright.plans.network import Network
-from seatwright.streaming.changelog import REMOVED, KeyedTable
 from seatwright.sources.schemas import CELL
 from seatwright.sources.scratch import materialize
+from seatwright.streaming.changelog import REMOVED, KeyedTable
 from seatwright.streaming.job import StreamJob
 
-_CELL_COLUMNS = "escola_id BIGINT, serie_id BIGINT"
+_CELL = "escola_id BIGINT, serie_id BIGINT"
+_FORMS = KeyedTable(f"id BIGINT, cpf STRING, {_CELL}, data_inscricao TIMESTAMP_NTZ, reason STRING", ["id"])
+_DEMAND = KeyedTable(f"{_CELL}, enrolled BIGINT, applicants BIGINT, existing_classes BIGINT, demanda BIGINT", CELL)
+_ALERTS = KeyedTable(
+    f"{_CELL}, free_seats BIGINT, applicants BIGINT, first_over_id BIGINT, full_since TIMESTAMP_NTZ", CELL
+)
 _FORM = ["id", "cpf", *CELL, "data_inscricao", "reason"]
 
 
 class LiveDemand(StreamJob):
     """Keeps the head counts and the demand of every school and grade current."""
 
-    TABLES = {
-        "forms": KeyedTable(f"id BIGINT, cpf STRING, {_CELL_COLUMNS}, data_inscricao TIMESTAMP_NTZ, reason STRING", ["id"]),
-        "demand": KeyedTable(
-            f"{_CELL_COLUMNS}, enrolled BIGINT, applicants BIGINT, existing_classes BIGINT, demanda BIGINT", CELL
-        ),
-    }
+    TABLES = {"forms": _FORMS, "demand": _DEMAND}
 
     def __init__(self, network: Network, location: str):
         super().__init__(network.spark, location)
@@ -77,12 +77,7 @@ class OversubscriptionAlerts(LiveDemand):
     An alert names the first applicant who does not fit. Only the cells that a batch touches are redone.
     """
 
-    TABLES = {
-        **LiveDemand.TABLES,
-        "alerts": KeyedTable(
-            f"{_CELL_COLUMNS}, free_seats BIGINT, applicants BIGINT, first_over_id BIGINT, full_since TIMESTAMP_NTZ", CELL
-        ),
-    }
+    TABLES = {**LiveDemand.TABLES, "alerts": _ALERTS}
 
     def __init__(self, network: Network, location: str):
         super().__init__(network, location)
@@ -92,18 +87,22 @@ class OversubscriptionAlerts(LiveDemand):
         changes = super().changes(batch)
         forms, demand = changes["forms"], materialize(changes["demand"], "touched-cells")
         touched = demand.selectExpr(*CELL, f"{self._free_seats} AS free_seats", "applicants")
-        over = touched.where("applicants > free_seats")
-
-        held = self.store.read("forms", matching=over.selectExpr(*CELL))
-        members = stack(held, forms.where(f"NOT {REMOVED}").drop(REMOVED))
-        members = rosters.accepted(members).join(forms.where(REMOVED), "id", "left_anti")
-        extent = Extent(*over.selectExpr("coalesce(sum(applicants), 0)", "coalesce(max(applicants), 0)").first())
-        queue = priority.queue(queue_by_cell(members.drop("cpf", "reason"), over).where("free_seats IS NOT NULL"), extent)
-        raised = queue.where("queue_place = free_seats + 1").selectExpr(
-            *CELL, "free_seats", "applicants", "id AS first_over_id", "data_inscricao AS full_since", f"false AS {REMOVED}"
+        raised = self._alerts(touched.where("applicants > free_seats"), forms)
+        alerts = stack(raised, touched.where("applicants <= free_seats"))
+        withdrawn = f"first_over_id IS NULL AS {REMOVED}"
+        return {"forms": forms, "demand": demand, "alerts": alerts.selectExpr("*", withdrawn)}
+
+    def _alerts(self, cells: DataFrame, form_changes: DataFrame) -> DataFrame:
+        held = self.store.read("forms", matching=cells.selectExpr(*CELL))
+        staying = held.join(form_changes.where(REMOVED), "id", "left_anti")
+        members = rosters.accepted(stack(staying, form_changes.where(f"NOT {REMOVED}")))
+        queued = queue_by_cell(members.selectExpr("id", *CELL, "data_inscricao"), cells).where("applicants > 0")
+        extent = Extent(*cells.selectExpr("coalesce(sum(applicants), 0)", "coalesce(max(applicants), 0)").first())
+        return (
+            priority.queue(queued, extent)
+            .where("queue_place = free_seats + 1")
+            .selectExpr(*CELL, "free_seats", "applicants", "id AS first_over_id", "data_inscricao AS full_since")
         )
-        withdrawn = touched.where("applicants <= free_seats").selectExpr(*CELL, f"true AS {REMOVED}")
-        return {"forms": forms, "demand": demand, "alerts": stack(raised, withdrawn)}
 
     def result(self) -> DataFrame:
         return self.store.read("alerts")

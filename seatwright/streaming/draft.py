@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from seatwright.operators.audits import class_capacity, listed_seats
 from seatwright.operators.frames import aggregate, stack, sums
 from seatwright.plans.network import Network
-from seatwright.streaming.changelog import KeyedTable
 from seatwright.sources.schemas import APPLICANT, ENROLLED
 from seatwright.sources.scratch import materialize
+from seatwright.streaming.changelog import KeyedTable
 from seatwright.streaming.job import StreamJob
 
 
@@ -41,7 +41,8 @@ class DraftLoad(StreamJob):
         added = materialize(aggregate(batch, ["turma_id"], seats="count(*)"), "added-seats")
         stored = self.store.read("loads", matching=added.select("turma_id"))
         loads = aggregate(stack(stored, added), ["turma_id"], **sums("seats")).join(self._classes, "turma_id", "left")
-        return {"loads": loads.selectExpr("turma_id", "seats", f"{self._capacity} AS capacity", "seats > capacity AS overfull")}
+        judged = loads.selectExpr("turma_id", "seats", f"{self._capacity} AS capacity", "seats > capacity AS overfull")
+        return {"loads": judged}
 
     def result(self) -> DataFrame:
         return self.store.read("loads")

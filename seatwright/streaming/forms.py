@@ -10,15 +10,15 @@ from seatwright.functions.signup_time import epoch_second, signup_time
 from seatwright.operators.classes import with_region
 from seatwright.operators.frames import aggregate, extend, stack
 from seatwright.operators.rosters import first_per_person
-from seatwright.streaming.changelog import KeyedTable
 from seatwright.sources.schemas import SCHEMAS
 from seatwright.sources.scratch import materialize
+from seatwright.streaming.changelog import KeyedTable
 from seatwright.streaming.job import StreamJob
 
 BURST_GAP_MINUTES = 30
 
-_FORM_COLUMNS = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in SCHEMAS["formulario_inscricao"])
-_SPAN_COLUMNS = "first_signup TIMESTAMP_NTZ, last_signup TIMESTAMP_NTZ"
+_FORM_COLUMNS = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in SCHEMAS["formulario_inscricao"])
+_SPAN_COLUMNS = "forms BIGINT, first_signup TIMESTAMP_NTZ, last_signup TIMESTAMP_NTZ"
 _SPAN_OF_FORMS = {"first_signup": "min(signed_up)", "last_signup": "max(signed_up)", "forms": "count(signed_up)"}
 _SPAN_OF_SPANS = {"first_signup": "min(first_signup)", "last_signup": "max(last_signup)", "forms": "sum(forms)"}
 
@@ -42,7 +42,7 @@ class DailySignups(StreamJob):
     """Counts forms per region and day of sign-up. Those without a readable time go to ``quarantine``."""
 
     TABLES = {
-        "days": KeyedTable(f"day DATE, regiao_id BIGINT, forms BIGINT, {_SPAN_COLUMNS}", ["day", "regiao_id"]),
+        "days": KeyedTable(f"day DATE, regiao_id BIGINT, {_SPAN_COLUMNS}", ["day", "regiao_id"]),
         "quarantine": KeyedTable("id BIGINT, escola_id BIGINT, data_inscricao STRING", ["id"]),
     }
 
@@ -75,7 +75,7 @@ class ResubmissionBursts(StreamJob):
     are chained when the result is read, so a late form can extend a burst or join two.
     """
 
-    TABLES = {"slots": KeyedTable(f"cpf STRING, slot BIGINT, {_SPAN_COLUMNS}, forms BIGINT, lowest_id BIGINT", ["cpf", "slot"])}
+    TABLES = {"slots": KeyedTable(f"cpf STRING, slot BIGINT, {_SPAN_COLUMNS}, lowest_id BIGINT", ["cpf", "slot"])}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = stream.where("cpf <> ''").withColumn("signed_up", signup_time())
@@ -88,6 +88,7 @@ class ResubmissionBursts(StreamJob):
     def result(self) -> DataFrame:
         in_order = "OVER (PARTITION BY cpf ORDER BY slot)"
         after_gap = f"first_signup > lag(last_signup) {in_order} + INTERVAL {BURST_GAP_MINUTES} MINUTES"
-        numbered = extend(extend(self.store.read("slots"), after_gap=after_gap), burst=f"count_if(after_gap) {in_order}")
+        slots = extend(self.store.read("slots"), after_gap=after_gap)
+        numbered = extend(slots, burst=f"count_if(after_gap) {in_order}")
         bursts = aggregate(numbered, ["cpf", "burst"], **_SPAN_OF_SPANS, lowest_id="min(lowest_id)")
         return bursts.where("forms > 1").drop("burst")

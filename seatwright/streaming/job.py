@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from seatwright.streaming.changelog import ChangeLog, KeyedTable
 from seatwright.sources.schemas import SCHEMAS
+from seatwright.sources.scratch import scratch_scope
+from seatwright.streaming.changelog import ChangeLog, KeyedTable
 
 
 def read_stream(spark: SparkSession, path: str, table: str, **options: str | int) -> DataFrame:
@@ -64,4 +65,5 @@ class StreamJob(ABC):
             # Spark saves a batch's own state only if the batch is read to the end.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store.upsert(batch_id + 1, self.changes(batch))
+            with scratch_scope(self.spark):
+                self.store.upsert(batch_id + 1, self.changes(batch))

@@ -57,7 +57,11 @@ def every_seating(students: list[dict], classes: list[dict], settings: dict) ->
     """The best objective at each cost over all ways to give students a class, straight from the rules."""
 
     def seats_for(student: dict) -> list:
-        own = [c["turma_id"] for c in classes if (c["escola_id"], c["serie_id"]) == (student["escola_id"], student["serie_id"])]
+        own = [
+            c["turma_id"]
+            for c in classes
+            if (c["escola_id"], c["serie_id"]) == (student["escola_id"], student["serie_id"])
+        ]
         return own if student["kind"] == "matriculado" else [None, *own]
 
     worth = [Fraction(s["peso_inscricao"] * s["peso_serie"]).limit_denominator(10_000) for s in students]

@@ -70,10 +70,14 @@ class Rules:
 def check_release(release: Release, folder: str) -> None:
     """The three stored tables keep every rule, and agree with each other and with the stored totals."""
     rules = Rules(folder, rows(release.read("allocation")))
-    enrolled, applicants, classes = (rows(release.read(t)) for t in ("sol_alunos", "sol_priorizacao_formulario", "sol_turmas"))
+    enrolled, applicants, classes = (
+        rows(release.read(t)) for t in ("sol_alunos", "sol_priorizacao_formulario", "sol_turmas")
+    )
     rules.check_seats(enrolled, applicants)
     rules.check_classes(classes)
     heads = Counter(seat["turma_id"] for seat in enrolled + applicants if seat["cpf"] is not None)
     assert all(row["qtd_alunos"] == heads[row["turma_id"]] for row in classes)
-    (totals,) = tuples(release.read("indicadores"), "qtd_alunos_matriculados", "qtd_alunos_formulario", "qtd_turmas_abertas")
+    (totals,) = tuples(
+        release.read("indicadores"), "qtd_alunos_matriculados", "qtd_alunos_formulario", "qtd_turmas_abertas"
+    )
     assert totals == (len(enrolled), len(applicants), len(classes))

@@ -28,7 +28,9 @@ SETTINGS = {
 def as_arrow(table: str, rows: list) -> pa.Table:
     """Rows given as dicts, or as tuples of the leading columns. The other columns are null."""
     schema = to_arrow_schema(SCHEMAS[table])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def as_frame(spark: SparkSession, table: str, rows: list) -> DataFrame:
@@ -104,7 +106,7 @@ def random_network(seed: int, schools: int, classes: int, forms: int, times: int
 
 
 def lopsided() -> dict[str, list]:
-    """A dirty network in which one cell, one cpf, one sign-up time and one draft class each hold a third of the rows."""
+    """A dirty network in which one cell, cpf, sign-up time and draft class each hold a third of the rows."""
     draw = random.Random(7)
 
     def mostly(usual, *unusual):
@@ -122,20 +124,36 @@ def lopsided() -> dict[str, list]:
         return a_third(None, spelt)
 
     def contact():
-        email = a_third("none@example.test", mostly(f"p{draw.randint(1, 900)}@example.test", None, " P7@Example.test", "x"))
-        origin = mostly(f"School {draw.randint(1, 14)}", None, "", " \t", "SCHOOL\r\n 3 ", "Colégio", "Colégio")
+        email = a_third(
+            "none@example.test", mostly(f"p{draw.randint(1, 900)}@example.test", None, " P7@Example.test", "x")
+        )
+        origin = mostly(f"School {draw.randint(1, 14)}", None, "", " \t", "SCHOOL\r\n 3 ", "Colégio", "Cole\u0301gio")
         return email, None, None, None, origin
 
     def signup():
         usual = f"{draw.randint(1, 28)}/{draw.randint(1, 12)}/2020 {draw.randint(0, 23)}:00:{draw.randint(10, 59)}"
-        unusual = (None, "", "soon", "31/02/2020", "1/1/0001", "9999-12-31T23:59:59", " 2020-03-08 02:30 ", "31/12/1969 23:59")
+        unusual = (
+            None, "", "soon", "31/02/2020", "1/1/0001", "9999-12-31T23:59:59", " 2020-03-08 02:30 ", "31/12/1969 23:59"
+        )
         return a_third("04/11/2020 08:00:00", mostly(usual, *unusual))
 
     turma = [(100 + n, *a_third((1, 2), (school(), mostly(draw.randint(1, 4), None)))) for n in range(70)]
-    turma += [(500 + 10 * n + grade, at, grade) for n, at in enumerate([*range(1, 7), 404, 9_000_000_001, -3]) for grade in (1, 2, 3, 4)]
+    turma += [
+        (500 + 10 * n + grade, at, grade)
+        for n, at in enumerate([*range(1, 7), 404, 9_000_000_001, -3])
+        for grade in (1, 2, 3, 4)
+    ]
     members = [number for number, _, _ in turma[:70] for _ in range(draw.randint(0, 7))]
     aluno = [
-        (3 * n, "Student", cpf(), mostly(number, None, 1), mostly(draw.choice([0, 0, 1]), None, 2), mostly(1, 0, 2, None), *contact())
+        (
+            3 * n,
+            "Student",
+            cpf(),
+            mostly(number, None, 1),
+            mostly(draw.choice([0, 0, 1]), None, 2),
+            mostly(1, 0, 2, None),
+            *contact(),
+        )
         for n, number in enumerate(members)
     ]
     forms = [
@@ -143,10 +161,15 @@ def lopsided() -> dict[str, list]:
          mostly(2021, 2020, None, 25, -(2**63)), signup(), *contact())
         for n in range(900)
     ]
-    draft_classes = [(n, "Draft", *a_third((1, 3), (school(), draw.randint(1, 4))), mostly(1, 0, None)) for n in range(1, 90)]
+    draft_classes = [
+        (n, "Draft", *a_third((1, 3), (school(), draw.randint(1, 4))), mostly(1, 0, None)) for n in range(1, 90)
+    ]
 
     def seats(people: list) -> list[tuple]:
-        listed = [(mostly(draw.choice(people)[0], None, -1), a_third(0, mostly(draw.randint(1, 89), None, 999))) for _ in people]
+        listed = [
+            (mostly(draw.choice(people)[0], None, -1), a_third(0, mostly(draw.randint(1, 89), None, 999)))
+            for _ in people
+        ]
         return listed + listed[:20]
 
     tables = {

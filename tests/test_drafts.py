@@ -19,7 +19,9 @@ def drafted(enrolled=(), applicants=(), without=(), **settings) -> dict[str, lis
     seats = [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 5), (7, 5)]
     return {
         **networks.two_schools(**settings),
-        "rascunho_turma": [(1, "A", 1, 2, 1), (2, "B", 1, 2, 1), (5, "C", 1, 3, 1), (6, "D", 1, 3, 0), (7, "E", 2, 1, 1)],
+        "rascunho_turma": [
+            (1, "A", 1, 2, 1), (2, "B", 1, 2, 1), (5, "C", 1, 3, 1), (6, "D", 1, 3, 0), (7, "E", 2, 1, 1)
+        ],
         "rascunho_aluno": [*(seat for seat in seats if seat[0] not in without), *enrolled],
         "rascunho_formulario": [(2, 1), (1, 2), (3, 5), (4, 5), (6, 7), (7, 7), *applicants],
     }
@@ -30,7 +32,9 @@ def test_each_mistake_is_stored_under_its_rule_and_a_clean_draft_clears_them(spa
     broken = drafted(enrolled=[(3, 2)], applicants=[(1, 1), (8, 6)], without=[3, 7], limite_custo=529)
     report = drafts.draft_audit_report(spark, networks.write(tmp_path / "broken", broken), output)
     assert set(tuples(report, "plan_valid")) == {(False,)}
-    assert tuples(ReleaseStore(spark, output).current().read("violations"), "rule", "id", "cluster", "turma_id", "detail") == [
+    assert tuples(
+        ReleaseStore(spark, output).current().read("violations"), "rule", "id", "cluster", "turma_id", "detail"
+    ) == [
         ("applicant_once", 1, None, None, "2 seats"),
         ("budget", None, None, None, "11 overspent"),
         ("capacity", None, None, 6, "1 too many"),
@@ -76,7 +80,9 @@ def repaired(background, data_dir, lopsided, tmp_path_factory):
 
     def repair(session, name, location):
         session = crowd(session) if name == "lopsided" else session
-        changes = rows(drafts.draft_repair(session, networks.write(location / "in", cases[name]), str(location / "out")))
+        changes = rows(
+            drafts.draft_repair(session, networks.write(location / "in", cases[name]), str(location / "out"))
+        )
         release = ReleaseStore(session, str(location / "out")).current()
         if release is not None:
             mended = {**cases[name], **{table: rows(release.read(table)) for table in DRAFT_TABLES}}
@@ -90,7 +96,9 @@ def repaired(background, data_dir, lopsided, tmp_path_factory):
 
 
 def disturbed(changes: list[dict]) -> list[tuple]:
-    return sorted((row["kind"], row["id"], row["action"], row["turma_id"]) for row in changes if row["action"] != "kept")
+    return sorted(
+        (row["kind"], row["id"], row["action"], row["turma_id"]) for row in changes if row["action"] != "kept"
+    )
 
 
 def test_a_valid_draft_is_left_alone(repaired):

@@ -26,7 +26,11 @@ def regions_of(tables: dict) -> dict:
 
 
 def signup_days(folder: str) -> dict:
-    return {row["id"]: row["signed_up"].date() for row in sql_rows(statement("parse_signup_time"), folder) if row["signed_up"]}
+    return {
+        row["id"]: row["signed_up"].date()
+        for row in sql_rows(statement("parse_signup_time"), folder)
+        if row["signed_up"]
+    }
 
 
 def test_distinct_applicants(spark, data_dir, lopsided):
@@ -50,7 +54,9 @@ def test_waiting_days(spark, data_dir, lopsided):
     for folder, year in ((data_dir("sf0.01"), 2026), (lopsided, 2021)):
         regions, groups = regions_of(networks.read(folder)), defaultdict(list)
         for row in sql_rows(statement("applicant_roster"), folder):
-            groups[regions[row["escola_id"]], row["serie_id"]].append((date(year, 1, 1) - row["data_inscricao"].date()).days)
+            groups[regions[row["escola_id"]], row["serie_id"]].append(
+                (date(year, 1, 1) - row["data_inscricao"].date()).days
+            )
         found = rows(reports.approx_waiting_days(spark, folder))
         assert len(found) == len(groups)
         for row in found:
@@ -70,11 +76,16 @@ def continuation(background, sample, lopsided, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("quality"))
     cases = {
         "as_given": (with_answers(lambda row: row["continua"]), output),
-        "flipped": (with_answers(lambda row: {0: 1, 1: 0}.get(row["continua"]) if row["id"] % 5 == 0 else row["continua"]),),
+        "flipped": (
+            with_answers(lambda row: {0: 1, 1: 0}.get(row["continua"]) if row["id"] % 5 == 0 else row["continua"]),
+        ),
         "unanswered": (with_answers(lambda row: None),),
         "lopsided": (lopsided,),
     }
-    started = {name: background(lambda s, *args: rows(predictions.continuation_model(s, *args)), *args) for name, args in cases.items()}
+    started = {
+        name: background(lambda s, *args: rows(predictions.continuation_model(s, *args)), *args)
+        for name, args in cases.items()
+    }
     return lambda name: {row["id"]: row for row in started[name].result()}, output
 
 
@@ -84,7 +95,9 @@ def test_continuation_is_accurate_on_held_out_students_and_says_so(spark, contin
     assert sorted(predicted) == sorted(row["id"] for row in sample["aluno"])
     held_out = [row for row in sample["aluno"] if predicted[row["id"]]["role"] == "test"]
     assert len(held_out) == sum(row["id"] % 5 == 0 and row["continua"] in (0, 1) for row in sample["aluno"])
-    left, stayed = ([predicted[row["id"]]["p_continua"] for row in held_out if row["continua"] == answer] for answer in (0, 1))
+    left, stayed = (
+        [predicted[row["id"]]["p_continua"] for row in held_out if row["continua"] == answer] for answer in (0, 1)
+    )
     auc = sum((a > b) + (a == b) / 2 for a in stayed for b in left) / (len(stayed) * len(left))
     assert auc >= 0.64
     assert sum(left + stayed) / len(held_out) == pytest.approx(len(stayed) / len(held_out), abs=0.05)
@@ -94,7 +107,9 @@ def test_continuation_is_accurate_on_held_out_students_and_says_so(spark, contin
 
 def test_continuation_never_sees_the_held_out_answers(continuation):
     given, flipped = continuation[0]("as_given"), continuation[0]("flipped")
-    assert all(flipped[number]["p_continua"] == pytest.approx(row["p_continua"], abs=1e-12) for number, row in given.items())
+    assert all(
+        flipped[number]["p_continua"] == pytest.approx(row["p_continua"], abs=1e-12) for number, row in given.items()
+    )
 
 
 def test_continuation_copes_with_missing_answers_and_dirty_rows(continuation):

@@ -1,12 +1,14 @@
 """The combination of moves is the best one, with ties broken as promised."""
 
 from itertools import product
+from unittest.mock import patch
 
+import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatwright.operators.exchange import best_moves
+from seatwright.operators import exchange
 
 PRICE = 3
 
@@ -16,18 +18,21 @@ TRANCHES = st.lists(
 )
 
 
-@settings(max_examples=200, deadline=None)
-@given(TRANCHES, st.integers(0, 5))
-def test_matches_trying_every_combination(tranches, slack):
+@settings(max_examples=400, deadline=None)
+@given(TRANCHES, st.integers(0, 5), st.sampled_from([1, 64]))
+def test_matches_trying_every_combination(tranches, slack, first_try):
     moves = pd.DataFrame(
         {"escola_id": 1, "serie_id": 1, "tranche": n, "extra_cost": cost, "extra_gain": PRICE * cost - loss}
         for n, tranche in enumerate(tranches)
         for cost, loss in tranche.items()
     ).assign(slack=slack, price=float(PRICE))
+    preference = -100 * moves.extra_gain + np.sign(moves.extra_cost) * moves.tranche
+    moves["place"] = preference.groupby(moves.extra_cost).rank()
 
     def merit(costs):
         return sum(PRICE * cost - tranche.get(cost, 0) for cost, tranche in zip(costs, tranches)), -sum(costs), costs
 
     best = max((costs for costs in product(*([0, *tranche] for tranche in tranches)) if sum(costs) <= slack), key=merit)
-    chosen = best_moves(moves, max_swing=100)
+    with patch.object(exchange, "_FIRST_TRY_MOVES", first_try):
+        chosen = exchange.best_moves(moves, max_swing=100)
     assert dict(zip(chosen.tranche, chosen.extra_cost)) == {n: cost for n, cost in enumerate(best) if cost}

@@ -20,7 +20,17 @@ READABLE = {
     "1/1/0001": datetime(1, 1, 1),
 }
 UNREADABLE = [
-    *("31/02/2025", "29/02/2025", "29/02/1900", "0/1/2025", "1/13/2025", "1/1/0000", "0000-01-01", "1/1/25", "1/1/20255"),
+    *(
+        "31/02/2025",
+        "29/02/2025",
+        "29/02/1900",
+        "0/1/2025",
+        "1/13/2025",
+        "1/1/0000",
+        "0000-01-01",
+        "1/1/25",
+        "1/1/20255",
+    ),
     *("1/1/2025 24:00", "1/1/2025 9:60", "1/1/2025 9:05:60", "1/1/2025 9:5", "1/1/2025 9", "1/1/2025  9:05"),
     *("1/1/2025T09:05", "2025-2-3", "2025-02-03 9:05", "2025-02-03 09:05:00Z", "2025-02-03 09:05:00.5", "2025"),
     *("1/1/2025\n", "\t1/1/2025", "\t", "١/١/٢٠٢٥", "15/12", "today"),
@@ -43,7 +53,14 @@ def cleaned(spark, function, cases: dict) -> dict:
 
 
 def test_clean_cpf(spark):
-    cases = {"123.456.789-00": "12345678900", "4500 ": "00000004500", "0" * 11: None, "0" * 11 + "1": None, "٧": None, None: None}
+    cases = {
+        "123.456.789-00": "12345678900",
+        "4500 ": "00000004500",
+        "0" * 11: None,
+        "0" * 11 + "1": None,
+        "٧": None,
+        None: None,
+    }
     assert cleaned(spark, identity.clean_cpf, cases) == cases
 
 
@@ -58,5 +75,5 @@ def test_clean_phone(spark):
 
 
 def test_clean_name(spark):
-    cases = {" JOÃO  d'Ávila ": "joao d avila", "João": "joao", " - ": None, None: None}
+    cases = {" JOÃO  d'Ávila ": "joao d avila", "Joa\u0303o": "joao", " - ": None, None: None}
     assert cleaned(spark, identity.clean_name, cases) == cases

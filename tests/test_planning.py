@@ -48,7 +48,9 @@ def ran(background, two_schools, lopsided, tmp_path_factory):
     wanted = {
         "two_schools": (two_schools, ["plan_rerun_overwrite", "plan_restart_after_stop"]),
         "lopsided": (lopsided, SEAT_QUERIES),
-        "blocked": (blocked, [*PLAN_QUERIES, "kpis", "teacher_staffing", "feasibility", "pack_cohorts", "select_unconstrained"]),
+        "blocked": (
+            blocked, [*PLAN_QUERIES, "kpis", "teacher_staffing", "feasibility", "pack_cohorts", "select_unconstrained"]
+        ),
         "empty": (empty, [*PLAN_QUERIES, "kpis", "budget_shadow_price", "budget_frontier", "class_size_sweep"]),
     }
 
@@ -144,7 +146,9 @@ def test_bad_input_stops_the_run_before_it_publishes(spark, tmp_path):
     with pytest.raises(InvalidInput, match=r"aluno\.id has 1 null or repeated ids, such as 7"):
         run_plan(spark, networks.write(tmp_path / "repeated", repeated), str(tmp_path / "out"))
     with pytest.raises(InvalidSetting, match="custo_aluno is not_integer"):
-        run_plan(spark, networks.write(tmp_path / "cost", networks.two_schools(custo_aluno="12.5")), str(tmp_path / "out"))
+        run_plan(
+            spark, networks.write(tmp_path / "cost", networks.two_schools(custo_aluno="12.5")), str(tmp_path / "out")
+        )
     assert not (tmp_path / "out").exists()
 
 
@@ -160,7 +164,10 @@ def test_restart_ends_with_the_whole_second_plan(ran):
     stored = ran("two_schools", "plan_restart_after_stop")
     assert sorted((row["table_name"], row["row_id"], cell(row)) for row in stored) == [
         *(("sol_alunos", number, (1, 2) if number <= 5 else (1, 3)) for number in range(1, 8)),
-        *(("sol_priorizacao_formulario", *row) for row in zip([1, 2, 3, 4, 6, 7], sorted([(1, 2), (1, 3), (2, 1)] * 2))),
+        *(
+            ("sol_priorizacao_formulario", *row)
+            for row in zip([1, 2, 3, 4, 6, 7], sorted([(1, 2), (1, 3), (2, 1)] * 2))
+        ),
         *(("sol_turmas", *row) for row in [(1, (1, 2)), (2, (1, 2)), (5, (1, 3)), (7, (2, 1))]),
     ]
 
@@ -171,7 +178,9 @@ def test_seats_keep_every_rule_on_dirty_skewed_tables(ran, lopsided):
     rules.check_classes(ran("lopsided", "opened_classes"))
 
     seats = [{**row, "id": int(row["cod"].split("_")[1])} for row in ran("lopsided", "assign_seats")]
-    rules.check_seats(*([seat for seat in seats if seat["cod"].startswith(kind)] for kind in ("matriculado", "formulario")))
+    rules.check_seats(
+        *([seat for seat in seats if seat["cod"].startswith(kind)] for kind in ("matriculado", "formulario"))
+    )
     loads = {row["turma_id"]: row["seats"] for row in ran("lopsided", "class_headcount")}
     assert loads == Counter(seat["turma_id"] for seat in seats)
     assert {row["table_name"]: row["row_count"] for row in ran("lopsided", "write_results")} == {
@@ -198,7 +207,9 @@ def test_packing_uses_the_fewest_classes(ran, lopsided):
 
 
 def test_infeasible_cells_are_named(ran):
-    verdicts = {cell(row): (row["status"], row["min_classes"], row["min_cost"]) for row in ran("blocked", "feasibility")}
+    verdicts = {
+        cell(row): (row["status"], row["min_classes"], row["min_cost"]) for row in ran("blocked", "feasibility")
+    }
     assert verdicts[3, 2] == ("block_too_large", None, None)
     assert verdicts[4, 2] == ("too_few_classes", 3, 390)
     assert {(row["within_budget"], row["plan_feasible"]) for row in ran("blocked", "feasibility")} == {(True, False)}
@@ -212,7 +223,9 @@ def test_an_infeasible_plan_has_no_rows(ran, name):
 
 
 def test_empty_tables_give_an_empty_plan(ran):
-    zero_rows = [*ran("empty", "kpis"), *ran("empty", "budget_shadow_price"), *ran("empty", "allocation_plan_tight_budget")]
+    zero_rows = [
+        *ran("empty", "kpis"), *ran("empty", "budget_shadow_price"), *ran("empty", "allocation_plan_tight_budget")
+    ]
     assert [set(row.values()) for row in zero_rows] == [{0}] * 3
     assert [(row["budget"], row["objective"]) for row in ran("empty", "budget_frontier")] == [(0, 0)] * 11
     assert [set(list(row.values())[1:]) for row in ran("empty", "class_size_sweep")] == [{0}] * 4

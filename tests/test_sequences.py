@@ -23,7 +23,12 @@ def records():
     """Half the rows share a key, most of those share a time, and keys and times can be null."""
     draw = random.Random(3)
     return [
-        (draw.choice([5, 5, 5, None, draw.randint(0, 9), draw.randint(0, 300)]), draw.choice([1, 1, None, 2]), n, draw.randint(-4, 9))
+        (
+            draw.choice([5, 5, 5, None, draw.randint(0, 9), draw.randint(0, 300)]),
+            draw.choice([1, 1, None, 2]),
+            n,
+            draw.randint(-4, 9),
+        )
         for n in range(4000)
     ]
 
@@ -37,7 +42,9 @@ def largest_task_share(frame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
-@pytest.mark.parametrize("extent", [None, Extent(40, 40), Extent(10**7, 10**7)], ids=["measured", "too_low", "too_high"])
+@pytest.mark.parametrize(
+    "extent", [None, Extent(40, 40), Extent(10**7, 10**7)], ids=["measured", "too_low", "too_high"]
+)
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "overall"])
 def test_running_totals(session, records, keys, extent):
     counts, sums, expected = Counter(), Counter(), []
@@ -71,11 +78,15 @@ def test_first_per_group(session, records, count):
         seen[key] += 1
         if seen[key] <= count:
             expected.append((number, seen[key]))
-    assert tuples(first_per_group(frame_of(session, records), ["key"], ["-id"], count, "place"), "id", "place") == sorted(expected)
+    assert tuples(
+        first_per_group(frame_of(session, records), ["key"], ["-id"], count, "place"), "id", "place"
+    ) == sorted(expected)
 
 
 def test_count_out_spreads_a_long_run(session):
-    counted = count_out(summary_frame(session, [(1, 0), (2, 1), (3, 1003)], "key BIGINT, n BIGINT"), ["key"], "n", "slot")
+    counted = count_out(
+        summary_frame(session, [(1, 0), (2, 1), (3, 1003)], "key BIGINT, n BIGINT"), ["key"], "n", "slot"
+    )
     assert tuples(counted, "key", "slot") == [(2, 1), *((3, slot) for slot in range(1, 1004))]
     assert largest_task_share(counted) < 0.3
 
@@ -91,7 +102,7 @@ def test_lookup_salts_hot_keys(session, records, counted_by):
 
 def test_tiled_join_gives_every_match_once(session):
     left = summary_frame(session, [(n % 1000 // 999, n) for n in range(5000)], "key BIGINT, id BIGINT")
-    right = summary_frame(session, [(0, 1), (0, 2), (1, 3), (2, 4)], "key BIGINT, other BIGINT")
-    joined = tiled_join(left, right, ["key"], spread_by="id")
+    right = summary_frame(session, [(1, -1), (2, -2), *((0, n) for n in range(12))], "key BIGINT, other BIGINT")
+    joined = tiled_join(left, right, ["key"], "id", "other")
     assert tuples(joined, "id", "other") == tuples(left.join(right, "key"), "id", "other")
     assert largest_task_share(joined) < 1 / 3

@@ -3,6 +3,8 @@
 import random
 import sqlite3
 from contextlib import closing
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +13,12 @@ import pytest
 from seatwright import ReleaseStore, SchemaMismatch, Tables
 from seatwright.operators.frames import summary_frame
 from seatwright.queries import inputs
-from seatwright.streaming.changelog import REMOVED, ChangeLog, KeyedTable
+from seatwright.session import concurrently
 from seatwright.sources.exports import ingest_export, write_export
 from seatwright.sources.schemas import SCHEMAS
-from seatwright.sources.scratch import materialize
+from seatwright.sources.scratch import materialize, scratch_scope
 from seatwright.sources.sqlite import sqlite_tables
+from seatwright.streaming.changelog import REMOVED, ChangeLog, KeyedTable
 from tests import networks
 from tests.laws import tuples
 
@@ -65,9 +68,30 @@ def test_sqlite_tables_are_read_in_parallel(spark, tmp_path):
 
 def test_exports_carry_every_value_unchanged(spark, tmp_path):
     # Deliberately awkward text, made up for this test.
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", '\\"', "\t", " ", "é", "é", "😀", "007", "null", "\\N", "#", "﻿"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\n",
+        "\r\n",
+        "\r",
+        "\\",
+        '\\"',
+        "\t",
+        " ",
+        "é",
+        "e\u0301",
+        "😀",
+        "007",
+        "null",
+        "\\N",
+        "#",
+        "\ufeff",
+    ]
     draw = random.Random(5)
-    texts = [None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(600)), "x" * 20_000]
+    texts = [
+        None, "", *pieces, *("".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(600)), "x" * 20_000
+    ]
     forms = [(n, text, text, None, -n, 2**62, *draw.choices(texts, k=5), text) for n, text in enumerate(texts)]
     write_export(networks.as_frame(spark, FORMS, forms), str(tmp_path / "export"))
     store = ReleaseStore(spark, str(tmp_path / "table"))
@@ -105,7 +129,9 @@ def test_a_release_is_visible_only_once_all_its_tables_are_written(spark, tmp_pa
     assert store.current() is None
     first = store.publish({"a": spark.range(3), "b": spark.range(2)})
     with pytest.raises(Exception, match="disk full"):
-        store.publish({"a": spark.range(9), "b": spark.range(1).selectExpr("IF(id = 0, raise_error('disk full'), id) AS id")})
+        store.publish(
+            {"a": spark.range(9), "b": spark.range(1).selectExpr("IF(id = 0, raise_error('disk full'), id) AS id")}
+        )
     assert store.current() == first
     store.publish({"a": spark.range(0), "b": spark.range(1)})
     assert [store.current().read(table).count() for table in "ab"] == [0, 1]
@@ -126,6 +152,15 @@ def test_change_log_behaves_like_a_dictionary(spark, tmp_path):
     assert tuples(some) == [(key, expected[key]) for key in (None, 1, 2) if expected.get(key) is not None]
 
 
-def test_scratch_tables_go_to_the_configured_folder(spark):
-    (file,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
-    assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).split(":")[-1] in file
+def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
+    def stored_file() -> Path:
+        (file,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
+        return Path(urlparse(file).path)
+
+    lasting = stored_file()
+    with scratch_scope(spark):
+        (passing,) = concurrently(spark, stored_file)
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert lasting.is_relative_to(urlparse(shared).path)
