@@ -39,9 +39,9 @@ def test_matches_trying_every_packing(data):
 
 
 def test_a_cell_that_needs_more_than_its_relaxation_allows():
-    """Fractions of patterns would fill exactly seven classes with these blocks, but whole patterns cannot."""
+    """Fractions of patterns would fit these blocks into under five classes, but whole patterns need six."""
     blocks = [30] * 3 + [20] * 5 + [12] * 9
-    assert classes_used(Counter(blocks), 60) == brute_force.fewest_classes(blocks, 60)
+    assert classes_used(Counter(blocks), 60) == brute_force.fewest_classes(blocks, 60) == 6
 
 
 def test_billions_of_blocks_that_fill_their_classes_exactly():
