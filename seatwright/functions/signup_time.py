@@ -14,11 +14,13 @@ def signup_time(column: str = "data_inscricao") -> Column:
     The patterns check only the shape. The calendar is checked by the cast, which reads year-first text.
     """
     text = f"trim({column})"
+    day = f"substring_index({text}, '/', 1)"
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    year_and_time = f"substring_index({text}, '/', -1)"
+    year_first = f"concat(left({year_and_time}, 4), '-', {month}, '-', {day}, substring({year_and_time}, 5))"
     return F.expr(
-        rf"""try_cast(
-            CASE WHEN {text} RLIKE r'{DAY_FIRST}' THEN regexp_replace({text}, r'^(\d+)/(\d+)/(\d+)', '$3-$2-$1')
-                 WHEN {text} RLIKE r'{ISO}' THEN {text}
-            END AS TIMESTAMP_NTZ)"""
+        f"""try_cast(CASE WHEN {text} RLIKE r'{DAY_FIRST}' THEN {year_first}
+                          WHEN {text} RLIKE r'{ISO}' THEN {text} END AS TIMESTAMP_NTZ)"""
     )
 
 

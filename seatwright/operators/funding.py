@@ -165,9 +165,10 @@ class Funding:
         if cutoff.is_within(tolerance):
             return Selection(self._choices(funded), budget, cutoff.score, cutoff.upper_bound)
 
-        moves = materialize(self._exchanges([cutoff]), "exchange")
-        changes = moves.selectExpr(*CELL, "extra_admitted AS admitted", "extra_gain AS score")
-        score = cutoff.score + aggregate(moves, [], **sums("extra_gain")).first()[0]
+        moves = self._exchanges([cutoff]).selectExpr(*CELL, "extra_admitted AS admitted", "extra_gain AS score")
+        made = moves.toArrow()
+        changes = moves.sparkSession.createDataFrame(made, moves.schema)
+        score = cutoff.score + sum(made["score"].to_pylist())
         return Selection(self._choices(stack(funded, changes)), budget, score, score)
 
     def _choices(self, funded: DataFrame) -> DataFrame:
