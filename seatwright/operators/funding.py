@@ -119,6 +119,11 @@ class Funding:
         """The budget that covers the enrolled students and this share of what full funding adds."""
         return self.minimum.cost + percent * (self.full.cost - self.minimum.cost) // 100
 
+    def ordered_steps(self) -> DataFrame:
+        """All steps with their ``priority``, and the money ``spent`` and the score ``scored`` by those up to them."""
+        totals = {"priority": "1", "spent": "cost", "scored": "score"}
+        return running_totals(self._steps, [], FUNDING_ORDER, totals, Extent(self._step_count, self._step_count))
+
     def cutoffs(self, budgets: Sequence[int]) -> list[Cutoff]:
         """Find, in one pass over the steps, where each budget runs out."""
         if min(budgets) < self.minimum.cost:
@@ -126,11 +131,9 @@ class Funding:
         short = {budget for budget in budgets if budget < self.full.cost}
         found = {budget: Cutoff(budget, self.full.cost, self.full.score) for budget in set(budgets) - short}
         if short:
-            extent = Extent(self._step_count, self._step_count)
-            ordered = running_totals(self._steps, [], FUNDING_ORDER, {"spent": "cost", "scored": "score"}, extent)
             spare = [budget - self.minimum.cost for budget in short]
-            crossing = ordered.where(" OR ".join(f"{money}L BETWEEN spent - cost AND spent - 1" for money in spare))
-            for step in crossing.collect():
+            runs_out = " OR ".join(f"{money}L BETWEEN spent - cost AND spent - 1" for money in spare)
+            for step in self.ordered_steps().where(runs_out).collect():
                 cost = self.minimum.cost + int(step.spent) - step.cost
                 score = self.minimum.score + int(step.scored) - step.gain
                 found.update({b: Cutoff(b, cost, score, step) for b in short if cost <= b < cost + step.cost})

@@ -1,35 +1,20 @@
-"""Finding the records that belong to one person, within and across the two rosters."""
+"""Finding the records that share a person number or an address, within and across the two rosters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from seatwright.functions.identity import clean_cpf, clean_email, clean_name, clean_phone
+from seatwright.functions.identity import clean_cpf, clean_email
 from seatwright.operators.components import connected_components
 from seatwright.operators.frames import aggregate, extend
 from seatwright.operators.joins import lookup, tiled_join
 from seatwright.operators.rosters import pool
-from seatwright.operators.sequences import first_per_group
 from seatwright.session import concurrently
 from seatwright.sources.scratch import materialize
 
 PLACEHOLDER_USES = 25
 """A value with more uses than this, such as a shared 'no address' address, identifies nobody."""
 
-# Log-odds that two records are one child: the odds before looking, and what each finding adds to them.
-PRIOR = -5.0
-NAME_EVIDENCE = {"same": 6.0, "similar": 4.0, "missing": 0.0}
-CPF_EVIDENCE = {"similar": 5.0, "missing": 0.0, "different": -4.0}
-OWN_PHONE_EVIDENCE = 4.0
-# Each of the first two household contacts in common. Brothers and sisters share those too.
-HOUSEHOLD_EVIDENCE = 2.0
-# Names a letter apart with unrelated person numbers are typical of them as well.
-SIBLING_EVIDENCE = -3.0
-
-CONTACTS = ("guardian", "guardian_phone", "email", "phone")
-MOST_EDITS = 2
-"""Two edits cover a wrong, lost, added or swapped character."""
-
 
 def roster_overlap(enrolled: DataFrame, applicants: DataFrame) -> DataFrame:
     """The enrolled students and applicants whose person numbers are the same once cleaned."""
@@ -73,75 +58,3 @@ def person_clusters(students: DataFrame, forms: DataFrame) -> DataFrame:
     return records.join(labelled, "cod", "left").selectExpr(
         "cod", "coalesce(person, cod) AS person", "coalesce(records, 1) AS records"
     )
-
-
-def probable_matches(students: DataFrame, forms: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """For each record, the better documented one that is probably the same child despite its person number.
-
-    Records meet through a contact that they share: guardian, telephone or address. For each name used with
-    a contact only the best documented record stands as a candidate, so the work stays linear however often
-    somebody applied. ``score`` runs from 0 to 1 and is meant for ranking; it is not a calibrated probability.
-    """
-    profiles = pool(students, forms).select(
-        "cod",
-        clean_cpf().alias("cpf"),
-        clean_name("nome").alias("name"),
-        clean_name("nome_responsavel").alias("guardian"),
-        clean_phone("telefone_responsavel").alias("guardian_phone"),
-        clean_email().alias("email"),
-        clean_phone("telefone_aluno").alias("phone"),
-    )
-    uses = materialize(_shared_contacts(materialize(profiles, "profiles")), "contact-uses")
-    # Records rank by having a person number, having a name, and being enrolled.
-    record = "struct(cpf IS NOT NULL AS numbered, name IS NOT NULL AS named, cod, cpf, name)"
-    best_of_name = aggregate(uses, ["contact", "count", "name"], best=f"max({record})")
-    # One name past the limit is enough to show that a contact is a placeholder.
-    names = first_per_group(best_of_name, ["contact"], ["name"], PLACEHOLDER_USES + 1, "place")
-    candidates = f"IF(count(*) <= {PLACEHOLDER_USES}, collect_list(best), NULL)"
-    contacts = materialize(aggregate(names, ["contact", "count"], candidates=candidates), "candidates")
-
-    plausible = f"""other > {record} AND NOT coalesce(other.cpf = cpf, false)
-                    AND coalesce(levenshtein(other.name, name, {MOST_EDITS}), 0) >= 0"""
-    met = lookup(uses.drop("count"), contacts, ["contact"], "inner", spread_by="cod", counted_by="count")
-    met = extend(met, other=f"explode(filter(candidates, other -> {plausible}))")
-    pairs = aggregate(met, ["cod", "cpf", "name", "other"], fields="sort_array(collect_set(field))")
-
-    log_odds = f"""{PRIOR}D + {_weight("name_match", NAME_EVIDENCE)} + {_weight("cpf_match", CPF_EVIDENCE)}
-                   + IF(array_contains(fields, 'phone'), {OWN_PHONE_EVIDENCE}D, 0)
-                   + least(size(array_remove(fields, 'phone')), 2) * {HOUSEHOLD_EVIDENCE}D
-                   + IF(name_match = 'similar' AND cpf_match = 'different', {SIBLING_EVIDENCE}D, 0)"""
-    compared = extend(pairs, name_match=_agreement("name"), cpf_match=_agreement("cpf"))
-    likely = extend(compared, score=f"1 / (1 + exp(-({log_odds})))").where(f"score > {threshold}")
-    return aggregate(likely, ["cod"], best="max(struct(score, other, name_match, cpf_match, fields))").selectExpr(
-        "cod",
-        "best.other.cod AS same_as",
-        "best.score",
-        "best.name_match",
-        "best.cpf_match",
-        "array_join(best.fields, ',') AS shared_contacts",
-    )
-
-
-def _shared_contacts(profiles: DataFrame) -> DataFrame:
-    """Each use of a contact whose users do not all have one person number, with the ``count`` of its uses."""
-    fields = ", ".join(f"'{field}', {field}" for field in CONTACTS)
-    uses = (
-        profiles.selectExpr("cod", "cpf", "name", f"stack({len(CONTACTS)}, {fields}) AS (field, value)")
-        .where("value IS NOT NULL")
-        .selectExpr("cod", "cpf", "name", "field", "xxhash64(field, value) AS contact")
-    )
-    one_number = "min(coalesce(BIGINT(cpf), 0)) <=> max(BIGINT(cpf))"
-    repeated = aggregate(uses, ["contact"], count="count(*)", one_number=one_number).where("count > 1")
-    shared = lookup(uses, materialize(repeated, "contacts"), ["contact"], "inner", spread_by="cod", counted_by="count")
-    return shared.where("NOT one_number").drop("one_number")
-
-
-def _agreement(column: str) -> str:
-    return f"""CASE WHEN {column} IS NULL OR other.{column} IS NULL THEN 'missing'
-                    WHEN {column} = other.{column} THEN 'same'
-                    WHEN levenshtein({column}, other.{column}, {MOST_EDITS}) > 0 THEN 'similar'
-                    ELSE 'different' END"""
-
-
-def _weight(column: str, evidence: dict[str, float]) -> str:
-    return f"CASE {column} " + " ".join(f"WHEN '{finding}' THEN {odds}D" for finding, odds in evidence.items()) + " END"

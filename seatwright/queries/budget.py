@@ -73,6 +73,21 @@ def budget_frontier(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
     return scenarios.compare_budgets(Network.open(spark, data_dir), range(0, 101, 10), tolerance)
 
 
+def funding_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what further money should buy, best value first: a class with its first applicants, or one more seat.
+
+    Funding every row up to one gives exactly the best ``total_score`` for that row's ``budget``.
+    """
+    funding = Network.open(spark, data_dir).funding
+    return funding.ordered_steps().selectExpr(
+        "priority",
+        *CELL,
+        *OPTION,
+        f"{funding.minimum.cost}L + spent AS budget",
+        f"CAST({funding.minimum.score} + scored AS {SCORE_TYPE}) AS total_score",
+    )
+
+
 def class_size_sweep(spark: SparkSession, data_dir: str, class_sizes: tuple[int, ...] = (12, 16, 20, 24)) -> DataFrame:
     """Compare class sizes: where each makes a plan impossible, how many it admits and what it costs."""
     return scenarios.compare_class_sizes(Network.open(spark, data_dir), class_sizes)

@@ -71,10 +71,8 @@ def test_matches_trying_every_seat_for_every_student(background, tmp_path):
 def tight(background, data_dir, tmp_path_factory):
     """The budget queries on the sample tables, with the options and the tight budget that SQL gives for them."""
     folder, output = data_dir("sf0.001"), str(tmp_path_factory.mktemp("tight"))
-    started = {
-        query: background(lambda session, query: rows(query(session, folder)), query)
-        for query in (budget.select_under_budget, budget.select_near_optimal, budget.budget_frontier)
-    }
+    asked = [budget.select_under_budget, budget.select_near_optimal, budget.budget_frontier, budget.funding_priorities]
+    started = {query: background(lambda session, query: rows(query(session, folder)), query) for query in asked}
     started["run"] = background(lambda session: rows(allocation.allocation_plan_tight_budget(session, folder, output)))
     options = sql_rows(statement("admission_options"), folder)
     money = sql_rows(statement("budget_shadow_price"), folder)[0]["budget"]
@@ -112,6 +110,13 @@ def test_frontier_is_within_one_percent_and_never_falls(tight, data_dir):
     assert objectives == sorted(objectives) == pytest.approx(best, rel=0.01)
 
 
+def test_every_prefix_of_the_priorities_is_a_best_plan(tight):
+    steps = sorted(tight[budget.funding_priorities].result(), key=lambda step: step["priority"])
+    assert [step["priority"] for step in steps] == list(range(1, len(steps) + 1))
+    assert all(step["total_score"] == tight["knapsack"].score(step["budget"]) for step in steps)
+    assert steps[-1]["total_score"] == tight["knapsack"].score(10**18)
+
+
 def test_tight_run_publishes_seats_that_reach_the_best_score(spark, tight, data_dir):
     (totals,) = tight["run"].result()
     release = ReleaseStore(spark, tight["output"]).current()
