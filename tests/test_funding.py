@@ -32,8 +32,11 @@ def solved(background, tmp_path_factory):
         funding = Network.open(crowd(session) if name == "one_school" else session, folder).funding
         low, high = funding.minimum.cost, funding.full.cost
         budgets = sorted({low + (high - low) * step // 37 for step in range(39)})
-        plans = {money: rows(funding.select(money).choices.select(*CELL, *OPTION)) for money in budgets[3:-1:14]}
-        return folder, dict(zip(budgets, funding.best_scores(budgets))), plans
+        scores = dict(zip(budgets, funding.best_scores(budgets)))
+        beyond_greedy = [cutoff.budget for cutoff in funding.cutoffs(budgets) if cutoff.score < scores[cutoff.budget]]
+        in_detail = {*budgets[3:-1:14], *beyond_greedy[:1], *beyond_greedy[-1:]}
+        plans = {money: rows(funding.select(money).choices.select(*CELL, *OPTION)) for money in in_detail}
+        return folder, scores, plans
 
     def folder(name, shape, settings):
         return networks.write(tmp_path_factory.mktemp(name), networks.random_network(len(name), *shape, **settings))
@@ -50,6 +53,24 @@ def test_scores_and_ties_match_dynamic_programming(solved, name):
         assert sorted(choices, key=cell) == knapsack.choices(money)
 
 
+def test_of_many_equal_seats_the_last_school_gives_one_up_to_open_a_class(spark, tmp_path):
+    """Thirty schools can each fill a seat worth 84 for 1. A class worth 100 costs 4, and the money is 1 short."""
+    schools = range(1, 31)
+    tables = {
+        "parametro": networks.parametro(qtd_max_alunos=2, custo_aluno=1, custo_professor=1),
+        "serie": [(1, "first", 1)],
+        "turma": [(n, n, 1) for n in schools],
+        "aluno": [(n, None, f"c{n}", n, 1, 1) for n in schools],
+        "formulario_inscricao": [
+            *((n, None, f"f{n}", n, 1, 2021, "3/1/2020") for n in schools),
+            *((100 + day, None, f"early{day}", 0, 1, 2021, f"{day}/1/2020") for day in (1, 2)),
+        ],
+    }
+    funding = Network.open(spark, networks.write(tmp_path, tables)).funding
+    admitted = {row["escola_id"]: row["admitted"] for row in rows(funding.select(funding.full.cost - 1).choices)}
+    assert admitted == {0: 2, **dict.fromkeys(schools, 1), 30: 0}
+
+
 def test_matches_trying_every_seat_for_every_student(background, tmp_path):
     """The reduction to one number per cell loses nothing against the rules as they are stated."""
 
