@@ -69,6 +69,8 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
     if outcome.release is None:
         outcome.plan.feasibility().where("status <> 'ok'").show()
         return REJECTED
+    if args.database:
+        outcome.release.expose(args.database)
     outcome.release.read("indicadores").show(vertical=True)
     return OK
 
@@ -152,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     plan = command("plan", _plan, job, settings)
     plan.add_argument("--funding-percent", type=int, help="fund this share of what the applicants could use")
     plan.add_argument("--tolerance", type=float, default=0.0, help="accept a plan proven this close to the best")
+    plan.add_argument("--database", help="also offer the results as views in this catalog database")
     command("audit", _audit, job, settings)
     command("backfill", _backfill, job, settings)
     command("repair", _repair, job, settings)

@@ -16,6 +16,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._system.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist yet."""
         if not self._system.exists(self._root):

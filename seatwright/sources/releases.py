@@ -45,6 +45,14 @@ class Release:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.load(f"{self.path}/{table}", "parquet", self.schemas.get(table))
 
+    def expose(self, database: str) -> None:
+        """Point a view in the catalog's ``database`` at each table, so that SQL users have names that stay."""
+        folder = Folder(self.spark, self.path)
+        for table in folder.names():
+            if table != _MARKER:
+                files = f"{folder.uri}/{table}".replace("`", "``")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{files}`")
+
 
 class ReleaseStore:
     """The releases at one location."""

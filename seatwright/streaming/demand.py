@@ -2,6 +2,7 @@
 
 A form with a lower id replaces its person's earlier one, so a cell can lose applicants as well as gain
 them. Both jobs store each person's current form, and turn a batch into the forms that enter and leave.
+The enrolled students are counted once, at the first start: when they or the settings change, use a new location.
 """
 
 from __future__ import annotations

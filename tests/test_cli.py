@@ -1,16 +1,25 @@
 """The command line passes its arguments on and reports the outcome in its exit code."""
 
-from seatwright import ReleaseStore
+from seatwright import ReleaseStore, Tables
 from seatwright.cli import BAD_INPUT, OK, REJECTED, main
+from seatwright.sources.exports import write_export
+from seatwright.sources.schemas import PLANNING_TABLES
 from tests.laws import tuples
 
 
-def test_plan(spark, two_schools, tmp_path):
-    command = ["plan", two_schools, str(tmp_path), "--set"]
+def test_plan_from_text_exports_into_catalog_views(spark, two_schools, tmp_path):
+    tables = Tables.in_folder(spark, two_schools)
+    for name in PLANNING_TABLES:
+        write_export(tables[name], str(tmp_path / "exports" / f"{name}.csv"))
+    spark.sql(f"CREATE DATABASE planning LOCATION '{tmp_path / 'catalog'}'")
+    output = str(tmp_path / "results")
+
+    command = ["plan", str(tmp_path / "exports"), output, "--format", "csv", "--database", "planning", "--set"]
     assert main([*command, "limite_custo=400"], spark) == OK
     assert main([*command, "qtd_max_alunos=2"], spark) == REJECTED
     assert main([*command, "qtd_max_alunos=0"], spark) == BAD_INPUT
-    assert tuples(ReleaseStore(spark, str(tmp_path)).current().read("indicadores"), "custo_total") == [(400,)]
+    assert tuples(ReleaseStore(spark, output).current().read("indicadores"), "custo_total") == [(400,)]
+    assert tuples(spark.newSession().table("planning.sol_priorizacao_formulario"), "id") == [(1,), (2,), (3,)]
 
 
 def test_query_saves_all_rows(spark, two_schools, tmp_path):
