@@ -39,19 +39,17 @@ class Release:
     path: str
     schemas: Mapping[str, StructType] = field(default_factory=dict, compare=False)
 
-    def holds(self, table: str) -> bool:
-        return Folder(self.spark, self.path).contains(table)
+    def tables(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.path).names() if name != _MARKER]
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.load(f"{self.path}/{table}", "parquet", self.schemas.get(table))
 
     def expose(self, database: str) -> None:
         """Point a view in the catalog's ``database`` at each table, so that SQL users have names that stay."""
-        folder = Folder(self.spark, self.path)
-        for table in folder.names():
-            if table != _MARKER:
-                files = f"{folder.uri}/{table}".replace("`", "``")
-                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{files}`")
+        folder = Folder(self.spark, self.path).uri.replace("`", "``")
+        for table in self.tables():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{folder}/{table}`")
 
 
 class ReleaseStore:

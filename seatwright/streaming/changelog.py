@@ -18,6 +18,8 @@ from seatwright.sources.releases import ReleaseStore
 REMOVED = "_removed"
 """A changed row in which this column is true takes its key out of the table."""
 
+_CHANGES = ".changes"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -25,42 +27,57 @@ class KeyedTable:
     key: Sequence[str]
 
 
+@dataclass(frozen=True)
+class _Position:
+    """The last batch applied, and each table's folders from its newest changes back to its last whole copy."""
+
+    number: int
+    parts: Mapping[str, list[str]]
+
+
 class ChangeLog:
-    """Several keyed tables at one location, which change together or not at all."""
+    """Several keyed tables at one location, which change together or not at all. Only one job may write them."""
 
     def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, KeyedTable], compact_after: int = 16):
         self._spark = spark
         self._store = ReleaseStore(spark, location)
         self._tables = tables
         self._compact_after = compact_after
+        self._written_up_to: _Position | None = None
 
     def has_applied(self, number: int) -> bool:
-        latest = self._store.current()
-        return latest is not None and latest.number >= number
+        return self._position().number >= number
 
     def upsert(self, number: int, changes: Mapping[str, DataFrame]) -> None:
         """Apply batch ``number``, given as at most one row per key and table. A repeated batch is ignored."""
-        if self.has_applied(number):
+        position = self._position()
+        if position.number >= number:
             return
         written = {}
         for table, rows in changes.items():
-            rows = rows if REMOVED in rows.columns else extend(rows, **{REMOVED: "false"})
-            rows = extend(rows, _version=f"{number}L")
-            parts = self._parts(table)
+            rows = extend(rows, **{REMOVED: REMOVED if REMOVED in rows.columns else "false"}, _version=f"{number}L")
+            parts = position.parts[table]
             if not parts:
                 written[table] = rows.where(f"NOT {REMOVED}")
             elif len(parts) >= self._compact_after:
                 written[table] = self._latest(table, stack(self._scan(table, parts), rows))
             else:
-                written[f"{table}.changes"] = rows
-        self._store.publish(written, number)
+                written[table + _CHANGES] = rows
+
+        self.refresh()
+        path = self._store.publish(written, number).path
+        updated = {
+            table: [f"{path}/{table}"] if table in written else [f"{path}/{table}{_CHANGES}", *position.parts[table]]
+            for table in changes
+        }
+        self._written_up_to = _Position(number, {**position.parts, **updated})
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows, or only those that agree with one of the distinct rows of ``matching``.
 
         Its columns must never change for a key, because rows are matched before their versions are merged.
         """
-        parts = self._parts(table)
+        parts = self._position().parts[table]
         if not parts:
             return summary_frame(self._spark, [], self._tables[table].columns)
         rows = self._scan(table, parts)
@@ -71,15 +88,24 @@ class ChangeLog:
             rows = lookup(rows.selectExpr("*", match), matching.selectExpr(match), ["_match"], "inner", spread_by)
         return (self._latest(table, rows) if len(parts) > 1 else rows).drop(REMOVED, "_version", "_match")
 
-    def _parts(self, table: str) -> list[str]:
-        """The folders from the newest changes back to the last whole copy of the table."""
-        parts = []
+    def refresh(self) -> None:
+        """Look at the storage again. The writer otherwise remembers its position, which spares it a listing."""
+        self._written_up_to = None
+
+    def _position(self) -> _Position:
+        return self._written_up_to or self._stored_position()
+
+    def _stored_position(self) -> _Position:
+        number, parts, incomplete = -1, {table: [] for table in self._tables}, set(self._tables)
         for release in self._store.history():
-            if release.holds(table):
-                return [*parts, f"{release.path}/{table}"]
-            if release.holds(f"{table}.changes"):
-                parts.append(f"{release.path}/{table}.changes")
-        return parts
+            number = max(number, release.number)
+            for name in release.tables():
+                if name.removesuffix(_CHANGES) in incomplete:
+                    parts[name.removesuffix(_CHANGES)].append(f"{release.path}/{name}")
+                    incomplete.discard(name)
+            if not incomplete:
+                break
+        return _Position(number, parts)
 
     def _scan(self, table: str, parts: list[str]) -> DataFrame:
         columns = f"{self._tables[table].columns}, {REMOVED} BOOLEAN, _version BIGINT"

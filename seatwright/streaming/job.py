@@ -50,6 +50,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        self.store.refresh()
         if not self.store.has_applied(0):
             self.store.upsert(0, self.initial_rows())
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._apply)

@@ -139,7 +139,8 @@ def test_a_release_is_visible_only_once_all_its_tables_are_written(spark, tmp_pa
 
 
 def test_change_log_behaves_like_a_dictionary(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path), {"t": KeyedTable("key BIGINT, value BIGINT", ["key"])}, compact_after=3)
+    tables = {"t": KeyedTable("key BIGINT, value BIGINT", ["key"])}
+    log, reader = (ChangeLog(spark, str(tmp_path), tables, compact_after=3) for _ in range(2))
     draw, expected = random.Random(2), {}
     assert log.read("t").count() == 0
     for number in range(6):
@@ -147,7 +148,7 @@ def test_change_log_behaves_like_a_dictionary(spark, tmp_path):
         log.upsert(number, {"t": summary_frame(spark, changes, f"key BIGINT, value BIGINT, {REMOVED} BOOLEAN")})
         log.upsert(number, {"t": summary_frame(spark, [(99, 99)], "key BIGINT, value BIGINT")})
         expected.update({key: None if removed else value for key, value, removed in changes})
-        assert set(tuples(log.read("t"))) == {row for row in expected.items() if row[1] is not None}
+        assert set(tuples(reader.read("t"))) == {row for row in expected.items() if row[1] is not None}
     some = log.read("t", matching=summary_frame(spark, [(None,), (1,), (2,)], "key BIGINT"))
     assert tuples(some) == [(key, expected[key]) for key in (None, 1, 2) if expected.get(key) is not None]
 
