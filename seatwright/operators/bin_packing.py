@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import pairwise, takewhile
 from math import ceil, floor
 
 Counts = tuple[int, ...]
@@ -99,34 +100,36 @@ def _complete(
     relaxed: list[tuple[Counts, Fraction]], target: int, sizes: Counts, counts: Counts, capacity: int, shares: list
 ) -> Packing | None:
     """Reach ``target`` classes, keeping ever fewer of the relaxation's whole classes, and at last none."""
-    dead_ends = set()
-
-    def search(left: Counts, classes: int) -> Packing | None:
-        if not any(left):
-            return []
-        if dot(shares, left) > classes or dot(sizes, left) > classes * capacity or (left, classes) in dead_ends:
-            return None
-        largest = next(kind for kind, count in enumerate(left) if count)
-        for pattern in _patterns(sizes, left, capacity):
-            if not pattern[largest]:
-                break
-            after, free = _without(left, pattern), capacity - dot(sizes, pattern)
-            if all(size > free for size, count in zip(sizes, after) if count):
-                rest = search(after, classes - 1)
-                if rest is not None:
-                    return [(pattern, 1), *rest]
-        dead_ends.add((left, classes))
-        return None
-
     released = 0
     while True:
         kept = [(pattern, floor(amount) - released) for pattern, amount in relaxed if floor(amount) > released]
         left = counts
         for pattern, classes in kept:
             left = _without(left, pattern, classes)
-        rest = search(left, target - class_count(kept))
+        rest = _search(target - class_count(kept), sizes, left, capacity, shares)
         if rest is not None:
             return kept + rest
         if not kept:
             return None
         released = 2 * released + 1
+
+
+def _search(classes: int, sizes: Counts, counts: Counts, capacity: int, shares: list) -> Packing | None:
+    """Try, depth first, every way to fill a class that takes the largest block and leaves room for no other."""
+
+    def after_one_class(left: Counts) -> Iterator[Counts]:
+        largest = next(kind for kind, count in enumerate(left) if count)
+        for pattern in takewhile(lambda pattern: pattern[largest], _patterns(sizes, left, capacity)):
+            after, free = _without(left, pattern), capacity - dot(sizes, pattern)
+            if all(size > free for size, count in zip(sizes, after) if count):
+                yield after
+
+    path, tried = [(counts, after_one_class(counts))], set()
+    while path and any(path[-1][0]):
+        left, spare = next(path[-1][1], None), classes - len(path)
+        if left is None:
+            path.pop()
+        elif dot(shares, left) <= spare and dot(sizes, left) <= spare * capacity and (left, spare) not in tried:
+            tried.add((left, spare))
+            path.append((left, after_one_class(left)))
+    return [(_without(before, after), 1) for (before, _), (after, _) in pairwise(path)] if path else None

@@ -84,5 +84,6 @@ def queue(applicants: DataFrame, extent: Extent) -> DataFrame:
 def ranked_queue(ranked: DataFrame, extent: Extent) -> DataFrame:
     """Each applicant's ``signup_rank``, ``queue_place`` and ``rank_total``, the ranks summed up to that place."""
     needed = ranked.selectExpr(*CELL, "id", "has_cpf", "data_inscricao", "signup_rank")
-    totals = {"queue_place": "1", "rank_total": "signup_rank"}
+    could_overflow = extent.rows * extent.largest_group >= 2**63
+    totals = {"queue_place": "1", "rank_total": "CAST(signup_rank AS DECIMAL(20))" if could_overflow else "signup_rank"}
     return running_totals(needed, CELL, ["-signup_rank", "id"], totals, extent, stored=False)

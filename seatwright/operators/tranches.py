@@ -41,7 +41,7 @@ def cut_tranches(queue: DataFrame, cells: DataFrame, weights: Weights, settings:
         rank_totals="sort_array(collect_list(rank_total))",
     )
     fewer_empty_seats = f"(i + 1 - opens * {settings.class_size}L)"
-    gain = f"{weights.per_rank} * (total - rank_before) + {fewer_empty_seats} * {weights.empty_seat}L"
+    gain = f"{weights.per_rank} * BIGINT(total - rank_before) + {fewer_empty_seats} * {weights.empty_seat}L"
     valued = extend(
         tranches, size="size(rank_totals)", gains=f"array_prepend(transform(rank_totals, (total, i) -> {gain}), 0L)"
     )

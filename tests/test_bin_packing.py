@@ -42,6 +42,7 @@ def test_a_cell_that_needs_more_than_its_relaxation_allows():
     """Fractions of patterns would fit these blocks into under five classes, but whole patterns need six."""
     blocks = [30] * 3 + [20] * 5 + [12] * 9
     assert classes_used(Counter(blocks), 60) == brute_force.fewest_classes(blocks, 60) == 6
+    assert classes_used({30: 2001, 20: 3002, 12: 5004}, 60) == 3003
 
 
 def test_billions_of_blocks_that_fill_their_classes_exactly():

@@ -6,7 +6,8 @@ import pytest
 
 from seatwright import InvalidInput, InvalidSetting, Network, Plan, ReleaseStore, run_plan
 from seatwright.cli import QUERIES
-from seatwright.operators import reports, seating
+from seatwright.operators import priority, reports, seating
+from seatwright.operators.sequences import Extent
 from seatwright.queries.sql import statement
 from tests import networks
 from tests.comparison import sql_rows
@@ -107,6 +108,13 @@ def test_a_tolerance_reports_its_gap_instead_of_claiming_the_best(network):
     assert plan.score <= BY_HAND[500][2] <= plan.score + plan.gap
 
 
+def test_a_queue_too_long_for_64_bit_rank_totals_gives_the_same_plans(spark, two_schools):
+    network = Network.open(spark, two_schools)
+    network.queue = priority.ranked_queue(network.ranked_applicants, Extent(10**12, 10**11))
+    assert dict(network.queue.dtypes)["rank_total"].startswith("decimal")
+    assert [Plan(network, budget).score for budget in (1000, 400)] == [BY_HAND[1000][2], BY_HAND[400][2]]
+
+
 def test_run_publishes_tables_views_and_quarantine_and_survives_a_failed_rerun(spark, tmp_path):
     tables = networks.two_schools()
     tables["turma"].append((14, None, 1))
