@@ -44,8 +44,8 @@ BLOCK_MEASURES = {
 
 
 def cohort_blocks(enrolled: DataFrame) -> DataFrame:
-    """The groups of former classmates who land in one cell, with their ``size``."""
-    return aggregate(enrolled, BLOCK, size="count(*)")
+    """The groups of former classmates who land in one cell, with their ``size`` and how many are ``with_cpf``."""
+    return aggregate(enrolled, BLOCK, size="count(*)", with_cpf="count_if(has_cpf)")
 
 
 def size_counts(blocks: DataFrame, class_size: int) -> DataFrame:

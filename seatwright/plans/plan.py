@@ -115,10 +115,14 @@ class Plan:
         cells = numbered.selectExpr(*CELL, "candidates", "ids_before").join(choices.selectExpr(*CELL, "classes"), CELL)
         return classes.candidate_slots(cells).selectExpr("turma_id", *CELL, "slot", "slot <= classes AS opened")
 
+    @stage
+    def _placed_blocks(self) -> DataFrame:
+        return self.if_feasible(self.network.placed_blocks())
+
     @stage
     def enrolled_seats(self) -> DataFrame:
-        placed = self.network.placed_blocks()
-        return self.if_feasible(seating.seat_enrolled(self.network.enrolled, placed))
+        placed = self._placed_blocks
+        return seating.seat_enrolled(self.network.enrolled, placed)
 
     @stage
     def applicant_seats(self) -> DataFrame:
@@ -129,6 +133,10 @@ class Plan:
         """The seats of the enrolled students and those of the applicants."""
         return concurrently(self.network.spark, lambda: self.enrolled_seats, lambda: self.applicant_seats)
 
+    def head_counts(self) -> DataFrame:
+        blocks, applicants = concurrently(self.network.spark, lambda: self._placed_blocks, lambda: self.applicant_seats)
+        return seating.head_counts(blocks, applicants)
+
     def placed_enrolled(self) -> DataFrame:
         """The table ``sol_alunos``."""
         return rosters.with_details(self.enrolled_seats, self.network.tables["aluno"]).selectExpr(*_SEAT_COLUMNS)
@@ -147,8 +155,7 @@ class Plan:
             most_classes = "min_classes + applicants DIV class_size AS most_classes"
             return materialize(cells.selectExpr(*CELL, "salas", "stem", most_classes), "name-stems")
 
-        seat_lists, stems = concurrently(self.network.spark, self.seat_lists, name_cells)
-        counted = seating.head_counts(*seat_lists)
+        counted, stems = concurrently(self.network.spark, self.head_counts, name_cells)
         named = lookup(counted, stems, CELL, spread_by="turma_id", counted_by="most_classes")
         return classes.describe_classes(named, self.network.settings).selectExpr(
             "turma_id", "nome", *CELL, "qtd_alunos", *classes.STAFFING, "aprova"

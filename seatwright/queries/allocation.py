@@ -108,8 +108,7 @@ def class_opening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each opened class's seats beside its published head count, which skips students without a cpf."""
-    plan = Plan(Network.open(spark, data_dir))
-    return seating.head_counts(*plan.seat_lists()).selectExpr("turma_id", *CELL, "seats", "qtd_alunos")
+    return Plan(Network.open(spark, data_dir)).head_counts().drop("slot")
 
 
 def plan_rerun_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

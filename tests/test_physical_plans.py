@@ -5,7 +5,6 @@ import re
 import pytest
 
 from seatwright import Network, Plan
-from seatwright.operators import seating
 
 
 def explained(frame, capsys) -> str:
@@ -30,5 +29,5 @@ def test_screening_reads_few_columns_and_combines_people_before_the_shuffle(netw
 
 def test_choices_and_seats_need_no_python_and_no_cross_join(network, capsys):
     plan = Plan(network)
-    for frame in (plan.choices, seating.head_counts(*plan.seat_lists())):
+    for frame in (plan.choices, *plan.seat_lists(), plan.head_counts()):
         assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", explained(frame, capsys))
