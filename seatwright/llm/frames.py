@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,14 @@ _STEP_SETTINGS = {
 }
 
 
+class PerTask(NamedTuple):
+    """A kernel with tables or caches of its own. Each task builds one, and frees it as soon as it ends."""
+
+    build: Callable[[], Kernel]
+
+
 def map_texts(
-    docs: DataFrame, kernel: Kernel, ddl: str, keep: Sequence[str] | None = None, reads: Sequence[str] = ()
+    docs: DataFrame, kernel: Kernel | PerTask, ddl: str, keep: Sequence[str] | None = None, reads: Sequence[str] = ()
 ) -> DataFrame:
     """The columns ``keep`` (by default all) followed by those of ``ddl``, which replace any of the same name.
 
@@ -52,8 +58,9 @@ def map_texts(
     inputs = docs.select(*(column(name).alias(alias) for name, alias in aliases.items()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = kernel.build() if isinstance(kernel, PerTask) else kernel
         for batch in _slices(batches):
-            found = kernel(batch)
+            found = compute(batch)
             carried = [batch[aliases[name]] for name in kept]
             if ROW in found:
                 carried = [values.take(found[ROW]) for values in carried]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm.arrays import as_lists, bounds_of, ranges
-from seatwright.llm.frames import ROW, map_texts
+from seatwright.llm.frames import ROW, PerTask, map_texts
 from seatwright.llm.lattice import Lattice, Vocabulary
 from seatwright.llm.vocabularies import read_vocabulary
 from seatwright.llm.words import hash_strings
@@ -53,7 +53,8 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
-    return map_texts(docs, _Sampler(read_vocabulary(model_file), samples, sharpness, seed), _SAMPLES, keep, ["doc_id"])
+    sampler = PerTask(partial(_Sampler, read_vocabulary(model_file), samples, sharpness, seed))
+    return map_texts(docs, sampler, _SAMPLES, keep, ["doc_id"])
 
 
 def decode(ids: Column | str, model_file: str) -> Column:
@@ -111,15 +112,10 @@ class _Search:
 
 class _Sampler:
     def __init__(self, model: bytes, samples: int, sharpness: float, seed: int):
-        self.model = model
+        self.vocabulary = Vocabulary(model, sharpness)
         self.samples = samples
-        self.sharpness = sharpness
         self.seed = seed
 
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary(self.model, self.sharpness)
-
     def __call__(self, batch: pa.RecordBatch) -> dict:
         texts = batch["text"].fill_null("").to_pylist()
         lattice = Lattice(self.vocabulary, [self.vocabulary.normalise(text) for text in texts])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import lru_cache, partial
 from itertools import batched
 from operator import add
 
@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.llm.frames import map_texts
+from seatwright.llm.frames import PerTask, map_texts
 from seatwright.llm.vocabularies import read_vocabulary
 
 # The pre-tokens of byte-level BPE. A match never looks back, and never more than two characters past its end.
@@ -58,7 +58,7 @@ def count_tokens(
     """
     name = "_" * max(map(len, docs.columns)) + "changes"
     given = F.struct(F.lit(edits).cast(EDITS).alias("edits"), F.lit(tree).cast(TREE).alias("tree"))
-    counter = _Counter(read_vocabulary(ranks_file), name)
+    counter = PerTask(partial(_Counter, read_vocabulary(ranks_file), name))
     return map_texts(docs.withColumn(name, given), counter, _COUNTS, docs.columns if keep is None else keep, [name])
 
 
@@ -151,13 +151,9 @@ class TreeEditor:
 
 class _Counter:
     def __init__(self, ranks: bytes, changes: str):
-        self.ranks = ranks
+        self.editor = TreeEditor(ranks)
         self.changes = changes
 
-    @cached_property
-    def editor(self) -> TreeEditor:
-        return TreeEditor(self.ranks)
-
     def __call__(self, batch: pa.RecordBatch) -> dict:
         rows = zip(batch["text"].to_pylist(), batch[self.changes].to_pylist())
         columns = zip(*(self._follow(text, **changes) for text, changes in rows))
