@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import secrets
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from seatwright.llm.toxicity import fit_toxicity, score_toxicity
 from seatwright.llm.training import is_held_out
 from seatwright.llm.url_filter import filter_urls, rule_table
 
+log = logging.getLogger(__name__)
+
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
@@ -43,10 +45,11 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The session's secret. One that has none gets a random one, so set it where runs must agree with each other."""
-    if not spark.conf.get(SECRET_KEY, None):
-        spark.conf.set(SECRET_KEY, secrets.token_hex())
-    return spark.conf.get(SECRET_KEY)
+    """The session's secret. Without one, runs still agree with each other, but anyone can test a guess."""
+    secret = spark.conf.get(SECRET_KEY, "")
+    if not secret:
+        log.warning("%s is not set: surrogates are drawn with an empty key and are not fit to publish", SECRET_KEY)
+    return secret
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

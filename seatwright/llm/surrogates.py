@@ -69,7 +69,8 @@ def replace_personal_data(
     keeps it. No rows give none.
 
     A name in ``given_names`` gets another of its group by a keyed rotation, which needs no collision check. The
-    tables that pair entities with surrogates are removed from the shared folder before this returns.
+    tables that pair entities with surrogates are removed from the shared folder before this returns. Keys derived
+    from the secret appear in Spark's query plans, so guard its event logs like the secret itself.
     """
     changes = _replacements(docs.select(row_key().alias("key"), F.col("text").cast("string")), secret, given_names)
     text = F.col("doc.text").cast("string")
