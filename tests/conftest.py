@@ -37,6 +37,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Callable[[str], str]:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -87,6 +87,19 @@ def two_schools(**settings: int | str) -> dict[str, list]:
     }
 
 
+def drafted(enrolled=(), applicants=(), without=(), **settings) -> dict[str, list]:
+    """The two schools with their best plan as the draft, some seats added and some students' seats removed."""
+    seats = [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 5), (7, 5)]
+    return {
+        **two_schools(**settings),
+        "rascunho_turma": [
+            (1, "A", 1, 2, 1), (2, "B", 1, 2, 1), (5, "C", 1, 3, 1), (6, "D", 1, 3, 0), (7, "E", 2, 1, 1)
+        ],
+        "rascunho_aluno": [*(seat for seat in seats if seat[0] not in without), *enrolled],
+        "rascunho_formulario": [(2, 1), (1, 2), (3, 5), (4, 5), (6, 7), (7, 7), *applicants],
+    }
+
+
 def random_network(seed: int, schools: int, classes: int, forms: int, times: int, **settings: int) -> dict[str, list]:
     """A clean, feasible network. Few distinct sign-up ``times`` make many plans tie."""
     draw = random.Random(seed)
