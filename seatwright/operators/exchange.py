@@ -1,130 +1,199 @@
-"""From a greedy plan to the best one, by exchanging a bounded number of tranches.
+"""From a greedy plan to the best one, by funding a few tranches differently.
 
-A *move* funds one tranche differently. Let W be the cost of a full class, counted in the largest unit that
-divides the costs of a student and of a class. The best plan is fewer than 2W moves away from the greedy one:
-among more, some would cancel in cost, and undoing those would lose nothing (Eisenbrand and Weismantel,
-*Proximity Results and Faster Algorithms for Integer Programming Using the Steinitz Lemma*, 2018).
+A *move* funds one tranche differently. Its *loss* is what it returns short of the greedy plan's price of money, and
+is never negative. A pick of moves falls short of the upper bound by its losses plus the price of the money that it
+leaves unspent. So a pick that falls short by at most some *allowance* can only use moves that lose little.
 
-So of all moves that change the cost by the same amount, only the best 2W can matter. Spark picks them from
-all tranches. That shortlist is bounded by the cost settings, whatever the size of the network, and one task
-combines it exactly.
+Spark works out, for every move, the least that a pick must lose to include it. A search passes on only the moves
+within its allowance and combines them exactly (:mod:`seatwright.operators.frontiers`). If the best pick is within
+the allowance, no other can beat it; otherwise the allowance is widened. Nothing is capped or approximated.
 """
 
 from __future__ import annotations
 
-import sys
-from math import gcd
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+from fractions import Fraction
+from math import ceil, gcd
+from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from seatwright.functions.scoring import plan_cost
-from seatwright.operators.sequences import first_per_group
+from seatwright.operators import frontiers
+from seatwright.operators.frames import aggregate, extend, stack
+from seatwright.operators.sequences import Extent, first_per_group, running_totals
 from seatwright.operators.tranches import TRANCHE
 from seatwright.settings import Settings
+from seatwright.sources.scratch import materialize
 
-# The task-side code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Bounds only serve to prune. They are floats, loosened by this share so that they never cut too much.
+# Losses only serve to prune. They are floats, lowered by this share so that they never cut too much.
 _FLOAT_MARGIN = 1e-12
-_FIRST_TRY_MOVES = 64
-_BUDGET = ["budget", "slack", "price"]
+_FIRST_TRY_MOVES = 512
+_WIDENING = 4
+_KIND = ["budget", "extra_cost", "extra_classes"]
 
 
-def best_exchanges(tranches: DataFrame, settings: Settings) -> DataFrame:
-    """The moves that make the greedy plan the best one, for each ``budget``.
+class Greedy(NamedTuple):
+    """A budget's greedy plan: the money left over, the price of money, and its cut-off in the funding order as SQL."""
+
+    budget: int
+    slack: int
+    price: Fraction
+    cutoff: str
 
-    Every tranche comes once per budget, with the greedy plan's ``cutoff`` in the funding order, the money
-    that it leaves over (``slack``) and the score per unit of money at that point (``price``).
-    """
-    full_class = settings.class_cost + settings.class_size * settings.student_cost
-    most_moves = 2 * full_class // gcd(settings.class_cost, settings.student_cost)
-    # Of two equal moves the better adds to an earlier tranche, or takes from a later one.
-    preference = ["-extra_gain", *(f"IF(extra_cost > 0, {column}, ~{column})" for column in TRANCHE)]
-    shortlist = first_per_group(_moves(tranches, settings), ["budget", "extra_cost"], preference, most_moves, "place")
 
-    def combine(moves: pd.DataFrame) -> pd.DataFrame:
-        return best_moves(moves, max_swing=most_moves * full_class)
+class Exchanges(NamedTuple):
+    """The score that each budget gains, and the ``moves`` that gain it; None if no budget has any to choose from."""
 
-    return shortlist.groupBy("budget").applyInPandas(combine, shortlist.schema)
+    gains: dict[int, int]
+    moves: DataFrame | None
 
 
-def _moves(tranches: DataFrame, settings: Settings) -> DataFrame:
+def best_exchanges(tranches: DataFrame, plans: Iterable[Greedy], settings: Settings, tranche_count: int) -> Exchanges:
+    """The moves that make each greedy plan the best one. ``tranche_count`` may be an estimate."""
+    searches = {plan.budget: _Search(plan) for plan in plans}
+    moves = _moves(tranches, [search.plan for search in searches.values()], settings)
+    moves = materialize(_with_least_loss(moves, settings, tranche_count), "moves")
+    bands = aggregate(
+        extend(moves, band="ceil(log2(least_loss + 1))"),
+        [*_KIND, "band"],
+        moves="count(*)",
+        loss="min(loss)",
+        least_loss="min(least_loss)",
+    )
+    for band in sorted(bands.collect()):
+        searches[band.budget].bands[band.extra_cost, band.extra_classes].append(band)
+
+    chosen, quota = [], _FIRST_TRY_MOVES
+    unproven = [search for search in searches.values() if search.bands]
+    while unproven:
+        best = materialize(frontiers.best_picks(moves, [search.widen(quota) for search in unproven]), "picks")
+        for budget, gain in best.select("budget", "gain").collect():
+            searches[budget].gain = gain
+        proven = [search.plan.budget for search in unproven if search.is_proven]
+        chosen.append(best.where(best["budget"].isin(proven)).selectExpr("budget", "inline(picks)"))
+        unproven, quota = [search for search in unproven if not search.is_proven], quota * _WIDENING
+    return Exchanges({budget: search.gain for budget, search in searches.items()}, stack(*chosen) if chosen else None)
+
+
+def _moves(tranches: DataFrame, plans: list[Greedy], settings: Settings) -> DataFrame:
     """Every other way to fund a tranche that loses no more than the money left over could win back."""
+    described = ", ".join(
+        f"struct({budget}L AS budget, {slack}L AS slack, {float(price)!r}D AS price, {cutoff} AS cutoff)"
+        for budget, slack, price, cutoff in plans
+    )
     is_funded = f"struct(s.urgency, s.urgency_fraction, {', '.join(TRANCHE)}, s.taken) < cutoff"
     held = f"INT(coalesce(array_max(filter(steps, s -> {is_funded}).taken), 0))"
-    current = tranches.selectExpr(*_BUDGET, *TRANCHE, "opens", "gains", f"{held} AS held")
-    alternatives = current.selectExpr("*", "posexplode(gains) AS (taken, gain)")
-    if settings.student_cost == 0:
-        alternatives = alternatives.where("taken IN (0, size(gains) - 1)")
-    moves = alternatives.selectExpr(
-        *_BUDGET,
-        *TRANCHE,
-        "BIGINT(taken - held) AS extra_admitted",
-        f"{plan_cost(settings, 'taken - held', 'opens * (least(taken, 1) - least(held, 1))')} AS extra_cost",
-        "gain - gains[held] AS extra_gain",
+    current = extend(tranches.selectExpr("*", f"inline(array({described}))"), held=held)
+
+    classes, gain = "opens * (least(taken, 1) - least(held, 1))", "(gain - gains[held])"
+    cost = plan_cost(settings, "taken - held", classes)
+    loss = f"floor(greatest(price * {cost} - {gain} - {_FLOAT_MARGIN}D * (price * abs({cost}) + abs({gain})), 0))"
+    alternatives = f"""transform(gains, (gain, taken) -> struct(
+        BIGINT(taken - held) AS extra_admitted, {classes} AS extra_classes, {cost} AS extra_cost,
+        {gain} AS extra_gain, {loss} AS loss))"""
+    sensible = "true" if settings.student_cost else "held + m.extra_admitted IN (0, size(gains) - 1)"
+    affordable = f"m.extra_cost <> 0 AND m.loss <= price * slack * {1 + _FLOAT_MARGIN}D AND {sensible}"
+    listed = extend(current, moves=f"filter({alternatives}, m -> {affordable})")
+    cheapest = extend(
+        listed,
+        tranche_loss="array_min(moves.loss)",
+        class_loss="array_min(filter(moves, m -> m.extra_classes <> 0).loss)",
     )
-    margin = f"{_FLOAT_MARGIN}D * (abs(extra_gain) + 1)"
-    return moves.where(f"extra_cost <> 0 AND extra_gain + price * (slack - extra_cost) + {margin} >= 0")
+    # With a plain inline, Spark would build each list a second time just to see whether it is empty.
+    moves = cheapest.selectExpr("budget", *TRANCHE, "tranche_loss", "class_loss", "inline_outer(moves)")
+    return moves.where("loss IS NOT NULL")
 
 
-def best_moves(moves: pd.DataFrame, max_swing: int) -> pd.DataFrame:
-    """Pick at most one move per tranche for the highest ``extra_gain`` at an ``extra_cost`` within ``slack``.
+def _with_least_loss(moves: DataFrame, settings: Settings, tranche_count: int) -> DataFrame:
+    """Add each move's ``place`` among those of its kind, and the ``least_loss`` of a best pick that includes it.
 
-    Ties go to the cheaper pick, then to the one that admits more in the earliest tranche. No move returns
-    more than ``price`` for its cost, so a high gain leaves room for few of them. The search therefore aims
-    high first, and lowers its aim until a pick reaches it.
+    Such a pick also changes the tranche of every better move of the kind, or it would have taken that one instead.
+    Nor has it 2W moves, where a full class costs W of the largest unit that divides both costs: among so many, some
+    would cancel in cost, and undoing those would lose nothing (Eisenbrand and Weismantel, *Proximity Results and
+    Faster Algorithms for Integer Programming Using the Steinitz Lemma*, 2018).
     """
-    moves = moves.sort_values([*TRANCHE, "extra_cost"], ascending=False, ignore_index=True)
-    slack, price = int(moves["slack"].iloc[0]), float(moves["price"].iloc[0])
-    loss = _least_total_loss(moves, price)
-    allowed = max(loss.nsmallest(_FIRST_TRY_MOVES).max(), 1.0)
-    while True:
-        aim = max(price * slack * (1 + _FLOAT_MARGIN) - allowed, 0)
-        picked = _combine(moves[loss <= allowed], slack, price, aim, max_swing)
-        if picked["extra_gain"].sum() >= aim:
-            return picked
-        allowed *= 2
-
-
-def _least_total_loss(moves: pd.DataFrame, price: float) -> pd.Series:
-    """How far below ``price`` a best pick must fall in all if it includes the move.
-
-    It also changes the tranche of every better move of the same cost, or it would have taken that one instead.
-    """
-    ranked = moves.sort_values("place")
-    loss = price * ranked["extra_cost"] - ranked["extra_gain"] - _FLOAT_MARGIN * ranked["extra_gain"].abs()
-    of_tranche = loss.groupby([ranked[column] for column in TRANCHE]).transform("min")
-    return (loss + of_tranche.groupby(ranked["extra_cost"]).cumsum() - of_tranche).sort_index()
-
-
-def _combine(moves: pd.DataFrame, slack: int, price: float, aim: float, max_swing: int) -> pd.DataFrame:
-    """Add the tranches, last to first, to a list of undominated (cost, gain) states that can still reach ``aim``.
-
-    Of equal states the first is kept, which is the one that admits more in the earliest tranche so far.
+    full_class = settings.class_cost + settings.class_size * settings.student_cost
+    most_moves = 2 * full_class // gcd(settings.class_cost, settings.student_cost)
+    # Of two equal moves the better adds to an earlier tranche, or takes from a later one.
+    preference = ["-extra_gain", *(f"IF(extra_cost > 0, {column}, ~{column})" for column in TRANCHE)]
+    ranked = first_per_group(moves, _KIND, preference, most_moves, "place")
+    extent = Extent(tranche_count, min(tranche_count, most_moves))
+    totals = {"forced": "CAST(tranche_loss AS DECIMAL(20))"}
+    summed = running_totals(ranked, _KIND, ["place"], totals, extent, stored=False)
+    return extend(summed, least_loss="forced - tranche_loss + loss").drop("forced", "tranche_loss")
+
+
+@dataclass
+class _Search:
+    """The progress for one budget. ``bands`` counts each kind's moves by the magnitude of their least loss."""
+
+    plan: Greedy
+    bands: dict[tuple[int, int], list[Row]] = field(default_factory=lambda: defaultdict(list))
+    allowance: int = -1
+    gain: int = 0
+
+    @property
+    def shortfall(self) -> int:
+        return ceil(self.plan.price * self.plan.slack) - self.gain
+
+    @property
+    def is_proven(self) -> bool:
+        return self.shortfall <= self.allowance
+
+    def widen(self, quota: int) -> frontiers.Limits:
+        """Raise the allowance as far as ``quota`` moves permit, but at least to the next band."""
+        edges = {2**band.band - 1 for bands in self.bands.values() for band in bands}
+        options = [*sorted(edge for edge in edges if self.allowance < edge < self.shortfall), self.shortfall]
+        limits = self._limits(options[0])
+        for wider in map(self._limits, options[1:]):
+            if wider.moves > max(quota, limits.moves):
+                break
+            limits = wider
+        self.allowance = limits.allowance
+        return limits
+
+    def _limits(self, allowance: int) -> frontiers.Limits:
+        within = {kind: [band for band in bands if band.least_loss <= allowance] for kind, bands in self.bands.items()}
+        uses = {kind: _most_uses(bands, allowance) for kind, bands in within.items()}
+        for _ in range(2):
+            uses = _balanced(uses, self.plan.slack)
+        places = sum(uses.values())
+        return frontiers.Limits(
+            self.plan.budget,
+            self.plan.slack,
+            allowance,
+            places,
+            lowest_cost=sum(count * cost for (cost, _), count in uses.items() if cost < 0),
+            highest_cost=sum(count * cost for (cost, _), count in uses.items() if cost > 0),
+            moves=sum(min(sum(band.moves for band in bands), places) for bands in within.values()),
+        )
+
+
+def _most_uses(bands: list[Row], allowance: int) -> int:
+    """How many moves of one kind fit the allowance together."""
+    uses = 0
+    for band in bands:
+        taken = min(band.moves, allowance // band.loss) if band.loss else band.moves
+        uses, allowance = uses + taken, allowance - taken * band.loss
+    return uses
+
+
+def _balanced(uses: dict[tuple[int, int], int], slack: int) -> dict[tuple[int, int], int]:
+    """Limit each kind to what moves in the other direction can pay for, or spend.
+
+    A best pick never has a move beside its exact opposite, nor adds seats to one open class and takes seats from
+    another, since those would cancel. That keeps the search small when countless tranches tie at the cut-off.
     """
-    stay = len(moves)
-    extra_cost = np.append(moves["extra_cost"].to_numpy(np.int64), 0)
-    extra_gain = np.append(moves["extra_gain"].to_numpy(np.int64), 0)
-    cost, gain, trail = np.zeros(1, np.int64), np.zeros(1, np.int64), []
-    for rows in np.split(np.arange(stay), np.flatnonzero(~moves.duplicated(TRANCHE).to_numpy())[1:]):
-        picks, width = np.insert(rows, np.count_nonzero(extra_cost[rows] > 0), stay), len(cost)
-        cost, gain = np.add.outer(extra_cost[picks], cost).ravel(), np.add.outer(extra_gain[picks], gain).ravel()
-        aim = max(aim, gain[cost <= slack].max(initial=0))
-        ceiling = gain + price * (slack - cost) + _FLOAT_MARGIN * (np.abs(gain) + aim + 1)
-        alive = np.flatnonzero((ceiling >= aim) & (np.abs(cost) <= float(max_swing)))
-        alive = alive[np.lexsort((-gain[alive], cost[alive]))]
-        record = np.maximum.accumulate(gain[alive])
-        alive = alive[np.append(True, record[1:] > record[:-1])]
-        cost, gain = cost[alive], gain[alive]
-        trail.append((picks, width, alive.astype(np.int32)))
-
-    state, chosen = np.flatnonzero(cost <= slack)[-1], []
-    for picks, width, origins in reversed(trail):
-        pick, state = divmod(int(origins[state]), width)
-        if picks[pick] != stay:
-            chosen.append(picks[pick])
-    return moves.iloc[chosen]
+    volume = defaultdict(int)
+    for (cost, classes), count in uses.items():
+        volume[cost > 0, classes != 0] += count * abs(cost)
+    limited = {}
+    for (cost, classes), count in uses.items():
+        against = volume[cost < 0, True] + (slack if cost > 0 else 0)
+        if classes:
+            against += volume[cost < 0, False] - uses.get((-cost, -classes), 0) * abs(cost)
+        limited[cost, classes] = min(count, against // abs(cost))
+    return limited

@@ -5,7 +5,7 @@ This is a multiple-choice knapsack problem, solved in three table operations:
 1. The queues are cut into tranches and steps (:mod:`seatwright.operators.tranches`).
 2. All steps are funded in the order of score per unit of money until one does not fit. This greedy plan is
    less than one step short of the best, and the step at its cut-off gives the price of money.
-3. A bounded exchange closes that gap (:mod:`seatwright.operators.exchange`).
+3. An exchange of the few tranches that could matter closes that gap (:mod:`seatwright.operators.exchange`).
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row
 
 from seatwright.errors import InvalidInput
 from seatwright.functions.scoring import SCORE_TYPE, Weights
-from seatwright.operators.exchange import best_exchanges
+from seatwright.operators.exchange import Exchanges, Greedy, best_exchanges
 from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.options import CELL_FACTS, OPTION, plannable, with_classes_and_cost
 from seatwright.operators.sequences import Extent, running_totals
@@ -124,6 +124,18 @@ class Funding:
         totals = {"priority": "1", "spent": "cost", "scored": "score"}
         return running_totals(self._steps, [], FUNDING_ORDER, totals, Extent(self._step_count, self._step_count))
 
+    def priorities(self) -> DataFrame:
+        """The steps that cost money, in order, each with the ``budget`` that it completes and the best score there."""
+        free_steps = self._steps.where("cost = 0").count()
+        paid = self.ordered_steps().where(f"priority > {free_steps}")
+        return paid.selectExpr(
+            f"priority - {free_steps} AS priority",
+            *CELL,
+            *OPTION,
+            f"{self.minimum.cost}L + spent AS budget",
+            f"CAST({self.minimum.score} + scored AS {SCORE_TYPE}) AS total_score",
+        )
+
     def cutoffs(self, budgets: Sequence[int]) -> list[Cutoff]:
         """Find, in one pass over the steps, where each budget runs out."""
         if min(budgets) < self.minimum.cost:
@@ -149,10 +161,7 @@ class Funding:
         """A reachable score for each budget, within the relative ``tolerance`` of the best."""
         cutoffs = self.cutoffs(budgets)
         unproven = {cutoff.budget: cutoff for cutoff in cutoffs if not cutoff.is_within(tolerance)}
-        gained = {}
-        if unproven:
-            moves = self._exchanges(unproven.values())
-            gained = dict(aggregate(moves, ["budget"], gained="sum(extra_gain)").collect())
+        gained = self._exchanges(unproven.values()).gains if unproven else {}
         return [cutoff.score + gained.get(cutoff.budget, 0) for cutoff in cutoffs]
 
     def select(self, budget: int, tolerance: float = 0.0) -> Selection:
@@ -168,11 +177,11 @@ class Funding:
         if cutoff.is_within(tolerance):
             return Selection(self._choices(funded), budget, cutoff.score, cutoff.upper_bound)
 
-        moves = self._exchanges([cutoff]).selectExpr(*CELL, "extra_admitted AS admitted", "extra_gain AS score")
-        made = moves.toArrow()
-        changes = moves.sparkSession.createDataFrame(made, moves.schema)
-        score = cutoff.score + sum(made["score"].to_pylist())
-        return Selection(self._choices(stack(funded, changes)), budget, score, score)
+        gains, moves = self._exchanges([cutoff])
+        if moves is not None:
+            funded = stack(funded, moves.selectExpr(*CELL, "extra_admitted AS admitted", "extra_gain AS score"))
+        score = cutoff.score + gains[budget]
+        return Selection(self._choices(funded), budget, score, score)
 
     def _choices(self, funded: DataFrame) -> DataFrame:
         added = aggregate(funded, CELL, **sums("wanted", "admitted", "score"))
@@ -184,10 +193,6 @@ class Funding:
         )
         return with_classes_and_cost(chosen, self._settings).selectExpr(*CELL, *CELL_FACTS, *OPTION, "wanted")
 
-    def _exchanges(self, cutoffs: Iterable[Cutoff]) -> DataFrame:
-        described = ", ".join(
-            f"""struct({cutoff.budget}L AS budget, {cutoff.budget - cutoff.cost}L AS slack,
-                       {float(cutoff.price)!r}D AS price, {cutoff.position} AS cutoff)"""
-            for cutoff in cutoffs
-        )
-        return best_exchanges(self._tranches.selectExpr("*", f"inline(array({described}))"), self._settings)
+    def _exchanges(self, cutoffs: Iterable[Cutoff]) -> Exchanges:
+        plans = (Greedy(at.budget, at.budget - at.cost, at.price, at.position) for at in cutoffs)
+        return best_exchanges(self._tranches, plans, self._settings, self._step_count)

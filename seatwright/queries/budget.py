@@ -77,15 +77,9 @@ def funding_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what further money should buy, best value first: a class with its first applicants, or one more seat.
 
     Funding every row up to one gives exactly the best ``total_score`` for that row's ``budget``.
+    Seats that cost nothing are not listed, and count in every total.
     """
-    funding = Network.open(spark, data_dir).funding
-    return funding.ordered_steps().selectExpr(
-        "priority",
-        *CELL,
-        *OPTION,
-        f"{funding.minimum.cost}L + spent AS budget",
-        f"CAST({funding.minimum.score} + scored AS {SCORE_TYPE}) AS total_score",
-    )
+    return Network.open(spark, data_dir).funding.priorities()
 
 
 def class_size_sweep(spark: SparkSession, data_dir: str, class_sizes: tuple[int, ...] = (12, 16, 20, 24)) -> DataFrame:

@@ -1,38 +1,85 @@
-"""The combination of moves is the best one, with ties broken as promised."""
+"""The combination of moves is the best one, with ties broken as promised, however it is spread over tasks."""
 
+import random
 from itertools import product
-from unittest.mock import patch
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seatwright.operators import exchange
+from seatwright import Network
+from seatwright.operators import frontiers
+from seatwright.operators.frames import summary_frame
+from tests import networks
+from tests.laws import rows
 
 PRICE = 3
 
 # For each tranche, its moves: the change in cost, and how much less than the going price the move returns.
 TRANCHES = st.lists(
-    st.dictionaries(st.integers(-6, 6).filter(bool), st.integers(0, 4), min_size=1, max_size=3), min_size=1, max_size=5
+    st.dictionaries(st.integers(-6, 6).filter(bool), st.integers(0, 4), min_size=1, max_size=3), max_size=5
 )
+MOVE = ["escola_id", "serie_id", "tranche", "extra_admitted", "extra_cost", "extra_gain", "loss"]
 
 
-@settings(max_examples=400, deadline=None)
-@given(TRANCHES, st.integers(0, 5), st.sampled_from([1, 64]))
-def test_matches_trying_every_combination(tranches, slack, first_try):
-    moves = pd.DataFrame(
-        {"escola_id": 1, "serie_id": 1, "tranche": n, "extra_cost": cost, "extra_gain": PRICE * cost - loss}
-        for n, tranche in enumerate(tranches)
+def moves_of(tranches):
+    return [
+        (1, 1, number, cost, cost, PRICE * cost - loss, loss)
+        for number, tranche in enumerate(tranches)
         for cost, loss in tranche.items()
-    ).assign(slack=slack, price=float(PRICE))
-    preference = -100 * moves.extra_gain + np.sign(moves.extra_cost) * moves.tranche
-    moves["place"] = preference.groupby(moves.extra_cost).rank()
+    ]
+
 
+def best_of_all(tranches, slack):
     def merit(costs):
         return sum(PRICE * cost - tranche.get(cost, 0) for cost, tranche in zip(costs, tranches)), -sum(costs), costs
 
     best = max((costs for costs in product(*([0, *tranche] for tranche in tranches)) if sum(costs) <= slack), key=merit)
-    with patch.object(exchange, "_FIRST_TRY_MOVES", first_try):
-        chosen = exchange.best_moves(moves, max_swing=100)
-    assert dict(zip(chosen.tranche, chosen.extra_cost)) == {n: cost for n, cost in enumerate(best) if cost}
+    return {number: cost for number, cost in enumerate(best) if cost}
+
+
+def costs_of(state):
+    return {pick["tranche"]: pick["extra_admitted"] for pick in state["picks"]}
+
+
+@settings(max_examples=400, deadline=None)
+@given(TRANCHES, st.integers(0, 5))
+def test_a_leaf_matches_trying_every_combination(tranches, slack):
+    schema = pa.schema(dict.fromkeys(MOVE, pa.int64()))
+    moves = pa.Table.from_pylist([dict(zip(MOVE, move)) for move in moves_of(tranches)], schema)
+    leaf = pa.table({"allowance": [PRICE * slack], "lowest_cost": [-100], "highest_cost": [100]})
+    affordable = [state for state in frontiers.leaf_frontier(leaf, moves).to_pylist() if state["cost"] <= slack]
+    assert costs_of(max(affordable, key=lambda state: state["cost"])) == best_of_all(tranches, slack)
+
+
+def test_a_tree_of_tiny_leaves_matches_trying_every_combination(spark):
+    draw, cases, moves = random.Random(0), [], []
+    for budget in range(300):
+        costs = [-6, -4, -3, -2, -1, 1, 2, 3, 4, 6]
+        tranches = [{cost: draw.choice([0, 0, 1, 4]) for cost in draw.sample(costs, 2)} for _ in range(budget % 8)]
+        subtree = [draw.choice([0, None]) for _ in tranches]
+        moves += [(budget, *move, move[-1], 1, subtree[move[2]]) for move in moves_of(tranches)]
+        cases.append((tranches, draw.randint(0, 5)))
+    columns = ", ".join(f"{name} BIGINT" for name in ["budget", *MOVE, "least_loss", "place", "class_loss"])
+    limits = [frontiers.Limits(n, slack, PRICE * slack, 1, -100, 100, 14) for n, (_, slack) in enumerate(cases)]
+    found = rows(frontiers.best_picks(summary_frame(spark, moves, columns), limits, leaf_moves=2).orderBy("budget"))
+    assert list(map(costs_of, found)) == [best_of_all(*case) for case in cases]
+
+
+def test_prices_in_cents_and_countless_ties_send_few_moves_to_python(spark, tmp_path, monkeypatch):
+    """Six hundred classes are worth exactly the same, and the two costs have no common divisor."""
+    forms = [(n, None, f"f{n}", n // 16, 1, 2021, "1/1/2020") for n in range(16 * 600)]
+    costs = networks.parametro(qtd_max_alunos=16, custo_aluno=3017, custo_professor=110003)
+    folder = networks.write(tmp_path, {"parametro": costs, "serie": [(1, "first", 1)], "formulario_inscricao": forms})
+    funding, best_picks, searched = Network.open(spark, folder).funding, frontiers.best_picks, []
+    full_class = 16 * 3017 + 2 * 110003
+    money = 301 * full_class - 1
+
+    def watched(moves, searches):
+        searched.extend((moves.count(), search.moves) for search in searches if search.budget == money)
+        return best_picks(moves, searches)
+
+    monkeypatch.setattr(frontiers, "best_picks", watched)
+    choices = rows(funding.select(money).choices.orderBy("escola_id"))
+    assert [choice["admitted"] for choice in choices] == [16] * 300 + [0] * 300
+    assert searched and all(passed_on < listed / 5 for listed, passed_on in searched)

@@ -11,7 +11,7 @@ from seatwright.sources.schemas import CELL
 from tests import brute_force, networks
 from tests.comparison import sql_rows
 from tests.conftest import crowd
-from tests.laws import cell, check_release, rows
+from tests.laws import cell, check_release, rows, tuples
 
 # Schools, classes, forms and distinct times, then settings. With few times nearly all plans tie, and with small
 # costs there are far more equal moves than the shortlist holds.
@@ -138,6 +138,12 @@ def test_every_prefix_of_the_priorities_is_a_best_plan(tight):
     assert steps[-1]["total_score"] == tight["knapsack"].score(10**18)
 
 
+def test_seats_that_cost_nothing_count_in_every_priority(spark, tmp_path):
+    folder = networks.write(tmp_path, networks.two_schools(custo_aluno=0))
+    steps = budget.funding_priorities(spark, folder)
+    assert tuples(steps, "priority", "budget", "total_score") == [(1, 400, 2516)]
+
+
 def test_tight_run_publishes_seats_that_reach_the_best_score(spark, tight, data_dir):
     (totals,) = tight["run"].result()
     release = ReleaseStore(spark, tight["output"]).current()
