@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from seatwright.functions.scoring import plan_cost
-from seatwright.operators.frames import aggregate, extend, stack, sums
+from seatwright.functions.scoring import ceil_div
+from seatwright.operators.frames import aggregate, extend, stack, summary_frame, sums
 from seatwright.operators.joins import lookup
 from seatwright.operators.priority import QUEUE_ORDER
 from seatwright.operators.sequences import running_totals
@@ -13,8 +13,6 @@ from seatwright.settings import Settings
 from seatwright.sources.schemas import APPLICANT, BLOCK, CELL, ENROLLED
 from seatwright.sources.scratch import materialize
 
-_STRIPE_ITEMS = 200
-
 
 def preferred_classes(eligible: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each block with the class that already seats most of it (``votes``); null if none does."""
@@ -52,58 +50,6 @@ def free_seats(classes: DataFrame, homes: DataFrame, applicant_seats: DataFrame,
     return extend(loads, free=f"{class_size}L - enrolled - applicants")
 
 
-def house_blocks(homeless: DataFrame, classes: DataFrame, class_size: int) -> DataFrame:
-    """Put each block, largest first, in the tightest ``free`` seats of its cell, or else in an extra class.
-
-    An extra class has no ``turma_id`` yet and is known by its ``founder``, the cluster of its first block.
-    A large cell is dealt into stripes of a few hundred blocks and classes, which are filled independently.
-    """
-    items = stack(
-        homeless.selectExpr(*CELL, "cluster AS item", "size"),
-        classes.where("free > 0").selectExpr(*CELL, "turma_id AS item", "free"),
-    )
-    items = materialize(items, "housing-items")
-    counts = aggregate(items, CELL, count="count(*)", needed="count(size)").where("needed > 0")
-    striped = extend(
-        lookup(items, counts, CELL, "inner", spread_by="item"),
-        stripe=f"pmod(xxhash64(item), ceil(count / {_STRIPE_ITEMS}))",
-    )
-    stripes = aggregate(
-        striped,
-        [*CELL, "stripe"],
-        blocks="sort_array(collect_list(struct(size, item AS cluster)) FILTER (WHERE size > 0), false)",
-        rooms="collect_list(struct(free, item)) FILTER (WHERE free > 0)",
-    )
-    rooms = stripes.selectExpr(*CELL, f"inline({_best_fit(class_size)})")
-    return rooms.selectExpr(
-        *CELL, "IF(extra, NULL, item) AS turma_id", "IF(extra, item, NULL) AS founder", "inline(guests)"
-    )
-
-
-def _best_fit(class_size: int) -> str:
-    """A fold over a stripe's ``blocks`` that moves each into one of its ``rooms``, or into an extra one."""
-
-    def room(free: str, extra: str, item: str, guests: str = "slice(blocks, 1, 0)") -> str:
-        return f"struct({free} AS free, {extra} AS extra, {item} AS item, {guests} AS guests)"
-
-    unused = f"transform(rooms, r -> {room('r.free', 'false', 'r.item')})"
-    extra_class = room(f"{class_size}L", "true", "block.cluster")
-    tightest = f"coalesce(array_min(filter(state, r -> r.free >= block.size)), {extra_class})"
-    entered = room("chosen.free - block.size", "chosen.extra", "chosen.item", "array_append(chosen.guests, block)")
-    move_in = f"transform(array({tightest}), chosen -> array_append(array_remove(state, chosen), {entered}))[0]"
-    return f"aggregate(blocks, {unused}, (state, block) -> {move_in})"
-
-
-def name_extra_classes(housed: DataFrame, highest_id: int) -> DataFrame:
-    """Give the extra classes the ids after ``highest_id``."""
-    extra = [*CELL, "founder"]
-    numbered = running_totals(housed.where("cluster = founder").select(extra), [], extra, {"number": "1"})
-    return stack(
-        housed.where("founder IS NULL").selectExpr(*BLOCK, "size", "turma_id"),
-        housed.join(numbered, extra).selectExpr(*BLOCK, "size", f"{highest_id}L + number AS turma_id"),
-    )
-
-
 def repack(homes: DataFrame, placed_blocks: DataFrame, classes_to_save: int) -> DataFrame:
     """Free ``classes_to_save`` classes by packing cells tightly, starting where that moves fewest students."""
     used = materialize(homes.select(*CELL, "turma_id").distinct(), "used-classes")
@@ -126,17 +72,24 @@ def settle_applicants(preferred: DataFrame, homes: DataFrame, class_size: int) -
 
 
 def choose_cuts(loads: DataFrame, applicant_seats: DataFrame, deficit: int, settings: Settings) -> DataFrame:
-    """Classes to close (``id`` is null) and applicants to unseat, until they save ``deficit``.
+    """The fewest classes to close (``id`` is null) and further applicants to unseat that save ``deficit``.
 
-    Classes without continuing students go first, the emptiest first, since they save most per person.
-    Then single applicants go, the latest to sign up first. Seats need their ``signup_rank``.
+    Closing a class, which must have no continuing students, changes it and each of its applicants. So the emptiest
+    close first, and every number of closures is tried with as many single seats as it leaves to be saved. Of equally
+    few changes, those that unseat fewest win. The latest to sign up go first, so seats need their ``signup_rank``.
     """
-    closures = loads.where("enrolled = 0").selectExpr(
-        "0 AS phase", "applicants AS rank", "turma_id", f"{plan_cost(settings, 'applicants', '1')} AS saving"
-    )
-    singles = applicant_seats.join(loads.where("enrolled > 0").select("turma_id"), "turma_id").selectExpr(
-        "1 AS phase", "signup_rank AS rank", "turma_id", "id", f"{settings.student_cost}L AS saving"
-    )
-    cuts = materialize(stack(closures, singles).where("saving > 0"), "possible-cuts")
-    ordered = running_totals(cuts, [], ["phase", "rank", "~id", "turma_id"], {"saved": "saving"})
-    return ordered.where(f"saved - saving < {deficit}L").selectExpr("turma_id", "id")
+    closable = loads.where("enrolled = 0")
+    closable = running_totals(closable, [], ["applicants", "turma_id"], {"closed": "1", "emptied": "applicants"})
+    closable = materialize(closable, "closable")
+    seats = materialize(applicant_seats, "ranked-seats")
+
+    rest = f"greatest({deficit}L - closed * {settings.class_cost}L, 0)"
+    needed = ceil_div(rest, f"{settings.student_cost}L") if settings.student_cost else f"IF({rest} = 0, 0, NULL)"
+    options = stack(summary_frame(loads.sparkSession, [(0, 0)], "closed BIGINT, emptied BIGINT"), closable)
+    options = extend(options.where(f"{needed} <= {seats.count()}"), unseated=f"greatest(emptied, {needed})")
+    (best,) = options.selectExpr("min(struct(closed + unseated, unseated, closed, emptied))").first()
+
+    closed = closable.where(f"closed <= {best.closed}").select("turma_id")
+    others = seats.join(closed, "turma_id", "left_anti")
+    latest = running_totals(others, [], ["signup_rank", "~id"], {"place": "1"}, stored=False)
+    return stack(closed, latest.where(f"place <= {best.unseated - best.emptied}").select("turma_id", "id"))

@@ -1,13 +1,13 @@
 """Turning a hand-edited plan into one that keeps every rule, with as little upheaval as possible.
 
-The repair is greedy and makes no claim to the fewest possible changes. In order:
+Each step changes as little as it can, given the steps before it:
 
 1. Seats of people off the rosters, and seats outside the student's school and grade, are given up.
 2. A block gathers in the class that already seats most of it. A closed class in use is reopened, which
    changes one class instead of moving its students.
 3. Blocks left without a class take free seats, or an extra class. They push nobody out.
 4. Applicants keep their seat in sign-up order while it lasts; the others take free seats of their cell.
-5. Only if the budget demands it, blocks are packed more tightly, classes closed and applicants unseated.
+5. Only if the budget demands it, blocks are packed more tightly, and the fewest classes and applicants are cut.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from seatwright.operators import audits, backfill, repair, rosters
+from seatwright.operators import audits, backfill, housing, repair, rosters
 from seatwright.operators.frames import aggregate, stack
 from seatwright.plans.draft import Draft
 from seatwright.plans.network import Network
@@ -91,6 +91,10 @@ def repair_draft(network: Network) -> RepairedDraft | None:
         lambda: materialize(repair.preferred_classes(eligible, network.blocks), "block-claims"),
         lambda: materialize(repair.preferred_seats(eligible), "applicant-claims"),
     )
+    (largest,) = blocks.selectExpr("coalesce(max(size), 0)").first()
+    if largest > settings.class_size:
+        log.warning("no repair: a group of %d former classmates does not fit a class", largest)
+        return None
     homes = _affordable(network, _home_blocks(draft, judged, blocks, claims))
     if homes is None:
         return None
@@ -117,21 +121,15 @@ def _home_blocks(draft: Draft, judged: DataFrame, blocks: DataFrame, claims: Dat
         lambda: known_ids.selectExpr("greatest(max(turma_id), 0)").first()[0],
     )
     room = repair.free_seats(draft.classes, settled, claims, class_size)
-    housed = materialize(repair.house_blocks(settled.where("turma_id IS NULL"), room, class_size), "housed-blocks")
-    homes = settled.where("turma_id IS NOT NULL").unionByName(repair.name_extra_classes(housed, highest_id))
-    return materialize(homes, "homes")
+    housed = housing.house_blocks(settled.where("turma_id IS NULL"), room, class_size, highest_id)
+    return materialize(settled.where("turma_id IS NOT NULL").unionByName(housed), "homes")
 
 
 def _affordable(network: Network, homes: DataFrame) -> DataFrame | None:
-    """The blocks' homes, packed as tightly as the budget needs; None if no packing keeps the rules."""
+    """The blocks' homes, packed as tightly as the budget needs; None if no packing is cheap enough."""
     settings = network.settings
-    students, classes, largest = homes.selectExpr(
-        "coalesce(sum(size), 0)", "count(DISTINCT turma_id)", "coalesce(max(size), 0)"
-    ).first()
+    students, classes = homes.selectExpr("coalesce(sum(size), 0)", "count(DISTINCT turma_id)").first()
     deficit = students * settings.student_cost + classes * settings.class_cost - settings.budget
-    if largest > settings.class_size:
-        log.warning("no repair: a group of %d former classmates does not fit a class", largest)
-        return None
     if deficit <= 0:
         return homes
     if network.summary.min_cost > settings.budget:
