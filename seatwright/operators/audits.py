@@ -29,14 +29,17 @@ def class_capacity(class_size: int) -> str:
     return f"IF(aberta = 1, {class_size}L, 0L)"
 
 
-def judge_seats(seats: DataFrame, students: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give each seat its student's columns and a ``verdict`` on whether that student may sit there."""
+def judge_seats(seats: DataFrame, students: DataFrame, classes: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give each seat its student's columns and a ``verdict`` on whether that student may sit there.
+
+    Frequent keys are looked for in the seats as ``listed``, repeats included, which takes no shuffle.
+    """
     offered = classes.selectExpr(
         "turma_id", "escola_id AS class_school", "serie_id AS class_grade", "aberta <=> 1 AS is_open"
     )
-    known = lookup(seats, students, ["kind", "id"], spread_by="turma_id")
+    known = lookup(seats, students, ["kind", "id"], spread_by="turma_id", counted_by=listed)
     return extend(
-        lookup(known, offered, ["turma_id"], counted_by=seats),
+        lookup(known, offered, ["turma_id"], counted_by=listed),
         verdict="""CASE WHEN escola_id IS NULL THEN 'not_on_roster'
                         WHEN is_open IS NULL THEN 'unknown_class'
                         WHEN NOT (class_school <=> escola_id AND class_grade <=> serie_id) THEN 'wrong_cell'

@@ -14,6 +14,7 @@ from seatwright.session import concurrently
 from seatwright.sources.releases import ReleaseStore
 from seatwright.sources.schemas import APPLICANT, BLOCK, CELL, DRAFT_TABLES, ENROLLED
 from seatwright.sources.scratch import materialize
+from seatwright.sources.tables import Tables
 
 SEAT_LISTS = {ENROLLED: "rascunho_aluno", APPLICANT: "rascunho_formulario"}
 
@@ -43,28 +44,30 @@ class Draft:
     def classes(self) -> DataFrame:
         return self.tables["rascunho_turma"]
 
+    def _listed(self, *kinds: str) -> DataFrame:
+        return stack(*(audits.listed_seats(self.tables[SEAT_LISTS[kind]], kind) for kind in kinds or SEAT_LISTS))
+
     def seats(self, *kinds: str) -> DataFrame:
         """The distinct seats of the given kinds of student; by default of both."""
-        lists = (audits.listed_seats(self.tables[SEAT_LISTS[kind]], kind) for kind in kinds or SEAT_LISTS)
-        return stack(*lists).distinct()
+        return self._listed(*kinds).distinct()
 
     def judged_seats(self, seats: DataFrame | None = None) -> DataFrame:
         students = rosters.pool(*self.network.both_rosters).drop("cod", "reason", "has_cpf")
-        return audits.judge_seats(self.seats() if seats is None else seats, students, self.classes)
+        return audits.judge_seats(self.seats() if seats is None else seats, students, self.classes, self._listed())
 
     def objective(self) -> DataFrame:
         """The draft's worth under the planner's objective, whether or not it keeps the rules."""
         network = self.network
         weights = network.roster_weights()
         students = rosters.pool(network.enrolled, network.ranked_applicants)
-        judged = audits.judge_seats(self.seats(), students, self.classes)
+        judged = audits.judge_seats(self.seats(), students, self.classes, self._listed())
         return audits.objective(judged, self.classes, weights, network.settings.class_size)
 
     def overtaken_applicants(self) -> DataFrame:
         """The applicants whom the draft passes over for people who signed up later."""
         applicants = self.network.applicants
         students = applicants.selectExpr(f"'{APPLICANT}' AS kind", "id", *CELL)
-        judged = audits.judge_seats(self.seats(APPLICANT), students, self.classes)
+        judged = audits.judge_seats(self.seats(APPLICANT), students, self.classes, self._listed(APPLICANT))
         seated = judged.where("verdict = 'ok'").selectExpr("id", "true AS seated").distinct()
         flagged = extend(applicants.join(seated, "id", "left"), seated="seated IS NOT NULL")
         return audits.overtaken(flagged, measure(applicants, CELL))
@@ -131,7 +134,8 @@ class Draft:
     def backfill(self, store: ReleaseStore) -> DataFrame:
         """Give the draft's free seats to applicants without one, and return those new seats.
 
-        They are merged into the copy of ``rascunho_formulario`` in ``store``, which is made on first use.
+        The copy of ``rascunho_formulario`` in ``store`` becomes the draft as it is now plus these seats, so seats
+        that an earlier run gave out cannot clash with later forms or edits.
         """
         network = self.network
         class_size = network.settings.class_size
@@ -141,7 +145,5 @@ class Draft:
         loads = audits.class_loads(self.seats(), self.classes, class_size)
         classes = extend(self.classes.join(loads, "turma_id"), free="capacity - enrolled - applicants")
         added = materialize(backfill.fill_free_seats(waiting, classes, class_size), "new-seats")
-
-        stored = store.current()
-        store.publish({table: backfill.merge_seats(stored.read(table) if stored else self.tables[table], added)})
+        store.publish({table: backfill.merge_seats(self.tables[table], added)})
         return added

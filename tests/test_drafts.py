@@ -12,19 +12,7 @@ from tests import networks
 from tests.comparison import sql_rows
 from tests.conftest import crowd
 from tests.laws import rows, tuples
-
-
-def drafted(enrolled=(), applicants=(), without=(), **settings) -> dict[str, list]:
-    """The two schools with their best plan as the draft, some seats added and some students' seats removed."""
-    seats = [(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 5), (7, 5)]
-    return {
-        **networks.two_schools(**settings),
-        "rascunho_turma": [
-            (1, "A", 1, 2, 1), (2, "B", 1, 2, 1), (5, "C", 1, 3, 1), (6, "D", 1, 3, 0), (7, "E", 2, 1, 1)
-        ],
-        "rascunho_aluno": [*(seat for seat in seats if seat[0] not in without), *enrolled],
-        "rascunho_formulario": [(2, 1), (1, 2), (3, 5), (4, 5), (6, 7), (7, 7), *applicants],
-    }
+from tests.networks import drafted
 
 
 def test_each_mistake_is_stored_under_its_rule_and_a_clean_draft_clears_them(spark, tmp_path):
@@ -64,6 +52,20 @@ def test_backfill_keeps_the_listed_rows_and_adds_nothing_twice(spark, tmp_path):
         assert Counter(tuples(stored)) == Counter(listed + added)
 
 
+def test_backfill_starts_afresh_after_a_late_form_and_after_an_edit(spark, tmp_path):
+    tables = {**drafted(), "rascunho_formulario": []}
+
+    def stored_after_backfill(name):
+        drafts.draft_backfill(spark, networks.write(tmp_path / name, tables), str(tmp_path / "out"))
+        return tuples(ReleaseStore(spark, str(tmp_path / "out")).current().read("rascunho_formulario"))
+
+    assert stored_after_backfill("first") == [(1, 2), (2, 1), (3, 5), (4, 5), (6, 7), (7, 7)]
+    tables["formulario_inscricao"].append((20, None, "f20", 1, 3, 2021, "1/1/2020"))
+    assert stored_after_backfill("late") == [(1, 2), (2, 1), (3, 5), (6, 7), (7, 7), (20, 5)]
+    tables["rascunho_formulario"] = [(2, 2), (5, 5)]
+    assert stored_after_backfill("edited") == [(1, 1), (2, 2), (5, 5), (6, 7), (7, 7), (20, 5)]
+
+
 @pytest.fixture(scope="module")
 def repaired(background, data_dir, lopsided, tmp_path_factory):
     """For each case, the changes made, once the SQL audit has accepted the mended tables."""
@@ -75,6 +77,7 @@ def repaired(background, data_dir, lopsided, tmp_path_factory):
         "clean": drafted(),
         "mistakes": drafted(enrolled=[(3, 2)], applicants=[(1, 1), (8, 7), (5, 6)], without=[3, 7]),
         "overspent": drafted(limite_custo=400),
+        "over_by_one": drafted(limite_custo=529),
         "impossible": drafted(limite_custo=369),
     }
 
@@ -123,6 +126,10 @@ def test_overspending_closes_a_class_of_applicants_and_then_unseats_the_latest(r
     ]
 
 
+def test_a_deficit_of_one_costs_one_seat(repaired):
+    assert disturbed(repaired("over_by_one")) == [("formulario", 7, "removed", None)]
+
+
 def test_no_repair_without_money_for_the_continuing_students(repaired):
     assert repaired("impossible") == []
 
