@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,14 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self._root, name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._system.create(self._hadoop_path(self._root, name), False).close()
+    def create(self, name: str, text: str = "") -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._system.create(self._hadoop_path(self._root, name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._hadoop_path(self._root, name))) as file:
+            return file.readAllBytes().decode()
 
 
 class TemporaryFolder(Folder):

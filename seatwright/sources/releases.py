@@ -1,21 +1,25 @@
-"""All-or-nothing replacement of a set of result tables.
+"""All-or-nothing replacement of result tables.
 
-Each attempt to publish writes its tables into a new numbered folder and adds a marker file last::
+Each attempt to publish writes its tables into a new numbered folder, notes in which earlier folders the tables lie
+that it leaves as they are, and adds a marker file last::
 
     <location>/0000000007-3f9c01ab/sol_alunos/
     <location>/0000000007-3f9c01ab/sol_turmas/
+    <location>/0000000007-3f9c01ab/_CARRIED
     <location>/0000000007-3f9c01ab/_PUBLISHED
 
-Readers take the highest marked folder. A run that stops half-way is therefore invisible and needs no
-clean-up, tables of two runs never mix, and nothing is renamed or deleted, which suits object stores.
+Readers take the highest marked folder. A run that stops half-way is therefore invisible and needs no clean-up, and
+nothing is renamed or deleted, which suits object stores. Only one job at a time may publish to a location.
 """
 
 from __future__ import annotations
 
+import json
+import posixpath
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,37 +31,51 @@ from seatwright.sources.files import Folder
 Rows = DataFrame | Callable[[], DataFrame]
 
 _MARKER = "_PUBLISHED"
+_CARRIED = "_CARRIED"
 _RELEASE_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Release:
-    """One complete set of tables. Schemas that are already known save reading them from the files."""
+    """The tables of a location at one moment. Schemas that are already known save reading them from the files."""
 
     spark: SparkSession
     number: int
     path: str
     schemas: Mapping[str, StructType] = field(default_factory=dict, compare=False)
 
+    @cached_property
+    def holders(self) -> dict[str, str]:
+        """For each table, the name of the release folder that holds its rows."""
+        folder = Folder(self.spark, self.path)
+        names = folder.names()
+        carried = json.loads(folder.read_text(_CARRIED)) if _CARRIED in names else {}
+        return carried | {name: posixpath.basename(self.path) for name in names if name not in (_MARKER, _CARRIED)}
+
     def tables(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.path).names() if name != _MARKER]
+        return sorted(self.holders)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.load(f"{self.path}/{table}", "parquet", self.schemas.get(table))
+        return self.spark.read.load(self._table_path(table), "parquet", self.schemas.get(table))
 
-    def expose(self, database: str) -> None:
-        """Point a view in the catalog's ``database`` at each table, so that SQL users have names that stay."""
-        folder = Folder(self.spark, self.path).uri.replace("`", "``")
+    def expose(self, database: str | None = None) -> None:
+        """Offer each table to SQL users by name: as a lasting view in the catalog's ``database``, or in the session."""
         for table in self.tables():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{folder}/{table}`")
+            view = f"VIEW {database}.`{table}`" if database else f"TEMPORARY VIEW `{table}`"
+            files = Folder(self.spark, self._table_path(table)).uri.replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.`{files}`")
+
+    def _table_path(self, table: str) -> str:
+        return f"{posixpath.dirname(self.path)}/{self.holders[table]}/{table}"
 
 
 class ReleaseStore:
-    """The releases at one location."""
+    """The releases at one location. ``options`` go to the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, options: Mapping[str, str | int] | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
+        self._options = options or {}
         self.location = self._folder.path
 
     def history(self) -> Iterator[Release]:
@@ -70,21 +88,28 @@ class ReleaseStore:
     def current(self) -> Release | None:
         return next(self.history(), None)
 
-    def publish(self, tables: Mapping[str, Rows], number: int | None = None) -> Release:
-        """Replace the current tables with ``tables``, empty ones included.
+    def publish(self, tables: Mapping[str, Rows]) -> Release:
+        """Replace these ``tables``, empty ones included, all at once. The location's other tables stay current."""
+        previous = self.current()
+        if previous is None:
+            return self.append(tables, 1)
+        carried = {table: holder for table, holder in previous.holders.items() if table not in tables}
+        return self.append(tables, previous.number + 1, carried)
+
+    def append(self, tables: Mapping[str, Rows], number: int, carried: Mapping[str, str] | None = None) -> Release:
+        """Add a release of just these ``tables`` and those ``carried`` over from the named folders.
 
         They are written side by side. One given as a function also does its preparation alongside the others.
         """
-        if number is None:
-            previous = self.current()
-            number = previous.number + 1 if previous else 1
         name = f"{number:010d}-{uuid4().hex[:8]}"
         path = f"{self.location}/{name}"
         schemas = concurrently(self.spark, *(partial(self.write_table, path, *entry) for entry in tables.items()))
-        self._folder.touch(f"{name}/{_MARKER}")
+        if carried:
+            self._folder.create(f"{name}/{_CARRIED}", json.dumps(carried))
+        self._folder.create(f"{name}/{_MARKER}")
         return Release(self.spark, number, path, dict(zip(tables, schemas)))
 
     def write_table(self, release_path: str, table: str, rows: Rows) -> StructType:
         frame = rows() if callable(rows) else rows
-        frame.write.parquet(f"{release_path}/{table}")
+        frame.write.options(**self._options).parquet(f"{release_path}/{table}")
         return frame.schema

@@ -1,7 +1,9 @@
-"""Keyed tables that are updated batch by batch, writing only the rows that a batch changes.
+"""Keyed tables that are updated batch by batch, at a cost that follows the batch and not the table.
 
-A batch is one release holding the new version of each row that it touched. Reading takes the latest
-version of every key. Now and then a release holds the whole table again, so that reads stay short.
+A batch is one release holding the new version of each row that it touched, and reading takes the latest version of
+every key. Rows are sorted by a hash of the columns that they are looked up by, so Parquet's page index leads a
+small batch straight to the pages that it needs. To keep reads short, every 8th release also holds the 7 before it,
+every 64th the 63 before it, and so on; a row is thus rewritten once each time the history grows eightfold.
 """
 
 from __future__ import annotations
@@ -13,34 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators.frames import extend, stack, summary_frame
 from seatwright.operators.joins import lookup
+from seatwright.session import shuffle_partitions
 from seatwright.sources.releases import ReleaseStore
 
 REMOVED = "_removed"
 """A changed row in which this column is true takes its key out of the table."""
 
-_CHANGES = ".changes"
+_PAGE_ROWS = 1000
+# With more values than this to look for, a scan is cheaper than testing every page for each of them.
+_MAX_PROBES = 256
 
 
 @dataclass(frozen=True)
 class KeyedTable:
+    """``found_by`` names the columns that rows are looked up by, if any. They must never change for a key."""
+
     columns: str
     key: Sequence[str]
+    found_by: Sequence[str] = ()
+
+    @property
+    def hash(self) -> str:
+        return f"hash({', '.join(self.found_by) or 0})"
 
 
 @dataclass(frozen=True)
 class _Position:
-    """The last batch applied, and each table's folders from its newest changes back to its last whole copy."""
+    """The last batch applied, and the folders that hold each table, by the number of their release."""
 
     number: int
-    parts: Mapping[str, list[str]]
+    parts: Mapping[str, Mapping[int, str]]
 
 
 class ChangeLog:
     """Several keyed tables at one location, which change together or not at all. Only one job may write them."""
 
-    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, KeyedTable], compact_after: int = 16):
+    def __init__(self, spark: SparkSession, location: str, tables: Mapping[str, KeyedTable], compact_after: int = 8):
         self._spark = spark
-        self._store = ReleaseStore(spark, location)
+        self._store = ReleaseStore(spark, location, {"parquet.page.row.count.limit": _PAGE_ROWS})
         self._tables = tables
         self._compact_after = compact_after
         self._written_up_to: _Position | None = None
@@ -53,64 +65,80 @@ class ChangeLog:
         position = self._position()
         if position.number >= number:
             return
-        written = {}
+        written, older = {}, {}
         for table, rows in changes.items():
             rows = extend(rows, **{REMOVED: REMOVED if REMOVED in rows.columns else "false"}, _version=f"{number}L")
-            parts = position.parts[table]
-            if not parts:
-                written[table] = rows.where(f"NOT {REMOVED}")
-            elif len(parts) >= self._compact_after:
-                written[table] = self._latest(table, stack(self._scan(table, parts), rows))
-            else:
-                written[table + _CHANGES] = rows
+            older[table] = {n: path for n, path in position.parts[table].items() if n <= self._last_before(number)}
+            absorbed = [path for n, path in position.parts[table].items() if n not in older[table]]
+            if absorbed:
+                rows = self._latest(table, stack(self._scan(table, absorbed), rows))
+            written[table] = self._sorted(table, rows if older[table] else rows.where(f"NOT {REMOVED}"))
 
         self.refresh()
-        path = self._store.publish(written, number).path
-        updated = {
-            table: [f"{path}/{table}"] if table in written else [f"{path}/{table}{_CHANGES}", *position.parts[table]]
-            for table in changes
-        }
+        path = self._store.append(written, number).path
+        updated = {table: {**older[table], number: f"{path}/{table}"} for table in changes}
         self._written_up_to = _Position(number, {**position.parts, **updated})
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those that agree with one of the distinct rows of ``matching``.
-
-        Its columns must never change for a key, because rows are matched before their versions are merged.
-        """
-        parts = self._position().parts[table]
+        """The table's current rows, or only those found by one of the distinct rows of ``matching``."""
+        layout, parts = self._tables[table], list(self._position().parts[table].values())
         if not parts:
-            return summary_frame(self._spark, [], self._tables[table].columns)
+            return summary_frame(self._spark, [], layout.columns)
         rows = self._scan(table, parts)
         if matching is not None:
+            hashes = [found for (found,) in matching.selectExpr(layout.hash).take(_MAX_PROBES + 1)]
+            if len(hashes) <= _MAX_PROBES:
+                rows = rows.where(_any_of(hashes))
             # Unlike bare columns, structs count two nulls as equal.
-            match = f"struct({', '.join(matching.columns)}) AS _match"
-            spread_by = ", ".join(self._tables[table].key)
+            match = f"struct({', '.join(layout.found_by)}) AS _match"
+            spread_by = ", ".join(layout.key)
             rows = lookup(rows.selectExpr("*", match), matching.selectExpr(match), ["_match"], "inner", spread_by)
-        return (self._latest(table, rows) if len(parts) > 1 else rows).drop(REMOVED, "_version", "_match")
+        rows = self._latest(table, rows) if len(parts) > 1 else rows
+        return rows.where(f"NOT {REMOVED}").drop(REMOVED, "_version", "_hash", "_match")
 
     def refresh(self) -> None:
         """Look at the storage again. The writer otherwise remembers its position, which spares it a listing."""
         self._written_up_to = None
 
+    def _last_before(self, number: int) -> int:
+        """The last batch that the release with this number does not hold."""
+        span = 1
+        while number and number % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        return number - span
+
     def _position(self) -> _Position:
         return self._written_up_to or self._stored_position()
 
     def _stored_position(self) -> _Position:
-        number, parts, incomplete = -1, {table: [] for table in self._tables}, set(self._tables)
+        number, parts, missing_up_to = -1, {table: {} for table in self._tables}, {}
         for release in self._store.history():
             number = max(number, release.number)
-            for name in release.tables():
-                if name.removesuffix(_CHANGES) in incomplete:
-                    parts[name.removesuffix(_CHANGES)].append(f"{release.path}/{name}")
-                    incomplete.discard(name)
-            if not incomplete:
-                break
+            for table in release.tables():
+                if release.number <= missing_up_to.get(table, number):
+                    parts[table][release.number] = f"{release.path}/{table}"
+                    missing_up_to[table] = self._last_before(release.number)
         return _Position(number, parts)
 
     def _scan(self, table: str, parts: list[str]) -> DataFrame:
-        columns = f"{self._tables[table].columns}, {REMOVED} BOOLEAN, _version BIGINT"
+        columns = f"{self._tables[table].columns}, {REMOVED} BOOLEAN, _version BIGINT, _hash INT"
         return self._spark.read.load(parts, "parquet", columns)
 
     def _latest(self, table: str, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._tables[table].key)} ORDER BY _version DESC)"
-        return extend(versions, _age=age).where(f"_age = 1 AND NOT {REMOVED}").drop("_age")
+        return extend(versions, _age=age).where("_age = 1").drop("_age")
+
+    def _sorted(self, table: str, rows: DataFrame) -> DataFrame:
+        """Give each file a few ranges of hashes, in order. Spark splits a range that is crowded."""
+        rows = extend(rows, _hash=self._tables[table].hash)
+        if not self._tables[table].found_by:
+            return rows
+        ranged = extend(rows, _range=f"shiftright(_hash, {30 - shuffle_partitions(self._spark).bit_length()})")
+        return ranged.hint("rebalance", "_range").drop("_range").sortWithinPartitions("_hash")
+
+
+def _any_of(hashes: Sequence[int]) -> str:
+    """A balanced tree of equalities. Of an ``IN`` list, the page index would use only the smallest and largest."""
+    if len(hashes) < 2:
+        return f"_hash = {hashes[0]}" if hashes else "false"
+    return f"({_any_of(hashes[::2])} OR {_any_of(hashes[1::2])})"

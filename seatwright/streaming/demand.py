@@ -2,6 +2,7 @@
 
 A form with a lower id replaces its person's earlier one, so a cell can lose applicants as well as gain
 them. Both jobs store each person's current form, and turn a batch into the forms that enter and leave.
+A batch reads only the stored rows of the people and cells that it touches.
 The enrolled students are counted once, at the first start: when they or the settings change, use a new location.
 """
 
@@ -12,9 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from seatwright.operators import classes, priority, rosters
-from seatwright.operators.frames import aggregate, stack, sums
+from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.options import queue_by_cell
-from seatwright.operators.sequences import Extent
+from seatwright.operators.sequences import measure
 from seatwright.plans.network import Network
 from seatwright.sources.schemas import CELL
 from seatwright.sources.scratch import materialize
@@ -22,8 +23,13 @@ from seatwright.streaming.changelog import REMOVED, KeyedTable
 from seatwright.streaming.job import StreamJob
 
 _CELL = "escola_id BIGINT, serie_id BIGINT"
-_FORMS = KeyedTable(f"id BIGINT, cpf STRING, {_CELL}, data_inscricao TIMESTAMP_NTZ, reason STRING", ["id"])
-_DEMAND = KeyedTable(f"{_CELL}, enrolled BIGINT, applicants BIGINT, existing_classes BIGINT, demanda BIGINT", CELL)
+_QUEUED = ["id", *CELL, "data_inscricao"]
+_PART = [*CELL, "in_front"]
+_FORMS = KeyedTable(f"id BIGINT, cpf STRING, {_CELL}, data_inscricao TIMESTAMP_NTZ, reason STRING", ["id"], ["cpf"])
+_DEMAND = KeyedTable(
+    f"{_CELL}, enrolled BIGINT, applicants BIGINT, existing_classes BIGINT, demanda BIGINT", CELL, found_by=CELL
+)
+_QUEUE = KeyedTable(f"id BIGINT, {_CELL}, data_inscricao TIMESTAMP_NTZ, in_front BOOLEAN", ["id", "in_front"], _PART)
 _ALERTS = KeyedTable(
     f"{_CELL}, free_seats BIGINT, applicants BIGINT, first_over_id BIGINT, full_since TIMESTAMP_NTZ", CELL
 )
@@ -75,10 +81,12 @@ class LiveDemand(StreamJob):
 class OversubscriptionAlerts(LiveDemand):
     """Keeps an alert for each cell with more applicants than its existing classes have free seats.
 
-    An alert names the first applicant who does not fit. Only the cells that a batch touches are redone.
+    An alert names the first applicant who does not fit. Each queue is stored in two parts: the *front*, which
+    ends with that applicant, and the rest. New forms are ranked against the front alone. The rest, however long, is
+    read only when somebody leaves the front.
     """
 
-    TABLES = {**LiveDemand.TABLES, "alerts": _ALERTS}
+    TABLES = {**LiveDemand.TABLES, "queue": _QUEUE, "alerts": _ALERTS}
 
     def __init__(self, network: Network, location: str):
         super().__init__(network, location)
@@ -88,22 +96,34 @@ class OversubscriptionAlerts(LiveDemand):
         changes = super().changes(batch)
         forms, demand = changes["forms"], materialize(changes["demand"], "touched-cells")
         touched = demand.selectExpr(*CELL, f"{self._free_seats} AS free_seats", "applicants")
-        raised = self._alerts(touched.where("applicants > free_seats"), forms)
+        moving = rosters.accepted(forms).select(*_QUEUED, REMOVED)
+        contenders = materialize(self._contenders(touched, moving), "contenders")
+        staying = contenders.where("NOT leaves")
+        ranked = priority.queue(queue_by_cell(staying, touched), measure(staying, CELL))
+        ranked = materialize(extend(ranked, now_in_front="queue_place <= free_seats + 1"), "ranked")
+
+        shifted = ranked.where("NOT in_front <=> now_in_front")
+        vacated = stack(contenders.where("leaves"), shifted.where("in_front IS NOT NULL"))
+        queue = stack(
+            shifted.selectExpr(*_QUEUED, "now_in_front AS in_front", f"false AS {REMOVED}"),
+            vacated.selectExpr(*_QUEUED, "in_front", f"true AS {REMOVED}"),
+        )
+        raised = ranked.where("queue_place = free_seats + 1").selectExpr(
+            *CELL, "free_seats", "applicants", "id AS first_over_id", "data_inscricao AS full_since"
+        )
         alerts = stack(raised, touched.where("applicants <= free_seats"))
         withdrawn = f"first_over_id IS NULL AS {REMOVED}"
-        return {"forms": forms, "demand": demand, "alerts": alerts.selectExpr("*", withdrawn)}
-
-    def _alerts(self, cells: DataFrame, form_changes: DataFrame) -> DataFrame:
-        held = self.store.read("forms", matching=cells.selectExpr(*CELL))
-        staying = held.join(form_changes.where(REMOVED), "id", "left_anti")
-        members = rosters.accepted(stack(staying, form_changes.where(f"NOT {REMOVED}")))
-        queued = queue_by_cell(members.selectExpr("id", *CELL, "data_inscricao"), cells).where("applicants > 0")
-        extent = Extent(*cells.selectExpr("coalesce(sum(applicants), 0)", "coalesce(max(applicants), 0)").first())
-        return (
-            priority.queue(queued, extent)
-            .where("queue_place = free_seats + 1")
-            .selectExpr(*CELL, "free_seats", "applicants", "id AS first_over_id", "data_inscricao AS full_since")
-        )
+        return {"forms": forms, "demand": demand, "queue": queue, "alerts": alerts.selectExpr("*", withdrawn)}
+
+    def _contenders(self, cells: DataFrame, moving: DataFrame) -> DataFrame:
+        """Everyone who ``leaves`` a queue or could be in its new front, and whether they are stored ``in_front``."""
+        leaving = moving.where(REMOVED).drop(REMOVED)
+        fronts = self.store.read("queue", matching=cells.selectExpr(*CELL, "true AS in_front"))
+        known = fronts.join(extend(leaving, leaves="true"), _QUEUED, "full").fillna(False, ["in_front", "leaves"])
+        known = materialize(known, "fronts")
+        depleted = known.where("in_front AND leaves").selectExpr(*CELL, "false AS in_front").distinct()
+        rests = self.store.read("queue", matching=depleted).join(leaving, "id", "left_anti")
+        return stack(known, extend(stack(rests, moving.where(f"NOT {REMOVED}").drop(REMOVED)), leaves="false"))
 
     def result(self) -> DataFrame:
         return self.store.read("alerts")

@@ -14,6 +14,9 @@ from seatwright.sources.scratch import materialize
 from seatwright.streaming.changelog import KeyedTable
 from seatwright.streaming.job import StreamJob
 
+_SEAT = ["kind", "id", "turma_id"]
+_CLASS = ["turma_id"]
+
 
 def seat_stream(enrolled_seats: DataFrame, applicant_seats: DataFrame) -> DataFrame:
     """The streams of both seat lists as one."""
@@ -23,7 +26,10 @@ def seat_stream(enrolled_seats: DataFrame, applicant_seats: DataFrame) -> DataFr
 class DraftLoad(StreamJob):
     """Keeps the number of distinct seats in each draft class, and flags the classes that overflow."""
 
-    TABLES = {"loads": KeyedTable("turma_id BIGINT, seats BIGINT, capacity BIGINT, overfull BOOLEAN", ["turma_id"])}
+    TABLES = {
+        "seats": KeyedTable("kind STRING, id BIGINT, turma_id BIGINT", _SEAT, found_by=_SEAT),
+        "loads": KeyedTable("turma_id BIGINT, seats BIGINT, capacity BIGINT, overfull BOOLEAN", _CLASS, _CLASS),
+    }
 
     def __init__(self, network: Network, location: str):
         super().__init__(network.spark, location)
@@ -31,18 +37,16 @@ class DraftLoad(StreamJob):
         self._capacity = class_capacity(network.settings.class_size)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Like dropDuplicates, this passes a seat on only in the batch that first brings it: in a stream the
-        # current time is the batch's own. Unlike dropDuplicates, it combines repeats before the shuffle.
-        stamped = stream.selectExpr("*", "current_timestamp() AS batch_time")
-        seats = aggregate(stamped, ["kind", "id", "turma_id"], is_new="min(batch_time) = max(batch_time)")
-        return seats.where("is_new")
+        return stream.select(*_SEAT)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        added = materialize(aggregate(batch, ["turma_id"], seats="count(*)"), "added-seats")
+        arrived = materialize(batch.distinct(), "arrived-seats")
+        new = materialize(arrived.join(self.store.read("seats", matching=arrived), _SEAT, "left_anti"), "new-seats")
+        added = aggregate(new, _CLASS, seats="count(*)")
         stored = self.store.read("loads", matching=added.select("turma_id"))
         loads = aggregate(stack(stored, added), ["turma_id"], **sums("seats")).join(self._classes, "turma_id", "left")
         judged = loads.selectExpr("turma_id", "seats", f"{self._capacity} AS capacity", "seats > capacity AS overfull")
-        return {"loads": judged}
+        return {"seats": new, "loads": judged}
 
     def result(self) -> DataFrame:
         return self.store.read("loads")

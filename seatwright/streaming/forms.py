@@ -18,6 +18,7 @@ from seatwright.streaming.job import StreamJob
 BURST_GAP_MINUTES = 30
 
 _FORM_COLUMNS = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in SCHEMAS["formulario_inscricao"])
+_DAY = ["day", "regiao_id"]
 _SPAN_COLUMNS = "forms BIGINT, first_signup TIMESTAMP_NTZ, last_signup TIMESTAMP_NTZ"
 _SPAN_OF_FORMS = {"first_signup": "min(signed_up)", "last_signup": "max(signed_up)", "forms": "count(signed_up)"}
 _SPAN_OF_SPANS = {"first_signup": "min(first_signup)", "last_signup": "max(last_signup)", "forms": "sum(forms)"}
@@ -42,7 +43,7 @@ class DailySignups(StreamJob):
     """Counts forms per region and day of sign-up. Those without a readable time go to ``quarantine``."""
 
     TABLES = {
-        "days": KeyedTable(f"day DATE, regiao_id BIGINT, {_SPAN_COLUMNS}", ["day", "regiao_id"]),
+        "days": KeyedTable(f"day DATE, regiao_id BIGINT, {_SPAN_COLUMNS}", _DAY, found_by=_DAY),
         "quarantine": KeyedTable("id BIGINT, escola_id BIGINT, data_inscricao STRING", ["id"]),
     }
 

@@ -2,6 +2,7 @@
 
 import random
 import sqlite3
+import tempfile
 from contextlib import closing
 from pathlib import Path
 from urllib.parse import urlparse
@@ -139,11 +140,11 @@ def test_a_release_is_visible_only_once_all_its_tables_are_written(spark, tmp_pa
 
 
 def test_change_log_behaves_like_a_dictionary(spark, tmp_path):
-    tables = {"t": KeyedTable("key BIGINT, value BIGINT", ["key"])}
-    log, reader = (ChangeLog(spark, str(tmp_path), tables, compact_after=3) for _ in range(2))
+    tables = {"t": KeyedTable("key BIGINT, value BIGINT", ["key"], found_by=["key"])}
+    log, reader = (ChangeLog(spark, str(tmp_path), tables, compact_after=2) for _ in range(2))
     draw, expected = random.Random(2), {}
     assert log.read("t").count() == 0
-    for number in range(6):
+    for number in range(8):
         changes = [(key, number, draw.random() < 0.3) for key in draw.sample([None, *range(7)], 5)]
         log.upsert(number, {"t": summary_frame(spark, changes, f"key BIGINT, value BIGINT, {REMOVED} BOOLEAN")})
         log.upsert(number, {"t": summary_frame(spark, [(99, 99)], "key BIGINT, value BIGINT")})
@@ -163,5 +164,5 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own
         (passing,) = concurrently(spark, stored_file)
         assert passing.exists()
     assert lasting.exists() and not passing.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert lasting.is_relative_to(urlparse(shared).path)
