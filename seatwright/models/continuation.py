@@ -42,7 +42,7 @@ def predict_continuation(students: DataFrame, classes: DataFrame, schools: DataF
 
     scored = lookup(rows, _common_log_odds(rows), TRAITS)
     for level in ADJUSTED_LEVELS:
-        adjusted = lookup(scored, _adjustments(scored, level), [level])
+        adjusted = lookup(scored, _adjustments(scored, level), [level], counted_by=rows)
         scored = extend(adjusted, log_odds="log_odds + coalesce(adjustment, 0)").drop("adjustment")
     return scored.selectExpr("id", "role", "continua", f"{_PROBABILITY} AS p_continua")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from seatwright.functions.scoring import ceil_div
 from seatwright.operators.frames import aggregate, extend, stack, sums
-from seatwright.operators.joins import lookup
+from seatwright.operators.joins import lookup, lookup_few
 from seatwright.operators.sequences import Extent, count_out, running_totals
 from seatwright.settings import Settings
 from seatwright.sources.schemas import CELL
@@ -88,25 +88,38 @@ def candidate_slots(numbered: DataFrame) -> DataFrame:
     return extend(count_out(numbered, CELL, "candidates", "slot"), turma_id="ids_before + slot")
 
 
-def with_region(rows: DataFrame, schools: DataFrame, spread_by: str = "id") -> DataFrame:
+def with_region(
+    rows: DataFrame, schools: DataFrame, spread_by: str = "id", counted_by: DataFrame | None = None
+) -> DataFrame:
     """Add the school's ``regiao_id``, null where the school is unknown or has none."""
-    return lookup(rows, schools, ["escola_id"], spread_by=spread_by)
+    return lookup(rows, schools, ["escola_id"], spread_by=spread_by, counted_by=counted_by)
 
 
-def with_name_stem(cells: DataFrame, schools: DataFrame, regions: DataFrame, grades: DataFrame) -> DataFrame:
+def with_name_stem(located: DataFrame, regions: DataFrame, grades: DataFrame, spread_by: str) -> DataFrame:
     """Add ``stem``: the region's name and the initial of the grade's, or null if either is missing."""
-    named = with_region(cells, schools, spread_by="serie_id")
-    named = lookup(named, regions.selectExpr("regiao_id", "nome AS region"), ["regiao_id"], spread_by="escola_id")
-    named = lookup(named, grades.selectExpr("serie_id", "nome AS grade"), ["serie_id"], spread_by="escola_id")
+    named = lookup_few(located, regions.selectExpr("regiao_id", "nome AS region"), ["regiao_id"], spread_by)
+    named = lookup_few(named, grades.selectExpr("serie_id", "nome AS grade"), ["serie_id"], spread_by)
     return extend(named, stem="concat(region, '_', left(grade, 1))")
 
 
+def _class_name(room: str) -> str:
+    letters = " ".join(f"WHEN {number} THEN '{letter}'" for number, letter in enumerate(ROOM_LETTERS, start=1))
+    return f"concat(stem, CASE {room} {letters} END)"
+
+
+def name_counts(cells: DataFrame) -> DataFrame:
+    """How many of a cell's candidates have each ``nome``: a row per lettered room, and one for all later rooms."""
+    lettered = len(ROOM_LETTERS)
+    rooms = extend(cells.where("salas > 0"), room=f"explode(sequence(1L, least(salas, {lettered + 1})))")
+    alike = f"candidates DIV salas * IF(room > {lettered}, salas - {lettered}, 1)"
+    return rooms.selectExpr(*CELL, f"{_class_name('room')} AS nome", f"{alike} AS classes")
+
+
 def describe_classes(slots: DataFrame, settings: Settings) -> DataFrame:
     """Add a class's name, its staffing and the ``aprova`` flag that staff fill in later."""
-    letters = " ".join(f"WHEN {room} THEN '{letter}'" for room, letter in enumerate(ROOM_LETTERS, start=1))
     return extend(
         slots,
-        nome=f"concat(stem, CASE (slot - 1) % salas + 1 {letters} END)",
+        nome=_class_name("(slot - 1) % salas + 1"),
         aprova="CAST(NULL AS INT)",
         **{key: f"{settings[key]}L" for key in STAFFING},
     )

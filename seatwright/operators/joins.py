@@ -44,6 +44,16 @@ def lookup(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str = "id") -> DataFrame:
+    """Left-join a ``table`` whose few keys are all frequent. Unless it is broadcast, all are salted uncounted."""
+    if _is_broadcastable(table):
+        return rows.join(table, list(keys), "left")
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    dealt = extend(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
+    copied = extend(table, _salt=f"explode(sequence(0L, {salts - 1}))")
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """A many-to-many inner join, for reports whose rows are the matches themselves.
 

@@ -1,8 +1,8 @@
 """Keeping former classmates together: blocks, and their packing into the fewest classes.
 
 Blocks of equal size are interchangeable, so a cell is reduced to a histogram with at most one entry per
-seat of a class. Only histograms reach Python. The answer is a short list of *runs*, from which every
-block, and later every applicant, works out its own class. No task ever holds a whole cell.
+seat of a class. Only the histograms that need several classes reach Python. The answer is a short list of
+*runs*, from which every block, and later every applicant, works out its own class. No task ever holds a whole cell.
 """
 
 from __future__ import annotations
@@ -58,9 +58,24 @@ def size_counts(blocks: DataFrame, class_size: int) -> DataFrame:
 
 def with_layout(cells: DataFrame) -> DataFrame:
     """Turn ``histogram`` and ``class_size`` into ``min_classes`` and ``runs``, both null if a block is oversized."""
+    sized = extend(cells, spare="class_size - aggregate(histogram, 0L, (seats, entry) -> seats + entry[0] * entry[1])")
+    needs_search = "spare < 0 AND histogram[0][0] <= class_size"
     pack = F.arrow_udf(_pack_batch, from_arrow_type(_LAYOUT))
-    packed = cells.withColumn("layout", pack(F.expr("to_json(struct(histogram, class_size))")))
-    return packed.selectExpr("* EXCEPT (histogram, layout)", "layout.*")
+    problem = F.expr(f"IF({needs_search}, to_json(struct(histogram, class_size)), NULL)")
+    packed = sized.withColumn("layout", pack(problem))
+
+    at_most_one = "BIGINT(spare < class_size)"
+    free = f"spare * {at_most_one}"
+    one_class = f"""filter(concat(
+        transform(histogram, entry -> array(entry[0], 1, entry[1], 1, entry[1])),
+        array(array({FREE_SEAT}, 1, {free}, 1, {free})),
+        array(array({FREE_SEAT}, {free} + 1, {sys.maxsize}, {at_most_one} + 1, class_size))), run -> run[4] > 0)"""
+    named = ", ".join(f"run[{place}] AS {field.name}" for place, field in enumerate(_RUN))
+    return packed.selectExpr(
+        "* EXCEPT (histogram, spare, layout)",
+        f"IF(spare >= 0, {at_most_one}, layout.min_classes) AS min_classes",
+        f"IF(spare >= 0, transform({one_class}, run -> struct({named})), layout.runs) AS runs",
+    )
 
 
 def _pack_batch(problems: pa.Array) -> pa.Array:
@@ -71,8 +86,6 @@ def _pack_batch(problems: pa.Array) -> pa.Array:
 
 def _layout(histogram: list[list[int]], class_size: int) -> tuple:
     sizes = tuple(size for size, _ in histogram)
-    if any(size > class_size for size in sizes):
-        return None, None
     packing = fewest_classes(sizes, tuple(blocks for _, blocks in histogram), class_size)
     runs, placed, slot = [], Counter(), 1
     for pattern, classes in packing:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from seatwright.functions.signup_time import signup_time
 from seatwright.operators.frames import aggregate, extend, stack
-from seatwright.operators.joins import lookup
+from seatwright.operators.joins import lookup, lookup_few
 from seatwright.settings import Settings
 from seatwright.sources.schemas import APPLICANT, CELL, CONTACT, ENROLLED
 from seatwright.sources.scratch import materialize
@@ -35,22 +35,29 @@ def continuing(students: DataFrame) -> DataFrame:
     return students.where("continua = 1")
 
 
-def promote_enrolled(students: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
-    """Add the student's school and ``current_grade``, and the target grade as ``serie_id``."""
+def promote_enrolled(
+    students: DataFrame, classes: DataFrame, settings: Settings, records: DataFrame | None = None
+) -> DataFrame:
+    """Add the student's school and ``current_grade``, and the target grade as ``serie_id``.
+
+    Crowded classes are looked for in the raw ``records``, if given, so that ``students`` is computed only once.
+    """
     current = classes.selectExpr("turma_id", "escola_id", "serie_id AS current_grade", "true AS known_class")
     advance = f"(1L - reprova) * {int(not settings.same_year)}"
-    return extend(lookup(students, current, ["turma_id"]), serie_id=f"try_add(current_grade, {advance})")
+    placed = lookup(students, current, ["turma_id"], counted_by=records)
+    return extend(placed, serie_id=f"try_add(current_grade, {advance})")
 
 
 def promote_applicants(forms: DataFrame, settings: Settings) -> DataFrame:
     """Age the form's grade, kept as ``current_grade``, to the planned year."""
+    settings.require("ano_planejamento")
     years = "ano_referencia * 0" if settings.same_year else f"try_subtract({settings.year}L, ano_referencia)"
     return extend(forms, current_grade="serie_id", serie_id=f"try_add(serie_id, {years})")
 
 
 def flag_offered(students: DataFrame, grades: DataFrame) -> DataFrame:
     """Add ``offered``, which is true where the target grade is taught and null elsewhere."""
-    return lookup(students, grades.where("ativa = 1").selectExpr("serie_id", "true AS offered"), ["serie_id"])
+    return lookup_few(students, grades.where("ativa = 1").selectExpr("serie_id", "true AS offered"), ["serie_id"])
 
 
 def screen_enrolled(students: DataFrame, classes: DataFrame, grades: DataFrame, settings: Settings) -> DataFrame:
@@ -59,7 +66,7 @@ def screen_enrolled(students: DataFrame, classes: DataFrame, grades: DataFrame,
     People are made unique before anything is judged, so a later record never stands in for a dropped one.
     """
     people = first_per_person(continuing(students).selectExpr("id", "cpf", "turma_id", "reprova"))
-    return flag_offered(promote_enrolled(people, classes, settings), grades).selectExpr(
+    return flag_offered(promote_enrolled(people, classes, settings, students), grades).selectExpr(
         "id",
         "cpf",
         "cpf IS NOT NULL AS has_cpf",

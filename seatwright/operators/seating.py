@@ -10,19 +10,19 @@ from seatwright.operators.packing import FREE_SEAT, with_slot
 from seatwright.settings import Settings
 from seatwright.sources.schemas import BLOCK, CELL
 
-_CLASS = [*CELL, "slot", "ids_before + slot AS turma_id"]
+_CLASS = [*CELL, "salas", "slot", "ids_before + slot AS turma_id"]
 
 
 def seat_enrolled(enrolled: DataFrame, placed_blocks: DataFrame) -> DataFrame:
     """Seat every continuing student in their block's class. A block fits a class, so no key is large."""
-    classes = placed_blocks.selectExpr(*BLOCK, "ids_before", "slot")
+    classes = placed_blocks.selectExpr(*BLOCK, "salas", "ids_before", "slot")
     return enrolled.join(classes, BLOCK).selectExpr("id", "cluster", *_CLASS)
 
 
-def seat_applicants(queue: DataFrame, choices: DataFrame, numbered: DataFrame) -> DataFrame:
+def seat_applicants(queue: DataFrame, planned_cells: DataFrame) -> DataFrame:
     """Seat the admitted applicants, in queue order, in the free seats from the cell's first class onwards."""
-    runs = numbered.selectExpr(*CELL, "applicants", "ids_before", "inline(runs)").where(f"item_size = {FREE_SEAT}")
-    queued = queue_by_cell(queue, runs.join(choices.selectExpr(*CELL, "admitted"), CELL))
+    runs = planned_cells.selectExpr(*CELL, "applicants", "admitted", "salas", "ids_before", "inline(runs)")
+    queued = queue_by_cell(queue, runs.where(f"item_size = {FREE_SEAT}"))
     seated = with_slot(queued.where("queue_place <= admitted"), FREE_SEAT, "queue_place")
     return seated.selectExpr("id", "has_cpf", *_CLASS)
 
@@ -33,7 +33,7 @@ def head_counts(placed_blocks: DataFrame, applicant_seats: DataFrame) -> DataFra
         placed_blocks.selectExpr(*_CLASS, "size", "with_cpf"),
         extend(applicant_seats, size="1L", with_cpf="BIGINT(has_cpf)"),
     )
-    return aggregate(groups, ["turma_id", *CELL, "slot"], seats="sum(size)", qtd_alunos="sum(with_cpf)")
+    return aggregate(groups, ["turma_id", *CELL, "salas", "slot"], seats="sum(size)", qtd_alunos="sum(with_cpf)")
 
 
 def indicators(choices: DataFrame, settings: Settings) -> DataFrame:

@@ -10,7 +10,7 @@ from seatwright.functions.scoring import Weights, ceil_div, plan_cost
 from seatwright.operators import classes, options, packing, priority, rosters
 from seatwright.operators.frames import aggregate, stack, sums
 from seatwright.operators.funding import Funding
-from seatwright.operators.sequences import Extent, measure
+from seatwright.operators.sequences import Extent
 from seatwright.plans.stage import stage
 from seatwright.session import concurrently
 from seatwright.settings import Settings
@@ -32,6 +32,7 @@ class Summary:
     min_cost: int
     max_cost: int
     most_blocks: int
+    longest_queue: int
     highest_grade: int | None
 
 
@@ -92,9 +93,12 @@ class Network:
     @stage
     def queue(self) -> DataFrame:
         """The applicants of each cell in sign-up order, with their running total of ranks."""
-        applicants = self.applicants
-        ranked, extent = concurrently(self.spark, lambda: self.ranked_applicants, lambda: measure(applicants, CELL))
-        return materialize(priority.ranked_queue(ranked, extent), "queue")
+        summary, _ = concurrently(self.spark, lambda: self.summary, lambda: self.ranked_applicants)
+        return self.line_up(Extent(summary.applicants, summary.longest_queue))
+
+    def line_up(self, extent: Extent) -> DataFrame:
+        """The same as :attr:`queue`, for jobs that know the lengths of the queues from elsewhere."""
+        return materialize(priority.ranked_queue(self.ranked_applicants, extent), "queue")
 
     def enrolled_roster(self) -> DataFrame:
         """The continuing students as staff see them, with names and contact details."""
@@ -141,11 +145,11 @@ class Network:
 
     @stage
     def blocks(self) -> DataFrame:
-        return packing.cohort_blocks(self.enrolled)
+        return materialize(packing.cohort_blocks(self.enrolled), "blocks")
 
     def describe_cells(self, *class_sizes: int) -> DataFrame:
-        _, applicants = self.both_rosters
-        described = options.describe_cells(self.blocks, applicants, self.tables["turma"], self.settings, class_sizes)
+        blocks, applicants = concurrently(self.spark, lambda: self.blocks, lambda: self.applicants)
+        described = options.describe_cells(blocks, applicants, self.tables["turma"], self.settings, class_sizes)
         return materialize(described, "cells")
 
     @stage
@@ -163,18 +167,24 @@ class Network:
             **sums("applicants", "blocks", "min_cost"),
             max_cost=f"coalesce(sum({plan_cost(self.settings, 'enrolled + room', most_classes)}), 0)",
             most_blocks="coalesce(max(blocks), 0)",
+            longest_queue="coalesce(max(applicants), 0)",
             highest_grade="max(IF(demanda > 0, serie_id, NULL))",
         )
         return Summary(**totals.first().asDict())
 
     def prepare(self) -> None:
-        """Work out the cells and the queues, which do not depend on each other, side by side."""
+        """Work out the cells and the sign-up ranks side by side, and then the queues."""
         concurrently(self.spark, lambda: self.summary, lambda: self.queue)
 
     @stage
     def numbered_cells(self) -> DataFrame:
         return materialize(classes.number_candidates(self.cells, self.summary.cells), "numbered-cells")
 
+    def with_name_stem(self, rows: DataFrame, spread_by: str, counted_by: DataFrame | None = None) -> DataFrame:
+        """Add the start of the class names in each row's cell. The other arguments are those of a lookup."""
+        located = classes.with_region(rows, self.tables["escola"], spread_by, counted_by)
+        return classes.with_name_stem(located, self.tables["regiao"], self.tables["serie"], spread_by)
+
     @property
     def weights(self) -> Weights:
         return Weights.of(self.summary.applicants, self.summary.highest_grade)

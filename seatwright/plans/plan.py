@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from seatwright.functions.scoring import SCORE_TYPE
 from seatwright.operators import classes, rosters, seating
 from seatwright.operators.frames import aggregate, extend, summary_frame, sums
-from seatwright.operators.joins import lookup
 from seatwright.operators.options import plannable
 from seatwright.plans.network import Network
 from seatwright.plans.stage import stage
 from seatwright.session import concurrently
-from seatwright.sources.schemas import CELL, CONTACT
+from seatwright.sources.schemas import BLOCK, CELL, CONTACT
 from seatwright.sources.scratch import materialize
 
 _SEAT_COLUMNS = ["id", "cpf", "nome", *CONTACT, "turma_id"]
+_CLASS_FACTS = ["candidates", "salas", "ids_before", "runs"]
 
 
 class Plan:
@@ -87,8 +87,14 @@ class Plan:
         return self._choices_and_gap[1]
 
     @stage
+    def _planned_cells(self) -> DataFrame:
+        """Each cell's choice beside its class ids and its packing: all that the result tables need of a cell."""
+        choices, numbered = concurrently(self.network.spark, lambda: self.choices, lambda: self.network.numbered_cells)
+        return materialize(choices.join(numbered.select(*CELL, *_CLASS_FACTS), CELL), "planned-cells")
+
+    @property
     def stored_choices(self) -> DataFrame:
-        return materialize(self.choices, "choices")
+        return self._planned_cells.drop(*_CLASS_FACTS)
 
     @stage
     def score(self) -> int:
@@ -106,18 +112,15 @@ class Plan:
             f"budget BIGINT, score {SCORE_TYPE}, upper_bound {SCORE_TYPE}, objective DOUBLE, proven_optimal BOOLEAN",
         )
 
-    def _choices_and_numbering(self) -> list[DataFrame]:
-        return concurrently(self.network.spark, lambda: self.stored_choices, lambda: self.network.numbered_cells)
-
     def class_opening(self) -> DataFrame:
         """Every candidate class, and whether it opens. A cell opens the candidates with its lowest ids."""
-        choices, numbered = self._choices_and_numbering()
-        cells = numbered.selectExpr(*CELL, "candidates", "ids_before").join(choices.selectExpr(*CELL, "classes"), CELL)
+        cells = self._planned_cells.select(*CELL, "candidates", "ids_before", "classes")
         return classes.candidate_slots(cells).selectExpr("turma_id", *CELL, "slot", "slot <= classes AS opened")
 
     @stage
     def _placed_blocks(self) -> DataFrame:
-        return self.if_feasible(self.network.placed_blocks())
+        placed = self.network.placed_blocks().select(*BLOCK, "size", "with_cpf", "salas", "ids_before", "slot")
+        return materialize(self.if_feasible(placed), "placed-blocks")
 
     @stage
     def enrolled_seats(self) -> DataFrame:
@@ -126,8 +129,8 @@ class Plan:
 
     @stage
     def applicant_seats(self) -> DataFrame:
-        choices, numbered = self._choices_and_numbering()
-        return seating.seat_applicants(self.network.queue, choices, numbered)
+        cells = self._planned_cells
+        return materialize(seating.seat_applicants(self.network.queue, cells), "applicant-seats")
 
     def seat_lists(self) -> list[DataFrame]:
         """The seats of the enrolled students and those of the applicants."""
@@ -148,15 +151,7 @@ class Plan:
 
     def opened_classes(self) -> DataFrame:
         """The table ``sol_turmas``. A plan opens no empty class, so its seats name all of them."""
-        tables = self.network.tables
-
-        def name_cells() -> DataFrame:
-            cells = classes.with_name_stem(self.network.cells, tables["escola"], tables["regiao"], tables["serie"])
-            most_classes = "min_classes + applicants DIV class_size AS most_classes"
-            return materialize(cells.selectExpr(*CELL, "salas", "stem", most_classes), "name-stems")
-
-        counted, stems = concurrently(self.network.spark, self.head_counts, name_cells)
-        named = lookup(counted, stems, CELL, spread_by="turma_id", counted_by="most_classes")
+        named = self.network.with_name_stem(self.head_counts(), "turma_id", counted_by=self.applicant_seats)
         return classes.describe_classes(named, self.network.settings).selectExpr(
             "turma_id", "nome", *CELL, "qtd_alunos", *classes.STAFFING, "aprova"
         )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from seatwright.functions.scoring import Weights
 from seatwright.operators import options
 from seatwright.operators.frames import aggregate, stack, summary_frame, sums
+from seatwright.operators.sequences import Extent
 from seatwright.plans.network import Network
 from seatwright.session import concurrently
 
@@ -20,9 +21,10 @@ def compare_class_sizes(network: Network, class_sizes: Sequence[int]) -> DataFra
     Rosters, ranks and queues do not depend on the class size, so all sizes share one pass over them.
     """
     sizes = sorted({network.settings.replace(qtd_max_alunos=size).class_size for size in class_sizes})
-    cells, queue = concurrently(network.spark, lambda: network.describe_cells(*sizes), lambda: network.queue)
-    (highest_grade,) = cells.where("demanda > 0").selectExpr("max(serie_id)").first()
-    weights = Weights.of(network.signup_index.applicants, highest_grade)
+    cells, index = concurrently(network.spark, lambda: network.describe_cells(*sizes), lambda: network.signup_index)
+    highest_grade, longest = cells.selectExpr("max(IF(demanda > 0, serie_id, NULL))", "max(applicants)").first()
+    queue = network.line_up(Extent(index.applicants, longest or 0))
+    weights = Weights.of(index.applicants, highest_grade)
     best = options.best_options(options.admission_options(queue, cells, weights, network.settings), weights)
 
     parts = stack(

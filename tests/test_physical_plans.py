@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from seatwright import Network, Plan
+from seatwright import Network, run_plan
+from seatwright.operators import packing
+from seatwright.operators.frames import summary_frame
+from tests.events import recorded
+from tests.laws import rows
 
 
 def explained(frame, capsys) -> str:
@@ -19,7 +23,7 @@ def network(spark, two_schools):
 
 def test_screening_reads_few_columns_and_combines_people_before_the_shuffle(network, capsys):
     enrolled, applicants = (
-        explained(rows, capsys) for rows in (network.screen_enrolled(), network.screen_applicants())
+        explained(frame, capsys) for frame in (network.screen_enrolled(), network.screen_applicants())
     )
     assert "EqualTo(continua,1)" in enrolled
     for plan in (enrolled, applicants):
@@ -27,7 +31,30 @@ def test_screening_reads_few_columns_and_combines_people_before_the_shuffle(netw
         assert not re.search("nome|email|telefone|Sort|Window", plan)
 
 
-def test_choices_and_seats_need_no_python_and_no_cross_join(network, capsys):
-    plan = Plan(network)
-    for frame in (plan.choices, *plan.seat_lists(), plan.head_counts()):
-        assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", explained(frame, capsys))
+def plans_with(work, pattern: str) -> int:
+    return sum(bool(re.search(pattern, plan)) for plan in work.plans)
+
+
+@pytest.mark.parametrize("budget, python_steps, most_jobs", [(1000, 1, 70), (500, 2, 105)])
+def test_a_whole_run_does_each_step_once(spark, two_schools, tmp_path, budget, python_steps, most_jobs):
+    with recorded(spark, tmp_path) as work:
+        run_plan(spark.newSession(), two_schools, str(tmp_path / "out"), {"limite_custo": budget})
+    assert plans_with(work, "Cartesian|NestedLoop|BatchEvalPython") == 0
+    assert plans_with(work, "EvalPython|InPandas|InArrow") == python_steps
+    assert plans_with(work, r"- first#\d+L\) div per_class") == 2
+    assert work.jobs <= most_jobs
+
+
+def test_people_are_made_unique_once_even_without_broadcasts(crowded_spark, two_schools, tmp_path):
+    with recorded(crowded_spark, tmp_path) as work:
+        assert Network.open(crowded_spark, two_schools).both_rosters
+    assert plans_with(work, "partial_min_by") == 2
+
+
+def test_cells_that_fit_one_class_are_laid_out_without_the_search(spark, monkeypatch):
+    histograms = [[], [[8, 1]], [[3, 2], [1, 1]], [[2, 4]]]
+    expected = [packing._layout(histogram, 8) for histogram in histograms]
+    monkeypatch.setattr(packing, "_layout", None)
+    cells = summary_frame(spark, zip(histograms), "histogram ARRAY<ARRAY<BIGINT>>").selectExpr("*", "8L AS class_size")
+    found = rows(packing.with_layout(cells))
+    assert [(row["min_classes"], [tuple(run.values()) for run in row["runs"]]) for row in found] == expected

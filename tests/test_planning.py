@@ -160,6 +160,13 @@ def test_bad_input_stops_the_run_before_it_publishes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_roster_checks_the_year_even_if_nobody_changes_grade(spark, tmp_path):
+    folder = networks.write(tmp_path / "in", networks.two_schools(otimiza_dentro_do_ano=1, ano_planejamento="abc"))
+    with pytest.raises(InvalidSetting, match="ano_planejamento is not_integer"):
+        QUERIES["applicant_roster"](spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_replanning_leaves_no_stale_rows_and_loses_none(ran):
     assert [tuple(row.values()) for row in ran("two_schools", "plan_rerun_overwrite")] == [
         (1, 1000, True, 7, 6, 4),
@@ -191,10 +198,13 @@ def test_seats_keep_every_rule_on_dirty_skewed_tables(ran, lopsided):
     )
     loads = {row["turma_id"]: row["seats"] for row in ran("lopsided", "class_headcount")}
     assert loads == Counter(seat["turma_id"] for seat in seats)
-    assert {row["table_name"]: row["row_count"] for row in ran("lopsided", "write_results")} == {
-        "sol_alunos": len(rules.enrolled),
-        "sol_priorizacao_formulario": len(rules.admitted),
-        "sol_turmas": len(rules.opened),
+    enrolled, admitted = (
+        {seat["turma_id"] for seat in ran("lopsided", name)} for name in ("placed_enrolled", "admitted_applicants")
+    )
+    assert {row["table_name"]: (row["row_count"], row["classes"]) for row in ran("lopsided", "write_results")} == {
+        "sol_alunos": (len(rules.enrolled), len(enrolled)),
+        "sol_priorizacao_formulario": (len(rules.admitted), len(admitted)),
+        "sol_turmas": (len(rules.opened), len(rules.opened)),
     }
 
 
