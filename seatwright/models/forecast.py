@@ -25,7 +25,6 @@ _YEAR = 365
 _HALF_YEAR = 182
 _RECENT = 28
 _SEASON_REACH = 7
-_GROWTH_LIMIT = 4
 # Imaginary forms added to each side of a ratio, which pull a thinly supported factor towards 1.
 _SMOOTHING = 20
 
@@ -85,7 +84,7 @@ def _learn(history: DataFrame, year_length: str) -> tuple[list[float], list[floa
     weekdays = [7 * (forms + _SMOOTHING) / week for forms in learnt.weekdays]
     if not learnt.half_year_before or not any(learnt.season):
         return weekdays, [learnt.recent / _RECENT] * _DAYS, learnt.last_year
-    growth = min((learnt.half_year + _SMOOTHING) / (learnt.half_year_before + _SMOOTHING), _GROWTH_LIMIT)
+    growth = (learnt.half_year + _SMOOTHING) / (learnt.half_year_before + _SMOOTHING)
     # The triangular kernel gives every weekday the same total weight, so it removes the weekly rhythm.
     return weekdays, [growth * weighted / _SEASON_REACH**2 for weighted in learnt.season], learnt.last_year
 

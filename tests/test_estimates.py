@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -142,3 +142,11 @@ def test_forecast_with_little_or_no_history(spark, lopsided, tmp_path):
     for folder in (lopsided, networks.write(tmp_path, {**networks.two_schools(), FORMS: []})):
         found = rows(predictions.signup_forecast(spark, folder))
         assert found and all(math.isfinite(row["forecast"]) and row["forecast"] >= 0 for row in found)
+
+
+def test_forecast_follows_tenfold_growth(spark, tmp_path):
+    days = [date(2019, 1, 1) + timedelta(n) for n in range(700)]
+    times = [day.isoformat() for day in days for _ in range(20 if day >= date(2020, 3, 1) else 2)]
+    forms = [(n, None, None, 1, 1, 2021, time) for n, time in enumerate(times)]
+    forecast = predictions.signup_forecast(spark, networks.write(tmp_path, {**networks.two_schools(), FORMS: forms}))
+    assert [row["forecast"] for row in rows(forecast.where("regiao_id = 1"))] == pytest.approx([20] * 31, rel=0.1)
