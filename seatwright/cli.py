@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 from seatwright.errors import InvalidInput
 from seatwright.plans.draft import SEAT_LISTS, Draft
 from seatwright.plans.network import Network
+from seatwright.plans.plan import Plan
 from seatwright.plans.repair import repair_draft
-from seatwright.plans.run import run_plan
+from seatwright.plans.rollover import roll_over
+from seatwright.plans.run import open_checked, run_plan
 from seatwright.queries import allocation, budget, classes, drafts, inputs, people, predictions, reports, rosters
+from seatwright.queries.outputs import RESULTS_KEY
 from seatwright.session import build_session
 from seatwright.sources.exports import ingest_export, read_export
 from seatwright.sources.releases import ReleaseStore
@@ -65,16 +68,28 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> Network:
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
     """Decide which classes open and who sits where, and publish the result tables."""
-    outcome = run_plan(spark, _tables(spark, args), args.output, dict(args.set), args.funding_percent, args.tolerance)
+    store, keep_rosters = ReleaseStore(spark, args.output), bool(args.database)
+    tables, overrides = _tables(spark, args), dict(args.set)
+    outcome = run_plan(spark, tables, store, overrides, args.funding_percent, args.tolerance, keep_rosters)
+    if args.database:
+        store.current().expose(args.database)
     if outcome.release is None:
         outcome.plan.feasibility().where("status <> 'ok'").show()
         return REJECTED
-    if args.database:
-        outcome.release.expose(args.database)
     outcome.release.read("indicadores").show(vertical=True)
     return OK
 
 
+def _rollover(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Turn this year's plan into next year's input tables."""
+    plan = Plan(open_checked(spark, _tables(spark, args), dict(args.set)))
+    if not plan.feasible:
+        log.warning("nothing to carry over: %s", "; ".join(plan.obstacles))
+        return REJECTED
+    log.info("next year's inputs are in %s", roll_over(plan, ReleaseStore(spark, args.output)).path)
+    return OK
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the draft plan against every rule, and publish its violations."""
     report = Draft(_network(spark, args)).audit(ReleaseStore(spark, args.output))
@@ -122,7 +137,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.source)
+    query = QUERIES[args.name]
+    if "output" in inspect.signature(query).parameters:
+        results = spark.conf.get(RESULTS_KEY, f"{spark.conf.get('spark.sql.warehouse.dir')}/seatwright")
+        spark.conf.set(RESULTS_KEY, results)
+        log.info("publishing under %s", args.output or results)
+        result = query(spark, args.source, output=args.output)
+    elif args.output:
+        raise InvalidInput(f"{args.name} publishes no tables; use --save for its rows")
+    else:
+        result = query(spark, args.source)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -154,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     plan = command("plan", _plan, job, settings)
     plan.add_argument("--funding-percent", type=int, help="fund this share of what the applicants could use")
     plan.add_argument("--tolerance", type=float, default=0.0, help="accept a plan proven this close to the best")
-    plan.add_argument("--database", help="also offer the results as views in this catalog database")
+    plan.add_argument("--database", help="offer the results and both rosters as views in this catalog database")
+    command("rollover", _rollover, job, settings)
     command("audit", _audit, job, settings)
     command("backfill", _backfill, job, settings)
     command("repair", _repair, job, settings)
@@ -173,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("source")
     query.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
+    query.add_argument("--output", metavar="LOCATION", help=f"where to publish tables; by default under {RESULTS_KEY}")
     return parser
 
 

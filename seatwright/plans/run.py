@@ -6,14 +6,14 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import quality, seating
 from seatwright.operators.options import OPTION
-from seatwright.plans.network import Network
+from seatwright.plans.network import ROSTER_VIEWS, Network
 from seatwright.plans.plan import Plan
 from seatwright.session import concurrently
-from seatwright.sources.releases import Release, ReleaseStore
+from seatwright.sources.releases import Release, ReleaseStore, Rows
 from seatwright.sources.schemas import CELL, PLANNING_TABLES
 from seatwright.sources.tables import Tables
 
@@ -37,6 +37,10 @@ class Outcome:
             return "infeasible"
         return "feasible" if self.plan.gap else "optimal"
 
+    def allocation(self) -> DataFrame:
+        """What each school and grade does, as published; no rows if the plan was infeasible."""
+        return self.release.read("allocation") if self.release else self.plan.choices.selectExpr(*ALLOCATION_COLUMNS)
+
 
 def run_plan(
     spark: SparkSession,
@@ -45,17 +49,19 @@ def run_plan(
     overrides: Mapping[str, int] | None = None,
     funding_percent: int | None = None,
     tolerance: float = 0.0,
+    keep_rosters: bool = False,
 ) -> Outcome:
     """Plan the network in ``source`` and publish the results at ``output``.
 
     ``overrides`` replaces stored settings for this run. ``funding_percent`` replaces the budget by the
-    cost of the continuing students plus that share of what full funding would add. Bad schemas, settings
-    or ids raise :class:`~seatwright.errors.InvalidInput` before anything is published.
+    cost of the continuing students plus that share of what full funding would add. ``keep_rosters`` also
+    publishes both rosters, so that they outlive the session. Bad schemas, settings or ids raise
+    :class:`~seatwright.errors.InvalidInput` before anything is published.
     """
     network = open_checked(spark, source, overrides)
     budget = None if funding_percent is None else network.funding.budget_at(funding_percent)
     store = output if isinstance(output, ReleaseStore) else ReleaseStore(spark, output)
-    return publish_plan(Plan(network, budget, tolerance), store)
+    return publish_plan(Plan(network, budget, tolerance), store, keep_rosters)
 
 
 def open_checked(spark: SparkSession, source: str | Tables, overrides: Mapping[str, int] | None = None) -> Network:
@@ -71,32 +77,57 @@ def open_checked(spark: SparkSession, source: str | Tables, overrides: Mapping[s
     return network
 
 
-def publish_plan(plan: Plan, store: ReleaseStore) -> Outcome:
+def publish_plan(plan: Plan, store: ReleaseStore, keep_rosters: bool = False) -> Outcome:
     """Replace the results in ``store``, and the session's views, with those of a feasible plan.
 
-    An infeasible plan leaves them as they are, and stores its per-cell diagnosis under ``infeasible``.
+    An infeasible plan leaves them as they are, and stores its per-cell diagnosis under ``infeasible``. Rosters
+    that are to be kept are published either way.
     """
     network = plan.network
     network.prepare()
+    rosters = dict(zip(ROSTER_VIEWS, (network.enrolled_roster, network.applicant_roster))) if keep_rosters else {}
     if not plan.feasible:
+        if rosters:
+            _offer_views(store.publish(rosters), *rosters)
         diagnoses = ReleaseStore(network.spark, f"{store.location}/infeasible")
         diagnosis = diagnoses.publish({"feasibility": plan.feasibility()})
         log.warning("no plan published: %s; see %s", "; ".join(plan.obstacles), diagnosis.path)
         return Outcome(plan)
 
-    release = store.publish(
-        {
-            "sol_alunos": plan.placed_enrolled,
-            "sol_priorizacao_formulario": plan.admitted_applicants,
-            "sol_turmas": plan.opened_classes,
-            "indicadores": lambda: seating.indicators(plan.stored_choices, network.settings),
-            "allocation": lambda: plan.stored_choices.selectExpr(*ALLOCATION_COLUMNS),
-            "quarantine": network.quarantine,
-            "report": plan.report,
-        }
-    )
-    release.read("indicadores").createOrReplaceTempView("indicadores")
-    network.publish_roster_views()
+    release = store.publish({**_plan_tables(plan), **rosters})
+    _offer_views(release, "indicadores", *rosters)
+    if not rosters:
+        network.publish_roster_views()
     outcome = Outcome(plan, release)
     log.info("published %s: objective %.4f, %s", release.path, plan.objective, outcome.status)
     return outcome
+
+
+def publish_table(plan: Plan, table: str, store: ReleaseStore) -> DataFrame:
+    """Replace one of a plan's tables and return its rows. An infeasible plan has none, and replaces nothing.
+
+    Class ids mean something only within one plan, so any other plan table that ``store`` holds is replaced too.
+    """
+    tables = _plan_tables(plan)
+    if not plan.feasible:
+        return tables[table]()
+    current = store.current()
+    wanted = {table, *(current.tables() if current else [])}
+    return store.publish({name: rows for name, rows in tables.items() if name in wanted}).read(table)
+
+
+def _plan_tables(plan: Plan) -> dict[str, Rows]:
+    return {
+        "sol_alunos": plan.placed_enrolled,
+        "sol_priorizacao_formulario": plan.admitted_applicants,
+        "sol_turmas": plan.opened_classes,
+        "indicadores": lambda: seating.indicators(plan.stored_choices, plan.network.settings),
+        "allocation": lambda: plan.stored_choices.selectExpr(*ALLOCATION_COLUMNS),
+        "quarantine": plan.network.quarantine,
+        "report": plan.report,
+    }
+
+
+def _offer_views(release: Release, *tables: str) -> None:
+    for table in tables:
+        release.read(table).createOrReplaceTempView(table)

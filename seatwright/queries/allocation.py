@@ -7,26 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwright.functions.scoring import SCORE_TYPE
 from seatwright.operators import rosters, seating
 from seatwright.operators.frames import stack, summary_frame
-from seatwright.plans import drills
-from seatwright.plans.network import Network
+from seatwright.plans import drills, rollover
+from seatwright.plans.network import ROSTER_VIEWS, Network
 from seatwright.plans.plan import Plan
-from seatwright.plans.run import ALLOCATION_COLUMNS, RESULT_TABLES, run_plan
+from seatwright.plans.run import RESULT_TABLES, open_checked, publish_table, run_plan
 from seatwright.queries.budget import TIGHT_PERCENT
-from seatwright.queries.outputs import output_store
+from seatwright.queries.outputs import empty_location, output_store
+from seatwright.sources.releases import ReleaseStore
 from seatwright.sources.schemas import CELL
+from seatwright.sources.scratch import scratch_scope
 
 
 def _allocation(spark: SparkSession, data_dir: str, output: str | None, **overrides: int) -> DataFrame:
-    outcome = run_plan(spark, data_dir, output_store(spark, output, "plan"), overrides)
-    if outcome.release is None:
-        return outcome.plan.choices.selectExpr(*ALLOCATION_COLUMNS)
-    return outcome.release.read("allocation")
+    return run_plan(spark, data_dir, output_store(spark, output, "plan"), overrides).allocation()
 
 
-def _replace_table(plan: Plan, table: str, rows: DataFrame, output: str | None) -> DataFrame:
-    if not plan.feasible:
-        return rows
-    return output_store(plan.network.spark, output, table).publish({table: rows}).read(table)
+def _replace_table(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
+    return publish_table(Plan(Network.open(spark, data_dir)), table, output_store(spark, output, "plan"))
 
 
 def allocation_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,21 +66,18 @@ def write_results(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def placed_enrolled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish ``sol_alunos`` on its own: each continuing student's new class, with contact details."""
-    plan = Plan(Network.open(spark, data_dir))
-    return _replace_table(plan, "sol_alunos", plan.placed_enrolled(), output)
+    """Publish ``sol_alunos``: each continuing student's new class, with contact details."""
+    return _replace_table(spark, data_dir, output, "sol_alunos")
 
 
 def admitted_applicants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish ``sol_priorizacao_formulario`` on its own: the applicants who get a seat, with contact details."""
-    plan = Plan(Network.open(spark, data_dir))
-    return _replace_table(plan, "sol_priorizacao_formulario", plan.admitted_applicants(), output)
+    """Publish ``sol_priorizacao_formulario``: the applicants who get a seat, with contact details."""
+    return _replace_table(spark, data_dir, output, "sol_priorizacao_formulario")
 
 
 def opened_classes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish ``sol_turmas`` on its own: the classes that open, with names, head counts and staffing."""
-    plan = Plan(Network.open(spark, data_dir))
-    return _replace_table(plan, "sol_turmas", plan.opened_classes(), output)
+    """Publish ``sol_turmas``: the classes that open, with names, head counts and staffing."""
+    return _replace_table(spark, data_dir, output, "sol_turmas")
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +102,39 @@ def class_opening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each opened class's seats beside its published head count, which skips students without a cpf."""
-    return Plan(Network.open(spark, data_dir)).head_counts().drop("slot")
+    return Plan(Network.open(spark, data_dir)).head_counts().drop("salas", "slot")
 
 
 def plan_rerun_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse re-planning into one location: good runs leave no stale rows, and a failed run loses nothing."""
-    return drills.rehearse_replanning(spark, data_dir, output_store(spark, output, "replanning").location)
+    return drills.rehearse_replanning(spark, data_dir, empty_location(spark, output, "replanning"))
 
 
 def plan_restart_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a run that stops while publishing and is started again, and list what is stored in the end."""
-    return drills.rehearse_restart(spark, data_dir, output_store(spark, output, "restart").location)
+    return drills.rehearse_restart(spark, data_dir, empty_location(spark, output, "restart"))
+
+
+def lasting_roster_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish both rosters beside the plan, and show as a later SQL user who was considered and who was seated."""
+    location = empty_location(spark, output, "plan")
+    with scratch_scope(spark):
+        run_plan(spark, data_dir, location, keep_rosters=True)
+
+    later = spark.newSession()
+    release = ReleaseStore(later, location).current()
+    release.expose()
+    listings = []
+    for view, seats in zip(ROSTER_VIEWS, RESULT_TABLES):
+        seated = f"EXISTS (SELECT 1 FROM {seats} WHERE id = {view}.id)" if seats in release.tables() else "false"
+        columns = f"'{view}' AS view_name, cod, id, cpf, escola_id, serie_id, {seated} AS seated"
+        listings.append(f"SELECT {columns} FROM {view}")
+    return later.sql(" UNION ALL ".join(listings))
+
+
+def year_rollover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish next year's inputs from this year's plan, and list the students, forms and classes that they hold."""
+    plan = Plan(open_checked(spark, data_dir))
+    if not plan.feasible:
+        return summary_frame(spark, [], rollover.CARRIED_COLUMNS)
+    return rollover.carried_rows(rollover.roll_over(plan, output_store(spark, output, "next-year")))

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from seatwright.sources.releases import ReleaseStore
 from seatwright.sources.scratch import fresh_path
 
+RESULTS_KEY = "spark.seatwright.results"
+
 
 def output_store(spark: SparkSession, output: str | None, label: str) -> ReleaseStore:
-    return ReleaseStore(spark, output or fresh_path(spark, label))
+    """``output``, or else ``label`` under the session's results folder.
+
+    A session that names no results folder is taken to want only the query's rows, and publishes to scratch space.
+    """
+    results = spark.conf.get(RESULTS_KEY, None)
+    return ReleaseStore(spark, output or (f"{results.rstrip('/')}/{label}" if results else fresh_path(spark, label)))
+
+
+def empty_location(spark: SparkSession, output: str | None, label: str) -> str:
+    """``output``, or else a location that nothing has published to."""
+    return output_store(spark, output, f"{label}-{uuid4().hex[:8]}").location

@@ -2,8 +2,10 @@
 
 from seatwright import ReleaseStore, Tables
 from seatwright.cli import BAD_INPUT, OK, REJECTED, main
+from seatwright.queries.outputs import RESULTS_KEY
 from seatwright.sources.exports import write_export
 from seatwright.sources.schemas import PLANNING_TABLES
+from seatwright.sources.scratch import scratch_scope
 from tests.laws import tuples
 
 
@@ -15,9 +17,12 @@ def test_plan_from_text_exports_into_catalog_views(spark, two_schools, tmp_path)
     output = str(tmp_path / "results")
 
     command = ["plan", str(tmp_path / "exports"), output, "--format", "csv", "--database", "planning", "--set"]
-    assert main([*command, "limite_custo=400"], spark) == OK
-    assert main([*command, "qtd_max_alunos=2"], spark) == REJECTED
-    assert main([*command, "qtd_max_alunos=0"], spark) == BAD_INPUT
+    with scratch_scope(spark):
+        assert main([*command, "limite_custo=400"], spark) == OK
+        assert main([*command, "qtd_max_alunos=2"], spark) == REJECTED
+        assert main([*command, "qtd_max_alunos=0"], spark) == BAD_INPUT
+    for roster in ("base_matriculados", "base_formulario"):
+        assert len(tuples(spark.newSession().table(f"planning.{roster}"), "cod", "nome")) == 7
     assert tuples(ReleaseStore(spark, output).current().read("indicadores"), "custo_total") == [(400,)]
     assert tuples(spark.newSession().table("planning.sol_priorizacao_formulario"), "id") == [(1,), (2,), (3,)]
 
@@ -25,3 +30,13 @@ def test_plan_from_text_exports_into_catalog_views(spark, two_schools, tmp_path)
 def test_query_saves_all_rows(spark, two_schools, tmp_path):
     assert main(["query", "demand", two_schools, "--save", str(tmp_path / "demand")], spark) == OK
     assert tuples(spark.read.parquet(str(tmp_path / "demand"))) == [(1, 2, 5, 2, 7), (1, 3, 2, 3, 5), (2, 1, 0, 2, 2)]
+
+
+def test_query_publishes_where_it_is_told_or_under_the_results_folder(spark, two_schools, tmp_path):
+    session = spark.newSession()
+    session.conf.set(RESULTS_KEY, str(tmp_path))
+    assert main(["query", "enrolled_roster", two_schools], session) == OK
+    assert main(["query", "enrolled_roster", two_schools, "--output", str(tmp_path / "told")], session) == OK
+    assert main(["query", "demand", two_schools, "--output", str(tmp_path / "told")], session) == BAD_INPUT
+    for location in ("enrolled-roster", "told"):
+        assert ReleaseStore(spark, str(tmp_path / location)).current().tables() == ["quarantine"]
