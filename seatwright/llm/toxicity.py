@@ -234,9 +234,14 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (harmless + 2))
     inputs = np.column_stack([np.ones(len(labels)), evidence])
     weights, ridge = np.zeros(2), 1e-3 * np.eye(2)
-    for _ in range(100):
+
+    def loss(tried: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, inputs @ tried) - targets * (inputs @ tried)) + tried @ ridge @ tried / 2
+
+    for _ in range(30):
         fitted = logistic(inputs @ weights)
         curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + ridge
-        weights += np.linalg.solve(curvature, inputs.T @ (targets - fitted) - ridge @ weights).clip(-1, 1)
+        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted) - ridge @ weights)
+        weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
     intercept, slope = weights.tolist()
     return (intercept, slope) if slope > 0 else (math.log((toxic + 1) / (harmless + 1)), 0.0)

@@ -4,13 +4,14 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seatwright.llm import queries
 from seatwright.llm.segments import ExtremeValueLaw, maximal_segments
-from seatwright.llm.toxicity import fit_toxicity, score_toxicity
+from seatwright.llm.toxicity import _fit_curve, fit_toxicity, score_toxicity
 from seatwright.operators.frames import summary_frame
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -69,6 +70,14 @@ def test_evidence_grows_with_passages_and_falls_with_length():
     assert law.evidence([9.0, 9.0], 100) > law.evidence([9.0], 100) > law.evidence([9.0], 10_000)
 
 
+@pytest.mark.parametrize("intercept, slope", [(-3, 2), (-14, 7)])
+def test_the_curve_is_recovered_even_if_it_is_steep(intercept, slope):
+    draw = np.random.default_rng(0)
+    evidence = draw.uniform(0, 6, 50_000) * (draw.random(50_000) < 0.2)
+    labels = draw.random(50_000) < 1 / (1 + np.exp(-intercept - slope * evidence))
+    assert _fit_curve(evidence, labels) == pytest.approx((intercept, slope), rel=0.15)
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     text = f"É {prose(7, 9_000)} «Grobnak», you DRECKLE! {prose(8, 9_000)} plonkishly-snivelwort {prose(9, 9_000)}"
     row = score_toxicity(documents(spark, [(1, text)]), model).first()
