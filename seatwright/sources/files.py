@@ -27,6 +27,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def contains(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self._root, name))
 
