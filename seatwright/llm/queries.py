@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from seatwright.llm.tokenizing import cut_into_pieces
 from seatwright.llm.toxicity import fit_toxicity, score_toxicity
 from seatwright.llm.training import is_held_out
 from seatwright.llm.url_filter import filter_urls, rule_table
+from seatwright.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 SECRET_KEY = "spark.seatwright.surrogateSecret"
+_ROW_GROUP_BYTES = 128 << 20
 
 URL_RULES = [
     ("allow", "org/"),
@@ -39,6 +42,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus. If it is one small file, which one task would get whole, it is spread over the cores first."""
+    docs = table(spark, folder, "documents")
+    files = docs.inputFiles()
+    if len(files) == 1 and Folder(spark, unquote(files[0])).size() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that models may learn from."""
     return table(spark, folder, "labels").where(~is_held_out())
@@ -54,7 +66,7 @@ def surrogate_secret(spark: SparkSession) -> str:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and its toxic passages. Held-out documents are scored but not learnt from."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)), keep=["doc_id"])
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "evidence", "passages")
 
@@ -66,36 +78,36 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of fingerprints within two bits."""
-    groups = simhash_groups(table(spark, folder, "documents"), shingle_words=3, radius=2)
+    groups = simhash_groups(documents(spark, folder), shingle_words=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and the boosted trees keep it."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     return judge_quality(docs, fit_quality(docs, training_labels(spark, folder)), keep=["doc_id"])
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier passages of 50 words, and a digest of the words it keeps."""
-    cut = remove_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"), window=50)
+    cut = remove_repeated_passages(documents(spark, folder).select("doc_id", "text"), window=50)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed")
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with its personal data replaced, and the number of replacements."""
-    return replace_personal_data(table(spark, folder, "documents").select("doc_id", "text"), surrogate_secret(spark))
+    return replace_personal_data(documents(spark, folder).select("doc_id", "text"), surrogate_secret(spark))
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different SentencePiece encodings of each document, each decoded again to show that it is lossless."""
-    return sample_segmentations(table(spark, folder, "documents"), PIECE_MODEL, samples=2)
+    return sample_segmentations(documents(spark, folder), PIECE_MODEL, samples=2)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_into_pieces(table(spark, folder, "documents"), PACKING_TOKENIZER, SEQUENCE_TOKENS)
+    pieces = cut_into_pieces(documents(spark, folder), PACKING_TOKENIZER, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
