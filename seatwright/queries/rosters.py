@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.operators import rosters
@@ -17,7 +19,7 @@ def enrolled_roster(spark: SparkSession, data_dir: str, output: str | None = Non
     """List the continuing students in next year's grade, and quarantine those who lack only a school."""
     network = Network.open(spark, data_dir)
     quarantine = rosters.quarantined(network.screened_enrolled, ENROLLED)
-    output_store(spark, output, "enrolled-roster").publish({"quarantine": quarantine})
+    output_store(spark, output, "enrolled-roster").publish({"enrolled_quarantine": quarantine})
     return network.enrolled_roster()
 
 
@@ -26,8 +28,8 @@ def applicant_roster(spark: SparkSession, data_dir: str, output: str | None = No
     network = Network.open(spark, data_dir)
     quarantine = rosters.quarantined(network.screened_applicants, APPLICANT)
     store = output_store(spark, output, "applicant-roster")
-    roster, _ = concurrently(spark, network.applicant_roster, lambda: store.publish({"quarantine": quarantine}))
-    return roster
+    publish = partial(store.publish, {"applicant_quarantine": quarantine})
+    return concurrently(spark, network.applicant_roster, publish)[0]
 
 
 def enrolled_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

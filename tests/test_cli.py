@@ -39,4 +39,4 @@ def test_query_publishes_where_it_is_told_or_under_the_results_folder(spark, two
     assert main(["query", "enrolled_roster", two_schools, "--output", str(tmp_path / "told")], session) == OK
     assert main(["query", "demand", two_schools, "--output", str(tmp_path / "told")], session) == BAD_INPUT
     for location in ("enrolled-roster", "told"):
-        assert ReleaseStore(spark, str(tmp_path / location)).current().tables() == ["quarantine"]
+        assert ReleaseStore(spark, str(tmp_path / location)).current().tables() == ["enrolled_quarantine"]
