@@ -26,6 +26,7 @@ ROW = "_row"
 
 _SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 512
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _STEP_SETTINGS = {
     # A step that has stored its result no longer needs its shuffle files.
@@ -49,8 +50,11 @@ def map_texts(
     """The columns ``keep`` (by default all) followed by those of ``ddl``, which replace any of the same name.
 
     ``kernel`` computes the new columns from ``text`` and ``reads``. It gets whole rows with about two megabytes of
-    text at a time, so its memory does not depend on the size of a partition.
+    text at a time, so its memory does not depend on the size of a partition. Larger Arrow batches would only
+    occupy both processes, so a session that has not limited them gets a limit of four such slices.
     """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 * _SLICE_BYTES)
     added = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(added))
     kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in added.names]
