@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,15 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from seatwright.llm.arrays import as_binary, bounds_of, bytes_of, cut_between, owners, ranges
-from seatwright.llm.frames import ROW, map_texts
+from seatwright.llm.frames import ROW, PerTask, map_texts
 from seatwright.llm.vocabularies import read_vocabulary
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 2_000
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+# The white-space characters beyond ASCII, in UTF-8.
+_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 _PROBE = "It's 42. The end,  at last!\nÉcole; x: y? Don't stop...  ΟΔΟΣ, 東京 a.b"
 
 
@@ -33,7 +36,7 @@ def cut_into_pieces(
     from 0; ``start``, the document's ids before it; ``length``; and ``ids``, little-endian unsigned 32-bit numbers.
     A null or empty text is one piece that holds only ``end_id``. Repeated rows stay repeated; no rows give none.
     """
-    cutter = _Cutter(read_vocabulary(tokenizer_file).decode(), max_length, end_id)
+    cutter = PerTask(partial(_Cutter, read_vocabulary(tokenizer_file).decode(), max_length, end_id))
     return map_texts(docs, cutter, "piece int, start long, length long, ids binary", keep)
 
 
@@ -41,7 +44,8 @@ class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only once for each distinct word.
 
     The usual pre-tokenizers always split before a space that follows a visible character, and between a letter and
-    a stop or comma. A probe shows whether this one does, and whether it ignores case; if not, it gets whole texts.
+    a stop or comma. They also spell a word of Latin letters letter by letter, so such a word can go straight to the
+    tokenizer's model, which is four times as fast. A tokenizer that fails a probe of all this gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -50,23 +54,26 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._separable = np.zeros((256, 256), bool)
-        self._separable[ord("!") : ord("~") + 1, ord(" ")] = True
+        self._separable[ord("!") :, ord(" ")] = True
         self._separable[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
         for token in map(str.encode, self._special):
             self._separable[list(token[:-1]), list(token[1:])] = False
 
-        whole, lowered = self._ask([_PROBE, _PROBE.encode().lower().decode()])
+        whole, lowered = map(self._ask, (_PROBE, _PROBE.encode().lower().decode()))
         self._ignores_case = whole == lowered
+        self._merge, self._spelling = self._tokenizer.model.tokenize, self._learn_spelling()
         self._forget()
         if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
-            self._separable[:] = False
+            self._separable[:], self._spelling = False, None
+            self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
         if len(self._words) > _REMEMBERED_WORDS or len(self._ids) > 16 * _REMEMBERED_WORDS:
             self._forget()
         data, text_bounds = bytes_of(self._fold_case(texts))
-        word_bounds = cut_between(data, text_bounds, self._separable)
+        plain_spaces = _WIDE_SPACE.sub(lambda space: b"\n" * len(space[0]), data.tobytes())
+        word_bounds = cut_between(np.frombuffer(plain_spaces, np.uint8), text_bounds, self._separable)
         words = as_binary(data, word_bounds).dictionary_encode()
         entry = self._look_up(words.dictionary)[words.indices.to_numpy()]
         sizes = self._sizes[entry]
@@ -87,18 +94,34 @@ class WordEncoder:
         entry[place[place >= 0]] = np.flatnonzero(place >= 0)
         new = words.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(new))
-        encoded = self._ask(new.cast(pa.large_string()).to_numpy(zero_copy_only=False))
+        encoded = list(map(self._ids_of, new.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
         self._words = pa.concat_arrays([self._words, new])
         self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, encoded), np.int64)])
         self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), ID_TYPE)])
         return entry
 
-    def _ask(self, texts: Sequence[str]) -> list[list[int]]:
-        calls = (
-            self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            for some in batched(texts, _WORDS_PER_CALL)
-        )
-        return [encoding.ids for call in calls for encoding in call]
+    def _ids_of(self, word: str) -> list[int]:
+        if self._spelling and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._merge(word.translate(self._spelling))]
+        return self._ask(word)
+
+    def _ask(self, text: str) -> list[int]:
+        """Unlike the batch calls, this one stays in the task's own thread."""
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn_spelling(self) -> dict[int, str] | None:
+        """How the model sees a plain word's space and letters; None if an added token could hide in such a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if splitter is None or any(token.strip().isalpha() for token in self._special):
+            return None
+
+        def spell(word: str) -> str:
+            normal = word if normalizer is None else normalizer.normalize_str(word)
+            return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+        space = spell(" a").removesuffix("a")
+        letters = (code for code in range(256) if _PLAIN_WORD.fullmatch(f" {chr(code)}"))
+        return {ord(" "): space, **{code: spell(f" {chr(code)}").removeprefix(space) for code in letters}}
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
@@ -108,14 +131,10 @@ class WordEncoder:
 
 class _Cutter:
     def __init__(self, definition: str, max_length: int, end_id: int):
-        self.definition = definition
+        self.encoder = WordEncoder(definition)
         self.max_length = max_length
         self.end_id = end_id
 
-    @cached_property
-    def encoder(self) -> WordEncoder:
-        return WordEncoder(self.definition)
-
     def __call__(self, batch: pa.RecordBatch) -> dict:
         ids, bounds = self.encoder.encode(batch["text"])
         ids, sizes = np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from seatwright.llm import queries, tokenizing
 from seatwright.llm.sequence_packing import assemble_sequences, best_two_fit, pack_pieces
@@ -19,7 +19,7 @@ from seatwright.llm.vocabularies import read_vocabulary
 from seatwright.operators.frames import summary_frame
 from tests.llm.corpora import bag, documents, odd_rows, with_clashing_columns
 
-FRAGMENTS = [*"aZ9.,!?'|<>  \n\t\xa0\u0301Σİ東", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1c"]
+FRAGMENTS = [*"aZÉßÿ9.,!?'|<>  \n\t\xa0\u0301Σİ東", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1c"]
 
 
 def one_by_one(lengths, capacity):
@@ -86,6 +86,7 @@ def test_word_by_word_gives_the_ids_of_whole_texts(file, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 300)
     definition, draw = read_vocabulary(file).decode(), random.Random(0)
     encoder, tokenizer = WordEncoder(definition), Tokenizer.from_str(definition)
+    assert encoder._spelling
     for _ in range(1_000):
         texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(12))) for _ in range(2)]
         ids, bounds = encoder.encode(pa.array(texts))
@@ -93,6 +94,13 @@ def test_word_by_word_gives_the_ids_of_whole_texts(file, monkeypatch):
         assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_tokenizer_that_splits_otherwise_gets_whole_texts():
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(queries.PACKING_TOKENIZER))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    ids, _ = WordEncoder(tokenizer.to_str()).encode(pa.array(["The end, at last."]))
+    assert ids.tolist() == tokenizer.encode("The end, at last.").ids
+
+
 def test_odd_rows_are_cut_packed_and_assembled(crowded_spark):
     docs = with_clashing_columns(documents(crowded_spark, odd_rows()))
     pieces = cut_into_pieces(docs, queries.PACKING_TOKENIZER, 256, keep=["doc_id", "row", "length", "a.b"])
