@@ -29,8 +29,10 @@ from seatwright.sources.scratch import materialize
 
 _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-_MAX_LANES = 16
-_MAX_NEIGHBOURS = 5_000
+
+# Roughly how many comparisons take as long as sending a tile to a neighbour, and as each fingerprint in it.
+_TILE_COST = 5_000
+_MEMBER_COST = 50
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3, keep: Sequence[str] | None = None) -> DataFrame:
@@ -67,14 +69,14 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
     prints = materialize(with_fingerprints(keyed, shingle_words, ["key"]), "fingerprints")
     distinct = aggregate(prints.withColumnRenamed("fingerprint", "node"), ["node"], first_id="min(key.doc_id)")
     distinct = materialize(distinct, "distinct")
-    links = materialize(close_links(distinct.select("node"), radius, tile_size), "links")
+    lanes = best_lane_count(distinct.count(), radius)
+    links = materialize(close_links(distinct.select("node"), radius, tile_size, lanes), "links")
     groups = materialize(group_nodes(distinct, links).withColumnRenamed("node", "fingerprint"), "groups")
     return prints.join(groups.drop("first_id"), "fingerprint")
 
 
-def close_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
+def close_links(nodes: DataFrame, radius: int, tile_size: int, lanes: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct fingerprints ``node`` just as all pairs within ``radius`` do."""
-    lanes = _lane_count(nodes.count(), radius, tile_size)
     width, base = 64 // lanes, _base(lanes, radius)
     lane_bits = (f"shiftrightunsigned(shiftleft(node, {lane * width}), {64 - width})" for lane in range(lanes))
     profile = " + ".join(f"bit_count({bits}) * {base**lane}L" for lane, bits in enumerate(lane_bits))
@@ -97,17 +99,17 @@ def _base(lanes: int, radius: int) -> int:
     return 64 // lanes + 2 * radius + 1
 
 
-def _lane_count(fingerprints: int, radius: int, tile_size: int) -> int:
-    """The fewest lanes at which the commonest profile of random fingerprints fits one tile, as far as affordable."""
-    lanes = 1
-    while lanes < _MAX_LANES:
-        width, more = 64 // lanes, 2 * lanes
-        fullest = fingerprints * (math.comb(width, width // 2) / 2**width) ** lanes
-        neighbours = sum(2**moved * math.comb(more, moved) * math.comb(radius, moved) for moved in range(more + 1))
-        if fullest <= tile_size or neighbours > _MAX_NEIGHBOURS or _base(more, radius) ** more >= 1 << 63:
-            break
-        lanes = more
-    return lanes
+def best_lane_count(fingerprints: int, radius: int) -> int:
+    """Weigh the comparisons that more lanes skip against the neighbours that they add. It affects only the speed."""
+
+    def cost(lanes: int) -> float:
+        width = 64 // lanes
+        profiles = (4**width / math.comb(2 * width, width)) ** lanes
+        neighbours = sum(2**moved * math.comb(lanes, moved) * math.comb(radius, moved) for moved in range(lanes + 1))
+        sending = _TILE_COST * min(profiles, fingerprints) + _MEMBER_COST * fingerprints
+        return neighbours * (sending + fingerprints**2 / profiles)
+
+    return min((lanes for lanes in (1, 2, 4, 8, 16) if _base(lanes, radius) ** lanes < 1 << 62), key=cost)
 
 
 def _steps(lanes: int, radius: int, base: int) -> list[int]:

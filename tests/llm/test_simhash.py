@@ -9,7 +9,7 @@ import xxhash
 
 from seatwright.llm import queries
 from seatwright.llm.graph import TASK_LINKS_KEY
-from seatwright.llm.simhash import _lane_count, close_links, drop_near_duplicates, simhash_groups
+from seatwright.llm.simhash import best_lane_count, close_links, drop_near_duplicates, simhash_groups
 from seatwright.operators.frames import summary_frame
 from tests.llm.corpora import bag, documents, groups_of, odd_rows, prose, with_clashing_columns, words_of
 
@@ -53,18 +53,23 @@ def test_tiny_tiles_and_distributed_merging_give_the_same(crowded_spark):
     assert Counter((n, bits & MASK, group) for n, bits, group in found) == expected_groups(near_copies())
 
 
-@pytest.mark.parametrize("radius, tile_size, lanes", [(2, 500, 1), (3, 30, 2), (2, 2, 4), (2, 1, 8), (0, 1, 8)])
+@pytest.mark.parametrize(
+    "radius, tile_size, lanes", [(2, 500, 1), (3, 30, 2), (2, 2, 4), (2, 1, 8), (0, 1, 8), (2, 9, 16)]
+)
 def test_no_link_is_lost_at_any_number_of_lanes(spark, radius, tile_size, lanes):
     draw, prints = random.Random(lanes), {0, -1, 1, -(1 << 63)}
     while len(prints) < 900:
         bits = draw.choice(sorted(prints)) if draw.random() < 0.8 else draw.getrandbits(64)
         bits ^= sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))
         prints.add((bits + (1 << 63) & MASK) - (1 << 63))
-    assert _lane_count(len(prints), radius, tile_size) == lanes
-    links = close_links(summary_frame(spark, zip(prints), "node long"), radius, tile_size).collect()
+    links = close_links(summary_frame(spark, zip(prints), "node long"), radius, tile_size, lanes).collect()
     assert groups_of(prints, links) == groups_of(prints, close_pairs(prints, radius))
 
 
+def test_larger_corpora_get_more_lanes():
+    assert [best_lane_count(count, 2) for count in (10**3, 2 * 10**4, 10**6, 10**8, 10**11)] == [1, 2, 4, 8, 16]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, near_copies()))
     kept = drop_near_duplicates(docs)
