@@ -76,7 +76,8 @@ def replace_personal_data(
     text = F.col("doc.text").cast("string")
     gaps = F.split(text, personal_data.mention_pattern(personal_data.name_words(text, given_names)), -1)
     rewritten = F.array_join(F.zip_with(gaps, "surrogates", lambda gap, new: F.concat_ws("", gap, new)), "")
-    joined = boxed(docs).join(changes, "key", "left")
+    # The replacements grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+    joined = boxed(docs).join(changes.hint("shuffle_hash"), "key", "left")
     new_text = F.when(F.col("surrogates").isNull(), text).otherwise(rewritten)
     kept = [name for name in docs.columns if name.lower() != "n_replaced"]
     return joined.select(
