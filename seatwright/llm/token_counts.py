@@ -114,7 +114,8 @@ class TreeEditor:
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("counts", pat_str=PRE_TOKEN, mergeable_ranks=merges, special_tokens={})
+        # It gets one pre-token at a time. Splitting that again would overflow its stack on a huge run of spaces.
+        encoding = tiktoken.Encoding("counts", pat_str="(?s).+", mergeable_ranks=merges, special_tokens={})
         self._pattern = regex.compile(PRE_TOKEN)
         self._count = lru_cache(_REMEMBERED_PRE_TOKENS)(lambda pre_token: len(encoding.encode_ordinary(pre_token)))
 

@@ -56,6 +56,11 @@ def test_a_stored_tree_is_edited_without_reading_the_text_again(spark, count):
     assert believed.n_tokens == count(text) != count(text.upper())
 
 
+def test_a_million_line_breaks(count):
+    tree = TreeEditor(read_vocabulary(RANKS)).build("\n" * 1_200_000)
+    assert tree.tokens[1] == 600_000 * count("\n\n")
+
+
 def test_odd_edits(spark, count):
     cases = [
         ("abc def", None, "abc def"),
