@@ -8,10 +8,12 @@ an unbiased estimate of the true one, and its error has a known distribution ove
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
 
+@lru_cache(4)
 def random_rotation(dimensions: int, seed: int) -> np.ndarray:
     """A uniformly random orthogonal matrix."""
     basis, triangle = np.linalg.qr(np.random.default_rng([seed, dimensions]).normal(size=(dimensions, dimensions)))

@@ -1,38 +1,41 @@
 """Near-duplicate embeddings, screened by randomly rotated binary codes and confirmed in double precision.
 
-Equal vectors are merged first. The others of a label are spread over cells: a vector lives in the cell of the
-random direction that it follows best, and visits the lower-numbered cells whose direction it follows almost as
-well, which is where its neighbours live. A crowded cell is cut into tiles of bounded size. Within a tile the
-residents' codes estimate their cosine with every vector present, and only pairs whose confidence bound reaches the
-threshold are recomputed. A tile reports counts and a spanning forest, never its pairs.
+Equal vectors are merged first. The others of a label are dealt into small cells, once for each of a few random
+partitions (:mod:`seatwright.llm.cells`), and a crowded cell is cut into tiles of bounded size. Within a tile the
+codes estimate every cosine, and only pairs whose confidence bound reaches the threshold are recomputed, in the first
+partition that unites them. A tile reports counts and a spanning forest, never its pairs. The partitions are searched
+one after another, so the disks hold the shuffle of only one.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seatwright.llm import binary_codes
-from seatwright.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, ranges
+from seatwright.llm.arrays import as_binary, bytes_of
+from seatwright.llm.cells import Partitions
 from seatwright.llm.frames import stored_step
 from seatwright.llm.graph import group_nodes, stars
-from seatwright.operators.frames import aggregate, extend
+from seatwright.operators.frames import aggregate, extend, stack
+from seatwright.operators.joins import lookup
 from seatwright.session import shuffle_partitions
 from seatwright.sources.scratch import materialize
 
-_MAX_DIRECTIONS = 4096
-_CHUNK_ROWS = 1024
+_CHUNK_ROWS = 2048
 _USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x <> 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 )
-_CODES = "node long, copies long, scope long, embedding array<{}>, code binary, factor double, cells array<long>"
+# 128 bits stand for a label and vector where results are joined back, so that the vectors need not move again.
+_DIGEST = "struct(xxhash64(0, label, embedding), xxhash64(1, label, embedding))"
+_CODES = "node long, copies long, scope long, vector binary, code binary, factor double"
 _LINKS = "node long, root long, links long"
+_TILE = ["scope", "cell", "low", "high"]
 
 
 @stored_step
@@ -41,7 +44,7 @@ def embedding_groups(
     threshold: float = 0.98,
     tile_size: int = 1024,
     code_deviations: float = 6.0,
-    cell_deviations: float = 4.5,
+    miss: float = 1e-6,
     seed: int = 0,
 ) -> DataFrame:
     """Link the ``vectors`` (``vec_id``, ``embedding``, ``label``) of equal label whose cosine reaches ``threshold``.
@@ -49,126 +52,155 @@ def embedding_groups(
     Returns one row per input row: ``vec_id``; ``n_links``, the other rows linked directly; ``component_id``, the
     smallest id that links lead to; and ``kept``, if that is its own. Other columns are ignored.
 
-    No pair below the threshold is linked. One at the threshold is missed only if a random error exceeds the given
-    numbers of standard deviations, by default less than once in a million; closer pairs are far safer still.
+    No pair below the threshold is linked. One at the threshold shares no cell with the chance ``miss``, and is else
+    lost only if its estimate errs by over ``code_deviations`` standard deviations; closer pairs are far safer still.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link with nothing;
     nor do vectors of different lengths. Repeated rows count as vectors of their own. A row with a null id is
     linked like any other but never kept. No rows give none.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("the threshold is a cosine")
-    search = _Search(threshold, code_deviations, cell_deviations, seed)
+    if not -1 <= threshold <= 1 or not 0 < miss < 1:
+        raise ValueError("the threshold is a cosine, and the chance of a miss lies between 0 and 1")
     rows = vectors.select("vec_id", "label", "embedding")
-    distinct = aggregate(rows.where(_USABLE), ["label", "embedding"], first_id="min(vec_id)", copies="count(*)")
-    distinct = materialize(extend(distinct, node="monotonically_increasing_id()", size="size(embedding)"), "vectors")
-
-    scopes = aggregate(distinct, ["label", "size"], scope="min(node)", cells=f"ceil(count(*) / {tile_size})")
-    scoped = distinct.join(materialize(scopes, "scopes"), ["label", "size"])
-    component_type = rows.schema["embedding"].dataType.elementType.simpleString()
-    coded = materialize(scoped.drop("label").mapInArrow(search.index, _CODES.format(component_type)), "codes")
-
-    tiles = _tiles(coded, tile_size).repartition(shuffle_partitions(vectors.sparkSession), "scope", "cell", "tile")
-    found = tiles.groupBy("scope", "cell", "tile").applyInArrow(lambda tile: search.compare(tile), _LINKS)
-    found = materialize(found, "links")
+    distinct = _distinct_vectors(rows.where(_USABLE))
+    # Cells are uneven, so they are made to hold a third of a tile at most on average.
+    cell_bits = f"greatest(ceil(log2(3 * count(*) / {tile_size})), 0)"
+    scopes = aggregate(distinct, ["label", "size"], scope="min(node)", rows="count(*)", bits=cell_bits)
+    scopes = materialize(scopes, "scopes")
+    plans = {bits: Partitions.enough(bits, threshold, miss) for (bits,) in scopes.select("bits").distinct().collect()}
+    precision = np.float32 if dict(rows.dtypes)["embedding"] == "array<float>" else np.float64
+    search = _Search(threshold, code_deviations, plans, precision, seed)
+
+    coded = _coded_vectors(distinct, scopes, search)
+    found = stack(*(_links_in_partition(coded, number, tile_size, search) for number in range(len(search.cells))))
     forest = found.where("node <> root").selectExpr("node AS a", "root AS b")
-    groups = group_nodes(distinct.select("node", "first_id"), forest).select("node", "component_id")
-    groups = groups.join(aggregate(found, ["node"], links="sum(links)"), "node", "left")
-    outcomes = materialize(distinct.join(groups, "node"), "outcomes")
+    groups = group_nodes(distinct.select("node", "first_id", "copies", "digest"), forest)
+    outcomes = groups.join(aggregate(found, ["node"], links="sum(links)"), "node", "left")
+    outcomes = outcomes.selectExpr("digest", "copies", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
 
-    usable = rows.where(_USABLE).join(outcomes, ["label", "embedding"])
-    usable = usable.selectExpr("vec_id", "coalesce(links, 0) + copies - 1 AS n_links", "component_id")
+    usable = rows.where(_USABLE).selectExpr("vec_id", f"{_DIGEST} AS digest")
+    usable = lookup(usable, materialize(outcomes, "outcomes"), ["digest"], spread_by="vec_id", counted_by="copies")
     alone = rows.where(f"({_USABLE}) IS NOT TRUE").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return extend(usable.unionByName(alone), kept="coalesce(vec_id = component_id, false)")
-
-
-def _tiles(coded: DataFrame, tile_size: int) -> DataFrame:
-    """Lay a grid over each cell, residents by all present, and send each vector along its row and its column."""
-    present = coded.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells")
-    sides = {"height": f"ceil(count_if(visit = 0) / {tile_size})", "width": f"ceil(count(*) / {tile_size})"}
-    grids = aggregate(present, ["scope", "cell"], **sides)
-    placed = extend(
-        present.join(materialize(grids.where("height > 0"), "grids"), ["scope", "cell"]),
-        line="IF(visit = 0, pmod(xxhash64(node), height), -1)",
-        place="pmod(xxhash64(node, cell), width)",
-    )
-    along_line = "IF(visit = 0, sequence(line * width, (line + 1) * width - 1), array())"
-    along_column = "sequence(place, (height - 1) * width + place, width)"
-    tiled = extend(placed, tile=f"explode(array_union({along_line}, {along_column}))")
-    roles = extend(tiled, is_coded="tile div width = line", is_query="tile % width = place", is_visitor="visit > 0")
-    return roles.drop("visit", "height", "width", "line", "place")
-
-
-class _Search:
+    return extend(usable.select(alone.columns).union(alone), kept="coalesce(vec_id = component_id, false)")
+
+
+@stored_step
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    distinct = aggregate(rows, ["label", "embedding"], first_id="min(vec_id)", copies="count(*)")
+    return extend(distinct, node="monotonically_increasing_id()", size="size(embedding)", digest=_DIGEST)
+
+
+@stored_step
+def _coded_vectors(distinct: DataFrame, scopes: DataFrame, search: _Search) -> DataFrame:
+    """From here on a vector travels as its bytes, which Spark moves much faster than an array of numbers."""
+    scoped = lookup(distinct, scopes, ["label", "size"], spread_by="node", counted_by="rows")
+    scoped = scoped.select("node", "copies", "scope", "embedding", "size", "bits")
+    return scoped.mapInArrow(search.index, ", ".join([_CODES, *(f"{name} long" for name in search.cells)]))
+
+
+@stored_step
+def _links_in_partition(coded: DataFrame, number: int, tile_size: int, search: _Search) -> DataFrame:
+    """Deal a crowded cell into parts, and send each vector to the tiles in which its part meets another, or itself."""
+    placed = coded.drop(*search.cells[number + 1 :]).withColumnRenamed(search.cells[number], "cell")
+    placed = placed.where("cell IS NOT NULL")
+    sizes = aggregate(placed, ["scope", "cell"], rows="count(*)")
+    crowded = materialize(sizes.where(f"rows > {tile_size}"), "crowded")
+    sized = lookup(placed, crowded, ["scope", "cell"], spread_by="node", counted_by="rows")
+    parts = f"coalesce(ceil(rows / {tile_size}), 1)"
+    dealt = extend(sized, part=f"pmod(xxhash64(node), {parts})", other=f"explode(sequence(0L, {parts} - 1))")
+    tiled = extend(dealt, low="least(part, other)", high="greatest(part, other)").drop("rows", "other")
+    tiled = tiled.repartition(shuffle_partitions(coded.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
+    return tiled.mapInArrow(lambda batches: filter(len, map(search.compare, _whole_tiles(batches))), _LINKS)
+
+
+class _Search(NamedTuple):
     """What tasks do with vectors. All randomness comes from the seed, so a retried task does the same again."""
 
-    def __init__(self, threshold: float, code_deviations: float, cell_deviations: float, seed: int):
-        self.threshold = threshold
-        self.code_deviations = code_deviations
-        # Between two linked vectors, the lead of one Gaussian direction over another varies by this much at most.
-        self.margin = cell_deviations * 2 * math.sqrt(1 - threshold)
-        self.seed = seed
-        self._rotations: dict[int, np.ndarray] = {}
+    threshold: float
+    deviations: float
+    plans: Mapping[int, Partitions]
+    precision: type[np.floating]
+    seed: int
+
+    @property
+    def cells(self) -> list[str]:
+        """The columns that hold a vector's cell in each partition; null in those that its label does not need."""
+        return [f"cell_{number}" for number in range(max((plan.count for plan in self.plans.values()), default=1))]
 
     def index(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's code, its correction factor and its cells, the one it lives in first."""
         for batch in batches:
-            shapes = np.column_stack([batch["size"].to_numpy(), batch["cells"].to_numpy()])
-            for shape in np.unique(shapes, axis=0):
-                alike = batch.filter((shapes == shape).all(axis=1)).select(["node", "copies", "scope", "embedding"])
+            shapes = np.column_stack([batch["size"].to_numpy(), batch["bits"].to_numpy()])
+            for size, bits in np.unique(shapes, axis=0).tolist():
+                alike = batch.filter((shapes == (size, bits)).all(axis=1))
                 for start in range(0, len(alike), _CHUNK_ROWS):
-                    chunk = alike.slice(start, _CHUNK_ROWS)
-                    units = _unit_vectors(chunk["embedding"])
-                    codes, factors = binary_codes.encode(self._rotate(units))
-                    packed = as_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).cast(pa.binary())
-                    added = [packed, pa.array(factors), self._cells(units, int(shape[1]))]
-                    yield pa.record_batch(chunk.columns + added, [*chunk.column_names, "code", "factor", "cells"])
-
-    def compare(self, tile: pa.Table) -> pa.Table:
-        """For each vector with a link in the tile: the rows it is linked to, and the smallest node it reaches."""
-        node, copies, factors = (tile[name].to_numpy() for name in ("node", "copies", "factor"))
-        coded, queries = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_coded", "is_query"))
-        units = _unit_vectors(tile["embedding"].combine_chunks())
-        codes = bytes_of(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
-
-        estimates = binary_codes.estimate(codes[coded], factors[coded], self._rotate(units[queries]))
-        slack = binary_codes.error_bound(factors[coded], units.shape[1], self.threshold, self.code_deviations)
-        once = tile["is_visitor"].to_numpy()[queries] | (node[coded, None] < node[queries])
-        doubtful = once & (estimates >= (self.threshold - slack)[:, None])
-
-        linked = np.zeros_like(doubtful)
-        for row in np.flatnonzero(doubtful.any(axis=1)):
-            linked[row, doubtful[row]] = units[queries[doubtful[row]]] @ units[coded[row]] >= self.threshold
-        left, right = np.nonzero(linked)
-        left, right = coded[left], queries[right]
+                    yield self._encode(alike.slice(start, _CHUNK_ROWS), self.plans[bits])
+
+    def compare(self, tile: pa.RecordBatch) -> pa.RecordBatch:
+        """For each vector with a new link in the tile: the rows it is linked to, and the root of its group there."""
+        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        units = _unit_vectors(_as_matrix(tile["vector"]).view(self.precision))
+        left, right = self._doubtful_pairs(tile, units)
+        linked = np.empty(len(left), bool)
+        for start in range(0, len(left), _CHUNK_ROWS):
+            some = slice(start, start + _CHUNK_ROWS)
+            linked[some] = np.einsum("ij,ij->i", units[left[some]], units[right[some]]) >= self.threshold
+        left, right = left[linked], right[linked]
         links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         ends, roots = stars(left, right)
-        return pa.table({"node": node[ends], "root": node[roots], "links": links[ends].astype(np.int64)})
-
-    def _rotate(self, units: np.ndarray) -> np.ndarray:
-        size = units.shape[1]
-        if size not in self._rotations:
-            self._rotations[size] = binary_codes.random_rotation(size, self.seed)
-        return units @ self._rotations[size]
-
-    def _cells(self, units: np.ndarray, count: int) -> pa.ListArray:
-        """Very many cells are numbered by the choices among several smaller sets of directions."""
-        levels = max(1, math.ceil(math.log(count, _MAX_DIRECTIONS)))
-        width = math.ceil(count ** (1 / levels))
-        vector, cell, home = np.arange(len(units)), np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
-        for level in range(levels):
-            directions = np.random.default_rng([self.seed, level, width]).normal(size=(units.shape[1], width))
-            scores = units @ directions
-            home = home * width + scores.argmax(axis=1)
-            close = scores >= scores.max(axis=1, keepdims=True) - self.margin
-            options = close.sum(axis=1)
-            chosen = np.nonzero(close)[1][ranges(bounds_of(options)[vector], options[vector])]
-            vector, cell = np.repeat(vector, options[vector]), np.repeat(cell, options[vector]) * width + chosen
-        vector, cell = vector[cell <= home[vector]], cell[cell <= home[vector]]
-        return as_lists(cell[np.lexsort((-cell, vector))], bounds_of(np.bincount(vector)))
-
-
-def _unit_vectors(embeddings: pa.ListArray) -> np.ndarray:
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        return pa.record_batch([node[ends], node[roots], links[ends].astype(np.int64)], ["node", "root", "links"])
+
+    def _encode(self, chunk: pa.RecordBatch, plan: Partitions) -> pa.RecordBatch:
+        vectors = chunk["embedding"].flatten().to_numpy().astype(self.precision).reshape(len(chunk), -1)
+        units = _unit_vectors(vectors)
+        codes, factors = binary_codes.encode(self._rotated(units))
+        return pa.record_batch(
+            {name: chunk[name] for name in ("node", "copies", "scope")}
+            | {"vector": _as_bytes(vectors), "code": _as_bytes(codes), "factor": factors}
+            | dict.fromkeys(self.cells, pa.nulls(len(chunk), pa.int64()))
+            | dict(zip(self.cells, plan.cells_of(units, self.seed).T))
+        )
+
+    def _doubtful_pairs(self, tile: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows that the codes cannot rule out and that no earlier partition united, each once."""
+        part, factors = tile["part"].to_numpy(), tile["factor"].to_numpy()
+        coded, queries = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
+        codes = _as_matrix(tile["code"])[coded]
+        estimates = binary_codes.estimate(codes, factors[coded], self._rotated(units[queries]))
+        slack = binary_codes.error_bound(factors[coded], units.shape[1], self.threshold, self.deviations)
+        doubtful = np.flatnonzero(estimates >= (self.threshold - slack)[:, None])
+        left, right = coded[doubtful // len(queries)], queries[doubtful % len(queries)]
+        wanted = (part[left] < part[right]) | (left < right)
+        for earlier in (tile[name].to_numpy() for name in tile.column_names if name.startswith("cell_")):
+            left, right = left[wanted], right[wanted]
+            wanted = earlier[left] != earlier[right]
+        return left[wanted], right[wanted]
+
+    def _rotated(self, units: np.ndarray) -> np.ndarray:
+        return units @ binary_codes.random_rotation(units.shape[1], self.seed)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by tile. Tiles are small and many, so a call from Spark for each would be slow."""
+    begun = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*begun, batch])
+        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
+        start = 0
+        for end in np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1:
+            yield batch.slice(start, end - start)
+            start = end
+        begun = [batch.slice(start)]
+    yield from begun
+
+
+def _as_bytes(matrix: np.ndarray) -> pa.Array:
+    return as_binary(matrix.ravel().view(np.uint8), np.arange(len(matrix) + 1) * matrix[0].nbytes).cast(pa.binary())
+
+
+def _as_matrix(rows: pa.Array) -> np.ndarray:
+    return bytes_of(rows)[0].reshape(len(rows), -1)
+
+
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

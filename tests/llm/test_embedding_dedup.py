@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from seatwright.llm import binary_codes, queries
-from seatwright.llm.embedding_dedup import _Search, embedding_groups
+from seatwright.llm.cells import Partitions
+from seatwright.llm.embedding_dedup import embedding_groups
 from seatwright.operators.frames import summary_frame
 from tests.llm.corpora import bag, groups_of, with_clashing_columns
 
@@ -79,9 +80,20 @@ def test_estimates_are_unbiased_and_within_their_bounds(cosine):
 def test_pairs_at_the_threshold_meet_in_few_cells(cells):
     draw = np.random.default_rng(2)
     units = np.concatenate([pair_at(0.98, 64, draw) for _ in range(1_000)])
-    visits = _Search(0.98, 6.0, 4.5, 0)._cells(units, cells).to_pylist()
-    assert all(a[0] in b or b[0] in a for a, b in zip(visits[::2], visits[1::2]))
-    assert np.mean([len(some) for some in visits]) < 0.05 * cells
+    visits = Partitions.enough(cells.bit_length(), 0.98, 1e-6).cells_of(units, 0)
+    assert (visits[::2] == visits[1::2]).any(axis=1).all()
+    assert visits.shape[1] < 0.05 * cells
+
+
+def test_a_billion_vectors_need_few_partitions():
+    assert Partitions.enough(22, 0.98, 1e-6).count < 40
+
+
+@pytest.mark.parametrize("bits, cosine", [(4, 0.98), (12, 0.98), (9, 0.8)])
+def test_the_chance_of_a_miss_is_kept_without_waste(bits, cosine):
+    draw, partitions = np.random.default_rng(3), Partitions.enough(bits, cosine, 0.1)
+    cells = partitions.cells_of(np.concatenate([pair_at(cosine, 64, draw) for _ in range(4_000)]), 0)
+    assert 0.01 < (cells[::2] != cells[1::2]).all(axis=1).mean() < 0.1
 
 
 @pytest.mark.parametrize("threshold, tile_size", [(0.98, 1024), (0.98, 40), (0.3, 200)])
