@@ -17,6 +17,7 @@ from operator import add
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ _LEAF_PRE_TOKENS = 16
 _REMEMBERED_PRE_TOKENS = 1 << 18
 
 EDITS = "array<struct<start: long, length: long, text: string>>"
-TREE = "struct<chars: array<int>, tokens: array<int>>"
+TREE = "struct<chars: array<int>, tokens: array<int>, digest: long>"
 _COUNTS = f"text string, n_tokens_before long, n_tokens long, n_rescanned long, token_tree {TREE}"
 
 
@@ -45,8 +46,8 @@ def count_tokens(
     """Count the tokens of each whole ``text`` before and after its ``edits``, without a shuffle.
 
     An edit (``start``, ``length``, ``text``) replaces so many code points, counted from 0 in the text as the edits
-    before it left it. ``tree`` is the ``token_tree`` that an earlier call returned with this text and vocabulary;
-    where it is null or of another length the text is tokenized first.
+    before it left it. ``tree`` is the ``token_tree`` that an earlier call returned. Where it is or holds a null,
+    or its digest shows that it is of another text or vocabulary, the text is tokenized first.
 
     Each row keeps the columns ``keep`` (by default all) and gains, in place of any of the same name: the edited
     ``text``, ``n_tokens_before``, ``n_tokens``, ``n_rescanned``, the characters that the edits made it read again,
@@ -154,6 +155,7 @@ class _Counter:
     def __init__(self, ranks: bytes, changes: str):
         self.editor = TreeEditor(ranks)
         self.changes = changes
+        self.seed = xxhash.xxh64_intdigest(ranks)
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
         rows = zip(batch["text"].to_pylist(), batch[self.changes].to_pylist())
@@ -162,7 +164,7 @@ class _Counter:
 
     def _follow(self, original: str | None, edits: list[dict | None] | None, tree: dict | None) -> tuple:
         text = original or ""
-        counts = CountTree(**tree) if tree and tree["chars"][1] == len(text) else self.editor.build(text)
+        counts = CountTree(tree["chars"], tree["tokens"]) if self._belongs(tree, text) else self.editor.build(text)
         before, rescanned = counts.tokens[1], 0
         for edit in edits or []:
             if edit and edit["start"] is not None:
@@ -171,4 +173,11 @@ class _Counter:
                 text, scanned = self.editor.edit(counts, text, start, end, edit["text"] or "")
                 rescanned += scanned
         result = None if original is None and not text else text
-        return result, before, counts.tokens[1], rescanned, (counts.chars, counts.tokens)
+        return result, before, counts.tokens[1], rescanned, (counts.chars, counts.tokens, self._digest(text))
+
+    def _belongs(self, tree: dict | None, text: str) -> bool:
+        is_whole = tree is not None and all(sums and None not in sums for sums in (tree["chars"], tree["tokens"]))
+        return is_whole and tree["digest"] == self._digest(text)
+
+    def _digest(self, text: str) -> int:
+        return xxhash.xxh64_intdigest(text.encode(), self.seed) >> 1

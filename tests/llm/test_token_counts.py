@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from seatwright.llm import token_counts
 from seatwright.llm.token_counts import EDITS, TreeEditor, count_tokens
 from seatwright.llm.vocabularies import read_vocabulary
-from seatwright.operators.frames import summary_frame
+from seatwright.operators.frames import stack, summary_frame
 from seatwright.sources.scratch import materialize
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -50,10 +50,22 @@ def test_a_stored_tree_is_edited_without_reading_the_text_again(spark, count):
     assert (row.n_tokens_before, row.n_tokens) == (count(text), count(row.text))
     assert 0 < row.n_rescanned < 500
 
-    # The tree of another text of that length is believed, which shows that the text was not tokenized.
-    swapped = stored.withColumn("text", F.upper("text"))
-    believed = count_tokens(swapped, RANKS, tree=swapped["token_tree"]).first()
-    assert believed.n_tokens == count(text) != count(text.upper())
+    # Doubled counts are believed, which shows that the text was not tokenized.
+    doubled = stored["token_tree"].withField("tokens", F.expr("transform(token_tree.tokens, n -> 2 * n)"))
+    assert count_tokens(stored, RANKS, tree=doubled).first().n_tokens == 2 * count(text)
+
+
+def test_a_tree_that_is_stale_or_holds_nulls_is_built_again(spark, count):
+    text, tree = prose(1, 300), F.col("token_tree")
+    stored = materialize(count_tokens(documents(spark, [(1, text)]), RANKS), "trees")
+    cases = [
+        stored.withColumn("text", F.upper("text")),
+        count_tokens(documents(spark, [(1, text)]), "byte_bpe_multi_50k.tiktoken"),
+        stored.withColumn("token_tree", tree.withField("chars", F.lit(None).cast("array<int>"))),
+        stored.withColumn("token_tree", tree.withField("tokens", F.expr("array(0, NULL)"))),
+    ]
+    counted = count_tokens(stack(*cases).coalesce(1), RANKS, tree=tree).collect()
+    assert [row.n_tokens for row in counted] == [count(text.upper()), *[count(text)] * 3]
 
 
 def test_a_million_line_breaks(count):
