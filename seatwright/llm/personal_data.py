@@ -58,7 +58,9 @@ def name_words(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
 def mention_pattern(names: Column) -> Column:
     """Matches every identifier, and each of a text's ``names`` wherever it occurs, also alone or in capitals."""
     words = F.array_join(names, "|")
-    with_names = F.concat(F.lit(f"{_IDENTIFIER}|{_START}(?:"), words, F.lit("|"), F.upper(words), F.lit(f"){_END}"))
+    # Only a capital can start a name, so other words need not be tried against the whole list.
+    opening = rf"{_IDENTIFIER}|(?=\p{{Lu}}){_START}(?:"
+    with_names = F.concat(F.lit(opening), words, F.lit("|"), F.upper(words), F.lit(f"){_END}"))
     return F.when(F.size(names) > 0, with_names).otherwise(F.lit(_IDENTIFIER))
 
 
