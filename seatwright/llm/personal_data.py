@@ -45,6 +45,9 @@ _IDENTIFIER = f"{_START}(?:{'|'.join([*FORMS.values(), _SECRET])}){_END}"
 # Kinds in which only the digits matter, however they are grouped.
 NUMBERS = ["card", "national_id", "phone"]
 
+# The last digits of a phone number, which are the same with and without a country code or trunk prefix.
+_LINE_DIGITS = 10
+
 
 def name_words(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
     """The words of all names in the text: up to three capitalised words after a title or from a given name on."""
@@ -79,4 +82,16 @@ def kind_of(mention: Column) -> Column:
 
 def entity_of(mention: Column, kind: Column) -> Column:
     """What all ways of writing one entity have in common."""
-    return F.when(kind.isin(NUMBERS), F.regexp_replace(mention, r"\D", "")).otherwise(F.lower(mention))
+    digits = _digits(mention)
+    line = F.right(digits, F.lit(_LINE_DIGITS))
+    return F.when(kind == "phone", line).when(kind.isin(NUMBERS), digits).otherwise(F.lower(mention))
+
+
+def dialling_prefix(mention: Column, kind: Column) -> Column:
+    """The digits of a phone number before those of its entity; empty for other kinds."""
+    digits = _digits(mention)
+    return F.when(kind == "phone", F.left(digits, F.length(digits) - _LINE_DIGITS)).otherwise("")
+
+
+def _digits(mention: Column) -> Column:
+    return F.regexp_replace(mention, r"\D", "")

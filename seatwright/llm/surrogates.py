@@ -2,8 +2,8 @@
 
 A surrogate is drawn from a keyed hash of its entity, so all mentions of an entity agree throughout the corpus, and
 nobody without the secret can test a guess. It keeps the length, punctuation, case and script of each mention, a
-name's gender, an address's top-level domain, a number's first digit and a card's Luhn result. A draw that equals
-any real entity of its kind, or another entity's surrogate, is drawn again, so distinct entities stay distinct.
+name's gender, an address's top-level domain, a number's dialling prefix and first digit, and a card's Luhn result.
+A draw that equals any real entity of its kind, or another's surrogate, is drawn again, so entities stay distinct.
 """
 
 from __future__ import annotations
@@ -96,7 +96,9 @@ def _replacements(texts: DataFrame, secret: str, given_names: Sequence[Sequence[
     found = materialize(found.withColumn("entity", personal_data.entity_of(mention, F.col("kind"))), "mentions")
 
     chosen = assign_surrogates(found.select("kind", "entity").distinct(), secret, given_names)
-    written = found.join(chosen, ["kind", "entity"]).withColumn("written", _written_like(mention, F.col("surrogate")))
+    surrogate = F.concat(personal_data.dialling_prefix(mention, F.col("kind")), "surrogate")
+    written = found.join(chosen, ["kind", "entity"]).withColumn("surrogate", surrogate)
+    written = written.withColumn("written", _written_like(mention, F.col("surrogate")))
     return aggregate(written, ["key"], surrogates="array_sort(collect_set(struct(place, written))).written")
 
 
