@@ -103,6 +103,13 @@ def test_links_equal_brute_force(crowded_spark, threshold, tile_size):
     assert bag(found) == expected_groups(rows, threshold)
 
 
+def test_double_precision_vectors_are_not_rounded(spark):
+    sides = [(1, 0.98 + 1e-12, 1), (2, 0.98 - 1e-12, -1)]
+    rows = [(0, [1e300, 0.0], "a"), *((n, [x, sign * math.sqrt(1 - x**2)], "a") for n, x, sign in sides)]
+    found = embedding_groups(summary_frame(spark, rows, "vec_id long, embedding array<double>, label string"))
+    assert set(bag(found)) == {(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)}
+
+
 def test_no_vectors(spark):
     assert embedding_groups(vectors_of(spark, [])).count() == 0
 
