@@ -7,18 +7,25 @@ other, and end as a piece that holds only the end token; no documents give no pi
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwright.errors import InvalidInput
 from seatwright.llm import queries
 from seatwright.llm.frames import boxed
-from seatwright.llm.sequence_packing import pack_pieces
+from seatwright.llm.sequence_packing import assemble_sequences, pack_pieces
 from seatwright.llm.simhash import drop_near_duplicates
 from seatwright.llm.substring_dedup import remove_repeated_passages
 from seatwright.llm.surrogates import replace_personal_data
 from seatwright.llm.tokenizing import cut_into_pieces
 from seatwright.llm.toxicity import fit_toxicity, score_toxicity
-from seatwright.sources.scratch import materialize
+from seatwright.operators.frames import stack
+from seatwright.session import build_session
+from seatwright.sources.releases import Release, ReleaseStore
+from seatwright.sources.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +74,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, inputs: str, output: str) -> Release:
+    """Keep each stage's result under its name at ``output``, and the assembled ``sequences``.
+
+    A run that was stopped goes on after its last finished stage, and must be given the same secret. An output
+    belongs to one version of the input files; with others, :class:`~seatwright.errors.InvalidInput` is raised. The
+    tables before ``pii`` still hold personal data.
+    """
+    store, version = ReleaseStore(spark, output), _input_version(spark, inputs)
+    release = store.current() or store.publish({"inputs": version})
+    if "inputs" not in release.tables() or release.read("inputs").first() != version.first():
+        raise InvalidInput(f"{output} holds the results of other inputs")
+
+    docs = queries.documents(spark, inputs)
+    for name, stage in [*STAGES, ("sequences", lambda _spark, pieces, _inputs: assemble_sequences(pieces))]:
+        if name not in release.tables():
+            with scratch_scope(spark):
+                release = store.publish({name: stage(spark, docs, inputs)})
+        docs = release.read(name)
+    return release
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("inputs", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the results go; name it again to resume a stopped run")
+    options, spark = parser.parse_args(argv), build_session()
+    if not spark.conf.get(queries.SECRET_KEY, ""):
+        parser.error(f"set {queries.SECRET_KEY}, or anyone could test a guess at the replaced personal data")
+    try:
+        release = publish(spark, options.inputs, options.output)
+    except InvalidInput as error:
+        parser.error(str(error))
+    for name in [*dict(STAGES), "sequences"]:
+        print(f"{name}: {release.read(name).count()} rows")
+
+
+def _input_version(spark: SparkSession, inputs: str) -> DataFrame:
+    """One row that changes when an input file is added, removed or rewritten. No text is read for it."""
+    stamp = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time) AS stamp"
+    stamps = stack(*(queries.table(spark, inputs, name).selectExpr(stamp) for name in ("documents", "labels")))
+    return stamps.distinct().selectExpr("count(*) AS files", "bit_xor(stamp) AS digest")
+
+
 def _wrapped(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """``doc_id``, ``text`` and all columns in one struct, where those that an operator adds cannot replace them."""
     doc = F.col("doc") if with_text else F.col("doc").withField("text", F.lit(None).cast("string"))
@@ -80,3 +130,7 @@ def _unwrapped(rewritten: DataFrame, changed: str) -> DataFrame:
         length = F.length("text").cast(fields["n_chars"].dataType)
         doc = doc.withField("n_chars", F.when(F.expr(changed), length).otherwise(F.col("doc.n_chars")))
     return rewritten.select(doc.alias("doc")).select("doc.*")
+
+
+if __name__ == "__main__":
+    main()
