@@ -55,17 +55,24 @@ def map_texts(
     """
     if docs.sparkSession.conf.get(_BATCH_BYTES_KEY, None) is None:
         docs.sparkSession.conf.set(_BATCH_BYTES_KEY, 4 * _SLICE_BYTES)
+    texts = docs.withColumn("text", F.col("text").cast("string"))
+    return map_rows(texts, kernel, ddl, keep, ["text", *reads])
+
+
+def map_rows(
+    frame: DataFrame, kernel: Kernel | PerTask, ddl: str, keep: Sequence[str] | None, reads: Sequence[str]
+) -> DataFrame:
+    """Like :func:`map_texts` for any columns. The first of ``reads``, a text or a vector, sizes the slices."""
     added = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(added))
-    kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in added.names]
+    kept = [name for name in (frame.columns if keep is None else keep) if name.lower() not in added.names]
     # Columns that are only carried travel under plain names, because mapInArrow cannot take every name.
-    aliases = {name: f"_kept_{place}" for place, name in enumerate(kept)} | {name: name for name in ["text", *reads]}
-    docs = docs.withColumn("text", F.col("text").cast("string"))
-    inputs = docs.select(*(column(name).alias(alias) for name, alias in aliases.items()))
+    aliases = {name: f"_kept_{place}" for place, name in enumerate(kept)} | {name: name for name in reads}
+    inputs = frame.select(*(column(name).alias(alias) for name, alias in aliases.items()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = kernel.build() if isinstance(kernel, PerTask) else kernel
-        for batch in _slices(batches):
+        for batch in slices(batches, reads[0]):
             found = compute(batch)
             carried = [batch[aliases[name]] for name in kept]
             if ROW in found:
@@ -73,13 +80,17 @@ def map_texts(
             computed = [pa.array(found[field.name], field.type) for field in fields]
             yield pa.record_batch(carried + computed, kept + added.names)
 
-    return inputs.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *added]))
+    return inputs.mapInArrow(run, StructType([*(frame.schema[name] for name in kept), *added]))
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about two megabytes of the column ``name``."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-        starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // _SLICE_BYTES, prepend=-1))
+        values = batch[name]
+        is_vector = pa.types.is_nested(values.type)
+        sizes = pc.multiply(pc.list_value_length(values), 8) if is_vector else pc.binary_length(values)
+        offsets = bounds_of(sizes.fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES)[:-1]
+        starts = np.flatnonzero(np.diff(offsets // _SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 from collections.abc import Hashable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +70,20 @@ def groups_of(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
             group[a] |= group[b]
             group.update(dict.fromkeys(group[b], group[a]))
     return group
+
+
+def vectors_of(spark: SparkSession, rows: Iterable[tuple], entries: str = "float") -> DataFrame:
+    return summary_frame(spark, rows, f"vec_id long, embedding array<{entries}>, label int")
+
+
+def unusable_vectors(dimensions: int, first_id: int = 9_000) -> list[tuple]:
+    rest = [0.5] * (dimensions - 1)
+    vectors = [None, [], rest, [None, *rest], [*rest, math.nan], [-math.inf, *rest]]
+    return [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors, first_id)]
+
+
+@cache
+def huge_text() -> str:
+    """Some four megabytes of prose in which no passage repeats."""
+    words = [_word(number) for number in range(3_000)]
+    return " ".join(random.Random(0).choices(words, k=500_000))
