@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwright.llm.decontamination import build_index, contamination
 from seatwright.llm.embedding_dedup import embedding_groups
 from seatwright.llm.quality import fit_quality, judge_quality
 from seatwright.llm.segmentation import sample_segmentations
@@ -19,7 +21,12 @@ from seatwright.llm.tokenizing import cut_into_pieces
 from seatwright.llm.toxicity import fit_toxicity, score_toxicity
 from seatwright.llm.training import is_held_out
 from seatwright.llm.url_filter import filter_urls, rule_table
+from seatwright.llm.vector_codes import encode_vectors, fit_codebooks
+from seatwright.llm.whitening import fit_whitening, identity_error, whiten
+from seatwright.operators.frames import aggregate, extend
+from seatwright.operators.joins import lookup
 from seatwright.sources.files import Folder
+from seatwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,3 +121,49 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
     return filter_urls(table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's coordinates on the eight leading components, and how far their covariance is from the identity.
+
+    ``deviation`` outgrows a long at a few million vectors. It is then null, and ``exact_deviation`` still has it.
+    """
+    vectors = table(spark, folder, "embeddings")
+    model = fit_whitening(vectors, components=8, scale=1024, offset=100_000)
+    whitened = materialize(whiten(vectors, model, keep=["vec_id"]), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.mean.rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and which items those come from."""
+    found = contamination(build_index(documents(spark, folder)), table(spark, folder, "benchmark"), window=10)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "BIGINT(size(items)) AS n_items",
+        "sha2(array_join(sort_array(CAST(items AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code of eight parts with 16 entries each, its error, and the error of all vectors of its label."""
+    vectors = table(spark, folder, "embeddings")
+    books = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    # A struct equals itself even if it holds a null, so null labels meet in the join.
+    codes = extend(materialize(encode_vectors(vectors, books, ["vec_id", "label"]), "codes"), label="struct(label)")
+    labels = materialize(aggregate(codes, ["label"], label_error="sum(error)", rows="count(*)"), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return lookup(codes, labels, ["label"], spread_by="vec_id, code", counted_by="rows").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )

@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated in plain DuckDB SQL for clarity, not speed.
+"""What four of the corpus queries return, stated in plain DuckDB SQL for clarity, not speed.
 
 The tests hold each query to its statement. The others depend on a hash, a tokenizer or a model that SQL lacks.
 """
@@ -61,3 +61,26 @@ SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow')
 FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+BENCHMARK_CONTAMINATION = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), phrases AS (
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([words[start + 1 : start + 10] FOR start IN range(greatest(len(words) - 9, 1))]) AS phrase
+    FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), passages AS (
+    SELECT doc_id, unnest(range(len(words) - size + 1)) AS start,
+           unnest([words[first + 1 : first + size] FOR first IN range(len(words) - size + 1)]) AS phrase
+    FROM texts JOIN (SELECT DISTINCT size FROM phrases) ON size <= len(words) WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS place
+    FROM passages JOIN phrases USING (phrase)
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id
+"""

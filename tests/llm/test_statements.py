@@ -12,12 +12,13 @@ from seatwright.llm import queries, statements
         (queries.repeated_passages, statements.REPEATED_PASSAGES),
         (queries.embedding_duplicates, statements.EMBEDDING_DUPLICATES),
         (queries.url_verdicts, statements.URL_VERDICTS),
+        (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
     ],
-    ids=["passages", "embeddings", "urls"],
+    ids=["passages", "embeddings", "urls", "contamination"],
 )
 def test_query_matches_its_statement(spark, data_dir, query, statement):
     folder, connection = data_dir("sf0.001"), duckdb.connect()
-    for table in ("documents", "embeddings", "pages"):
+    for table in ("documents", "embeddings", "pages", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     expected, found = connection.sql(statement).to_arrow_table(), query(spark, folder).toArrow()
     key = expected.column_names[0]
