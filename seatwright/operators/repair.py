@@ -30,11 +30,14 @@ def preferred_seats(eligible: DataFrame) -> DataFrame:
 
 
 def settle_blocks(preferred: DataFrame, class_size: int) -> DataFrame:
-    """Let blocks keep their class while it has room, the best established first; the rest lose ``turma_id``."""
+    """Let blocks keep their class while it has room, the best established first; the rest lose ``turma_id``.
+
+    ``staying`` counts the students of a block whose seat that keeps.
+    """
     claims = preferred.where("turma_id IS NOT NULL")
     loaded = running_totals(claims, ["turma_id"], ["-votes", "size", "cluster"], {"load": "size"})
     return stack(
-        loaded.selectExpr(*BLOCK, "size", f"IF(load <= {class_size}L, turma_id, NULL) AS turma_id"),
+        loaded.selectExpr(*BLOCK, "size", f"IF(load <= {class_size}L, turma_id, NULL) AS turma_id", "votes AS staying"),
         preferred.where("turma_id IS NULL").selectExpr(*BLOCK, "size"),
     )
 
@@ -50,20 +53,6 @@ def free_seats(classes: DataFrame, homes: DataFrame, applicant_seats: DataFrame,
     return extend(loads, free=f"{class_size}L - enrolled - applicants")
 
 
-def repack(homes: DataFrame, placed_blocks: DataFrame, classes_to_save: int) -> DataFrame:
-    """Free ``classes_to_save`` classes by packing cells tightly, starting where that moves fewest students."""
-    used = materialize(homes.select(*CELL, "turma_id").distinct(), "used-classes")
-    needed = aggregate(placed_blocks, CELL, min_classes="max(slot)", students="sum(size)")
-    loose = extend(used.groupBy(*CELL).count().join(needed, CELL), saving="count - min_classes")
-    loose = materialize(loose.where("saving > 0"), "loose-cells")
-    ordered = running_totals(loose, [], ["students DIV saving", *CELL], {"saved": "saving"})
-    chosen = materialize(ordered.where(f"saved - saving < {classes_to_save}L").select(*CELL), "repacked-cells")
-
-    slots = lookup(running_totals(used, CELL, ["turma_id"], {"slot": "1"}), chosen, CELL, "inner", spread_by="turma_id")
-    tight = placed_blocks.join(slots, [*CELL, "slot"]).selectExpr(*BLOCK, "turma_id AS tight_id")
-    return homes.join(tight, BLOCK, "left").selectExpr(*BLOCK, "size", "coalesce(tight_id, turma_id) AS turma_id")
-
-
 def settle_applicants(preferred: DataFrame, homes: DataFrame, class_size: int) -> DataFrame:
     """The applicants who keep their seat: in each class, the earliest that fit beside its blocks."""
     queued = running_totals(preferred, ["turma_id"], QUEUE_ORDER, {"place": "1"}).where(f"place <= {class_size}L")

@@ -7,7 +7,8 @@ Each step changes as little as it can, given the steps before it:
    changes one class instead of moving its students.
 3. Blocks left without a class take free seats, or an extra class. They push nobody out.
 4. Applicants keep their seat in sign-up order while it lasts; the others take free seats of their cell.
-5. Only if the budget demands it, blocks are packed more tightly, and the fewest classes and applicants are cut.
+5. Only if the budget demands it, the classes that take the fewest moves to empty give their blocks to the others, and
+   the fewest classes and applicants are cut.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from seatwright.operators import audits, backfill, housing, repair, rosters
-from seatwright.operators.frames import aggregate, stack
+from seatwright.operators import audits, backfill, consolidation, housing, repair, rosters
+from seatwright.operators.frames import aggregate, extend, stack
 from seatwright.plans.draft import Draft
 from seatwright.plans.network import Network
 from seatwright.session import concurrently
@@ -122,7 +123,7 @@ def _home_blocks(draft: Draft, judged: DataFrame, blocks: DataFrame, claims: Dat
     )
     room = repair.free_seats(draft.classes, settled, claims, class_size)
     housed = housing.house_blocks(settled.where("turma_id IS NULL"), room, class_size, highest_id)
-    return materialize(settled.where("turma_id IS NOT NULL").unionByName(housed), "homes")
+    return materialize(settled.where("turma_id IS NOT NULL").unionByName(extend(housed, staying="0L")), "homes")
 
 
 def _affordable(network: Network, homes: DataFrame) -> DataFrame | None:
@@ -135,7 +136,8 @@ def _affordable(network: Network, homes: DataFrame) -> DataFrame | None:
     if network.summary.min_cost > settings.budget:
         log.warning("no repair: the continuing students alone cost %d", network.summary.min_cost)
         return None
-    return materialize(repair.repack(homes, network.placed_blocks(), -(-deficit // settings.class_cost)), "homes")
+    to_empty = -(-deficit // settings.class_cost)
+    return materialize(consolidation.empty_classes(homes, network.cells, to_empty, settings.class_size), "homes")
 
 
 def _within_budget(network: Network, classes: DataFrame, applicants: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -66,6 +66,19 @@ def test_backfill_starts_afresh_after_a_late_form_and_after_an_edit(spark, tmp_p
     assert stored_after_backfill("edited") == [(1, 1), (2, 2), (5, 5), (6, 7), (7, 7), (20, 5)]
 
 
+def one_class_short(loads: list[int]) -> dict[str, list]:
+    """A draft with one group of classmates in each class, under a budget for one class less."""
+    seats = list(enumerate(number for number, load in enumerate(loads, start=1) for _ in range(load)))
+    return {
+        "parametro": networks.parametro(qtd_max_alunos=16, limite_custo=10 * sum(loads) + 100 * (len(loads) - 1)),
+        "serie": [(1, "first", 1)],
+        "turma": [(number + 1, 1, 1) for number in range(len(loads))],
+        "aluno": [(student, None, f"c{student}", number, 1, 1) for student, number in seats],
+        "rascunho_turma": [(number + 1, "Draft", 1, 1, 1) for number in range(len(loads))],
+        "rascunho_aluno": seats,
+    }
+
+
 @pytest.fixture(scope="module")
 def repaired(background, data_dir, lopsided, tmp_path_factory):
     """For each case, the changes made, once the SQL audit has accepted the mended tables."""
@@ -79,6 +92,7 @@ def repaired(background, data_dir, lopsided, tmp_path_factory):
         "overspent": drafted(limite_custo=400),
         "over_by_one": drafted(limite_custo=529),
         "impossible": drafted(limite_custo=369),
+        "one_class_short": one_class_short([1, 1, *[16] * 8]),
     }
 
     def repair(session, name, location):
@@ -130,6 +144,10 @@ def test_a_deficit_of_one_costs_one_seat(repaired):
     assert disturbed(repaired("over_by_one")) == [("formulario", 7, "removed", None)]
 
 
+def test_saving_one_class_of_ten_moves_one_student_of_130(repaired):
+    assert disturbed(repaired("one_class_short")) == [("matriculado", 0, "moved", 2), ("turma", 1, "closed", 1)]
+
+
 def test_no_repair_without_money_for_the_continuing_students(repaired):
     assert repaired("impossible") == []
 
