@@ -5,6 +5,7 @@ from seatwright.plans.draft import Draft
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.repair import repair_draft
+from seatwright.plans.replanning import replan
 from seatwright.plans.run import Outcome, run_plan
 from seatwright.session import build_session
 from seatwright.settings import Settings
@@ -24,5 +25,6 @@ __all__ = [
     "Tables",
     "build_session",
     "repair_draft",
+    "replan",
     "run_plan",
 ]

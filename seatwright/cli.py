@@ -7,13 +7,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.errors import InvalidInput
 from seatwright.plans.draft import SEAT_LISTS, Draft
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.repair import repair_draft
+from seatwright.plans.replanning import latest_changes
 from seatwright.plans.rollover import roll_over
 from seatwright.plans.run import open_checked, run_plan
 from seatwright.queries import allocation, budget, classes, drafts, inputs, people, predictions, reports, rosters
@@ -68,11 +69,11 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> Network:
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
     """Decide which classes open and who sits where, and publish the result tables."""
-    store, keep_rosters = ReleaseStore(spark, args.output), bool(args.database)
+    store, keep_rosters = ReleaseStore(spark, args.output), args.rosters or bool(args.database)
+    if args.database:
+        store.follow_in(args.database)
     tables, overrides = _tables(spark, args), dict(args.set)
     outcome = run_plan(spark, tables, store, overrides, args.funding_percent, args.tolerance, keep_rosters)
-    if args.database:
-        store.current().expose(args.database)
     if outcome.release is None:
         outcome.plan.feasibility().where("status <> 'ok'").show()
         return REJECTED
@@ -80,6 +81,12 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the students whose grade or seat status the last planning run changed."""
+    _show_or_save(latest_changes(ReleaseStore(spark, args.location)), args.save)
+    return OK
+
+
 def _rollover(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn this year's plan into next year's input tables."""
     plan = Plan(open_checked(spark, _tables(spark, args), dict(args.set)))
@@ -147,13 +154,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
         raise InvalidInput(f"{args.name} publishes no tables; use --save for its rows")
     else:
         result = query(spark, args.source)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show()
+    _show_or_save(result, args.save)
     return OK
 
 
+def _show_or_save(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show()
+
+
 def _setting(text: str) -> tuple[str, int]:
     key, _, value = text.partition("=")
     return key, int(value)
@@ -174,11 +185,15 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--format", choices=SOURCES, default="parquet")
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--set", type=_setting, action="append", default=[], metavar="KEY=N", help="new setting")
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
 
     plan = command("plan", _plan, job, settings)
     plan.add_argument("--funding-percent", type=int, help="fund this share of what the applicants could use")
     plan.add_argument("--tolerance", type=float, default=0.0, help="accept a plan proven this close to the best")
-    plan.add_argument("--database", help="offer the results and both rosters as views in this catalog database")
+    plan.add_argument("--rosters", action="store_true", help="keep both rosters beside the results from now on")
+    plan.add_argument("--database", help="keep views of the results and rosters in this catalog database from now on")
+    command("changes", _changes, saving).add_argument("location", help="where plans with rosters were published")
     command("rollover", _rollover, job, settings)
     command("audit", _audit, job, settings)
     command("backfill", _backfill, job, settings)
@@ -194,10 +209,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
 
-    query = command("query", _query)
+    query = command("query", _query, saving)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("source")
-    query.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
     query.add_argument("--output", metavar="LOCATION", help=f"where to publish tables; by default under {RESULTS_KEY}")
     return parser
 

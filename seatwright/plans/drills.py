@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seatwright.operators.frames import extend, stack, summary_frame
+from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
-from seatwright.plans.run import RESULT_TABLES, open_checked, publish_plan, run_plan
+from seatwright.plans.replanning import agreement
+from seatwright.plans.run import RESULT_TABLES, open_checked, publish_plan, publish_table, run_plan
 from seatwright.session import concurrently
 from seatwright.sources.releases import ReleaseStore, Rows
 from seatwright.sources.schemas import CELL
@@ -53,6 +55,29 @@ def _stored_row_counts(store: ReleaseStore) -> list[int]:
     return concurrently(store.spark, *(lambda table=table: release.read(table).count() for table in RESULT_TABLES))
 
 
+def rehearse_roster_replacement(spark: SparkSession, source: str | Tables, location: str) -> DataFrame:
+    """Publish a plan with its rosters, re-plan the current year, fail for want of money, and replace a single table.
+
+    Only the first run asks for rosters. Returns, after each ``run``, the stored tables'
+    :func:`~seatwright.plans.replanning.agreement`.
+    """
+    network = open_checked(spark, source)
+    mid_year = Network(network.tables, network.settings.replace(otimiza_dentro_do_ano=1))
+    concurrently(spark, network.prepare, mid_year.prepare)
+    store, plan = ReleaseStore(spark, location), Plan(network)
+    runs = [
+        lambda: publish_plan(plan, store, keep_rosters=True),
+        lambda: publish_plan(Plan(mid_year), store),
+        lambda: publish_plan(Plan(network, network.summary.min_cost - 1), store),
+        lambda: publish_table(plan, RESULT_TABLES[0], store),
+    ]
+    found = []
+    for number, run in enumerate(runs, start=1):
+        run()
+        found.append(agreement(store.current()).selectExpr(f"{number} AS run", "*"))
+    return stack(*found)
+
+
 def rehearse_restart(spark: SparkSession, source: str | Tables, location: str) -> DataFrame:
     """Publish a minimal plan, stop the next run after its first table, and start that run again from scratch.
 

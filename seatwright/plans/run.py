@@ -55,8 +55,8 @@ def run_plan(
 
     ``overrides`` replaces stored settings for this run. ``funding_percent`` replaces the budget by the
     cost of the continuing students plus that share of what full funding would add. ``keep_rosters`` also
-    publishes both rosters, so that they outlive the session. Bad schemas, settings or ids raise
-    :class:`~seatwright.errors.InvalidInput` before anything is published.
+    publishes both rosters, so that they outlive the session; later runs into that location then replace them
+    unasked. Bad schemas, settings or ids raise :class:`~seatwright.errors.InvalidInput` before anything is published.
     """
     network = open_checked(spark, source, overrides)
     budget = None if funding_percent is None else network.funding.budget_at(funding_percent)
@@ -78,24 +78,26 @@ def open_checked(spark: SparkSession, source: str | Tables, overrides: Mapping[s
 
 
 def publish_plan(plan: Plan, store: ReleaseStore, keep_rosters: bool = False) -> Outcome:
-    """Replace the results in ``store``, and the session's views, with those of a feasible plan.
+    """Replace the results in ``store``, any rosters beside them, and the session's views, all from one feasible plan.
 
-    An infeasible plan leaves them as they are, and stores its per-cell diagnosis under ``infeasible``. Rosters
-    that are to be kept are published either way.
+    An infeasible plan leaves earlier results with the rosters that they were drawn from. It stores its per-cell
+    diagnosis under ``infeasible``, and its rosters, if they are kept, there or else in a location without results.
     """
-    network = plan.network
+    network, held = plan.network, store.tables()
     network.prepare()
-    rosters = dict(zip(ROSTER_VIEWS, (network.enrolled_roster, network.applicant_roster))) if keep_rosters else {}
+    results = _plan_tables(plan)
+    rosters = _roster_tables(network) if keep_rosters or held.intersection(ROSTER_VIEWS) else {}
     if not plan.feasible:
-        if rosters:
-            _offer_views(store.publish(rosters), *rosters)
+        if rosters and held.isdisjoint(results):
+            _offer_views(store.publish(rosters))
+            rosters = {}
         diagnoses = ReleaseStore(network.spark, f"{store.location}/infeasible")
-        diagnosis = diagnoses.publish({"feasibility": plan.feasibility()})
+        diagnosis = diagnoses.publish({"feasibility": plan.feasibility(), **rosters})
         log.warning("no plan published: %s; see %s", "; ".join(plan.obstacles), diagnosis.path)
         return Outcome(plan)
 
-    release = store.publish({**_plan_tables(plan), **rosters})
-    _offer_views(release, "indicadores", *rosters)
+    release = store.publish(results | rosters)
+    _offer_views(release)
     if not rosters:
         network.publish_roster_views()
     outcome = Outcome(plan, release)
@@ -106,14 +108,20 @@ def publish_plan(plan: Plan, store: ReleaseStore, keep_rosters: bool = False) ->
 def publish_table(plan: Plan, table: str, store: ReleaseStore) -> DataFrame:
     """Replace one of a plan's tables and return its rows. An infeasible plan has none, and replaces nothing.
 
-    Class ids mean something only within one plan, so any other plan table that ``store`` holds is replaced too.
+    Class ids mean something only within one plan, and seats only beside the rosters that they were drawn from. So
+    every other plan table and roster that ``store`` holds is replaced too.
     """
-    tables = _plan_tables(plan)
+    tables = _plan_tables(plan) | _roster_tables(plan.network)
     if not plan.feasible:
         return tables[table]()
-    current = store.current()
-    wanted = {table, *(current.tables() if current else [])}
-    return store.publish({name: rows for name, rows in tables.items() if name in wanted}).read(table)
+    wanted = {table, *store.tables()}
+    release = store.publish({name: rows for name, rows in tables.items() if name in wanted})
+    _offer_views(release)
+    return release.read(table)
+
+
+def _roster_tables(network: Network) -> dict[str, Rows]:
+    return dict(zip(ROSTER_VIEWS, (network.enrolled_roster, network.applicant_roster)))
 
 
 def _plan_tables(plan: Plan) -> dict[str, Rows]:
@@ -128,6 +136,6 @@ def _plan_tables(plan: Plan) -> dict[str, Rows]:
     }
 
 
-def _offer_views(release: Release, *tables: str) -> None:
-    for table in tables:
+def _offer_views(release: Release) -> None:
+    for table in {*ROSTER_VIEWS, *RESULT_TABLES, "indicadores"}.intersection(release.tables()):
         release.read(table).createOrReplaceTempView(table)

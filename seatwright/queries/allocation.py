@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwright.functions.scoring import SCORE_TYPE
 from seatwright.operators import rosters, seating
 from seatwright.operators.frames import stack, summary_frame
-from seatwright.plans import drills, rollover
-from seatwright.plans.network import ROSTER_VIEWS, Network
+from seatwright.plans import drills, replanning, rollover
+from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.run import RESULT_TABLES, open_checked, publish_table, run_plan
 from seatwright.queries.budget import TIGHT_PERCENT
@@ -23,7 +23,7 @@ def _allocation(spark: SparkSession, data_dir: str, output: str | None, **overri
 
 
 def _replace_table(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
-    return publish_table(Plan(Network.open(spark, data_dir)), table, output_store(spark, output, "plan"))
+    return publish_table(Plan(open_checked(spark, data_dir)), table, output_store(spark, output, "plan"))
 
 
 def allocation_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,12 +124,20 @@ def lasting_roster_views(spark: SparkSession, data_dir: str, output: str | None
     later = spark.newSession()
     release = ReleaseStore(later, location).current()
     release.expose()
-    listings = []
-    for view, seats in zip(ROSTER_VIEWS, RESULT_TABLES):
-        seated = f"EXISTS (SELECT 1 FROM {seats} WHERE id = {view}.id)" if seats in release.tables() else "false"
-        columns = f"'{view}' AS view_name, cod, id, cpf, escola_id, serie_id, {seated} AS seated"
-        listings.append(f"SELECT {columns} FROM {view}")
-    return later.sql(" UNION ALL ".join(listings))
+    return replanning.standings(later.table, release.tables())
+
+
+def budget_cut_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the plan, plan again with half the money for applicants, and list whose seat status that changes."""
+    location = empty_location(spark, output, "plan")
+    with scratch_scope(spark):
+        run_plan(spark, data_dir, location, keep_rosters=True)
+    return replanning.replan(spark, data_dir, location, funding_percent=TIGHT_PERCENT)
+
+
+def roster_rerun_agreement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rehearse every kind of rerun over lasting rosters, and count after each how well rosters and seats agree."""
+    return drills.rehearse_roster_replacement(spark, data_dir, empty_location(spark, output, "rosters"))
 
 
 def year_rollover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -46,6 +46,11 @@ PUBLISHED_VIEWS = f"""
     SELECT 1 AS run, * FROM ({statement("roster_view_counts", otimiza_dentro_do_ano=1)})
     UNION ALL SELECT 2, * FROM ({statement("roster_view_counts")})"""
 
+# Holds if both modes are feasible. The third run fails, and so leaves the second in force.
+ROSTER_RERUN_AGREEMENT = f"""
+    SELECT unnest([1, 4]) AS run, * FROM ({statement("roster_agreement")})
+    UNION ALL SELECT unnest([2, 3]), * FROM ({statement("roster_agreement", otimiza_dentro_do_ano=1)})"""
+
 CLASS_SIZE_SWEEP = " UNION ALL ".join(
     f"SELECT * FROM ({statement('unconstrained_totals', qtd_max_alunos=size)})" for size in (12, 16, 20, 24)
 )

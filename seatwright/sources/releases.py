@@ -10,11 +10,14 @@ that it leaves as they are, and adds a marker file last::
 
 Readers take the highest marked folder. A run that stops half-way is therefore invisible and needs no clean-up, and
 nothing is renamed or deleted, which suits object stores. Only one job at a time may publish to a location.
+
+``<location>/_DATABASES/`` names the catalog databases whose views follow the location from release to release.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -25,13 +28,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seatwright.errors import InvalidInput
 from seatwright.session import concurrently
 from seatwright.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 Rows = DataFrame | Callable[[], DataFrame]
 
 _MARKER = "_PUBLISHED"
 _CARRIED = "_CARRIED"
+_DATABASES = "_DATABASES"
 _RELEASE_NAME = re.compile(r"(\d{10})-[0-9a-f]{8}")
 
 
@@ -88,13 +95,31 @@ class ReleaseStore:
     def current(self) -> Release | None:
         return next(self.history(), None)
 
+    def tables(self) -> set[str]:
+        """The names of the current tables."""
+        current = self.current()
+        return set(current.holders) if current else set()
+
     def publish(self, tables: Mapping[str, Rows]) -> Release:
         """Replace these ``tables``, empty ones included, all at once. The location's other tables stay current."""
         previous = self.current()
-        if previous is None:
-            return self.append(tables, 1)
-        carried = {table: holder for table, holder in previous.holders.items() if table not in tables}
-        return self.append(tables, previous.number + 1, carried)
+        held, number = (previous.holders, previous.number) if previous else ({}, 0)
+        release = self.append(tables, number + 1, {table: held[table] for table in held if table not in tables})
+        for database in Folder(self.spark, f"{self.location}/{_DATABASES}").names():
+            if self.spark.catalog.databaseExists(database):
+                release.expose(database)
+            else:
+                log.warning("this catalog has no database %s, so its views still show an earlier release", database)
+        return release
+
+    def follow_in(self, database: str) -> None:
+        """Keep a lasting view of each table in the catalog's ``database``, now and after every later release."""
+        if not self.spark.catalog.databaseExists(database):
+            raise InvalidInput(f"the catalog has no database {database}")
+        if not self._folder.contains(f"{_DATABASES}/{database}"):
+            self._folder.create(f"{_DATABASES}/{database}")
+        if current := self.current():
+            current.expose(database)
 
     def append(self, tables: Mapping[str, Rows], number: int, carried: Mapping[str, str] | None = None) -> Release:
         """Add a release of just these ``tables`` and those ``carried`` over from the named folders.
