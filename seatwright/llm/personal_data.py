@@ -1,46 +1,71 @@
-"""Finding personal data in text with built-in Spark functions: identifiers by their form, names by their context."""
+"""Cutting a text at whatever may be personal data, with built-in Spark functions.
+
+One fixed pattern matches identifiers by their form or label, names in scripts without case by their
+neighbours, and every capitalised word. Which of those words are names is for :mod:`seatwright.llm.names` to say.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Mapping
+from itertools import chain, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names. Each group is of one script and one gender, so its names can stand in for each other.
-GIVEN_NAMES = [
-    "Alice Barbara Beatriz Camila Claudia Elizabeth Emily Emma Fatima Gabriela Isabel Jennifer Jessica Julia "
-    "Laura Linda Lucia Margaret Maria Mary Olivia Patricia Sarah Sofia Sophie Susan Ursula".split(),
-    "Ahmed Antonio Carlos Charles Daniel David Francisco George Jacques James João John José Joseph Juan "
-    "Klaus Lucas Michael Miguel Paul Pedro Peter Pierre Richard Robert Thomas William".split(),
-    "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    "Αγγελική Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
-    "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
-]
+from seatwright.llm import name_lists as lists
+
+
+def one_of(words: Iterable[str] | Mapping[int, Iterable[str]]) -> str:
+    """A pattern for any of the words. They are grouped by first letter, so that few are tried at any place."""
+    words = sorted(chain(*words.values()) if isinstance(words, Mapping) else words, reverse=True)
+    groups = (
+        f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
+        for first, group in groupby(words, lambda word: word[0])
+    )
+    return f"(?:{'|'.join(groups) or '(?!)'})"
 
-# Forms of address that announce a name.
-_TITLES = "Mr Mrs Ms Mx Miss Dr Dra Prof Sr Sra Srta Mme Mlle Herr Frau Господин Госпожа".split()
 
-_START = r"(?<![\p{L}\p{M}\p{N}])"
-_END = r"(?![\p{L}\p{M}\p{N}])"
-_NAME_WORD = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{M}}?\p{{Ll}}[\p{{L}}\p{{M}}]{{0,40}}+{_END}"
+# Prose in these scripts touches what it quotes, so their letters end a word as a space does.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_IN_WORD = rf"[0-9A-Za-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]"
+START, END = f"(?<![a-z])(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
-_SECRET_LABEL = r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|key)["']? ?[=:] ?["']?)"""
+_MAILBOX = rf"(?<![0-9A-Za-z][._%+-]){_IN_WORD}[._%+\-{_IN_WORD}]*+|(?=\p{{Lo}})(?<![{_UNSPACED}])[{_UNSPACED}]++"
+_DOMAIN = rf"(?:[-{_IN_WORD}]++\.(?={_IN_WORD}))++(?!\d){_IN_WORD}{{2,}}+|[{_UNSPACED}]++\.(?:[a-z]++|\p{{Lo}}{{2}})"
+
+# How issuers start their keys. A surrogate keeps this part.
+KEY_PREFIX = r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abp]-|[rs]k_(?:live|test)_|sk-|hf_|AIza|eyJ"
 
 # The form of each kind of identifier; the first that fits decides.
 FORMS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,255}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": f"(?:{_MAILBOX})@(?:{_DOMAIN})",
+    "access_key": rf"(?<![_-])(?:{KEY_PREFIX})(?=[\w-]{{16}})(?=[a-z_-]*+[A-Z\d])[\w-]++(?:\.[\w-]{{8,}}+)*+",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,5}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})|\+\d(?:[ .-]?\d){7,14}",
-    "access_key": r"AKIA[0-9A-Z]{16}",
+    "phone": (
+        r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,5}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+    ),
 }
-_SECRET = rf"{_SECRET_LABEL}(?=[A-Za-z_+/-]{{0,255}}+\d)[\w+/-]{{8,}}+"
-_IDENTIFIER = f"{_START}(?:{'|'.join([*FORMS.values(), _SECRET])}){_END}"
+
+# Values that only the label before them gives away, as (kind, label, value). Unquoted after a colon, a plain word
+# such as "required" is prose; any other password runs to the next space or quote, whatever symbols it holds.
+_PASSWORD = """(?i:password|passphrase|passwort|passwd|pwd|senha|contraseña)["']? ?"""
+_UNQUOTED = r"""(?!["'])\S*[^\s"',;.)]"""
+_TOKEN = r"""(?=[^\s"']{8})(?=[^\s"'\d=:]*+\d)[^\s"']*[^\s"',;.)]"""
+LABELLED = [
+    ("secret", f'{_PASSWORD}[=:] ?"', r'[^"\n]++'),
+    ("secret", f"{_PASSWORD}[=:] ?'", r"[^'\n]++"),
+    ("secret", f"{_PASSWORD}= ?", f"(?!=){_UNQUOTED}"),
+    ("secret", f"{_PASSWORD}(?::|is ) ?", rf"(?!\p{{L}}\p{{Ll}}*+\p{{P}}?(?!\S)){_UNQUOTED}"),
+    ("secret", """(?i:(?:secret|token|key)["']? ?[=:] ?["']?|bearer )""", _TOKEN),
+    ("national_id", r"(?i:cpf|ssn|dni|nif|passport)[ :#=] ?", r"\d{8,}+"),
+    ("phone", r"(?i:phone|tel|telefone|teléfono|mobile|celular|fax)[ .:=] ?", r"\d(?:[ .-]?\d){6,}+"),
+]
 
 # Kinds in which only the digits matter, however they are grouped.
 NUMBERS = ["card", "national_id", "phone"]
@@ -48,36 +73,70 @@ NUMBERS = ["card", "national_id", "phone"]
 # The last digits of a phone number, which are the same with and without a country code or trunk prefix.
 _LINE_DIGITS = 10
 
-
-def name_words(text: Column, given_names: Sequence[Sequence[str]]) -> Column:
-    """The words of all names in the text: up to three capitalised words after a title or from a given name on."""
-    given = "|".join(rf"\Q{name}\E" for group in given_names for name in group) or "(?!)"
-    announced = rf"(?:{'|'.join(_TITLES)})\.? |(?=(?:{given}) {_NAME_WORD})"
-    pattern = rf"(?=\p{{Lu}}){_START}(?:{announced})({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}})"
-    names = F.regexp_extract_all(text, F.lit(pattern), 1)
-    return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
-
-
-def mention_pattern(names: Column) -> Column:
-    """Matches every identifier, and each of a text's ``names`` wherever it occurs, also alone or in capitals."""
-    words = F.array_join(names, "|")
-    # Only a capital can start a name, so other words need not be tried against the whole list.
-    opening = rf"{_IDENTIFIER}|(?=\p{{Lu}}){_START}(?:"
-    with_names = F.concat(F.lit(opening), words, F.lit("|"), F.upper(words), F.lit(f"){_END}"))
-    return F.when(F.size(names) > 0, with_names).otherwise(F.lit(_IDENTIFIER))
-
-
-def mentions(text: Column, names: Column) -> Column:
-    """All matches of :func:`mention_pattern` in order; null for a text that a quick look shows to have none."""
-    promising = (F.size(names) > 0) | text.rlike("[0-9@:]") | text.contains("AKIA")
-    return F.when(promising, F.regexp_extract_all(text, mention_pattern(names), 0))
-
-
-def kind_of(mention: Column) -> Column:
-    kind = F.when(~mention.rlike("[0-9@:]|^AKIA.{16}$"), "name")
-    for name, form in FORMS.items():
-        kind = kind.when(mention.rlike(f"^(?:{form})$"), name)
-    return kind.otherwise("secret")
+_CASELESS_WORD = rf"\p{{Lo}}[\p{{Lo}}\p{{M}}]*+{END}"
+_CHINESE = rf"[{lists.CHINESE_SURNAMES}]\p{{IsHan}}"
+_ADDRESSED = f"(?= ?{one_of(lists.TRAILING_TITLES)})"
+_INITIALS = r"(?=.\.)(?<!\b\p{Lu}\. ?)(?:\p{Lu}\. ?(?=\p{Lu}\.))*+\p{Lu}\.(?= ?\p{Lu})"
+_TITLE = f"(?iu:{one_of(lists.TITLES)}){END}"
+_CAPITALISED = rf"(?!{_TITLE})(?:{_INITIALS}|(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Lu}}\p{{Ll}}\p{{M}}]++{END})"
+
+# What may part two words of one name.
+JOINER = rf"(?:[ \xa0]{one_of(lists.PARTICLES + lists.CASELESS_PARTICLES)}(?=[ \xa0-])){{0,3}}(?: [dl]['’]|[ \xa0-])?"
+
+# Quick looks that spare the long alternatives. Most places are inside a word, or start a plain one in running prose.
+_MAY_START = (
+    r"(?<![a-zß-ÿ])(?!(?<=[^=] )[a-zß-ÿ]++[,.]?\s)"
+    rf"(?!(?=[^\x00-\xff])(?:(?<=\p{{Ll}})|(?<=\p{{IsHan}})[\p{{IsHan}}&&[^{lists.CHINESE_SURNAMES}]]))"
+)
+_MAY_BE_LABELLED = r"""(?:(?=\d)|(?<=[=:"']|[=:sSrR] ))"""
+
+
+class Scanner:
+    """The patterns for one list of given names."""
+
+    def __init__(self, given_names: Mapping[int, Iterable[str]]):
+        listed = list(chain(*given_names.values()))
+        labelled = "|".join(f"(?<={label}){value}" for _, label, value in LABELLED)
+        certain = f"{_MAY_BE_LABELLED}(?:{labelled})|{START}(?:{'|'.join(FORMS.values())}){END}|{_caseless_name(listed)}"
+        given = f"(?iu:{one_of(name for name in listed if name != name.lower())}){END}"
+        capital = rf"(?=\p{{Lu}}){START}"
+        introduced = rf"(?<=[^.] )(?<=(?i:{one_of(lists.INTRODUCTIONS)}) )"
+        telling = rf"{_TITLE}|{given}|{_CAPITALISED}{JOINER}\p{{Lu}}|{introduced}"
+        self.mention = f"{_MAY_START}(?:{certain}|{capital}{_CAPITALISED})"
+        self.promising = f"{_MAY_START}(?:{certain}|{capital}(?:{telling}))"
+
+    def mentions(self, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(self.mention), 0)
+
+    def gaps(self, text: Column) -> Column:
+        """What stands before each mention, and after the last."""
+        return F.split(text, self.mention, -1)
+
+
+def _caseless_name(listed: list[str]) -> str:
+    """Without capitals, a name is a listed one, what follows that or a title, or a surname in a telling place."""
+    given, title = one_of(name for name in listed if name == name.lower()), one_of(lists.CASELESS_TITLES)
+    particle = one_of(lists.CASELESS_PARTICLES)
+    herald = rf"{given}|{title}|{particle}|{title} [\p{{Lo}}\p{{M}}]{{2,16}}"
+    announced = f"(?<= )(?<={START}(?:{herald}) )(?!{particle} )"
+    forms = [
+        rf"{_CHINESE}{{0,2}}?{_ADDRESSED}",
+        rf"(?<!\p{{IsHan}})(?:{_CHINESE}{{2}}(?!\p{{IsHan}})|\p{{IsHan}}{{2,5}}?(?=さん|様))",
+        rf"(?<={one_of(lists.CHINESE_INTRODUCTIONS)}){_CHINESE}{{1,2}}",
+        rf"(?<!\p{{IsHangul}})[{lists.KOREAN_SURNAMES}]\p{{IsHangul}}{{2}}{_ADDRESSED}",
+        f"{START}(?:{given}{END}|{announced}{_CASELESS_WORD})",
+    ]
+    return rf"(?=\p{{Lo}})(?:{'|'.join(forms)})"
+
+
+def kind_of(mention: Column, before: Column) -> Column:
+    """The kind of identifier that a mention is, given the text ``before`` it; ``name`` for any word."""
+    kinds = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMS.items()]
+    for kind, label, value in LABELLED:
+        kinds.append(F.when(before.rlike(rf"{label}\z") & mention.rlike(f"^(?:{value})$"), kind))
+    is_plain = mention.rlike(r"^\p{Lu}\p{Ll}*+$") & ~F.right(before, F.lit(2)).rlike("[=\"']")
+    rest = F.when(mention.rlike(r"^[\p{Lu}\p{Lo}][\p{L}\p{M}'’. ]*+$"), "name").otherwise("secret")
+    return F.when(is_plain, "name").otherwise(F.coalesce(*kinds, rest))
 
 
 def entity_of(mention: Column, kind: Column) -> Column:

@@ -1,120 +1,73 @@
 """Replacing personal data by invented values of the same kind. Only built-in Spark functions are used.
 
 A surrogate is drawn from a keyed hash of its entity, so all mentions of an entity agree throughout the corpus, and
-nobody without the secret can test a guess. It keeps the length, punctuation, case and script of each mention, a
-name's gender, an address's top-level domain, a number's dialling prefix and first digit, and a card's Luhn result.
+nobody without the secret can test a guess. An identifier keeps its length, punctuation, case and script, an address
+its top-level domain, a key its issuer's prefix, a number its dialling prefix and first digit, and a card its Luhn
+result. Each word of a name is an entity with a script, a role and a gender, which all its mentions vote on.
 A draw that equals any real entity of its kind, or another's surrogate, is drawn again, so entities stay distinct.
 """
 
 from __future__ import annotations
 
 import hmac
-import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.llm import personal_data
+from seatwright.llm import inventing, names, personal_data
 from seatwright.llm.frames import boxed, row_key, stored_step
-from seatwright.operators.frames import aggregate, stack
+from seatwright.llm.name_lists import GIVEN_NAMES
+from seatwright.llm.personal_data import Scanner
+from seatwright.operators.frames import aggregate, extend, stack
+from seatwright.operators.joins import lookup
 from seatwright.sources.scratch import materialize
 
-# After so many draws a format counts as used up, and surrogates grow longer than what they replace.
-_DRAWS_IN_FORMAT = 6
 _MAX_DRAWS = 40
-
-
-def _letters(first: str, count: int) -> str:
-    return "".join(chr(ord(first) + step) for step in range(count))
-
-
-# What may stand in for a character of each class; the first class that fits decides.
-_ALPHABETS = {
-    r"\p{N}": string.digits,
-    r"[aeiou]": "aeiou",
-    r"[a-z]": "bcdfghjklmnpqrstvwxyz",
-    r"\p{IsCyrillic}": _letters("а", 32),
-    r"\p{IsGreek}": _letters("α", 17) + _letters("σ", 7),
-    r"\p{IsArabic}": _letters("ا", 20),
-    r"\p{IsHebrew}": _letters("א", 27),
-    r"\p{IsDevanagari}": _letters("क", 20),
-    r"\p{IsHiragana}": _letters("あ", 80),
-    r"\p{IsKatakana}": _letters("ア", 80),
-    r"\p{IsHangul}": _letters("가", 200),
-    r"\p{IsHan}": _letters("一", 200),
-    r"\p{L}": "áâäçéèêíñóöúü",
-}
-
-# Consonants and vowels of invented names, and the ending that keeps the gender of a name of each pattern.
-_NAME_STYLES = {
-    r"\p{IsCyrillic}[ая]$": ("бвгдзклмнпрст", "аеиоу", "нова"),
-    r"\p{IsCyrillic}": ("бвгдзклмнпрст", "аеиоу", "нов"),
-    r"\p{IsGreek}[ςσ]$": ("βγδκλμνπρτ", "αειο", "δης"),
-    r"\p{IsGreek}": ("βγδκλμνπρτ", "αειο", "δου"),
-    r"a$": ("bdfgklmnprstv", "aeiou", "na"),
-    r"o$": ("bdfgklmnprstv", "aeiou", "no"),
-    r"": ("bdfgklmnprstv", "aeiou", "n"),
-}
+_CONTEXT_CHARS = 24
 
 
 def replace_personal_data(
-    docs: DataFrame, secret: str, given_names: Sequence[Sequence[str]] = personal_data.GIVEN_NAMES
+    docs: DataFrame, secret: str, given_names: Mapping[int, Sequence[str]] = GIVEN_NAMES
 ) -> DataFrame:
     """Replace the names, addresses, numbers and credentials in each whole ``text`` by surrogates.
 
     Every row is returned with all its columns, the new ``text``, and ``n_replaced`` in place of any column of that
     name. All else in a text stays exactly as it was; null and empty texts are unchanged. Null and repeated ids and
     repeated rows are treated like any other. When two entities draw the same surrogate, the one that sorts first
-    keeps it. No rows give none.
+    keeps it. No rows give none. A very long text takes time in proportion to its length, however many names it has,
+    and some ten times its size in one task's memory.
 
-    A name in ``given_names`` gets another of its group by a keyed rotation, which needs no collision check. The
+    ``given_names`` lists, by gender, names that need no context to be found; they also serve as surrogates. The
     tables that pair entities with surrogates are removed from the shared folder before this returns. Keys derived
     from the secret appear in Spark's query plans, so guard its event logs like the secret itself.
     """
-    changes = _replacements(docs.select(row_key().alias("key"), F.col("text").cast("string")), secret, given_names)
+    texts = docs.select(row_key().alias("key"), F.col("text").cast("string"))
+    joined = boxed(docs).join(_replacements(texts, secret, given_names).hint("shuffle_hash"), "key", "left")
     text = F.col("doc.text").cast("string")
-    gaps = F.split(text, personal_data.mention_pattern(personal_data.name_words(text, given_names)), -1)
-    rewritten = F.array_join(F.zip_with(gaps, "surrogates", lambda gap, new: F.concat_ws("", gap, new)), "")
-    # The replacements grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
-    joined = boxed(docs).join(changes.hint("shuffle_hash"), "key", "left")
-    new_text = F.when(F.col("surrogates").isNull(), text).otherwise(rewritten)
+    pieces = F.zip_with(Scanner(given_names).gaps(text), "written", lambda gap, new: F.concat_ws("", gap, new))
+    new_text = F.when(F.col("written").isNull(), text).otherwise(F.array_join(pieces, ""))
     kept = [name for name in docs.columns if name.lower() != "n_replaced"]
     return joined.select(
-        *((new_text if name == "text" else joined["doc"][name]).alias(name) for name in kept),
-        F.coalesce(F.array_size("surrogates"), F.lit(0)).cast("long").alias("n_replaced"),
+        *((new_text if name == "text" else F.col("doc")[name]).alias(name) for name in kept),
+        F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"),
     )
 
 
-@stored_step
-def _replacements(texts: DataFrame, secret: str, given_names: Sequence[Sequence[str]]) -> DataFrame:
-    """For each text with personal data, the surrogates of its mentions in order."""
-    text, mention = F.col("text"), F.col("mention")
-    named = texts.withColumn("names", personal_data.name_words(text, given_names))
-    found = named.select("key", F.posexplode(personal_data.mentions(text, F.col("names"))).alias("place", "mention"))
-    found = found.withColumn("kind", personal_data.kind_of(mention))
-    found = materialize(found.withColumn("entity", personal_data.entity_of(mention, F.col("kind"))), "mentions")
-
-    chosen = assign_surrogates(found.select("kind", "entity").distinct(), secret, given_names)
-    surrogate = F.concat(personal_data.dialling_prefix(mention, F.col("kind")), "surrogate")
-    written = found.join(chosen, ["kind", "entity"]).withColumn("surrogate", surrogate)
-    written = written.withColumn("written", _written_like(mention, F.col("surrogate")))
-    return aggregate(written, ["key"], surrogates="array_sort(collect_set(struct(place, written))).written")
-
+def assign_surrogates(entities: DataFrame, secret: str, given_names: Mapping[int, Sequence[str]]) -> DataFrame:
+    """Give each distinct (``kind``, ``entity``) a ``surrogate`` that no other entity of its kind has or is.
 
-def assign_surrogates(entities: DataFrame, secret: str, given_names: Sequence[Sequence[str]]) -> DataFrame:
-    """Give each distinct (``kind``, ``entity``) a ``surrogate`` that no other entity of its kind has."""
-    rotated = F.try_element_at(_rotation(given_names, secret), "entity")
-    entities = materialize(entities.withColumn("surrogate", F.when(F.col("kind") == "name", rotated)), "entities")
-    settled = [entities.where("surrogate IS NOT NULL")]
-    waiting = entities.where("surrogate IS NULL")
+    It is of the entity's ``script`` and, for a name, of its ``gender`` and a ``given`` name or a surname like it.
+    """
+    styles = F.broadcast(inventing.styles(entities.sparkSession, given_names))
+    taken, settled, waiting = entities.selectExpr("kind", "entity AS surrogate"), [], entities
     for draw in range(_MAX_DRAWS):
-        seed = F.sha2(F.concat_ws("\0", F.lit(_keyed(secret, f"draw {draw}")), "kind", "entity"), 256)
-        drawn = waiting.withColumn("seed", seed).select("kind", "entity", _invent(draw).alias("surrogate"))
-        taken = stack(entities.selectExpr("kind", "entity AS surrogate"), *settled).select("kind", "surrogate")
-        claims = aggregate(
-            stack(drawn, taken), ["kind", "surrogate"], winner="min(entity)", free="every(entity IS NOT NULL)"
-        )
+        key = hmac.new(secret.encode(), f"draw {draw}".encode(), "sha256").hexdigest()
+        seeded = waiting.withColumn("seed", F.sha2(F.concat_ws("\0", F.lit(key), "kind", "entity"), 256))
+        drawn = seeded.join(styles, ["script", "given", "gender"])
+        drawn = drawn.select("kind", "entity", inventing.invent(draw).alias("surrogate"))
+        claims = stack(drawn, taken, *(won.drop("entity") for won in settled))
+        claims = aggregate(claims, ["kind", "surrogate"], winner="min(entity)", free="every(entity IS NOT NULL)")
         settled.append(materialize(claims.where("free").selectExpr("kind", "winner AS entity", "surrogate"), "won"))
         waiting = materialize(waiting.join(settled[-1], ["kind", "entity"], "left_anti"), "waiting")
         if waiting.isEmpty():
@@ -122,112 +75,50 @@ def assign_surrogates(entities: DataFrame, secret: str, given_names: Sequence[Se
     raise RuntimeError(f"no free surrogate is left for an entity of kind {waiting.first()['kind']}")
 
 
-def _keyed(secret: str, message: str) -> str:
-    return hmac.new(secret.encode(), message.encode(), "sha256").hexdigest()
-
-
-def _rotation(given_names: Sequence[Sequence[str]], secret: str) -> Column:
-    """Maps each given name to the next of its group, in an order that only the secret reveals."""
-    successors = {}
-    for group in given_names:
-        cycle = sorted({name.lower() for name in group} - set(successors), key=lambda name: _keyed(secret, name))
-        if len(cycle) > 1:
-            successors.update(zip(cycle, cycle[1:] + cycle[:1]))
-    return F.str_to_map(F.lit(",".join(map(":".join, successors.items()))))
-
-
-def _invent(draw: int) -> Column:
-    """A value like ``entity``, determined by ``seed``."""
-    kind, entity = F.col("kind"), F.col("entity")
-    growth = max(draw + 1 - _DRAWS_IN_FORMAT, 0)
-    padding = F.lit("0" * growth)
-    template = F.concat(entity, padding)
-    top_level = F.substring_index(entity, ".", -1)
-    mailbox = F.concat(padding, F.left(entity, F.length(entity) - F.length(top_level)))
-    return (
-        F.when(kind == "name", _invent_name(entity, 2 + draw // 2))
-        .when(kind == "email", F.concat(_redraw(mailbox), top_level))
-        .when(kind == "ipv4", _invent_ipv4(entity, keeps_widths=not growth))
-        .when(kind == "card", _with_check_digit(_redraw(F.left(template, F.length(template) - 1), 1), entity))
-        .when(kind == "phone", _redraw(template, 1))
-        .when(kind == "access_key", _redraw(template, len("AKIA")))
-        .otherwise(_redraw(template))
-    )
-
-
-def _number(place: Column, below: Column | int) -> Column:
-    return F.pmod(F.xxhash64("seed", place), F.lit(below)).cast("int")
-
-
-def _pick(alphabet: Column, place: Column) -> Column:
-    return F.substring(alphabet, _number(place, F.length(alphabet)) + 1, 1)
-
-
-def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
-
-
-def _redraw(template: Column, kept: int = 0) -> Column:
-    """Replace every letter and digit after the first ``kept`` by one of its class. Hexadecimal stays hexadecimal."""
-    is_hexadecimal = F.left(template, F.lit(64)).rlike("^[0-9a-f:-]+$")
-
-    def replace(character: Column, place: Column) -> Column:
-        alphabet = F.when(place < kept, character).when(character.between("a", "f") & is_hexadecimal, "abcdef")
-        for pattern, letters in _ALPHABETS.items():
-            alphabet = alphabet.when(character.rlike(pattern), letters)
-        return _pick(alphabet.otherwise(character), place)
-
-    return F.array_join(F.transform(_characters(template), replace), "")
-
-
-def _invent_name(name: Column, syllables: int) -> Column:
-    style = F.coalesce(*(F.when(name.rlike(pattern), F.lit(list(parts))) for pattern, parts in _NAME_STYLES.items()))
-    letters = F.transform(F.sequence(F.lit(0), F.lit(2 * syllables - 1)), lambda place: _pick(style[place % 2], place))
-    return F.concat(F.array_join(letters, ""), style[2])
-
-
-def _invent_ipv4(address: Column, keeps_widths: bool) -> Column:
-    def replace(octet: Column, place: Column) -> Column:
-        if not keeps_widths:
-            return _number(place, 256)
-        width = F.length(octet) - 1
-        return F.lit([1, 10, 100])[width] + _number(place, F.lit([9, 90, 155])[width])
-
-    return F.array_join(F.transform(F.split(address, "[.]"), replace).cast("array<string>"), ".")
-
-
-def _with_check_digit(body: Column, original: Column) -> Column:
-    """End a card number so that it passes the Luhn check exactly if the original does."""
-    digit = F.pmod(_luhn_sum(original) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    return F.concat(body, digit.cast("string"))
-
-
-def _luhn_sum(digits: Column) -> Column:
-    def value(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
-
-    return F.aggregate(F.transform(_characters(F.reverse(digits)), value), F.lit(0), lambda total, one: total + one)
-
-
-def _written_like(mention: Column, surrogate: Column) -> Column:
-    """The surrogate with the grouping and the case of this mention."""
+@stored_step
+def _replacements(texts: DataFrame, secret: str, given_names: Mapping[int, Sequence[str]]) -> DataFrame:
+    """For each text with personal data, what is ``written`` in place of each of its mentions, in order."""
+    mentions = materialize(names.find_names(_mentions(texts, Scanner(given_names)), texts, given_names), "judged")
+    private = mentions.where("private")
+    chosen = assign_surrogates(_entities(private), secret, given_names)
+    mention = F.col("mention")
+    surrogate = F.concat(personal_data.dialling_prefix(mention, F.col("kind")), "surrogate")
+    replaced = lookup(private, chosen, ["kind", "entity"], "inner", "key, place").withColumn("surrogate", surrogate)
+    replaced = replaced.withColumn("mention", inventing.written_like(mention, F.col("surrogate")))
+    return aggregate(
+        stack(replaced, mentions.where("NOT private")),
+        ["key"],
+        written="sort_array(collect_list(struct(place, mention))).mention",
+        n_replaced="count_if(private)",
+    ).where("n_replaced > 0")
 
-    def digits_in(text: Column) -> Column:
-        return F.regexp_count(text, F.lit(r"\d"))
 
-    def next_digit(character: Column, place: Column) -> Column:
-        digit = F.substring(surrogate, digits_in(F.left(mention, place + 1)), 1)
-        return F.when(character.rlike(r"\d"), digit).otherwise(character)
+@stored_step
+def _mentions(texts: DataFrame, scanner: Scanner) -> DataFrame:
+    """Each mention with its context, for the distinct texts in which one quick search finds anything promising."""
+    text, mention, surroundings = F.col("text"), F.col("mention"), ["before", "gap", "after"]
+    parts = F.struct(scanner.mentions(text).alias("mentions"), scanner.gaps(text).alias("gaps"))
+    # Unlike a filter, the generator stays where the texts are spread out, and cuts each of them only once.
+    cut = texts.select("key", F.inline(F.when(text.rlike(scanner.promising), F.array(parts))))
+    cut = extend(cut, earlier="array_prepend(mentions, '')", later="slice(gaps, 2, size(gaps))")
+    found = cut.selectExpr("key", "posexplode(arrays_zip(mentions, earlier, gaps, later)) AS (place, side)")
+    found = found.where("side.mentions IS NOT NULL").selectExpr(
+        "key",
+        "place",
+        "side.mentions AS mention",
+        f"right(side.earlier || side.gaps, {_CONTEXT_CHARS}) AS before",
+        f"left(side.gaps, {_CONTEXT_CHARS}) AS gap",
+        f"left(side.later, {_CONTEXT_CHARS}) AS after",
+    )
+    found = found.withColumn("kind", personal_data.kind_of(mention, F.col("before")))
+    found = found.withColumn("entity", personal_data.entity_of(mention, F.col("kind")))
+    return found.withColumns(names.context(*map(F.col, surroundings))).drop(*surroundings).distinct()
 
-    def same_case(new: Column, old: Column) -> Column:
-        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    grouped = F.array_join(F.transform(_characters(mention), next_digit), "")
-    cased = F.array_join(F.zip_with(_characters(surrogate), _characters(mention), same_case), "")
-    kind = F.col("kind")
-    return (
-        F.when(kind.isin(personal_data.NUMBERS), F.concat(grouped, F.substr(surrogate, digits_in(mention) + 1)))
-        .when(kind != "name", cased)
-        .when(mention == F.upper(mention), F.upper(surrogate))
-        .otherwise(F.initcap(surrogate))
-    )
+@stored_step
+def _entities(private: DataFrame) -> DataFrame:
+    """A word is a given name if it ever is one. Its mentions vote on its gender, and its ending breaks a tie."""
+    entities = aggregate(private, ["kind", "entity"], given="any(given)", votes="INT(sign(sum(gender)))")
+    entity = F.col("entity")
+    gender = F.coalesce(F.nullif("votes", F.lit(0)), inventing.gender_by_ending(entity, F.col("given")))
+    return entities.withColumns({"gender": gender, "script": inventing.script_of(entity)}).drop("votes")
