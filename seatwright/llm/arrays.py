@@ -29,6 +29,11 @@ def sums_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def spans_of(flags: np.ndarray) -> np.ndarray:
+    """Start and end of each stretch of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
@@ -55,5 +60,17 @@ def cut_between(data: np.ndarray, bounds: np.ndarray, separable: np.ndarray) ->
     return np.flatnonzero(cuts)
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows, none of them zero, scaled to length 1 in double precision and without overflow."""
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """From each row of one matrix to each row of another."""
+    squares = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1) - 2 * left @ right.T
+    return np.sqrt(np.maximum(squares, 0))
+
+
 def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))

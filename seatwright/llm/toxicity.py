@@ -9,7 +9,6 @@ evidence into the probability of the label. Law and curve are fitted on examples
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,10 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.llm.arrays import as_binary, bytes_of, logistic
+from seatwright.llm.arrays import as_binary, bounds_of, bytes_of, logistic, ranges, spans_of
 from seatwright.llm.frames import map_texts, row_key
 from seatwright.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from seatwright.llm.training import labelled_sample
@@ -28,9 +27,9 @@ from seatwright.llm.words import RunHashes, Words, hash_strings
 from seatwright.operators.frames import aggregate, extend, sums
 from seatwright.sources.scratch import materialize, scratch_scope
 
-_TOKEN = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-_SEPARATORS_AS_SPACES = np.array([byte if _TOKEN.match(chr(byte)) else 32 for byte in range(256)], np.uint8)
-_TYPOGRAPHY = "«»“”„‘’¡¿…–—\xa0"
+_IN_TOKEN = r"[\p{L}\p{M}\p{N}]"
+_SPACE = ord(" ")
+_ASCII_SPACED = np.array([byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)], np.uint8)
 _STEM_LETTERS = 6
 _FAMILY_WORDS = 5
 
@@ -71,24 +70,18 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_features: int = 100_000,
-    prior_strength: float = 2.0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, prior_strength: float = 2.0
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers, at most ``max_examples`` of them.
 
     Copies and most near copies count as one example, so that the harmless words of a much-copied toxic text do not
     look toxic. The prior gives every feature ``prior_strength`` imagined sightings, shared between the labels like
-    all tokens. The lexicon holds the ``max_features`` most telling at most. Without examples of both labels the
-    model gives every text the same score, the smoothed share of toxic examples; without any, that is 0.5.
+    all tokens. The lexicon holds every feature whose lean towards toxic text is significant. Without examples of both
+    labels the model gives every text the same score, the smoothed share of toxic examples; without any, that is 0.5.
     """
     with scratch_scope(docs.sparkSession):
         examples = _one_per_family(labelled_sample(docs, labels, "toxic", max_examples))
-        features, counts, totals = _telling_features(examples, max_features)
-        lexicon = _lexicon(features, counts.sum(axis=2), totals.sum(axis=1), prior_strength)
-        unseen = [_lexicon(features, counts @ used, totals @ used, prior_strength) for used in 1 - np.eye(_FOLDS)]
+        lexicon, *unseen = _lexicons(examples, prior_strength)
         scan = partial(_scan_unseen, lexicons=unseen)
         scanned = map_texts(examples, scan, "tokens long, scores array<double>", ["label"], ["fold"]).toArrow()
 
@@ -113,17 +106,19 @@ def score_toxicity(
     ``passages``, every segment with a p-value within ``significance``, as a range of code points.
 
     A null or empty text has no passage and the lowest score. Repeated rows stay repeated, and no rows give none.
+    A very long text is scanned whole, in linear time and with some 40 times its size in one task's memory.
     """
     return map_texts(docs, partial(_score, model=model, threshold=threshold, significance=significance), _SCORES, keep)
 
 
 class _Tokens:
-    """A batch of texts cut at ASCII punctuation and spaces, with the hashed word and stem of each distinct token."""
+    """The runs of letters, marks and digits in a batch of texts, and the hashed word and stem of each distinct one."""
 
     def __init__(self, texts: pa.Array):
-        data, bounds = bytes_of(texts)
-        self.words = Words(as_binary(_SEPARATORS_AS_SPACES[data], bounds).view(pa.large_string()))
-        plain = pc.utf8_trim(pc.utf8_lower(self.words.vocabulary), _TYPOGRAPHY)
+        self._data, self._bounds = bytes_of(texts)
+        self._spaced = _separators_as_spaces(self._data)
+        self.words = Words(as_binary(self._spaced, self._bounds).view(pa.large_string()))
+        plain = pc.utf8_lower(self.words.vocabulary)
         self.word_features = hash_strings(plain).view(np.int64)
         self.stem_features = ~hash_strings(pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS)).view(np.int64)
 
@@ -138,6 +133,22 @@ class _Tokens:
             for first, hits in zip(self.words.bounds, per_text)
         ]
 
+    def spans(self, row: int) -> np.ndarray:
+        """The code points at which each token of one text starts and ends."""
+        text = slice(*self._bounds[row : row + 2])
+        return bounds_of(self._data[text] & 0xC0 != 0x80)[spans_of(self._spaced[text] != _SPACE)]
+
+
+def _separators_as_spaces(data: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes, with spaces for all those of any character that belongs to no token."""
+    spaced, leads = _ASCII_SPACED[data], np.flatnonzero(data >= 0xC0)
+    widths = np.minimum(2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0), len(data) - leads)
+    wide = as_binary(data[ranges(leads, widths)], bounds_of(widths)).view(pa.large_string()).dictionary_encode()
+    belongs = pc.match_substring_regex(wide.dictionary, _IN_TOKEN).to_numpy(zero_copy_only=False)
+    parting = ~belongs[wide.indices.to_numpy()]
+    spaced[ranges(leads[parting], widths[parting])] = _SPACE
+    return spaced
+
 
 def _score(batch: pa.RecordBatch, model: ToxicityModel, threshold: float, significance: float) -> dict:
     tokens = _Tokens(batch["text"])
@@ -145,8 +156,8 @@ def _score(batch: pa.RecordBatch, model: ToxicityModel, threshold: float, signif
     for row, (segments, length) in enumerate(zip(tokens.segments(model.lexicon), tokens.words.counts.tolist())):
         evidence.append(model.law.evidence([segment.score for segment in segments], length))
         rare = [(found, p) for found in segments if (p := model.law.p_value(found.score, length)) <= significance]
-        spans = [token.span() for token in _TOKEN.finditer(batch["text"][row].as_py())] if rare else []
-        passages.append([(spans[found.start][0], spans[found.end - 1][1], found.score, p) for found, p in rare])
+        spans = tokens.spans(row) if rare else None
+        passages.append([(spans[found.start, 0], spans[found.end - 1, 1], found.score, p) for found, p in rare])
     score = logistic(model.intercept + model.slope * np.log1p(evidence))
     return {"score": score, "predicted": (score >= threshold).astype(int), "evidence": evidence, "passages": passages}
 
@@ -184,39 +195,40 @@ def _count_features(batch: pa.RecordBatch) -> dict:
     return {"feature": np.concatenate([*names, [_ALL_TOKENS]]), **dict(zip(_COUNTS, table.T))}
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features that lean toxic, their counts by label and fold, and the same counts for all tokens."""
+def _lexicons(examples: DataFrame, prior_strength: float) -> list[Lexicon]:
+    """The lexicon of all examples, and then the one without each fold. Only telling features reach the driver."""
     ddl = ", ".join(f"{name} long" for name in ["feature", *_COUNTS])
     counted = map_texts(examples, _count_features, ddl, [], ["label", "fold"])
     counted = aggregate(counted, ["feature"], **sums(*_COUNTS))
     counted = extend(counted, harmless=" + ".join(_COUNTS[:_FOLDS]), toxic=" + ".join(_COUNTS[_FOLDS:]))
     counted = materialize(counted.where(f"toxic > 0 OR feature = {_ALL_TOKENS}"), "features")
-    everything = counted.where(f"feature = {_ALL_TOKENS}").select(*_COUNTS).first()
-    totals = np.array(everything or [0] * len(_COUNTS)).reshape(2, _FOLDS)
-
-    expected = f"(toxic + harmless) * {_toxic_share(totals.sum(axis=1))}D"
-    leaning = counted.where(f"feature <> {_ALL_TOKENS} AND toxic > {expected}")
-    best = leaning.orderBy(F.expr(f"toxic * ln({expected} / toxic)"), "feature").limit(max_features)
-    table = best.toArrow().sort_by("feature")
-    counts = np.column_stack([table[name].to_numpy() for name in _COUNTS]).reshape(-1, 2, _FOLDS)
-    return table["feature"].to_numpy(), counts, totals
-
-
-def _toxic_share(totals: np.ndarray) -> float:
-    return float((totals[1] + 1) / (totals.sum() + 2))
-
 
-def _lexicon(features: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior_strength: float) -> Lexicon:
-    """Posterior log-odds under the Dirichlet prior, for the features whose likelihood ratio rules out chance."""
-    shares = np.array([1 - _toxic_share(totals), _toxic_share(totals)])
-    rates = (counts + prior_strength * shares) / (totals + 1)
-    log_odds = np.log(rates[:, 1] / rates[:, 0])
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    telling = (log_odds >= _MIN_LOG_ODDS) & (surprise >= _MIN_SURPRISE)
+    views = [("harmless", "toxic"), *((f"harmless - harmless_{n}", f"toxic - toxic_{n}") for n in range(_FOLDS))]
+    everything = counted.where(f"feature = {_ALL_TOKENS}").select(*(F.array(*map(F.expr, view)) for view in views))
+    totals = everything.first() or [(0, 0)] * len(views)
+    rates = {
+        f"rates_{place}": _telling_rates(list(map(F.expr, view)), total, prior_strength)
+        for place, (view, total) in enumerate(zip(views, totals))
+    }
+    tested = counted.where(f"feature <> {_ALL_TOKENS}").withColumns(rates).select("feature", *rates)
+    table = tested.where(F.coalesce(*rates).isNotNull()).toArrow().sort_by("feature")
+    return [_lexicon(*table.select(["feature", name]).drop_null().columns) for name in rates]
+
+
+def _telling_rates(counts: Sequence[Column], totals: Sequence[int], prior_strength: float) -> Column:
+    """A feature's posterior rates in harmless and in toxic text; null unless its likelihood ratio rules out chance."""
+    shares = [(total + 1) / (sum(totals) + 2) for total in totals]
+    rates = [(count + prior_strength * share) / (total + 1) for count, share, total in zip(counts, shares, totals)]
+    seen = F.greatest(sum(counts), F.lit(1))
+    surprise = sum(count * F.ln(F.greatest(count, F.lit(1)) / (seen * share)) for count, share in zip(counts, shares))
+    return F.when((rates[1] >= rates[0] * math.exp(_MIN_LOG_ODDS)) & (surprise >= _MIN_SURPRISE), F.array(*rates))
+
+
+def _lexicon(features: pa.ChunkedArray, both_rates: pa.ChunkedArray) -> Lexicon:
+    rates = pc.list_flatten(both_rates).to_numpy().reshape(-1, 2)
     # The other tokens share what is left of each label's text. A token is listed twice, as word and as stem.
-    harmless_rest, toxic_rest = 1 - np.minimum(rates[telling].sum(axis=0) / 2, [0.25, 0.5])
-    return Lexicon(features[telling], log_odds[telling], math.log(toxic_rest / harmless_rest))
+    harmless_rest, toxic_rest = 1 - np.minimum(rates.sum(axis=0) / 2, [0.25, 0.5])
+    return Lexicon(features.to_numpy(), np.log(rates[:, 1] / rates[:, 0]), math.log(toxic_rest / harmless_rest))
 
 
 def _scan_unseen(batch: pa.RecordBatch, lexicons: Sequence[Lexicon]) -> dict:

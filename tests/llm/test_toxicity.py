@@ -3,17 +3,20 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seatwright.llm import queries
 from seatwright.llm.segments import ExtremeValueLaw, maximal_segments
-from seatwright.llm.toxicity import _fit_curve, fit_toxicity, score_toxicity
+from seatwright.llm.toxicity import _family, _fit_curve, fit_toxicity, score_toxicity
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import bag, documents, huge_text, odd_rows, prose, with_clashing_columns
 
 # Insults made up for the test.
 INSULTS = ["grobnak", "snivelwort", "dreckle", "plonkish"]
@@ -83,11 +86,93 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     row = score_toxicity(documents(spark, [(1, text)]), model).first()
     assert row.predicted == 1
     assert [text[found.start : found.end] for found in row.passages] == [
-        "«Grobnak», you DRECKLE",
+        "Grobnak», you DRECKLE",
         "plonkishly-snivelwort",
     ]
 
 
+def test_a_passage_is_found_in_a_text_of_megabytes(spark, model):
+    passage = " ".join(INSULTS * 2)
+    row = score_toxicity(documents(spark, [(1, f"{huge_text()} {passage} the end")]), model, keep=[]).first()
+    assert row.predicted == 1
+    assert [(found.start, found.end - found.start) for found in row.passages] == [(len(huge_text()) + 1, len(passage))]
+
+
+def test_any_space_punctuation_or_symbol_parts_tokens(spark, model):
+    texts = [gap.join(["you", *INSULTS]) for gap in " \xa0\u2003\u200b\u3000—…、·×€😀"]
+    rows = score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    assert len({row.score for row in rows}) == 1 and rows[0].predicted == 1
+    assert {(found.start, found.end) for row in rows for found in row.passages} == {(4, len(texts[0]))}
+
+
+def tokens_of(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())
+
+
+def plain_scan(examples):
+    """Learn the log-odds from (text, label) pairs, and give a function from a text to its segments' scores."""
+    seen, totals = [Counter(), Counter()], [0, 0]
+    for text, label in examples:
+        words = set(tokens_of(text))
+        seen[label].update(words | {f"{word[:6]}*" for word in words})
+        totals[label] += len(words)
+    shares, rates = [(total + 1) / (sum(totals) + 2) for total in totals], {}
+    for feature in seen[1]:
+        counts = [some[feature] for some in seen]
+        harmless, toxic = ((count + 2 * share) / (total + 1) for count, share, total in zip(counts, shares, totals))
+        surprise = sum(count * math.log(count / sum(counts) / share) for count, share in zip(counts, shares) if count)
+        if math.log(toxic / harmless) >= 1 and surprise >= 8:
+            rates[feature] = (harmless, toxic)
+    rest = [1 - min(sum(pair[label] for pair in rates.values()) / 2, most) for label, most in enumerate([0.25, 0.5])]
+
+    def scan(text):
+        pairs = [rates.get(word) or rates.get(f"{word[:6]}*") or rest for word in tokens_of(text)]
+        return [score for _, _, score in best_segments([math.log(toxic / harmless) for harmless, toxic in pairs])]
+
+    return scan
+
+
+def test_scores_equal_a_plain_version_from_text_to_score(spark):
+    texts = [insulting(n, 40).replace(" ", "—", 9) if n % 4 == 0 else prose(n, 40).title() for n in range(400)]
+    labels = [int((n % 4 == 0) != (n % 31 == 0)) for n in range(300)]
+    folds = (_family(pa.record_batch({"text": texts}))["family"] % 4).tolist()
+    examples = list(zip(texts, labels, folds))
+    without = [plain_scan([(text, label) for text, label, fold in examples if fold != left]) for left in range(4)]
+    unseen = [(without[fold](text), len(tokens_of(text))) for text, _, fold in examples]
+    harmless = [scanned for scanned, label in zip(unseen, labels) if not label]
+    peaks = [score for scores, _ in harmless for score in scores]
+    law = ExtremeValueLaw.fit(sum(tokens for _, tokens in harmless), len(peaks), sum(peaks), 1.0)
+    intercept, slope = _fit_curve(np.log1p([law.evidence(*scanned) for scanned in unseen]), np.array(labels))
+    scan = plain_scan(zip(texts, labels))
+    evidence = [law.evidence(scan(text), len(tokens_of(text))) for text in texts]
+    expected = [1 / (1 + math.exp(-intercept - slope * math.log1p(found))) for found in evidence]
+
+    docs = documents(spark, enumerate(texts))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels_of(spark, enumerate(labels))))
+    assert peaks and min(expected) < 0.1 < 0.9 < max(expected)
+    assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected)
+
+
+def test_the_lexicon_has_no_size_limit(spark):
+    """All toxic texts share 120,000 words, each in an order of its own."""
+    words = [f"w{number}" for number in range(120_000)]
+    rows = [(n, " ".join(random.Random(n).sample(words, len(words)))) for n in range(8)]
+    rows += [(n, " ".join(f"{n}x{number}" for number in range(120_000))) for n in range(10, 26)]
+    fitted = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, int(n < 8)) for n, _ in rows]))
+    assert len(fitted.lexicon.features) == len(words) + len({word[:6] for word in words})
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rows = [(n, insulting(n, 60) if n % 5 == 0 else prose(n, 60)) for n in range(400)]
+    scores = []
+    for flip in (False, True):
+        labels = [(n, int((n % 5 == 0) != (flip and zlib.crc32(str(n).encode()) % 3 == 1))) for n, _ in rows]
+        documents(spark, rows).write.parquet(f"{tmp_path}/{flip}/documents.parquet")
+        labels_of(spark, labels).write.parquet(f"{tmp_path}/{flip}/labels.parquet")
+        scores.append(bag(queries.toxicity_scores(spark, f"{tmp_path}/{flip}"), "doc_id", "score", "predicted"))
+    assert scores[0] == scores[1] and {doc_id for doc_id, _, toxic in scores[0] if toxic} == set(range(0, 400, 5))
+
+
 def test_harmless_words_of_a_much_copied_text_stay_harmless(spark, model):
     assert score_toxicity(documents(spark, [(1, prose(0, 120))]), model).first().score < 0.1
 
