@@ -4,12 +4,12 @@ Every window of k words is an edge from its first k - 1 words to its last k - 1.
 occurrence: the smallest document id, then the smallest position.
 
 1. Neighbouring edges with the same minimizer form a run. A run whose minimizer no other document has cannot hold a
-   repeated edge, and equal runs are expanded only once. So most edges are never shuffled.
+   repeated edge, and runs with the same cryptographic digest are expanded only once. So most edges never move.
 2. An aggregate finds the edges that several documents have, and their sources.
 3. Joins compact those edges into paths. At a fork a path follows its source and the other branch starts a new one,
    so no path branches. Each is spelled out once, from its source's text.
 4. Each later walk along a path is compared word by word with that spelling before anything is removed. Hashes
-   therefore only propose; a collision of two 64-bit edges can hide a repeat but never removes a word.
+   therefore only propose; if both 64-bit nodes of two edges collided, a repeat could stay, but no other word go.
 
 Positions (``at``) count words from an origin that depends on the text, so rows that share an id do not mix.
 """
@@ -25,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.llm.arrays import bounds_of, ranges, sums_within
+from seatwright.llm.arrays import bounds_of, ranges, spans_of, sums_within
 from seatwright.llm.frames import ROW, column, map_texts, stored_step
-from seatwright.llm.words import RunHashes, Words
+from seatwright.llm.words import RunHashes, Words, run_digests, window_hashes
 from seatwright.operators.frames import aggregate, extend
 from seatwright.sources.scratch import materialize
 
@@ -36,6 +36,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ORIGIN = "shiftleft(shiftrightunsigned(xxhash64(text), 34), 32)"
 _POSITION_BITS = (1 << 32) - 1
 _BLOCK_EDGES = 512
+_TEXT = ["doc_id", "origin"]
+_RUN = ["run_high", "run_low"]
+_EDGE = ["tail", "head"]
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -48,13 +51,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     white space between the kept words stays as it was, and a text that loses every word becomes empty.
 
     Null, empty and short texts are unchanged. Repeats within one text, or between rows that share an id, stay. A
-    row with a null id is neither earlier nor later than any other. No rows give none.
+    row with a null id is neither earlier nor later than any other. No rows give none. A very long text is judged
+    whole, with some 40 times its size in one task's memory.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
     others = [column(name) for name in docs.columns if name != "text"]
     placed = docs.select("doc_id", F.expr(f"{_ORIGIN} AS origin"), "text", F.struct(*others).alias("others"))
-    claimed = placed.join(_claims(placed.drop("others"), window), ["doc_id", "origin"], "left")
+    claimed = placed.join(_claims(placed.drop("others"), window), _TEXT, "left")
     cut = map_texts(claimed, partial(_verify_and_cut, window=window), _RESULT, ["others"], ["claims"])
     added = cut.columns[2:]
     kept = [name for name in docs.columns if name.lower() not in added]
@@ -79,13 +83,13 @@ def _claims(docs: DataFrame, window: int) -> DataFrame:
         start=f"(source_at + shift) & {_POSITION_BITS}L",
         words=f"array_join(slice(words, INT(source_at - path_at) + 1, INT(edges) + {window - 1}), ' ')",
     )
-    return aggregate(claims, ["doc_id", "origin"], claims="collect_list(struct(start, words))")
+    return aggregate(claims, _TEXT, claims="collect_list(struct(start, words))")
 
 
 @stored_step
 def _shared_runs(docs: DataFrame, window: int) -> DataFrame:
     """Every occurrence of a run whose minimizer more than one document has."""
-    ddl = "at long, edges long, run long, minimizer long"
+    ddl = "at long, edges long, run_high long, run_low long, minimizer long"
     runs = materialize(map_texts(docs, partial(_find_runs, window=window), ddl, ["doc_id"], ["origin"]), "runs")
     spread = aggregate(runs, ["minimizer"], shared="min(doc_id) < max(doc_id)")
     shared = materialize(spread.where("shared").select("minimizer"), "minimizers")
@@ -94,24 +98,24 @@ def _shared_runs(docs: DataFrame, window: int) -> DataFrame:
 
 def _first_holders(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """The texts in which some run occurs first, each with those runs and whether other documents have them whole."""
-    distinct = aggregate(runs, ["run"], first="min(struct(doc_id, at, edges))", last_id="max(doc_id)")
+    distinct = aggregate(runs, _RUN, first="min(struct(doc_id, at, edges))", last_id="max(doc_id)")
     distinct = distinct.selectExpr("first.*", "first.doc_id < last_id AS copied")
     distinct = extend(distinct, origin=f"at & ~{_POSITION_BITS}L")
-    held = aggregate(distinct, ["doc_id", "origin"], runs="collect_list(struct(at, edges, copied))")
-    return docs.dropDuplicates(["doc_id", "origin"]).join(held, ["doc_id", "origin"])
+    held = aggregate(distinct, _TEXT, runs="collect_list(struct(at, edges, copied))")
+    return docs.dropDuplicates(_TEXT).join(held, _TEXT)
 
 
 @stored_step
 def _repeated_stretches(sources: DataFrame, window: int) -> DataFrame:
     """The parts of each distinct run whose edges are all repeated and follow each other in one source."""
     expand = partial(_expand_runs, window=window)
-    edges = map_texts(sources, expand, "at long, step int, edge long, copied boolean", ["doc_id"], ["runs"])
+    edges = map_texts(sources, expand, "at long, step int, tail long, head long, copied boolean", ["doc_id"], ["runs"])
     first = aggregate(
-        edges, ["edge"], source="min(struct(doc_id, at))", repeated="any(copied) OR min(doc_id) < max(doc_id)"
+        edges, _EDGE, source="min(struct(doc_id, at))", repeated="any(copied) OR min(doc_id) < max(doc_id)"
     )
-    graph = first.where("repeated").selectExpr("edge", "source.doc_id AS source_id", "source.at AS source_at")
-    on_graph = extend(edges.join(materialize(graph, "graph"), "edge"), run_at="at - step", shift="at - source_at")
-    ends = {"tail": "shiftrightunsigned(min_by(edge, at), 32)", "head": f"max_by(edge, at) & {_POSITION_BITS}L"}
+    graph = first.where("repeated").selectExpr(*_EDGE, "source.doc_id AS source_id", "source.at AS source_at")
+    on_graph = extend(edges.join(materialize(graph, "graph"), _EDGE), run_at="at - step", shift="at - source_at")
+    ends = {"tail": "min_by(tail, at)", "head": "max_by(head, at)"}
     return _merge_adjacent(on_graph, ["doc_id", "run_at", "source_id", "shift"], "1", **ends)
 
 
@@ -142,8 +146,8 @@ def _walks(runs: DataFrame, stretches: DataFrame) -> DataFrame:
     """The longest spans of each document that follow a path whose source is an earlier document."""
     occurrences = materialize(runs.drop("edges").distinct(), "occurrences")
     named = stretches.join(occurrences.withColumnRenamed("at", "run_at"), ["doc_id", "run_at"])
-    within = named.selectExpr("run", "at - run_at AS step", "edges", "source_id", "at - shift AS source_at")
-    later = occurrences.join(materialize(within, "stretches"), "run").where("source_id < doc_id")
+    within = named.selectExpr(*_RUN, "at - run_at AS step", "edges", "source_id", "at - shift AS source_at")
+    later = occurrences.join(materialize(within, "stretches"), _RUN).where("source_id < doc_id")
     placed = extend(later, at="at + step", shift="at + step - source_at")
     return extend(_merge_adjacent(placed, ["doc_id", "source_id", "shift"], "edges"), source_at="at - shift").drop("at")
 
@@ -181,24 +185,24 @@ def _find_runs(batch: pa.RecordBatch, window: int) -> dict:
         ROW: text,
         "at": batch["origin"].to_numpy()[text] + first - words.bounds[text],
         "edges": edges,
-        "run": hashes.at(first, edges + window - 1).view(np.int64),
+        **dict(zip(_RUN, run_digests(words, first, edges + window - 1).T)),
         "minimizer": minimizers[opening].view(np.int64),
     }
 
 
 def _expand_runs(batch: pa.RecordBatch, window: int) -> dict:
-    """The edges of the listed runs. An edge is one number: its tail node in the high half, its head in the low."""
+    """The edges of the listed runs. An edge is the hashes of its two nodes."""
     words, runs = Words(batch["text"]), batch["runs"].flatten()
     sizes = runs.field("edges").to_numpy()
     text = np.repeat(pc.list_parent_indices(batch["runs"]).to_numpy(), sizes)
     at = ranges(runs.field("at").to_numpy(), sizes)
-    first, hashes = words.bounds[text] + (at & _POSITION_BITS), RunHashes(words)
-    tail, head = hashes.at(first, window - 1) >> 32, hashes.at(first + 1, window - 1) >> 32
+    first, nodes = words.bounds[text] + (at & _POSITION_BITS), window_hashes(words, window - 1).view(np.int64)
     return {
         ROW: text,
         "at": at,
         "step": ranges(np.zeros_like(sizes), sizes),
-        "edge": (tail << 32 | head).view(np.int64),
+        "tail": nodes[first],
+        "head": nodes[first + 1],
         "copied": np.repeat(runs.field("copied").to_numpy(zero_copy_only=False), sizes),
     }
 
@@ -216,21 +220,16 @@ def _verify_and_cut(batch: pa.RecordBatch, window: int) -> dict:
     n_removed = sums_within(covered, words.bounds)
     removed, shortened = [[] for _ in range(len(batch))], []
     for row in np.flatnonzero(n_removed):
-        spans = _spans_of(covered[words.bounds[row] : words.bounds[row + 1]])
+        spans = spans_of(covered[words.bounds[row] : words.bounds[row + 1]])
         removed[row] = list(map(tuple, spans.tolist()))
         shortened.append(_without(batch["text"][row].as_buffer().to_pybytes(), spans))
     text = pc.replace_with_mask(batch["text"], n_removed > 0, pa.array(shortened, batch["text"].type))
     return {"text": text, "n_words": words.counts, "n_removed": n_removed, "removed": removed}
 
 
-def _spans_of(flags: np.ndarray) -> np.ndarray:
-    """Start and end of each stretch of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
 def _without(text: bytes, spans: np.ndarray) -> bytes:
     """Cut ranges of words with the white space after them, or before them at the end of the text."""
-    starts = np.append(_spans_of(_IN_WORD[np.frombuffer(text, np.uint8)])[:, 0], len(text))
+    starts = np.append(spans_of(_IN_WORD[np.frombuffer(text, np.uint8)])[:, 0], len(text))
     kept = np.concatenate([[0], starts[spans.ravel()], [len(text)]]).reshape(-1, 2)
     rest = b"".join(text[start:end] for start, end in kept)
     return rest.rstrip() if spans[-1, 1] == len(starts) - 1 else rest

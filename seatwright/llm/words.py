@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from seatwright.llm.arrays import bounds_of, owners, ranges
+from seatwright.llm.arrays import bounds_of, bytes_of, owners, ranges
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -52,7 +53,10 @@ class Words:
 
 
 class RunHashes:
-    """64-bit hashes of any runs of words, each in constant time. They depend on the words alone, not on the batch."""
+    """64-bit hashes of any runs of words, each in constant time. They depend on the words alone, not on the batch.
+
+    They are linear, so long runs that collide are easy to build. Use :func:`run_digests` where equality must follow.
+    """
 
     def __init__(self, words: Words):
         size = len(words.flat)
@@ -65,6 +69,23 @@ class RunHashes:
         return scramble((self._prefixes[starts + widths] - self._prefixes[starts]) * self._inverse_powers[starts])
 
 
+def window_hashes(words: Words, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` words from each one on, mixed anew at every doubling so that nothing cancels."""
+    hashes, covered = hash_strings(words.vocabulary)[words.codes], 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = scramble(hashes[:-step] * _BASE + hashes[step:]), covered + step
+    return hashes
+
+
+def run_digests(words: Words, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """128 bits of the SHA-256 of each run's words, as two numbers."""
+    spaced, offsets = bytes_of(pc.binary_replace_slice(words.flat, 0, 0, " "))
+    data, spans = spaced.tobytes(), zip(offsets[starts].tolist(), offsets[starts + widths].tolist())
+    digests = b"".join([sha256(data[start:end]).digest() for start, end in spans])
+    return np.frombuffer(digests, "<i8").reshape(-1, 4)[:, :2]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))

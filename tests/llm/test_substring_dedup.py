@@ -4,13 +4,15 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from seatwright.llm import queries
 from seatwright.llm.substring_dedup import _compact, _verify_and_cut, remove_repeated_passages
+from seatwright.llm.words import RunHashes, Words
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import bag, documents, huge_text, odd_rows, prose, with_clashing_columns, words_of
 
 
 def expected_cuts(rows, window):
@@ -64,6 +66,31 @@ def test_graphs_that_branch_everywhere(spark, window, letters):
     assert actual_cuts(remove_repeated_passages(documents(spark, rows), window)) == expected_cuts(rows, window)
 
 
+def colliding_texts():
+    """Two texts that are one run each, and have the same polynomial hash because they follow the Thue-Morse bits."""
+    for seed in range(10_000):
+        phrase = prose(seed, 25)
+        around = RunHashes(Words(pa.array([f"{phrase} a {phrase} b {phrase}"]))).at(np.arange(52), 25)
+        if around.argmin() == 0:
+            bits = [number.bit_count() % 2 for number in range(2_048)]
+            return [phrase + "".join(f" {letters[bit]} {phrase}" for bit in bits) for letters in ("ab", "ba")]
+
+
+def test_runs_built_to_collide_are_told_apart(spark):
+    rows = list(enumerate(colliding_texts()))
+    words = Words(pa.array([text for _, text in rows]))
+    assert len(set(RunHashes(words).at(words.bounds[:-1], words.counts))) == 1
+    cuts = actual_cuts(remove_repeated_passages(documents(spark, rows)))
+    assert {removed for _, _, removed, _ in cuts} == {0, 53_273} and cuts == expected_cuts(rows, 50)
+
+
+def test_texts_of_megabytes(spark):
+    words = huge_text().split()
+    later = " ".join(["first", *words[100_000:200_000], "between", *words[-60:], *words[::-1]])
+    cut = remove_repeated_passages(documents(spark, [(1, huge_text()), (2, later)])).orderBy("doc_id")
+    assert [row.removed for row in cut.select("removed").collect()] == [[], [(1, 100_001), (100_002, 100_062)]]
+
+
 def test_the_layout_of_what_stays_is_kept(spark):
     rows = [(1, "a b c"), (2, " x\ty\n\na  b\nc z  w\n"), (3, "x a b c\n"), (4, "a b c"), (5, " a b  "), (6, None)]
     cut = remove_repeated_passages(documents(spark, rows), 3).orderBy("doc_id").collect()
