@@ -10,7 +10,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULTS = {
+    # Python workers take long rows a few at a time, so larger batches would only occupy both processes.
+    ARROW_BATCH_KEY: "8m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spares the sort of wide rows in a join, but only where every partition of the other side has proved small.
