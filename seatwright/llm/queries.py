@@ -17,6 +17,7 @@ from seatwright.llm.sequence_packing import pack_pieces
 from seatwright.llm.simhash import simhash_groups
 from seatwright.llm.substring_dedup import remove_repeated_passages
 from seatwright.llm.surrogates import replace_personal_data
+from seatwright.llm.token_counts import count_tokens
 from seatwright.llm.tokenizing import cut_into_pieces
 from seatwright.llm.toxicity import fit_toxicity, score_toxicity
 from seatwright.llm.training import is_held_out
@@ -25,11 +26,13 @@ from seatwright.llm.vector_codes import encode_vectors, fit_codebooks
 from seatwright.llm.whitening import fit_whitening, identity_error, whiten
 from seatwright.operators.frames import aggregate, extend
 from seatwright.operators.joins import lookup
+from seatwright.session import ARROW_BATCH_KEY, DEFAULTS
 from seatwright.sources.files import Folder
 from seatwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+COUNTING_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
@@ -50,7 +53,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus. If it is one small file, which one task would get whole, it is spread over the cores first."""
+    """The corpus. If it is one small file, which one task would get whole, it is spread over the cores first.
+
+    A session that was not made by :func:`~seatwright.session.build_session` gets its limit on Arrow batches here,
+    unless it has one of its own.
+    """
+    spark.conf.set(ARROW_BATCH_KEY, spark.conf.get(ARROW_BATCH_KEY, DEFAULTS[ARROW_BATCH_KEY]))
     docs = table(spark, folder, "documents")
     files = docs.inputFiles()
     if len(files) == 1 and Folder(spark, unquote(files[0])).size() <= _ROW_GROUP_BYTES:
@@ -123,6 +131,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return filter_urls(table(spark, folder, "pages"), rule_table(spark, URL_RULES))
 
 
+def edited_token_counts(docs: DataFrame) -> DataFrame:
+    """Each document's tokens before and after its ``edits``, the characters scanned again, and its updated tree.
+
+    One step stores every text with its tree. A second reads them back, and tokenizes only what the edits touch.
+    """
+    counted = count_tokens(docs, COUNTING_RANKS, keep=["doc_id", "edits"])
+    stored = materialize(counted.select("doc_id", "text", "token_tree", "edits"), "token-trees")
+    return count_tokens(stored, COUNTING_RANKS, stored["edits"], stored["token_tree"], keep=["doc_id"]).drop("text")
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's coordinates on the eight leading components, and how far their covariance is from the identity.
 

@@ -2,8 +2,8 @@
 
 BPE never merges across pre-tokens, so a text's count is the sum over them. Each document keeps a segment tree whose
 leaves are short runs of pre-tokens and whose nodes sum characters and tokens. An edit descends to its leaves by
-character, scans again from just before it until the new pre-tokens fall in step with the old leaves, and updates
-the sums above. The tree is an ordinary column, so it can be stored with the text and edited in a later job.
+character, scans again from just before it until the new pre-tokens fall in step with the old leaves, and splices
+them in. The tree is an ordinary column, so it can be stored with the text and edited in a later job.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Sequence
 from functools import lru_cache, partial
-from itertools import batched
-from operator import add
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -21,18 +20,24 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwright.llm.frames import PerTask, map_texts
+from seatwright.llm import count_tree
+from seatwright.llm.bloom import join_sparse
+from seatwright.llm.count_tree import Node
+from seatwright.llm.frames import PerTask, boxed, map_texts
 from seatwright.llm.vocabularies import read_vocabulary
+from seatwright.operators.frames import aggregate
+from seatwright.sources.scratch import materialize
 
 # The pre-tokens of byte-level BPE. A match never looks back, and never more than two characters past its end.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOOKAHEAD = 2
 
-_LEAF_PRE_TOKENS = 16
+_LEAF_PRE_TOKENS = 32
 _REMEMBERED_PRE_TOKENS = 1 << 18
 
 EDITS = "array<struct<start: long, length: long, text: string>>"
-TREE = "struct<chars: array<int>, tokens: array<int>, digest: long>"
+TREE = "struct<chars: array<int>, tokens: array<int>, children: array<int>, digest: long>"
+_NODES = ["chars", "tokens", "children"]
 _COUNTS = f"text string, n_tokens_before long, n_tokens long, n_rescanned long, token_tree {TREE}"
 
 
@@ -55,59 +60,28 @@ def count_tokens(
 
     A null text counts as empty, and stays null unless something is inserted. Ranges are clipped to the text. A null
     list, edit or start does nothing, and a null length or replacement is empty. Repeated rows stay repeated, and no
-    rows give none.
+    rows give none. A very long text needs some 30 times its size in one task's memory. Reading and writing its tree
+    takes linear time once per call, and each edit then only logarithmic time.
     """
     name = "_" * max(map(len, docs.columns)) + "changes"
-    given = F.struct(F.lit(edits).cast(EDITS).alias("edits"), F.lit(tree).cast(TREE).alias("tree"))
+    stored = F.lit(tree).cast(TREE)
+    is_whole = F.forall(F.concat(*(stored[field] for field in _NODES)), F.isnotnull)
+    given = F.struct(F.lit(edits).cast(EDITS).alias("edits"), F.when(is_whole, stored).alias("tree"))
     counter = PerTask(partial(_Counter, read_vocabulary(ranks_file), name))
     return map_texts(docs.withColumn(name, given), counter, _COUNTS, docs.columns if keep is None else keep, [name])
 
 
-class CountTree:
-    """Sums of characters and of tokens. Node 1 is the root, node n has children 2n and 2n + 1, and leaves come last."""
-
-    def __init__(self, chars: list[int], tokens: list[int]):
-        self.chars = chars
-        self.tokens = tokens
-
-    @classmethod
-    def over(cls, leaves: Sequence[tuple[int, int]]) -> CountTree:
-        padding = [(0, 0)] * ((1 << len(leaves).bit_length()) - len(leaves))
-        return cls(*(_with_sums(list(values)) for values in zip(*leaves, *padding)))
-
-    @property
-    def first_leaf(self) -> int:
-        return len(self.chars) // 2
-
-    def locate(self, position: int) -> tuple[int, int]:
-        """The leaf that holds the character at ``position``, and where that leaf starts."""
-        node, start = 1, 0
-        while node < self.first_leaf:
-            node *= 2
-            if position >= start + self.chars[node]:
-                node, start = node + 1, start + self.chars[node]
-        return node, start
-
-    def replace(self, first: int, end: int, leaves: list[tuple[int, int]]) -> None:
-        """Put ``leaves`` in place of the nodes from ``first`` to before ``end``. If they are more, the tree regrows."""
-        if len(leaves) > end - first:
-            old = list(zip(self.chars, self.tokens))
-            grown = CountTree.over([leaf for leaf in old[self.first_leaf : first] + leaves + old[end:] if leaf[0]])
-            self.chars, self.tokens = grown.chars, grown.tokens
-            return
-        self.chars[first:end], self.tokens[first:end] = zip(*leaves, *[(0, 0)] * (end - first - len(leaves)))
-        while first > 1:
-            first, end = first // 2, (end + 1) // 2
-            for sums in (self.chars, self.tokens):
-                sums[first:end] = map(add, sums[2 * first : 2 * end : 2], sums[2 * first + 1 : 2 * end : 2])
-
-
-def _with_sums(level: list[int]) -> list[int]:
-    nodes = level
-    while len(level) > 1:
-        level = list(map(add, level[::2], level[1::2]))
-        nodes = level + nodes
-    return [0, *nodes]
+def with_edits(docs: DataFrame, log: DataFrame) -> DataFrame:
+    """Add or replace each document's ``edits``, from a ``log`` (``doc_id``, ``step``, ``start``, ``length``, ``text``).
+
+    They are ordered by step, then by their other values, and repeated log rows count once. Rows that share an id get
+    the same edits, and a null id or one without edits gets null. Only the edited documents are shuffled.
+    """
+    ordered = "sort_array(collect_set(struct(step, struct(start, length, text) AS edit))).edit"
+    edits = materialize(aggregate(log, ["doc_id"], edits=f"CAST({ordered} AS {EDITS})"), "edits")
+    edits = edits.withColumn("doc_id", F.col("doc_id").try_cast(docs.schema["doc_id"].dataType))
+    joined = join_sparse(boxed(docs).select("doc.doc_id", "doc"), edits, ["doc_id"])
+    return joined.select(*(F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "edits"), "edits")
 
 
 class TreeEditor:
@@ -120,35 +94,35 @@ class TreeEditor:
         self._pattern = regex.compile(PRE_TOKEN)
         self._count = lru_cache(_REMEMBERED_PRE_TOKENS)(lambda pre_token: len(encoding.encode_ordinary(pre_token)))
 
-    def build(self, text: str) -> CountTree:
-        return CountTree.over(self._leaves(self._pattern.findall(text), _LEAF_PRE_TOKENS))
-
-    def edit(self, tree: CountTree, text: str, start: int, end: int, replacement: str) -> tuple[str, int]:
-        """Update the tree for one replacement. Returns the new text and how many characters were scanned."""
-        edited = text[:start] + replacement + text[end:]
-        growth = len(edited) - len(text)
-        first, scanned_from = tree.locate(max(start - _LOOKAHEAD, 0))
-        last, boundary = first, scanned_from + tree.chars[first]
-        pre_tokens = []
-        for match in self._pattern.finditer(edited, scanned_from):
-            pre_tokens.append(match[0])
-            old_position = match.end() - growth
-            while boundary < old_position:
-                last += 1
-                boundary += tree.chars[last]
-            if end <= boundary == old_position:
-                break
-        else:
-            last = len(tree.chars) - 1
-
-        # Leaves take up to twice their usual share before the tree has to regrow.
-        share = -(-len(pre_tokens) // (last + 1 - first))
-        leaves = self._leaves(pre_tokens, share if 0 < share <= 2 * _LEAF_PRE_TOKENS else _LEAF_PRE_TOKENS)
-        tree.replace(first, last + 1, leaves)
-        return edited, sum(chars for chars, _ in leaves)
+    def build(self, text: str) -> Node:
+        return count_tree.tree_over(self._leaves(self._pattern.findall(text)))
 
-    def _leaves(self, pre_tokens: list[str], size: int) -> list[tuple[int, int]]:
-        return [(sum(map(len, run)), sum(map(self._count, run))) for run in batched(pre_tokens, size)]
+    def edit(self, tree: Node, start: int, end: int, replacement: str) -> tuple[Node, int]:
+        """The tree after one replacement, and how many characters it has in new leaves."""
+        head, first = "", 0
+        for at, piece in count_tree.pieces_from(tree, start - _LOOKAHEAD):
+            if at >= start:
+                break
+            head, first = head + piece[: start - at], at - len(head)
+        later = (piece[max(end - at, 0) :] for at, piece in count_tree.pieces_from(tree, end))
+
+        # Take in twice as many old leaves each time, until a pre-token ends where the last of them does.
+        pieces, wanted = [], 1
+        while True:
+            pieces += islice(later, wanted + _LOOKAHEAD - len(pieces))
+            tail = "".join(pieces[:wanted])
+            ahead = "".join(pieces[wanted:])[:_LOOKAHEAD]
+            pre_tokens, beyond = self._pattern.findall(head + replacement + tail + ahead), len(ahead)
+            while beyond > 0:
+                beyond -= len(pre_tokens.pop())
+            if not beyond:
+                edited = count_tree.splice(tree, first, end + len(tail), self._leaves(pre_tokens))
+                return edited, len(head) + len(replacement) + len(tail)
+            wanted *= 2
+
+    def _leaves(self, pre_tokens: list[str]) -> list[Node]:
+        runs = count_tree.evenly(pre_tokens, _LEAF_PRE_TOKENS)
+        return [Node(len(piece := "".join(run)), sum(map(self._count, run)), piece) for run in runs]
 
 
 class _Counter:
@@ -158,26 +132,28 @@ class _Counter:
         self.seed = xxhash.xxh64_intdigest(ranks)
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
-        rows = zip(batch["text"].to_pylist(), batch[self.changes].to_pylist())
-        columns = zip(*(self._follow(text, **changes) for text, changes in rows))
+        edits, trees = batch[self.changes].flatten()
+        *nodes, digests = trees.flatten()
+        stored = zip(*(values.to_numpy(zero_copy_only=False) for values in nodes))
+        columns = zip(*map(self._follow, batch["text"].to_pylist(), edits.to_pylist(), stored, digests.to_pylist()))
         return dict(zip(["text", "n_tokens_before", "n_tokens", "n_rescanned", "token_tree"], columns))
 
-    def _follow(self, original: str | None, edits: list[dict | None] | None, tree: dict | None) -> tuple:
+    def _follow(self, original: str | None, edits: list[dict | None] | None, nodes: tuple, digest: int | None) -> tuple:
         text = original or ""
-        counts = CountTree(tree["chars"], tree["tokens"]) if self._belongs(tree, text) else self.editor.build(text)
-        before, rescanned = counts.tokens[1], 0
+        if digest == self._digest(text):
+            tree = count_tree.restore(text, *(values.tolist() for values in nodes))
+        else:
+            tree = self.editor.build(text)
+        before, rescanned = tree.tokens, 0
         for edit in edits or []:
             if edit and edit["start"] is not None:
-                start = min(max(edit["start"], 0), len(text))
-                end = min(max(edit["start"] + (edit["length"] or 0), start), len(text))
-                text, scanned = self.editor.edit(counts, text, start, end, edit["text"] or "")
+                start = min(max(edit["start"], 0), tree.chars)
+                end = min(max(edit["start"] + (edit["length"] or 0), start), tree.chars)
+                tree, scanned = self.editor.edit(tree, start, end, edit["text"] or "")
                 rescanned += scanned
+        text, *nodes = count_tree.flatten(tree)
         result = None if original is None and not text else text
-        return result, before, counts.tokens[1], rescanned, (counts.chars, counts.tokens, self._digest(text))
-
-    def _belongs(self, tree: dict | None, text: str) -> bool:
-        is_whole = tree is not None and all(sums and None not in sums for sums in (tree["chars"], tree["tokens"]))
-        return is_whole and tree["digest"] == self._digest(text)
+        return result, before, tree.tokens, rescanned, (*nodes, self._digest(text))
 
     def _digest(self, text: str) -> int:
         return xxhash.xxh64_intdigest(text.encode(), self.seed) >> 1

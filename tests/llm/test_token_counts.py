@@ -1,17 +1,18 @@
 """Counts kept through edits equal those of tokenizing the edited text afresh."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatwright.llm import token_counts
-from seatwright.llm.token_counts import EDITS, TreeEditor, count_tokens
+from seatwright.llm import count_tree, queries, token_counts
+from seatwright.llm.token_counts import EDITS, TreeEditor, count_tokens, with_edits
 from seatwright.llm.vocabularies import read_vocabulary
 from seatwright.operators.frames import stack, summary_frame
 from seatwright.sources.scratch import materialize
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import bag, documents, huge_text, odd_rows, prose, with_clashing_columns
 
 RANKS = "byte_bpe_50k.tiktoken"
 FRAGMENTS = [*"''rrelvst  \n\t7.,\xa0\x1c東😀\u0301", "the", " and", "   "]
@@ -24,9 +25,20 @@ def count():
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
-@pytest.mark.parametrize("leaf", [1, 2, 16])
-def test_random_edits_keep_every_sum_right(count, monkeypatch, leaf):
+def checked_height(node):
+    if isinstance(node.below, str):
+        assert node.chars == len(node.below) > 0
+        return 0
+    assert node[:2] == (sum(child.chars for child in node.below), sum(child.tokens for child in node.below))
+    (height,) = set(map(checked_height, node.below)) or {0}
+    assert len(node.below) <= count_tree._MOST_CHILDREN
+    return height + 1
+
+
+@pytest.mark.parametrize("leaf, width", [(1, 2), (2, 3), (16, 16)])
+def test_random_edits_keep_every_sum_right(count, monkeypatch, leaf, width):
     monkeypatch.setattr(token_counts, "_LEAF_PRE_TOKENS", leaf)
+    monkeypatch.setattr(count_tree, "_MOST_CHILDREN", width)
     editor, draw = TreeEditor(read_vocabulary(RANKS)), random.Random(leaf)
     for _ in range(300):
         text = "".join(draw.choices(FRAGMENTS, k=draw.randrange(60)))
@@ -35,10 +47,37 @@ def test_random_edits_keep_every_sum_right(count, monkeypatch, leaf):
             start = draw.randint(0, len(text))
             end = min(start + draw.choice([0, 0, 1, 2, 5, 200]), len(text))
             inserted = "".join(draw.choices(FRAGMENTS, k=draw.choice([0, 1, 1, 2, 50])))
-            text, _ = editor.edit(tree, text, start, end, inserted)
-            assert (tree.chars[1], tree.tokens[1]) == (len(text), count(text))
-        for sums in (tree.chars, tree.tokens):
-            assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, tree.first_leaf))
+            text, (tree, _) = text[:start] + inserted + text[end:], editor.edit(tree, start, end, inserted)
+            assert (count_tree.flatten(tree)[0], tree.tokens) == (text, count(text))
+        assert checked_height(tree) < 20 and count_tree.restore(*count_tree.flatten(tree)) == tree
+
+
+def test_an_insert_into_a_text_of_megabytes_makes_few_new_nodes(count):
+    def nodes(node, known=frozenset()):
+        children = () if isinstance(node.below, str) else node.below
+        return [] if id(node) in known else [node, *(found for child in children for found in nodes(child, known))]
+
+    editor, text, inserted = TreeEditor(read_vocabulary(RANKS)), huge_text(), f" {prose(5, 40)}"
+    versions = [editor.build(text)]
+    known = set(map(id, nodes(versions[0])))
+    for start in [len(text) // 2] * 50 + random.Random(0).sample(range(len(text)), 50):
+        tree, scanned = editor.edit(versions[-1], start, start, inserted)
+        text, new = text[:start] + inserted + text[start:], nodes(tree, known)
+        assert scanned < 1_200 and len(new) < 16
+        versions.append(tree)
+        known.update(map(id, new))
+    assert versions[-1].tokens == count(text) and checked_height(versions[-1]) <= 5
+
+
+def test_the_query_edits_stored_trees_from_a_log(spark, count):
+    rows = [*odd_rows(), (1, "abc def"), (2, huge_text())]
+    log = [(1, 2, 0, 2, "X"), (1, 1, 3, 0, "'s"), (1, 1, 3, 0, "'s"), (2, 1, 9, 3_000_000, ""), (None, 1, 0, 0, "no")]
+    log += [(8_999, None, 0, None, "a ")]
+    log = summary_frame(spark, log, "doc_id int, step int, start int, length int, text string")
+    docs = with_edits(with_clashing_columns(documents(spark, rows)).withColumn("EDITS", F.lit(0)), log)
+    after = {1: lambda _: "Xc's def", 2: lambda text: text[:9] + text[3_000_009:], 8_999: lambda text: f"a {text}"}
+    expected = Counter((n, count(text), count(after[n](text) if n in after else text)) for n, text in rows)
+    assert bag(queries.edited_token_counts(docs), "doc_id", "n_tokens_before", "n_tokens") == expected
 
 
 def test_a_stored_tree_is_edited_without_reading_the_text_again(spark, count):
@@ -70,7 +109,7 @@ def test_a_tree_that_is_stale_or_holds_nulls_is_built_again(spark, count):
 
 def test_a_million_line_breaks(count):
     tree = TreeEditor(read_vocabulary(RANKS)).build("\n" * 1_200_000)
-    assert tree.tokens[1] == 600_000 * count("\n\n")
+    assert tree.tokens == 600_000 * count("\n\n")
 
 
 def test_odd_edits(spark, count):
