@@ -78,7 +78,8 @@ def judge_quality(
     - ``base_failed``, for fewer than ``min_words`` words or more than ``max_repeat_percent`` repeated;
     - ``kept``, if it has not failed and the trees' probability ``quality`` reaches ``threshold``.
 
-    A null or empty text has all counts 0 and fails. Repeated rows stay repeated, and no rows give none.
+    A null or empty text has all counts 0 and fails. Repeated rows stay repeated, and no rows give none. A very long
+    text is judged whole, with some 40 times its size in one task's memory.
     """
     judge = partial(_judge, forest=forest, min_words=min_words, percent=max_repeat_percent, threshold=threshold)
     return map_texts(docs, judge, _VERDICTS, keep)

@@ -50,6 +50,7 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so repeated rows and retried tasks get the same, and
     a null id is a key like any other. A null or empty text has one segmentation, without ids. No rows give none.
+    A very long text is sampled whole, with some 100 times its size in one task's memory.
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")

@@ -65,7 +65,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: Sequence[str] = (
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of :func:`pack_pieces`: its ``length``, its ``ids`` end to end, and its ``pieces``."""
+    """One row per sequence of :func:`pack_pieces`: its ``length``, its ``ids`` end to end, and its ``pieces``.
+
+    Pieces without a sequence are left out, and other columns are ignored. Repeated pieces and null ids are listed like
+    any other. However long a document is, a row holds one sequence's ids. No rows give none.
+    """
     parts = "array_sort(collect_list(struct(offset, length, doc_id, piece, ids)))"
     sequences = aggregate(packed.where("sequence_id IS NOT NULL"), ["sequence_id"], total="sum(length)", parts=parts)
     return sequences.selectExpr(

@@ -35,6 +35,7 @@ def cut_into_pieces(
     Each row gives one row per piece, with the columns ``keep`` and, in place of any of the same name: ``piece``,
     from 0; ``start``, the document's ids before it; ``length``; and ``ids``, little-endian unsigned 32-bit numbers.
     A null or empty text is one piece that holds only ``end_id``. Repeated rows stay repeated; no rows give none.
+    A very long text is tokenized whole, with some 40 times its size in one task's memory.
     """
     cutter = PerTask(partial(_Cutter, read_vocabulary(tokenizer_file).decode(), max_length, end_id))
     return map_texts(docs, cutter, "piece int, start long, length long, ids binary", keep)

@@ -46,6 +46,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
     A url that is null or lacks ``://`` has an empty host and path, no rule and no alias. Null HTML declares
     nothing. Rules without a host or a known verdict are ignored. Repeated rows stay repeated; no rows give none.
+    Very long HTML is searched whole, in linear time, and is never shuffled.
     """
     url = F.col("url").cast("string")
     located = pages.select("page_id", url, _address(url).alias("address"), _declared(F.col("html")).alias("targets"))

@@ -10,7 +10,7 @@ from seatwright.llm.boosting import fit_forest
 from seatwright.llm.quality import fit_quality, judge_quality
 from seatwright.llm.training import is_held_out
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import bag, documents, huge_text, odd_rows, prose, with_clashing_columns, words_of
 
 COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -62,7 +62,7 @@ def test_flat_scoring_equals_walking_each_tree(wavy):
 def test_odd_rows_without_any_label(spark):
     eight = "a b c d e f g h"
     borderline = [f"{eight} {prose(n, n)} {eight}" for n in (37, 38)] + [prose(4, 19), prose(4, 20), eight, eight]
-    rows = odd_rows() + list(enumerate([*borderline, "z " * 9, "#*$%&|<> é#\r\né#\r\né#"]))
+    rows = odd_rows() + list(enumerate([*borderline, "z " * 9, "#*$%&|<> é#\r\né#\r\né#", huge_text()]))
     docs = with_clashing_columns(documents(spark, rows))
     forest = fit_quality(docs, summary_frame(spark, [(None, 1), (1, None)], "doc_id long, quality int"))
     expected = Counter((*found, not found[-1]) for found in (statistics(*row) for row in rows))

@@ -13,7 +13,7 @@ from seatwright.llm.lattice import Vocabulary
 from seatwright.llm.segmentation import _Sampler, decode, sample_segmentations
 from seatwright.llm.vocabularies import read_vocabulary
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import ODD_TEXTS, bag, documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, bag, documents, huge_text, odd_rows, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +101,32 @@ def test_nothing_to_encode(spark, rows):
     assert sample_segmentations(documents(spark, rows), queries.PIECE_MODEL).count() == len(rows)
 
 
+def test_a_text_of_megabytes(spark, processor):
+    first, second = sample_segmentations(documents(spark, [(1, huge_text())]), queries.PIECE_MODEL).toArrow()["ids"]
+    assert first != second and processor.decode(second.values.to_numpy().tolist()) == huge_text()
+
+
+def log_total_weight(processor, weights, text):
+    """The log of the summed weights of all segmentations, by a forward pass over the whole text."""
+    totals = [0.0]
+    for end in range(1, len(text) + 1):
+        pieces = [(start, processor.piece_to_id(text[start:end])) for start in range(max(end - 20, 0), end)]
+        ways = [totals[start] + weights[piece] for start, piece in pieces if piece != processor.unk_id()]
+        if pieces[-1][1] == processor.unk_id():
+            spelt = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in text[end - 1].encode()]
+            ways.append(totals[-1] + weights[spelt].sum())
+        totals.append(max(ways) + math.log(sum(math.exp(way - max(ways)) for way in ways)))
+    return totals[-1]
+
+
+def test_the_query_gives_the_probabilities_of_a_plain_forward_pass(spark, data_dir, model, processor):
+    weights = Vocabulary(model, 0.3).log_weights
+    texts = queries.table(spark, data_dir("sf0.001"), "documents").select("doc_id", "text").collect()
+    totals = {doc_id: log_total_weight(processor, weights, processor.normalize(text)) for doc_id, text in texts}
+    for row in queries.sampled_segmentations(spark, data_dir("sf0.001")).collect():
+        assert row.log_probability == pytest.approx(weights[row.ids].sum() - totals[row.doc_id])
+
+
 def test_query_on_the_sample(spark, data_dir):
     sampled = queries.sampled_segmentations(spark, data_dir("sf0.001"))
     texts = queries.table(spark, data_dir("sf0.001"), "documents").count()

@@ -17,7 +17,7 @@ from seatwright.llm.sequence_packing import assemble_sequences, best_two_fit, pa
 from seatwright.llm.tokenizing import WordEncoder, cut_into_pieces
 from seatwright.llm.vocabularies import read_vocabulary
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import bag, documents, huge_text, odd_rows, with_clashing_columns
 
 FRAGMENTS = [*"aZÉßÿ9.,!?'|<>  \n\t\xa0\u0301Σİ東", "'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1c"]
 
@@ -121,7 +121,14 @@ def test_lengths_that_cannot_be_placed(spark):
 
 
 def test_no_documents(spark):
-    assert pack_pieces(cut_into_pieces(documents(spark, []), queries.PACKING_TOKENIZER)).count() == 0
+    packed = pack_pieces(cut_into_pieces(documents(spark, []), queries.PACKING_TOKENIZER))
+    assert packed.count() == assemble_sequences(packed).count() == 0
+
+
+def test_a_text_of_megabytes(spark):
+    rows = [(1, huge_text())]
+    packed = pack_pieces(cut_into_pieces(documents(spark, rows), queries.PACKING_TOKENIZER))
+    assert bag(packed, "doc_id", "piece", "start", "length", "ids") == Counter(expected_pieces(rows, 2048))
 
 
 def test_query_on_the_sample(spark, data_dir):

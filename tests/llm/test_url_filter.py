@@ -1,5 +1,6 @@
 """Rules decide first; blocks then spread along redirects and canonical links, but not through an allow."""
 
+import random
 import re
 from collections import Counter
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from seatwright.llm import queries
 from seatwright.llm.url_filter import _address, _resolve, filter_urls, rule_table
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, with_clashing_columns
+from tests.llm.corpora import bag, groups_of, huge_text, with_clashing_columns
 
 # All sites and pages here are made up for the tests.
 ODD_URLS = [
@@ -84,6 +85,38 @@ def test_blocks_reach_aliases_but_stop_at_an_allow(spark):
     assert bag(judged, "page_id", "verdict", "blocked_alias") == Counter((n, *case[2:]) for n, case in enumerate(cases))
 
 
+def test_random_graphs_equal_union_find(crowded_spark):
+    """Many small random graphs, long chains and two hubs, with blocked and allowed addresses anywhere."""
+    draw, size = random.Random(0), 1_500
+    sites = draw.choices(["bad", "good", "plain"], [2, 4, 94], k=size)
+    urls = [f"http://{site}.test/{n}" for n, site in enumerate(sites)]
+    links = [(n, n - n % 10 + draw.randrange(10)) for n in range(600) if draw.random() < 0.8]
+    links += [draw.sample([n, n + 1], 2) for n in range(600, 1_100) if n % 125]
+    links += [(n, 1_200 + n % 2) for n in range(1_202, size)]
+    declared = dict(links[::2])
+    moves = [(urls[a], urls[b]) for a, b in links if declared.get(a) != b]
+    crawled = [n for n in range(size) if n in declared or n % 3]
+    pages = pages_of(crowded_spark, [(n, urls[n], canonical(urls[declared.get(n, n)])) for n in crawled])
+
+    group = groups_of(range(size), [(a, b) for a, b in links if "good" not in (sites[a], sites[b])])
+    expected = Counter()
+    for n in crawled:
+        blocked = min((f"bad.test/{other}" for other in group[n] if sites[other] == "bad"), default=None)
+        expected[n, "block" if blocked else "allow", blocked if sites[n] == "plain" else None] += 1
+    rules = rule_table(crowded_spark, [("block", "bad.test"), ("allow", "good.test")])
+    judged = filter_urls(pages, rules, summary_frame(crowded_spark, moves, "url string, target string"))
+    assert bag(judged, "page_id", "verdict", "blocked_alias") == expected
+    assert 200 < sum(alias is not None for _, _, alias in expected) < len(crawled) - 200
+
+
+def test_html_of_megabytes_is_searched_to_its_end(spark):
+    fillers = [huge_text(), "<link " * 500_000, f"<meta {'a ' * 1_000_000}>", "<!-- x --><script></script>" * 100_000]
+    htmls = [filler + canonical("http://bad.test/") for filler in [*fillers, "<!--" * 500_000]]
+    pages = pages_of(spark, [(n, f"http://plain.test/{n}", html) for n, html in enumerate(htmls)])
+    judged = filter_urls(pages, rule_table(spark, [("block", "bad.test")])).orderBy("page_id")
+    assert [row.verdict for row in judged.collect()] == ["block"] * len(fillers) + ["allow"]
+
+
 def test_relative_targets(spark):
     expected = {
         "g": "a.test/b/c/g",
