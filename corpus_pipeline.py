@@ -29,30 +29,51 @@ from seatwright.sources.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that are predicted toxic."""
+    """Learn from the labelled documents, and drop all that are predicted toxic.
+
+    A text of any length is scanned whole, and a score right at the threshold is toxic. Null and empty texts get the
+    lowest score. Repeated rows stay or go together, all columns pass whatever their names, and no rows give none.
+    """
     model = fit_toxicity(docs, queries.training_labels(spark, sf_dir))
     return score_toxicity(_wrapped(docs), model, keep=["doc"]).where("predicted = 0").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash fingerprints within two bits."""
+    """Keep the first document of each group of SimHash fingerprints within two bits.
+
+    A text of any length is fingerprinted whole, and null and empty texts are one group. Null ids come last, a hash of
+    the text orders equal ids, and a repeated row stays once. All columns pass whatever their names; no rows give none.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document has, and drop documents that had nothing else."""
+    """Cut passages of 50 words or more that an earlier document has, and drop documents that had nothing else.
+
+    A text of any length is judged whole, and null and empty ones stay. Rows with a null or the same id cut nothing
+    from each other. ``n_chars`` follows the text, other columns pass whatever their names, and no rows give none.
+    """
     cut = remove_repeated_passages(_wrapped(docs, with_text=False), window=50)
     return _unwrapped(cut.where("n_removed = 0 OR n_removed < n_words"), changed="n_removed > 0")
 
 
 def disguise_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates."""
+    """Replace personal data by surrogates.
+
+    Every row stays, also a repeated one. A text of any length is searched whole, and null and empty ones do not change.
+    Of two entities that draw one surrogate, the first in order keeps it. ``n_chars`` follows the text, other columns
+    pass whatever their names, and no rows give none.
+    """
     replaced = replace_personal_data(_wrapped(docs, with_text=False), queries.surrogate_secret(spark))
     return _unwrapped(replaced, changed="n_replaced > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A long text gives as many pieces as it needs, and a null or empty one the end token alone. A hash orders pieces of
+    equal length, and each repeated row is packed. Other columns are ignored, and no rows give none.
+    """
     pieces = cut_into_pieces(docs, queries.PACKING_TOKENIZER, queries.SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
 
