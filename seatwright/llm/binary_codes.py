@@ -3,14 +3,64 @@
 A vector is turned by a random rotation and reduced to its signs. Its *correction factor* is its inner product with
 the unit vector of those signs. The signs' inner product with any other rotated vector, divided by the factor, is
 an unbiased estimate of the true one, and its error has a known distribution over the choice of rotation.
+
+That other vector is rounded at random to a byte per dimension, which keeps the estimate unbiased. The length of its
+rounding error is stored too, so every bound holds for the exact vectors, which need not travel with the codes.
 """
 
 from __future__ import annotations
 
 import math
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from seatwright.llm.arrays import as_binary, bytes_of
+
+_LEVELS = 126
+# Added to every residual, to cover the rounding of all arithmetic on it.
+_SAFETY = 1e-6
+
+
+class Codes(NamedTuple):
+    """For each vector: its packed signs, its correction factor, its rounded form, and the distance to that."""
+
+    signs: np.ndarray
+    factors: np.ndarray
+    rounded: np.ndarray
+    residuals: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Codes:
+        return Codes(*(field[rows] for field in self))
+
+
+def pack(units: np.ndarray, seed: int) -> pa.Array:
+    """The :class:`Codes` of unit vectors, as nine bits per dimension and twelve bytes."""
+    rows, dimensions = units.shape
+    rotated, records = units @ random_rotation(dimensions, seed), np.empty(rows, _layout(dimensions))
+    records["signs"], records["factor"] = encode(rotated)
+    records["step"] = np.abs(rotated).max(axis=1) / _LEVELS
+    steps, dither = records["step"][:, None].astype(float), np.random.default_rng(seed).random(dimensions)
+    records["levels"] = np.floor(rotated / steps + dither)
+    records["residual"] = np.linalg.norm(rotated - records["levels"] * steps, axis=1) + _SAFETY
+    return as_binary(records.view(np.uint8), np.arange(rows + 1) * records.itemsize).cast(pa.binary())
+
+
+def unpack(packed: pa.Array) -> Codes:
+    """The inverse of :func:`pack`, for at least one vector and all of one length."""
+    data, bounds = bytes_of(packed)
+    records = data.view(_layout((int(bounds[1]) - _layout(0).itemsize) * 8 // 9))
+    factors, steps, residuals = (records[name].astype(float) for name in ("factor", "step", "residual"))
+    return Codes(records["signs"], factors, records["levels"] * steps[:, None], residuals)
+
+
+def may_reach(coded: Codes, queries: Codes, cosine: float, deviations: float) -> np.ndarray:
+    """Flags the pairs whose estimate, raised by its confidence bound, reaches the ``cosine``."""
+    slack = error_bound(coded.factors, coded.rounded.shape[1], cosine, deviations)
+    slack += queries.residuals.max(initial=0) / coded.factors
+    return estimate(coded.signs, coded.factors, queries.rounded) >= (cosine - slack)[:, None]
 
 
 @lru_cache(4)
@@ -42,3 +92,8 @@ def error_bound(factors: np.ndarray, dimensions: int, cosine: float, deviations:
     sine = math.sqrt(1 - max(cosine, 0) ** 2)
     rounding = dimensions * np.finfo(np.float32).eps / factors
     return coordinate * sine * np.sqrt(np.maximum(1 - factors**2, 0)) / factors + rounding
+
+
+def _layout(dimensions: int) -> np.dtype:
+    numbers = [(name, "<f4") for name in ("factor", "step", "residual")]
+    return np.dtype([*numbers, ("signs", "u1", (-(-dimensions // 8),)), ("levels", "i1", (dimensions,))])

@@ -26,7 +26,7 @@ class Partitions(NamedTuple):
     def enough(cls, bits: int, cosine: float, miss: float) -> Partitions:
         """So many that all part a pair at ``cosine`` with the chance ``miss`` at most; one cell if cheaper."""
         together = math.prod(_chance_of_same_choice(1 << some, cosine) for some in _choices(bits))
-        if (1 - together) ** ((1 << bits) - 1) > miss:
+        if not miss or (1 - together) ** ((1 << bits) - 1) > miss:
             return cls(0, 1)
         return cls(bits, math.ceil(math.log(miss) / math.log1p(-together)))
 

@@ -1,41 +1,43 @@
 """Near-duplicate embeddings, screened by randomly rotated binary codes and confirmed in double precision.
 
-Equal vectors are merged first. The others of a label are dealt into small cells, once for each of a few random
-partitions (:mod:`seatwright.llm.cells`), and a crowded cell is cut into tiles of bounded size. Within a tile the
-codes estimate every cosine, and only pairs whose confidence bound reaches the threshold are recomputed, in the first
-partition that unites them. A tile reports counts and a spanning forest, never its pairs. The partitions are searched
-one after another, so the disks hold the shuffle of only one.
+1. Equal vectors are merged, and the others become :mod:`~seatwright.llm.binary_codes`.
+2. Large groups of near copies become :mod:`~seatwright.llm.balls`, whose links are counted wholesale.
+3. The codes of a label are dealt into small :mod:`~seatwright.llm.cells`, once for each of a few random partitions,
+   and a crowded cell is cut into tiles of bounded size. A pair is judged in the first partition that unites it. Only
+   a few partitions are on the disks at a time.
+4. Exact vectors are fetched once, for the pairs that the codes' bounds leave in doubt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seatwright.llm import binary_codes
-from seatwright.llm.arrays import as_binary, bytes_of
+from seatwright.llm import balls, binary_codes
+from seatwright.llm.arrays import unit_vectors
 from seatwright.llm.cells import Partitions
-from seatwright.llm.frames import stored_step
-from seatwright.llm.graph import group_nodes, stars
+from seatwright.llm.frames import slices, stored_step
+from seatwright.llm.graph import group_nodes
+from seatwright.llm.grid import as_vectors
+from seatwright.llm.vector_tiles import LINKS, SCREENED, chord_at, map_tiles, recompute, screen
 from seatwright.operators.frames import aggregate, extend, stack
 from seatwright.operators.joins import lookup
-from seatwright.session import shuffle_partitions
 from seatwright.sources.scratch import materialize
 
-_CHUNK_ROWS = 2048
+_PARTITIONS_AT_ONCE = 4
 _USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x <> 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
 )
 # 128 bits stand for a label and vector where results are joined back, so that the vectors need not move again.
 _DIGEST = "struct(xxhash64(0, label, embedding), xxhash64(1, label, embedding))"
-_CODES = "node long, copies long, scope long, vector binary, code binary, factor double"
-_LINKS = "node long, root long, links long"
-_TILE = ["scope", "cell", "low", "high"]
+_CODES = "node long, copies long, scope long, code binary, cells array<int>"
+_CELL = ["scope", "number", "cell"]
 
 
 @stored_step
@@ -54,12 +56,14 @@ def embedding_groups(
 
     No pair below the threshold is linked. One at the threshold shares no cell with the chance ``miss``, and is else
     lost only if its estimate errs by over ``code_deviations`` standard deviations; closer pairs are far safer still.
+    With ``miss=0`` nothing is left to chance: each label is one tiled cell and the bounds hold for every rotation.
+    The work then grows with the square of a label's size.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component, link with nothing;
     nor do vectors of different lengths. Repeated rows count as vectors of their own. A row with a null id is
     linked like any other but never kept. No rows give none.
     """
-    if not -1 <= threshold <= 1 or not 0 < miss < 1:
+    if not -1 <= threshold <= 1 or not 0 <= miss < 1:
         raise ValueError("the threshold is a cosine, and the chance of a miss lies between 0 and 1")
     rows = vectors.select("vec_id", "label", "embedding")
     distinct = _distinct_vectors(rows.where(_USABLE))
@@ -68,11 +72,14 @@ def embedding_groups(
     scopes = aggregate(distinct, ["label", "size"], scope="min(node)", rows="count(*)", bits=cell_bits)
     scopes = materialize(scopes, "scopes")
     plans = {bits: Partitions.enough(bits, threshold, miss) for (bits,) in scopes.select("bits").distinct().collect()}
-    precision = np.float32 if dict(rows.dtypes)["embedding"] == "array<float>" else np.float64
-    search = _Search(threshold, code_deviations, plans, precision, seed)
-
-    coded = _coded_vectors(distinct, scopes, search)
-    found = stack(*(_links_in_partition(coded, number, tile_size, search) for number in range(len(search.cells))))
+    coded, gathered = balls.gather(_coded_vectors(distinct, scopes, plans, seed), chord_at(threshold), tile_size)
+    meetings = _meetings(coded, gathered, chord_at(threshold), tile_size)
+
+    kernel = partial(screen, threshold=threshold, deviations=code_deviations if miss else math.inf)
+    firsts = range(0, max((plan.count for plan in plans.values()), default=1), _PARTITIONS_AT_ONCE)
+    screened = stack(*(_screened(coded, meetings, first, kernel) for first in firsts))
+    found = [screened.select("node", "root", "links"), _recomputed(screened, distinct, threshold)]
+    found = stack(*found) if gathered.isEmpty() else stack(*found, balls.wholesale_links(coded, meetings))
     forest = found.where("node <> root").selectExpr("node AS a", "root AS b")
     groups = group_nodes(distinct.select("node", "first_id", "copies", "digest"), forest)
     outcomes = groups.join(aggregate(found, ["node"], links="sum(links)"), "node", "left")
@@ -91,116 +98,60 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 
 @stored_step
-def _coded_vectors(distinct: DataFrame, scopes: DataFrame, search: _Search) -> DataFrame:
-    """From here on a vector travels as its bytes, which Spark moves much faster than an array of numbers."""
-    scoped = lookup(distinct, scopes, ["label", "size"], spread_by="node", counted_by="rows")
-    scoped = scoped.select("node", "copies", "scope", "embedding", "size", "bits")
-    return scoped.mapInArrow(search.index, ", ".join([_CODES, *(f"{name} long" for name in search.cells)]))
-
+def _coded_vectors(distinct: DataFrame, scopes: DataFrame, plans: Mapping[int, Partitions], seed: int) -> DataFrame:
+    """Each vector's ``code`` and its ``cells``. All randomness comes from the seed, so a retried task does the same."""
 
-@stored_step
-def _links_in_partition(coded: DataFrame, number: int, tile_size: int, search: _Search) -> DataFrame:
-    """Deal a crowded cell into parts, and send each vector to the tiles in which its part meets another, or itself."""
-    placed = coded.drop(*search.cells[number + 1 :]).withColumnRenamed(search.cells[number], "cell")
-    placed = placed.where("cell IS NOT NULL")
-    sizes = aggregate(placed, ["scope", "cell"], rows="count(*)")
-    crowded = materialize(sizes.where(f"rows > {tile_size}"), "crowded")
-    sized = lookup(placed, crowded, ["scope", "cell"], spread_by="node", counted_by="rows")
-    parts = f"coalesce(ceil(rows / {tile_size}), 1)"
-    dealt = extend(sized, part=f"pmod(xxhash64(node), {parts})", other=f"explode(sequence(0L, {parts} - 1))")
-    tiled = extend(dealt, low="least(part, other)", high="greatest(part, other)").drop("rows", "other")
-    tiled = tiled.repartition(shuffle_partitions(coded.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
-    return tiled.mapInArrow(lambda batches: filter(len, map(search.compare, _whole_tiles(batches))), _LINKS)
-
-
-class _Search(NamedTuple):
-    """What tasks do with vectors. All randomness comes from the seed, so a retried task does the same again."""
-
-    threshold: float
-    deviations: float
-    plans: Mapping[int, Partitions]
-    precision: type[np.floating]
-    seed: int
-
-    @property
-    def cells(self) -> list[str]:
-        """The columns that hold a vector's cell in each partition; null in those that its label does not need."""
-        return [f"cell_{number}" for number in range(max((plan.count for plan in self.plans.values()), default=1))]
-
-    def index(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "embedding"):
             shapes = np.column_stack([batch["size"].to_numpy(), batch["bits"].to_numpy()])
             for size, bits in np.unique(shapes, axis=0).tolist():
                 alike = batch.filter((shapes == (size, bits)).all(axis=1))
-                for start in range(0, len(alike), _CHUNK_ROWS):
-                    yield self._encode(alike.slice(start, _CHUNK_ROWS), self.plans[bits])
-
-    def compare(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        """For each vector with a new link in the tile: the rows it is linked to, and the root of its group there."""
-        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        units = _unit_vectors(_as_matrix(tile["vector"]).view(self.precision))
-        left, right = self._doubtful_pairs(tile, units)
-        linked = np.empty(len(left), bool)
-        for start in range(0, len(left), _CHUNK_ROWS):
-            some = slice(start, start + _CHUNK_ROWS)
-            linked[some] = np.einsum("ij,ij->i", units[left[some]], units[right[some]]) >= self.threshold
-        left, right = left[linked], right[linked]
-        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        ends, roots = stars(left, right)
-        return pa.record_batch([node[ends], node[roots], links[ends].astype(np.int64)], ["node", "root", "links"])
-
-    def _encode(self, chunk: pa.RecordBatch, plan: Partitions) -> pa.RecordBatch:
-        vectors = chunk["embedding"].flatten().to_numpy().astype(self.precision).reshape(len(chunk), -1)
-        units = _unit_vectors(vectors)
-        codes, factors = binary_codes.encode(self._rotated(units))
-        return pa.record_batch(
-            {name: chunk[name] for name in ("node", "copies", "scope")}
-            | {"vector": _as_bytes(vectors), "code": _as_bytes(codes), "factor": factors}
-            | dict.fromkeys(self.cells, pa.nulls(len(chunk), pa.int64()))
-            | dict(zip(self.cells, plan.cells_of(units, self.seed).T))
-        )
-
-    def _doubtful_pairs(self, tile: pa.RecordBatch, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows that the codes cannot rule out and that no earlier partition united, each once."""
-        part, factors = tile["part"].to_numpy(), tile["factor"].to_numpy()
-        coded, queries = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("low", "high"))
-        codes = _as_matrix(tile["code"])[coded]
-        estimates = binary_codes.estimate(codes, factors[coded], self._rotated(units[queries]))
-        slack = binary_codes.error_bound(factors[coded], units.shape[1], self.threshold, self.deviations)
-        doubtful = np.flatnonzero(estimates >= (self.threshold - slack)[:, None])
-        left, right = coded[doubtful // len(queries)], queries[doubtful % len(queries)]
-        wanted = (part[left] < part[right]) | (left < right)
-        for earlier in (tile[name].to_numpy() for name in tile.column_names if name.startswith("cell_")):
-            left, right = left[wanted], right[wanted]
-            wanted = earlier[left] != earlier[right]
-        return left[wanted], right[wanted]
-
-    def _rotated(self, units: np.ndarray) -> np.ndarray:
-        return units @ binary_codes.random_rotation(units.shape[1], self.seed)
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by tile. Tiles are small and many, so a call from Spark for each would be slow."""
-    begun = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*begun, batch])
-        keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
-        start = 0
-        for end in np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1:
-            yield batch.slice(start, end - start)
-            start = end
-        begun = [batch.slice(start)]
-    yield from begun
-
-
-def _as_bytes(matrix: np.ndarray) -> pa.Array:
-    return as_binary(matrix.ravel().view(np.uint8), np.arange(len(matrix) + 1) * matrix[0].nbytes).cast(pa.binary())
-
-
-def _as_matrix(rows: pa.Array) -> np.ndarray:
-    return bytes_of(rows)[0].reshape(len(rows), -1)
-
-
-def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+                units = unit_vectors(alike["embedding"].flatten().to_numpy().reshape(-1, size))
+                cells = as_vectors(plans[bits].cells_of(units, seed).astype(np.int32))
+                named = alike.select(["node", "copies", "scope"])
+                yield named.append_column("code", binary_codes.pack(units, seed)).append_column("cells", cells)
+
+    scoped = lookup(distinct, scopes, ["label", "size"], spread_by="node", counted_by="rows")
+    return scoped.select("node", "copies", "scope", "embedding", "size", "bits").mapInArrow(encode, _CODES)
+
+
+@stored_step
+def _meetings(coded: DataFrame, gathered: DataFrame, chord: float, tile_size: int) -> DataFrame:
+    """Each two groups, ``one`` and ``other``, of a cell that is crowded or has a ball, and if they are ``linked``.
+
+    A group is a cell's members of one ball, or its loose vectors. It is dealt into ``parts``, numbered from ``first``.
+    """
+    placed = coded.selectExpr("scope", "ball", "posexplode(cells) AS (number, cell)")
+    groups = aggregate(placed, [*_CELL, "ball"], rows="count(*)", parts=f"ceil(count(*) / {tile_size})")
+    in_cell = f"PARTITION BY {', '.join(_CELL)}"
+    groups = extend(
+        groups,
+        first=f"sum(parts) OVER ({in_cell} ORDER BY ball) - parts",
+        plain=f"every(parts = 1 AND ball = {balls.LOOSE}) OVER ({in_cell})",
+    )
+    groups = materialize(groups.where("NOT plain").join(gathered, "ball", "left"), "groups")
+    one, other = (groups.selectExpr(*_CELL, f"struct(*) AS {side}") for side in ("one", "other"))
+    return extend(one.join(other, _CELL), linked=balls.all_linked(chord))
+
+
+@stored_step
+def _screened(coded: DataFrame, meetings: DataFrame, first: int, kernel: Callable) -> DataFrame:
+    """In a few partitions, send each code to the tiles in which its part meets one that the balls leave open."""
+    some = f"number BETWEEN {first} AND {first + _PARTITIONS_AT_ONCE - 1}"
+    placed = coded.selectExpr("*", "posexplode(cells) AS (number, cell)").where(some)
+    group = [*_CELL, "one.ball", "one.rows", "one.first", "one.parts"]
+    open_parts = "collect_list(IF(linked IS NULL, array(other.first, other.first + other.parts - 1), NULL))"
+    schedule = aggregate(meetings.where(some), group, meets=open_parts)
+    placed = lookup(placed, schedule, [*_CELL, "ball"], spread_by="node", counted_by="rows")
+    dealt = extend(
+        placed, part="coalesce(first + pmod(xxhash64(node), parts), 0)", met="explode(nvl(meets, array(array(0L, 0L))))"
+    )
+    dealt = extend(dealt, other="explode(sequence(met[0], met[1]))", earlier="slice(cells, 1, number)")
+    tiled, tile = extend(dealt, low="least(part, other)", high="greatest(part, other)"), [*_CELL, "low", "high"]
+    return map_tiles(tiled.select(*tile, "part", "node", "copies", "code", "earlier"), tile, kernel, SCREENED)
+
+
+@stored_step
+def _recomputed(screened: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    asked = screened.where("slot IS NOT NULL").drop("root", "links").join(distinct.select("node", "embedding"), "node")
+    return map_tiles(asked, ["tile_a", "tile_b"], partial(recompute, threshold=threshold), LINKS)

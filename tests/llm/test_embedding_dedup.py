@@ -6,15 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from seatwright.llm import binary_codes, queries
+from seatwright.llm import binary_codes, embedding_dedup, queries
 from seatwright.llm.cells import Partitions
 from seatwright.llm.embedding_dedup import embedding_groups
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, groups_of, with_clashing_columns
-
-
-def vectors_of(spark, rows):
-    return summary_frame(spark, rows, "vec_id long, embedding array<float>, label int")
+from tests.llm.corpora import bag, groups_of, vectors_of, with_clashing_columns
 
 
 def expected_groups(rows, threshold):
@@ -76,6 +72,18 @@ def test_estimates_are_unbiased_and_within_their_bounds(cosine):
     assert abs(np.mean(errors)) < 4 * np.std(errors) / math.sqrt(len(errors))
 
 
+@pytest.mark.parametrize("dimensions", [2, 9, 64])
+def test_packed_codes_are_unbiased_and_their_certain_bounds_always_hold(dimensions):
+    pair, errors = pair_at(0.9, dimensions, np.random.default_rng(4)), []
+    for seed in range(600):
+        codes = binary_codes.unpack(binary_codes.pack(pair, seed))
+        rotated = pair @ binary_codes.random_rotation(dimensions, seed)
+        assert (np.linalg.norm(codes.rounded - rotated, axis=1) < codes.residuals).all()
+        assert binary_codes.may_reach(codes, codes, 0.9, math.inf).all()
+        errors.append(binary_codes.estimate(codes.signs, codes.factors, codes.rounded)[0, 1] - 0.9)
+    assert abs(np.mean(errors)) < 4 * np.std(errors) / math.sqrt(len(errors))
+
+
 @pytest.mark.parametrize("cells", [300, 20_000])
 def test_pairs_at_the_threshold_meet_in_few_cells(cells):
     draw = np.random.default_rng(2)
@@ -103,6 +111,43 @@ def test_links_equal_brute_force(crowded_spark, threshold, tile_size):
     assert bag(found) == expected_groups(rows, threshold)
 
 
+def test_without_any_miss_a_large_label_equals_brute_force(spark):
+    draw = np.random.default_rng(5)
+    points = np.concatenate([pair_at(draw.uniform(0.9799, 0.9801), 24, draw) for _ in range(1_600)])
+    rows = [(n, point.tolist(), 0) for n, point in enumerate(points)]
+    assert Partitions.enough(30, 0.98, 0) == (0, 1)
+    assert bag(embedding_groups(vectors_of(spark, rows), code_deviations=0, miss=0)) == expected_groups(rows, 0.98)
+
+
+def near_copies(centre, spread, count, draw):
+    return centre + draw.normal(size=(count, len(centre))) * spread / math.sqrt(len(centre))
+
+
+@pytest.mark.parametrize("miss", [0, 1e-6])
+def test_balls_that_are_linked_apart_or_in_between_equal_brute_force(crowded_spark, miss):
+    draw = np.random.default_rng(6)
+    first, second = pair_at(0, 32, draw)
+    centres = [math.cos(angle) * first + math.sin(angle) * second for angle in (0, 0.13, 0.33, 0.7)]
+    groups = [near_copies(centre, 0.015, 150, draw) for centre in centres] + [near_copies(first, 0.19, 60, draw)]
+    rows = [(n, point.tolist(), 0) for n, point in enumerate(np.concatenate(groups))]
+    rows += [(n + 1_000, *row) for n, *row in rows[::9]]
+    found = embedding_groups(vectors_of(crowded_spark, rows), tile_size=64, miss=miss)
+    assert bag(found) == expected_groups(rows, 0.98)
+
+
+def test_a_large_group_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch):
+    def counting(rows, *tiling):
+        sent.append(rows.count())
+        return map_tiles(rows, *tiling)
+
+    sent, map_tiles, draw = [], embedding_dedup.map_tiles, np.random.default_rng(7)
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    points = near_copies(pair_at(0, 32, draw)[0], 0.04, 20_000, draw)
+    found = embedding_groups(vectors_of(spark, [(n, point.tolist(), 0) for n, point in enumerate(points)]))
+    assert bag(found, "n_links", "component_id") == {(len(points) - 1, 0): len(points)}
+    assert sum(sent) <= len(points)
+
+
 def test_double_precision_vectors_are_not_rounded(spark):
     sides = [(1, 0.98 + 1e-12, 1), (2, 0.98 - 1e-12, -1)]
     rows = [(0, [1e300, 0.0], "a"), *((n, [x, sign * math.sqrt(1 - x**2)], "a") for n, x, sign in sides)]
