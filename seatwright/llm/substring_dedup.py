@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm.arrays import bounds_of, ranges, spans_of, sums_within
+from seatwright.llm.bloom import join_sparse, sift
 from seatwright.llm.frames import ROW, column, map_texts, stored_step
 from seatwright.llm.words import RunHashes, Words, run_digests, window_hashes
 from seatwright.operators.frames import aggregate, extend
@@ -52,13 +53,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Null, empty and short texts are unchanged. Repeats within one text, or between rows that share an id, stay. A
     row with a null id is neither earlier nor later than any other. No rows give none. A very long text is judged
-    whole, with some 40 times its size in one task's memory.
+    whole, with some 40 times its size in one task's memory. Only texts that share a passage are shuffled.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
     others = [column(name) for name in docs.columns if name != "text"]
     placed = docs.select("doc_id", F.expr(f"{_ORIGIN} AS origin"), "text", F.struct(*others).alias("others"))
-    claimed = placed.join(_claims(placed.drop("others"), window), _TEXT, "left")
+    claimed = join_sparse(placed, _claims(placed.drop("others"), window), _TEXT)
     cut = map_texts(claimed, partial(_verify_and_cut, window=window), _RESULT, ["others"], ["claims"])
     added = cut.columns[2:]
     kept = [name for name in docs.columns if name.lower() not in added]
@@ -101,8 +102,9 @@ def _first_holders(docs: DataFrame, runs: DataFrame) -> DataFrame:
     distinct = aggregate(runs, _RUN, first="min(struct(doc_id, at, edges))", last_id="max(doc_id)")
     distinct = distinct.selectExpr("first.*", "first.doc_id < last_id AS copied")
     distinct = extend(distinct, origin=f"at & ~{_POSITION_BITS}L")
-    held = aggregate(distinct, _TEXT, runs="collect_list(struct(at, edges, copied))")
-    return docs.dropDuplicates(_TEXT).join(held, _TEXT)
+    held = materialize(aggregate(distinct, _TEXT, runs="collect_list(struct(at, edges, copied))"), "held")
+    holders, _ = sift(docs, held, _TEXT)
+    return holders.dropDuplicates(_TEXT).join(held, _TEXT)
 
 
 @stored_step
