@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm import inventing, names, personal_data
+from seatwright.llm.bloom import join_sparse
 from seatwright.llm.frames import boxed, row_key, stored_step
 from seatwright.llm.name_lists import GIVEN_NAMES
 from seatwright.llm.personal_data import Scanner
@@ -36,14 +37,14 @@ def replace_personal_data(
     name. All else in a text stays exactly as it was; null and empty texts are unchanged. Null and repeated ids and
     repeated rows are treated like any other. When two entities draw the same surrogate, the one that sorts first
     keeps it. No rows give none. A very long text takes time in proportion to its length, however many names it has,
-    and some ten times its size in one task's memory.
+    and some ten times its size in one task's memory. Only the texts that change are shuffled.
 
     ``given_names`` lists, by gender, names that need no context to be found; they also serve as surrogates. The
     tables that pair entities with surrogates are removed from the shared folder before this returns. Keys derived
     from the secret appear in Spark's query plans, so guard its event logs like the secret itself.
     """
     texts = docs.select(row_key().alias("key"), F.col("text").cast("string"))
-    joined = boxed(docs).join(_replacements(texts, secret, given_names).hint("shuffle_hash"), "key", "left")
+    joined = join_sparse(boxed(docs), _replacements(texts, secret, given_names), ["key"])
     text = F.col("doc.text").cast("string")
     pieces = F.zip_with(Scanner(given_names).gaps(text), "written", lambda gap, new: F.concat_ws("", gap, new))
     new_text = F.when(F.col("written").isNull(), text).otherwise(F.array_join(pieces, ""))
