@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm.arrays import bytes_of, owners, ranges
+from seatwright.llm.bloom import sift
 from seatwright.llm.frames import boxed, map_texts, row_key, stored_step
 from seatwright.llm.graph import group_nodes, stars
 from seatwright.llm.words import Words
@@ -48,7 +49,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, til
 
     Fingerprints within ``radius`` bits are linked, and ``component_id`` is the smallest id that links lead to.
     Null and empty texts have fingerprint 0 and link like any other. Rows with a null or repeated id are grouped by
-    their own text; a group without any id has a null ``component_id``. No rows give none.
+    their own text; a group without any id has a null ``component_id``. No rows give none. A very long text is
+    fingerprinted whole, with some 40 times its size in one task's memory.
     """
     return _grouped(docs, shingle_words, radius, tile_size).select("key.doc_id", "fingerprint", "component_id")
 
@@ -56,11 +58,22 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, til
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 256) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`simhash_groups`: that with the smallest id.
 
-    Null ids come last, and rows that share an id are ordered by a hash of their text.
+    Null ids come last, and rows that share an id are ordered by a hash of their text. Of a repeated row, one copy
+    stays. No rows give none. The decision is made on keys, and only the texts that it may concern are shuffled.
     """
-    grouped = _grouped(docs, shingle_words, radius, tile_size)
-    survivors = aggregate(grouped, ["component"], key="min(struct(key.doc_id IS NULL, key)).key").select("key")
-    return boxed(docs).dropDuplicates(["key"]).join(survivors, "key", "left_semi").select("doc.*")
+    verdicts = _verdicts(docs, shingle_words, radius, tile_size)
+    concerned, others = sift(boxed(docs), verdicts, ["key"])
+    staying = concerned.dropDuplicates(["key"]).join(verdicts.where("goes").hint("shuffle_hash"), "key", "left_anti")
+    return others.unionByName(staying).select("doc.*")
+
+
+@stored_step
+def _verdicts(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+    """The keys of which some row is dropped: each either ``goes`` altogether or is repeated."""
+    keys = aggregate(_grouped(docs, shingle_words, radius, tile_size), ["key", "component"], rows="count(*)")
+    first = aggregate(keys, ["component"], key="min(struct(key.doc_id IS NULL, key)).key")
+    judged = keys.join(first.selectExpr("key", "true AS stays"), "key", "left")
+    return judged.where("stays IS NULL OR rows > 1").selectExpr("key", "stays IS NULL AS goes")
 
 
 @stored_step

@@ -8,10 +8,11 @@ import pytest
 import xxhash
 
 from seatwright.llm import queries
+from seatwright.llm.bloom import FILTER_WORDS_KEY
 from seatwright.llm.graph import TASK_LINKS_KEY
 from seatwright.llm.simhash import best_lane_count, close_links, drop_near_duplicates, simhash_groups
 from seatwright.operators.frames import summary_frame
-from tests.llm.corpora import bag, documents, groups_of, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpora import bag, documents, groups_of, huge_text, odd_rows, prose, with_clashing_columns, words_of
 
 MASK = (1 << 64) - 1
 
@@ -70,8 +71,10 @@ def test_larger_corpora_get_more_lanes():
     assert [best_lane_count(count, 2) for count in (10**3, 2 * 10**4, 10**6, 10**8, 10**11)] == [1, 2, 4, 8, 16]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
-    docs = with_clashing_columns(documents(spark, near_copies()))
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_exactly_one_row_of_each_group_stays(crowded_spark, filter_words):
+    crowded_spark.conf.set(FILTER_WORDS_KEY, str(filter_words))
+    docs = with_clashing_columns(documents(crowded_spark, near_copies()))
     kept = drop_near_duplicates(docs)
     prints = {fingerprint(text) for _, text in near_copies()}
     group = groups_of(prints, close_pairs(prints, 2))
@@ -81,7 +84,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_no_documents(spark):
-    assert simhash_groups(documents(spark, [])).count() == 0
+    assert simhash_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_text_of_megabytes(spark):
+    found = simhash_groups(documents(spark, [(1, huge_text()), (2, f"{huge_text()} more")])).orderBy("doc_id").collect()
+    assert found[0].fingerprint & MASK == fingerprint(huge_text()) and found[1].component_id == 1
 
 
 def test_query_on_the_sample(spark, data_dir):
