@@ -113,7 +113,7 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(frame: DataFrame, *args: Any, **options: Any) -> DataFrame:
         spark = frame.sparkSession
         path = fresh_path(spark, step.__name__.strip("_"))
-        with scratch_scope(spark), _configured(spark, _STEP_SETTINGS):
+        with scratch_scope(spark), configured(spark, _STEP_SETTINGS):
             result = step(frame, *args, **options)
             result.write.parquet(path)
         return spark.read.load(path, "parquet", result.schema)
@@ -122,7 +122,8 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 @contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the ``settings`` to what runs inside the block, and then restore the session's own."""
     earlier = {key: was for key, value in settings.items() if (was := spark.conf.get(key)) != value}
     for key in earlier:
         spark.conf.set(key, settings[key])

@@ -14,15 +14,16 @@ over one text's words, so the time grows with their number and not with its squa
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwright.llm import name_lists as lists
 from seatwright.llm.bloom import sift
 from seatwright.llm.frames import stored_step
-from seatwright.llm.personal_data import JOINER, START, one_of
+from seatwright.llm.personal_data import JOINER, one_of
 from seatwright.operators.frames import aggregate, extend
 from seatwright.operators.joins import lookup
 from seatwright.sources.scratch import materialize
@@ -34,21 +35,30 @@ _IN_TEXT = "PARTITION BY key ORDER BY place"
 _SO_FAR = "ORDER BY place ROWS UNBOUNDED PRECEDING"
 
 
-def context(before: Column, gap: Column, after: Column) -> dict[str, Column]:
-    """What the text ``before`` a mention says about it, and the ``gap`` to the mention before it and that ``after``."""
-    joined = gap.rlike(rf"^{JOINER}\z")
+def with_context(mentions: DataFrame) -> DataFrame:
+    """Turn the text ``before`` each mention, its ``gap`` to the previous one and the text ``after`` it into signs."""
+    before, after, word = F.col("before"), F.col("after"), F.col("word_before")
+    last_word = F.substring_index(F.rtrim(before), " ", -1)
+    mentions = mentions.withColumns(
+        {
+            "joined": F.col("gap").rlike(rf"^{JOINER}\z"),
+            "word_before": F.lower(F.regexp_extract(last_word, r"([\p{L}\p{M}]++)[.:]?\h?\z", 1)),
+        }
+    )
+    titles = [*lists.TITLES.items(), *lists.CASELESS_TITLES.items()]
+    introduced = word.isin([re.findall(r"\w+", phrase)[-1] for phrase in lists.INTRODUCTIONS])
     announced = [
-        *((gender, before.rlike(rf"{START}(?iu:{one_of(some)})\.?\h?\z")) for gender, some in lists.TITLES.items()),
-        *((gender, before.rlike(rf"{START}{one_of(some)} \z")) for gender, some in lists.CASELESS_TITLES.items()),
+        *((gender, word.isin([title.lower() for title in some])) for gender, some in titles),
         *((gender, after.rlike(f"^ ?{one_of(some)}")) for gender, some in lists.TRAILING_TITLES.items()),
-        (lists.UNKNOWN, before.rlike(rf"{START}(?i:{one_of(lists.INTRODUCTIONS)}) \z")),
+        (lists.UNKNOWN, introduced & before.rlike(rf"(?i:{one_of(lists.INTRODUCTIONS)}) \z")),
     ]
-    return {
-        "joined": joined,
-        "paired": joined | after.rlike(rf"^{JOINER}\z"),
+    signs = {
+        "paired": F.col("joined") | after.rlike(rf"^{JOINER}\z"),
         "titled": F.coalesce(*(F.when(fits, gender) for gender, fits in announced)),
-        "dated": before.rlike(rf"(?:{START}(?i:{one_of(lists.DATE_PREPOSITIONS)})|\d) \z") | after.rlike(r"^,? \d"),
+        "date": F.col("entity").isin(lists.CALENDAR_WORDS)
+        & (word.isin(lists.DATE_PREPOSITIONS) | before.rlike(r"\d \z") | after.rlike(r"^,? \d")),
     }
+    return mentions.withColumns(signs).drop("before", "gap", "after", "word_before")
 
 
 def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int, Iterable[str]]) -> DataFrame:
@@ -63,7 +73,6 @@ def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int,
         {
             "listed": F.coalesce(*listed, F.lit(None).cast("int")),
             "caseless": entity.rlike(r"^\p{Lo}"),
-            "date": entity.isin(lists.CALENDAR_WORDS) & F.col("dated"),
             "opens_place": entity.isin(lists.PLACE_OPENERS),
             "institution": entity.isin(lists.INSTITUTIONS),
             "eligible": is_word & (F.isnotnull("titled") | ~entity.isin(lists.FUNCTION_WORDS + lists.INSTITUTIONS)),

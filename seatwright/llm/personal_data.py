@@ -29,7 +29,7 @@ def one_of(words: Iterable[str] | Mapping[int, Iterable[str]]) -> str:
 # Prose in these scripts touches what it quotes, so their letters end a word as a space does.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 _IN_WORD = rf"[0-9A-Za-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]"
-START, END = f"(?<![a-z])(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+_START, _END = f"(?<![a-z])(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
@@ -55,13 +55,14 @@ FORMS = {
 # Values that only the label before them gives away, as (kind, label, value). Unquoted after a colon, a plain word
 # such as "required" is prose; any other password runs to the next space or quote, whatever symbols it holds.
 _PASSWORD = """(?i:password|passphrase|passwort|passwd|pwd|senha|contraseña)["']? ?"""
+_SPOKEN = " password is "
 _UNQUOTED = r"""(?!["'])\S*[^\s"',;.)]"""
 _TOKEN = r"""(?=[^\s"']{8})(?=[^\s"'\d=:]*+\d)[^\s"']*[^\s"',;.)]"""
 LABELLED = [
     ("secret", f'{_PASSWORD}[=:] ?"', r'[^"\n]++'),
     ("secret", f"{_PASSWORD}[=:] ?'", r"[^'\n]++"),
     ("secret", f"{_PASSWORD}= ?", f"(?!=){_UNQUOTED}"),
-    ("secret", f"{_PASSWORD}(?::|is ) ?", rf"(?!\p{{L}}\p{{Ll}}*+\p{{P}}?(?!\S)){_UNQUOTED}"),
+    ("secret", f"(?:{_PASSWORD}: ?|{_SPOKEN})", rf"(?!\p{{L}}\p{{Ll}}*+\p{{P}}?(?!\S)){_UNQUOTED}"),
     ("secret", """(?i:(?:secret|token|key)["']? ?[=:] ?["']?|bearer )""", _TOKEN),
     ("national_id", r"(?i:cpf|ssn|dni|nif|passport)[ :#=] ?", r"\d{8,}+"),
     ("phone", r"(?i:phone|tel|telefone|teléfono|mobile|celular|fax)[ .:=] ?", r"\d(?:[ .-]?\d){6,}+"),
@@ -73,12 +74,12 @@ NUMBERS = ["card", "national_id", "phone"]
 # The last digits of a phone number, which are the same with and without a country code or trunk prefix.
 _LINE_DIGITS = 10
 
-_CASELESS_WORD = rf"\p{{Lo}}[\p{{Lo}}\p{{M}}]*+{END}"
+_CASELESS_WORD = rf"\p{{Lo}}[\p{{Lo}}\p{{M}}]*+{_END}"
 _CHINESE = rf"[{lists.CHINESE_SURNAMES}]\p{{IsHan}}"
 _ADDRESSED = f"(?= ?{one_of(lists.TRAILING_TITLES)})"
 _INITIALS = r"(?=.\.)(?<!\b\p{Lu}\. ?)(?:\p{Lu}\. ?(?=\p{Lu}\.))*+\p{Lu}\.(?= ?\p{Lu})"
-_TITLE = f"(?iu:{one_of(lists.TITLES)}){END}"
-_CAPITALISED = rf"(?!{_TITLE})(?:{_INITIALS}|(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Lu}}\p{{Ll}}\p{{M}}]++{END})"
+_TITLE = f"(?iu:{one_of(lists.TITLES)}){_END}"
+_CAPITALISED = rf"(?!{_TITLE})(?:{_INITIALS}|(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Lu}}\p{{Ll}}\p{{M}}]++{_END})"
 
 # What may part two words of one name.
 JOINER = rf"(?:[ \xa0]{one_of(lists.PARTICLES + lists.CASELESS_PARTICLES)}(?=[ \xa0-])){{0,3}}(?: [dl]['’]|[ \xa0-])?"
@@ -88,6 +89,7 @@ _MAY_START = (
     r"(?<![a-zß-ÿ])(?!(?<=[^=] )[a-zß-ÿ]++[,.]?\s)"
     rf"(?!(?=[^\x00-\xff])(?:(?<=\p{{Ll}})|(?<=\p{{IsHan}})[\p{{IsHan}}&&[^{lists.CHINESE_SURNAMES}]]))"
 )
+_SUSPECT = r"[\d@:=_\p{Lo}AJ-](?:(?<![AJ-])|[\w-]{16})"
 _MAY_BE_LABELLED = r"""(?:(?=\d)|(?<=[=:"']|[=:sSrR] ))"""
 
 
@@ -97,20 +99,25 @@ class Scanner:
     def __init__(self, given_names: Mapping[int, Iterable[str]]):
         listed = list(chain(*given_names.values()))
         labelled = "|".join(f"(?<={label}){value}" for _, label, value in LABELLED)
-        certain = f"{_MAY_BE_LABELLED}(?:{labelled})|{START}(?:{'|'.join(FORMS.values())}){END}|{_caseless_name(listed)}"
-        given = f"(?iu:{one_of(name for name in listed if name != name.lower())}){END}"
-        capital = rf"(?=\p{{Lu}}){START}"
+        certain = f"{_MAY_BE_LABELLED}(?:{labelled})|{_START}(?:{'|'.join(FORMS.values())}){_END}|{_caseless_name(listed)}"
+        given = f"(?iu:{one_of(name for name in listed if name != name.lower())}){_END}"
+        capital = rf"(?=\p{{Lu}}){_START}"
         introduced = rf"(?<=[^.] )(?<=(?i:{one_of(lists.INTRODUCTIONS)}) )"
         telling = rf"{_TITLE}|{given}|{_CAPITALISED}{JOINER}\p{{Lu}}|{introduced}"
-        self.mention = f"{_MAY_START}(?:{certain}|{capital}{_CAPITALISED})"
-        self.promising = f"{_MAY_START}(?:{certain}|{capital}(?:{telling}))"
+        self._mention = f"{_MAY_START}(?:{certain}|{capital}{_CAPITALISED})"
+        self._certain, self._telling = f"{_MAY_START}(?:{certain})", f"{capital}(?:{telling})"
+
+    def is_promising(self, text: Column) -> Column:
+        """False for a text whose only mentions are lone capitalised words that nothing marks as names."""
+        suspect = text.rlike(_SUSPECT) | text.contains(_SPOKEN)
+        return suspect & text.rlike(self._certain) | text.rlike(self._telling)
 
     def mentions(self, text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(self.mention), 0)
+        return F.regexp_extract_all(text, F.lit(self._mention), 0)
 
     def gaps(self, text: Column) -> Column:
         """What stands before each mention, and after the last."""
-        return F.split(text, self.mention, -1)
+        return F.split(text, self._mention, -1)
 
 
 def _caseless_name(listed: list[str]) -> str:
@@ -118,13 +125,13 @@ def _caseless_name(listed: list[str]) -> str:
     given, title = one_of(name for name in listed if name == name.lower()), one_of(lists.CASELESS_TITLES)
     particle = one_of(lists.CASELESS_PARTICLES)
     herald = rf"{given}|{title}|{particle}|{title} [\p{{Lo}}\p{{M}}]{{2,16}}"
-    announced = f"(?<= )(?<={START}(?:{herald}) )(?!{particle} )"
+    announced = f"(?<= )(?<={_START}(?:{herald}) )(?!{particle} )"
     forms = [
         rf"{_CHINESE}{{0,2}}?{_ADDRESSED}",
         rf"(?<!\p{{IsHan}})(?:{_CHINESE}{{2}}(?!\p{{IsHan}})|\p{{IsHan}}{{2,5}}?(?=さん|様))",
         rf"(?<={one_of(lists.CHINESE_INTRODUCTIONS)}){_CHINESE}{{1,2}}",
         rf"(?<!\p{{IsHangul}})[{lists.KOREAN_SURNAMES}]\p{{IsHangul}}{{2}}{_ADDRESSED}",
-        f"{START}(?:{given}{END}|{announced}{_CASELESS_WORD})",
+        f"{_START}(?:{given}{_END}|{announced}{_CASELESS_WORD})",
     ]
     return rf"(?=\p{{Lo}})(?:{'|'.join(forms)})"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seatwright.llm import inventing, names, personal_data
 from seatwright.llm.bloom import join_sparse
-from seatwright.llm.frames import boxed, row_key, stored_step
+from seatwright.llm.frames import boxed, configured, row_key, stored_step
 from seatwright.llm.name_lists import GIVEN_NAMES
 from seatwright.llm.personal_data import Scanner
 from seatwright.operators.frames import aggregate, extend, stack
@@ -26,6 +26,8 @@ from seatwright.sources.scratch import materialize
 
 _MAX_DRAWS = 40
 _CONTEXT_CHARS = 24
+# So many patterns in one generated method make it larger than the JVM will compile.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def replace_personal_data(
@@ -44,7 +46,9 @@ def replace_personal_data(
     from the secret appear in Spark's query plans, so guard its event logs like the secret itself.
     """
     texts = docs.select(row_key().alias("key"), F.col("text").cast("string"))
-    joined = join_sparse(boxed(docs), _replacements(texts, secret, given_names), ["key"])
+    with configured(docs.sparkSession, _SMALL_METHODS):
+        changes = _replacements(texts, secret, given_names)
+    joined = join_sparse(boxed(docs), changes, ["key"])
     text = F.col("doc.text").cast("string")
     pieces = F.zip_with(Scanner(given_names).gaps(text), "written", lambda gap, new: F.concat_ws("", gap, new))
     new_text = F.when(F.col("written").isNull(), text).otherwise(F.array_join(pieces, ""))
@@ -96,11 +100,11 @@ def _replacements(texts: DataFrame, secret: str, given_names: Mapping[int, Seque
 
 @stored_step
 def _mentions(texts: DataFrame, scanner: Scanner) -> DataFrame:
-    """Each mention with its context, for the distinct texts in which one quick search finds anything promising."""
-    text, mention, surroundings = F.col("text"), F.col("mention"), ["before", "gap", "after"]
+    """Each mention with its context, for the distinct texts in which a quick search finds anything promising."""
+    text, mention = F.col("text"), F.col("mention")
     parts = F.struct(scanner.mentions(text).alias("mentions"), scanner.gaps(text).alias("gaps"))
     # Unlike a filter, the generator stays where the texts are spread out, and cuts each of them only once.
-    cut = texts.select("key", F.inline(F.when(text.rlike(scanner.promising), F.array(parts))))
+    cut = texts.select("key", F.inline(F.when(scanner.is_promising(text), F.array(parts))))
     cut = extend(cut, earlier="array_prepend(mentions, '')", later="slice(gaps, 2, size(gaps))")
     found = cut.selectExpr("key", "posexplode(arrays_zip(mentions, earlier, gaps, later)) AS (place, side)")
     found = found.where("side.mentions IS NOT NULL").selectExpr(
@@ -113,7 +117,7 @@ def _mentions(texts: DataFrame, scanner: Scanner) -> DataFrame:
     )
     found = found.withColumn("kind", personal_data.kind_of(mention, F.col("before")))
     found = found.withColumn("entity", personal_data.entity_of(mention, F.col("kind")))
-    return found.withColumns(names.context(*map(F.col, surroundings))).drop(*surroundings).distinct()
+    return names.with_context(found).distinct()
 
 
 @stored_step
