@@ -24,11 +24,11 @@ GIVEN_NAMES = {
     """.split(),
 }
 
-# Forms of address that announce a name.
+# Forms of address that announce a name. Abbreviations count with and without their full stop.
 TITLES = {
-    FEMININE: "Mrs Ms Miss Madam Lady Sra Srta Dra Doña Dona Mme Mlle Madame Frau Госпожа".split(),
-    MASCULINE: "Mr Sir Lord Sr Señor Senhor Monsieur Herr Herrn Господин".split(),
-    UNKNOWN: "Mx Dr Prof Professor Rev Доктор".split(),
+    FEMININE: "Mrs. Ms. Miss Madam Lady Sra. Srta. Dra. Doña Dona Señora Mme. Mlle. Madame Frau Госпожа".split(),
+    MASCULINE: "Mr. Sir Lord Sr. Señor Senhor Monsieur Herr Herrn Господин".split(),
+    UNKNOWN: "Mx. Dr. Prof. Professor Rev. Доктор".split(),
 }
 CASELESS_TITLES = {
     FEMININE: "السيدة الآنسة الدكتورة גברת श्रीमती".split(),

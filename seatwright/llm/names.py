@@ -42,13 +42,13 @@ def with_context(mentions: DataFrame) -> DataFrame:
     mentions = mentions.withColumns(
         {
             "joined": F.col("gap").rlike(rf"^{JOINER}\z"),
-            "word_before": F.lower(F.regexp_extract(last_word, r"([\p{L}\p{M}]++)[.:]?\h?\z", 1)),
+            "word_before": F.regexp_extract(last_word, r"([\p{L}\p{M}]++[.:]?)\h?\z", 1),
         }
     )
     titles = [*lists.TITLES.items(), *lists.CASELESS_TITLES.items()]
-    introduced = word.isin([re.findall(r"\w+", phrase)[-1] for phrase in lists.INTRODUCTIONS])
+    introduced = F.lower(word).isin([re.findall(r"\w+:?", phrase)[-1] for phrase in lists.INTRODUCTIONS])
     announced = [
-        *((gender, word.isin([title.lower() for title in some])) for gender, some in titles),
+        *((gender, word.isin(_all_spellings(some))) for gender, some in titles),
         *((gender, after.rlike(f"^ ?{one_of(some)}")) for gender, some in lists.TRAILING_TITLES.items()),
         (lists.UNKNOWN, introduced & before.rlike(rf"(?i:{one_of(lists.INTRODUCTIONS)}) \z")),
     ]
@@ -56,26 +56,27 @@ def with_context(mentions: DataFrame) -> DataFrame:
         "paired": F.col("joined") | after.rlike(rf"^{JOINER}\z"),
         "titled": F.coalesce(*(F.when(fits, gender) for gender, fits in announced)),
         "date": F.col("entity").isin(lists.CALENDAR_WORDS)
-        & (word.isin(lists.DATE_PREPOSITIONS) | before.rlike(r"\d \z") | after.rlike(r"^,? \d")),
+        & (F.lower(word).isin(lists.DATE_PREPOSITIONS) | before.rlike(r"\d \z") | after.rlike(r"^,? \d")),
     }
     return mentions.withColumns(signs).drop("before", "gap", "after", "word_before")
 
 
 def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int, Iterable[str]]) -> DataFrame:
-    """Add to the distinct ``mentions`` of the ``texts``, which carry their :func:`context`:
+    """Add to the distinct ``mentions`` of the ``texts``, which carry the signs from :func:`with_context`:
 
     ``private``, true for names and identifiers; ``given``, true for a word of a name but its surname; and ``gender``,
     that of the name's title or else of its listed given name, or null.
     """
-    entity, is_word = F.col("entity"), F.col("kind") == "name"
+    entity = F.col("entity")
+    is_word = (F.col("kind") == "name") & ~entity.isin(lists.FUNCTION_WORDS)
     listed = (F.when(entity.isin([name.lower() for name in some]), gender) for gender, some in given_names.items())
-    words = lookup(mentions, _spellings(texts, mentions), ["entity"], spread_by="key, place").withColumns(
+    words = lookup(mentions, _usage(texts, mentions), ["entity"], spread_by="key, place").withColumns(
         {
             "listed": F.coalesce(*listed, F.lit(None).cast("int")),
             "caseless": entity.rlike(r"^\p{Lo}"),
             "opens_place": entity.isin(lists.PLACE_OPENERS),
             "institution": entity.isin(lists.INSTITUTIONS),
-            "eligible": is_word & (F.isnotnull("titled") | ~entity.isin(lists.FUNCTION_WORDS + lists.INSTITUTIONS)),
+            "eligible": is_word & (F.isnotnull("titled") | ~entity.isin(lists.INSTITUTIONS)),
         }
     )
     has_shape = "mention <> upper(mention) OR mention LIKE '%.' OR capitalised IS TRUE"
@@ -105,8 +106,14 @@ def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int,
     )
 
 
+def _all_spellings(titles: Iterable[str]) -> list[str]:
+    """In lower case, short titles are other words, such as "ms" and "miss"."""
+    forms = {form for title in titles for form in (title, title.rstrip("."))}
+    return sorted({*forms, *map(str.upper, forms), *(form.lower() for form in forms if len(form) > 4)})
+
+
 @stored_step
-def _spellings(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+def _usage(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     """For the words beside another capitalised one: whether all ``texts`` show them ``ordinary``, or ``capitalised``.
 
     Only occurrences between spaces count, so a name within an address or a link is no evidence against itself.

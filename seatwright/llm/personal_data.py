@@ -78,7 +78,7 @@ _CASELESS_WORD = rf"\p{{Lo}}[\p{{Lo}}\p{{M}}]*+{_END}"
 _CHINESE = rf"[{lists.CHINESE_SURNAMES}]\p{{IsHan}}"
 _ADDRESSED = f"(?= ?{one_of(lists.TRAILING_TITLES)})"
 _INITIALS = r"(?=.\.)(?<!\b\p{Lu}\. ?)(?:\p{Lu}\. ?(?=\p{Lu}\.))*+\p{Lu}\.(?= ?\p{Lu})"
-_TITLE = f"(?iu:{one_of(lists.TITLES)}){_END}"
+_TITLE = f"(?iu:{one_of(title.rstrip('.') for title in chain(*lists.TITLES.values()))}){_END}"
 _CAPITALISED = rf"(?!{_TITLE})(?:{_INITIALS}|(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Lu}}\p{{Ll}}\p{{M}}]++{_END})"
 
 # What may part two words of one name.
@@ -89,8 +89,9 @@ _MAY_START = (
     r"(?<![a-zß-ÿ])(?!(?<=[^=] )[a-zß-ÿ]++[,.]?\s)"
     rf"(?!(?=[^\x00-\xff])(?:(?<=\p{{Ll}})|(?<=\p{{IsHan}})[\p{{IsHan}}&&[^{lists.CHINESE_SURNAMES}]]))"
 )
-_SUSPECT = r"[\d@:=_\p{Lo}AJ-](?:(?<![AJ-])|[\w-]{16})"
 _MAY_BE_LABELLED = r"""(?:(?=\d)|(?<=[=:"']|[=:sSrR] ))"""
+# Any identifier or caseless name has one of the first characters, or is a key whose prefix has one of the last three.
+_SUSPECT = r"[\d@:=_\p{Lo}AJ-](?:(?<![AJ-])|[\w-]{16})"
 
 
 class Scanner:
@@ -99,7 +100,8 @@ class Scanner:
     def __init__(self, given_names: Mapping[int, Iterable[str]]):
         listed = list(chain(*given_names.values()))
         labelled = "|".join(f"(?<={label}){value}" for _, label, value in LABELLED)
-        certain = f"{_MAY_BE_LABELLED}(?:{labelled})|{_START}(?:{'|'.join(FORMS.values())}){_END}|{_caseless_name(listed)}"
+        formed = "|".join(FORMS.values())
+        certain = f"{_MAY_BE_LABELLED}(?:{labelled})|{_START}(?:{formed}){_END}|{_caseless_name(listed)}"
         given = f"(?iu:{one_of(name for name in listed if name != name.lower())}){_END}"
         capital = rf"(?=\p{{Lu}}){_START}"
         introduced = rf"(?<=[^.] )(?<=(?i:{one_of(lists.INTRODUCTIONS)}) )"
