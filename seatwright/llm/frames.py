@@ -75,6 +75,8 @@ def map_rows(
                 carried = [values.take(found[ROW]) for values in carried]
             computed = [pa.array(found[field.name], field.type) for field in fields]
             yield pa.record_batch(carried + computed, kept + added.names)
+        # The worker outlives its task, and would hold on to Arrow's freed memory while it waits for the next.
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, StructType([*(frame.schema[name] for name in kept), *added]))
 
