@@ -3,6 +3,8 @@
 Redirects and canonical links say that two addresses show the same page. The connected components of those links
 are sets of aliases, and one blocked address blocks its whole set. An explicit allow has precedence: the address
 stays allowed, and no block passes through it, so a blocked site cannot harm an allowed one by pointing at it.
+
+A top-level domain, a hub that many pages point at, a large set and a repeated url are all salted where they are joined.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from seatwright.llm.frames import stored_step
 from seatwright.operators.components import connected_components
 from seatwright.operators.frames import aggregate, extend, stack, summary_frame
+from seatwright.operators.joins import lookup
 from seatwright.sources.scratch import materialize
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -58,16 +61,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     links = materialize(links.where("a <> b").distinct(), "links")
 
     addresses = stack(located.select("address"), links.selectExpr("explode(array(a, b)) AS address"))
-    ruled = materialize(_best_rules(addresses.where("address IS NOT NULL"), rules), "ruled")
-    inherited = materialize(_blocked_aliases(links, ruled), "aliases")
-    judged = located.join(ruled, "address", "left").join(inherited, "address", "left")
+    ruled = materialize(_best_rules(addresses.where("address IS NOT NULL").distinct(), rules), "ruled")
+    inherited = materialize(_blocked_aliases(links, ruled).join(ruled, "address", "left_anti"), "aliases")
+    judged = lookup(located, stack(ruled, extend(inherited, verdict="'block'")), ["address"], spread_by="page_id")
     return judged.select(
         "page_id",
         _host(F.col("url")).alias("host"),
         _part(F.col("url"), 2).alias("path"),
         "rule",
-        F.expr("coalesce(verdict, IF(blocked_alias IS NULL, 'allow', 'block')) AS verdict"),
-        F.expr("IF(rule IS NULL, blocked_alias, NULL) AS blocked_alias"),
+        F.expr("coalesce(verdict, 'allow') AS verdict"),
+        "blocked_alias",
     )
 
 
@@ -83,7 +86,8 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     # No rule has more labels than the deepest, however many a hostile host name has.
     deepest = usable.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
     parents = f"transform(sequence(1, least(size(labels), {deepest})), n -> array_join(slice(labels, -n, n), '.'))"
-    fitting = extend(parted, domain=f"explode({parents})").join(usable, "domain").where("startswith(path, prefix)")
+    hosted = lookup(extend(parted, domain=f"explode({parents})"), usable, ["domain"], "inner", spread_by="address")
+    fitting = hosted.where("startswith(path, prefix)")
     ranked = "max(struct(length(domain || prefix), verdict = 'allow', domain || prefix AS rule, verdict))"
     return aggregate(fitting, ["address"], best=ranked).select("address", "best.rule", "best.verdict")
 
@@ -91,12 +95,13 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _blocked_aliases(links: DataFrame, ruled: DataFrame) -> DataFrame:
     """The addresses that links join to a blocked one without passing an allowed one."""
     allowed = ruled.where("verdict = 'allow'")
-    for end in ("a", "b"):
-        links = links.join(allowed.selectExpr(f"address AS {end}"), end, "left_anti")
-    sets = connected_components(links).withColumnRenamed("node", "address")
+    open_links = links
+    for end, other in (("a", "b"), ("b", "a")):
+        open_links = lookup(open_links, allowed.selectExpr(f"address AS {end}"), [end], "left_anti", other, links)
+    sets = connected_components(open_links).withColumnRenamed("node", "address")
     blocked = sets.join(ruled.where("verdict = 'block'"), "address")
     tainted = materialize(aggregate(blocked, ["component"], blocked_alias="min(address)"), "tainted")
-    return sets.join(tainted, "component").drop("component")
+    return lookup(sets, tainted, ["component"], "inner", spread_by="address").drop("component")
 
 
 def _declared(html: Column) -> Column:
