@@ -101,13 +101,21 @@ def invent(draw: int) -> Column:
     growth = max(draw + 1 - _DRAWS_IN_FORMAT, 0)
     is_name = kind == "name"
     head = F.when(kind == "access_key", F.regexp_extract(entity, f"^(?i:{personal_data.KEY_PREFIX})", 0))
+    head = head.when(kind.isin("iban", "street"), F.regexp_extract(entity, "^[a-z]*", 0))
     head = head.when(kind.isin("card", "phone"), F.left(entity, F.lit(1))).otherwise("")
-    tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]*$", 0)).when(is_name, ".").otherwise("")
+    tail = F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]*$", 0)).when(is_name, ".")
+    tail = tail.when(kind == "street", F.regexp_extract(entity, " [a-z]+$", 0)).otherwise("")
     body = entity.substr(F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
     padding = F.repeat(F.when(is_name, F.left(entity, F.lit(1))).otherwise("0"), growth)
 
     def finish(redrawn: Column) -> Column:
-        return F.when(kind == "card", _with_check_digit(redrawn, entity)).otherwise(redrawn)
+        return (
+            F.when(kind == "card", _with_check_digit(redrawn, entity))
+            .when(kind == "iban", _with_account_check(redrawn, entity))
+            .when(kind == "street", F.regexp_replace(redrawn, r"(?<!\d)0", "1"))
+            .when(entity.startswith("\\n"), F.regexp_replace(redrawn, r"\\.", r"\\n"))
+            .otherwise(redrawn)
+        )
 
     return (
         F.when(is_name & ~entity.endswith("."), _invent_name(draw, growth))
@@ -122,12 +130,15 @@ def written_like(mention: Column, surrogate: Column) -> Column:
     def same_case(new: Column, old: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    between_digits = F.split(mention, r"\d", -1)
-    grouped = F.zip_with(between_digits, _characters(surrogate), lambda gap, digit: F.concat_ws("", gap, digit))
+    def grouped(symbol: str) -> Column:
+        between = F.split(mention, symbol, -1)
+        return F.array_join(F.zip_with(between, _characters(surrogate), lambda gap, new: F.concat_ws("", gap, new)), "")
+
     cased = F.zip_with(_characters(surrogate), _characters(mention), same_case)
     kind = F.col("kind")
     return (
-        F.when(kind.isin(personal_data.NUMBERS), F.array_join(grouped, ""))
+        F.when(kind.isin(personal_data.NUMBERS), grouped(r"\d"))
+        .when(kind == "iban", F.upper(grouped(r"\w")))
         .when(kind != "name", F.array_join(cased, ""))
         .when(mention == F.upper(mention), F.upper(surrogate))
         .otherwise(F.initcap(surrogate))
@@ -209,6 +220,19 @@ def _with_check_digit(number: Column, original: Column) -> Column:
     return F.concat(body, digit.cast("string"))
 
 
+def _with_account_check(account: Column, original: Column) -> Column:
+    """Choose an IBAN's third and fourth characters so that it passes its check exactly if the original does."""
+    check = F.pmod(_account_remainder(original) - _account_remainder(F.overlay(account, F.lit("00"), 3)) - 2, 97) + 2
+    return F.overlay(account, F.lpad(check.cast("string"), 2, "0"), 3)
+
+
+def _account_remainder(account: Column) -> Column:
+    """By ISO 13616, the first four characters go last, letters count from 10, and a valid number leaves 1 of 97."""
+    turned = _characters(F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4))))
+    values = F.transform(turned, lambda character: F.conv(character, 36, 10).cast("int"))
+    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
+
+
 def _luhn_sum(digits: Column) -> Column:
     def value(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")

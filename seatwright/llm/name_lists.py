@@ -41,6 +41,7 @@ TRAILING_TITLES = {
 }
 INTRODUCTIONS = ["name is", "name:", "signed", "signed by", "written by", "me llamo", "m'appelle", "heiße", "nome:"]
 CHINESE_INTRODUCTIONS = "我叫 名叫 姓名： 作者： 记者".split()
+GREETINGS = "dear hi".split()
 
 # What may stand between the words of one name.
 PARTICLES = "al bin bint da das de del della den der di do dos du el ibn la le ten ter van von zu".split()
@@ -55,20 +56,25 @@ CHINESE_GIVEN = {
     UNKNOWN: "文明华平宁晨安嘉思远清乐欣晓",
 }
 
-# Capitalised words that are part of no name: function words, and the words that make a place or an institution.
+# Capitalised words that are part of no name: function words, generations, and what makes a place or an institution.
 FUNCTION_WORDS = """
     about after all also and any are as ask at because before but by call contact dear each for from hello her here hi
     his how however if in is it its later meet my no not now of on or our please she since so some thanks that the
     their then there these they this those to today was we what when where which while who why with yesterday you your
     con el en las los para por una une les des dans pour avec das der die ein eine mit und von
 """.split()
-PLACE_OPENERS = "new north south east west san santa são saint st los las fort lake mount port".split()
+GENERATIONS = "jr ii iii iv".split()
+PLACE_OPENERS = "new north south east west san santa são saint st los las fort lake mount port rua rue calle".split()
 INSTITUTIONS = """
     agency airport association avenue bank center centre church city college committee company corp corporation council
     county court department foundation gmbh group hospital hotel inc institute island library licence license llc ltd
     ministry museum press project republic river road school society software square station street university
 """.split()
 
+# Kinds of street, by whether they follow or precede the street's own name.
+STREETS_AFTER = "Street Avenue Ave Road Rd Lane Boulevard Blvd".split()
+STREETS_BEFORE = "Rua Avenida Travessa Calle Paseo".split()
+
 # Names of people that are dates after one of the prepositions, or beside a number.
 CALENDAR_WORDS = "april may june august mai".split()
 DATE_PREPOSITIONS = "in since until during last next early late every im".split()

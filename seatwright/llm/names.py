@@ -2,7 +2,7 @@
 
 Capitalised words that only a space, a hyphen or particles part form a run. A name starts within a run
 
-- after a title or an introduction,
+- after a title or an introduction, or after a greeting if it is no ordinary word,
 - at a listed given name, or
 - at two neighbours that the corpus hardly ever writes in lower case, unless the run stutters or names a place or an
   institution,
@@ -10,6 +10,9 @@ Capitalised words that only a space, a hyphen or particles part form a run. A na
 and reaches to the end of the run, however long that is. A word all in capitals has no shape of its own, and takes
 that of its other spellings in the corpus. The words of a name are names throughout their text. Each step is a window
 over one text's words, so the time grows with their number and not with its square.
+
+A lone word that is not ordinary is also a surname after a name and a line break, wide space or Iberian "and", and
+before a comma and a listed given name that ends its phrase, as in a list of authors.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from seatwright.sources.scratch import materialize
 # A word is ordinary if at least this share of its occurrences is in lower case.
 _LOWER_CASE_SHARE = 0.2
 
+_LOOSE_JOINER = r"\h{0,8}(?:\r?\n\h{0,8})?| [ye] "
+
 _IN_TEXT = "PARTITION BY key ORDER BY place"
 _SO_FAR = "ORDER BY place ROWS UNBOUNDED PRECEDING"
 
@@ -42,6 +47,9 @@ def with_context(mentions: DataFrame) -> DataFrame:
     mentions = mentions.withColumns(
         {
             "joined": F.col("gap").rlike(rf"^{JOINER}\z"),
+            "near": F.col("gap").rlike(rf"^(?:{_LOOSE_JOINER})\z"),
+            "heads_entry": (after == ", ") & ~before.rlike(r"\p{L} \z"),
+            "ends_phrase": ~after.rlike(r"^(?:[ '’]\p{Ll}| \z)"),
             "word_before": F.regexp_extract(last_word, r"([\p{L}\p{M}]++[.:]?)\h?\z", 1),
         }
     )
@@ -53,7 +61,7 @@ def with_context(mentions: DataFrame) -> DataFrame:
         (lists.UNKNOWN, introduced & before.rlike(rf"(?i:{one_of(lists.INTRODUCTIONS)}) \z")),
     ]
     signs = {
-        "paired": F.col("joined") | after.rlike(rf"^{JOINER}\z"),
+        "paired": F.expr("joined OR near OR heads_entry") | after.rlike(rf"^{JOINER}\z"),
         "titled": F.coalesce(*(F.when(fits, gender) for gender, fits in announced)),
         "date": F.col("entity").isin(lists.CALENDAR_WORDS)
         & (F.lower(word).isin(lists.DATE_PREPOSITIONS) | before.rlike(r"\d \z") | after.rlike(r"^,? \d")),
@@ -68,12 +76,13 @@ def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int,
     that of the name's title or else of its listed given name, or null.
     """
     entity = F.col("entity")
-    is_word = (F.col("kind") == "name") & ~entity.isin(lists.FUNCTION_WORDS)
+    is_word = (F.col("kind") == "name") & ~entity.isin(lists.FUNCTION_WORDS + lists.GENERATIONS)
     listed = (F.when(entity.isin([name.lower() for name in some]), gender) for gender, some in given_names.items())
     words = lookup(mentions, _usage(texts, mentions), ["entity"], spread_by="key, place").withColumns(
         {
             "listed": F.coalesce(*listed, F.lit(None).cast("int")),
             "caseless": entity.rlike(r"^\p{Lo}"),
+            "greeting": entity.isin(lists.GREETINGS),
             "opens_place": entity.isin(lists.PLACE_OPENERS),
             "institution": entity.isin(lists.INSTITUTIONS),
             "eligible": is_word & (F.isnotnull("titled") | ~entity.isin(lists.INSTITUTIONS)),
@@ -81,9 +90,12 @@ def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int,
     )
     has_shape = "mention <> upper(mention) OR mention LIKE '%.' OR capitalised IS TRUE"
     words = extend(words, proper=f"eligible AND ordinary IS NOT TRUE AND ({has_shape})")
+    trails = f"near AND proper AND listed IS NULL AND NOT (opens_place OR lead(joined, 1, false) OVER ({_IN_TEXT}))"
     words = extend(
         words,
-        continues=f"eligible AND joined AND lag(eligible, 1, false) OVER ({_IN_TEXT})",
+        continues=f"eligible AND (joined OR {trails}) AND lag(eligible, 1, false) OVER ({_IN_TEXT})",
+        greeted=f"proper AND joined AND lag(greeting, 1, false) OVER ({_IN_TEXT})",
+        inverted=f"proper AND heads_entry AND lead(listed IS NOT NULL AND ends_phrase, 1, false) OVER ({_IN_TEXT})",
         shaped=f"proper AND lead(proper AND joined, 1, false) OVER ({_IN_TEXT})",
         public=f"opens_place OR lead(institution AND joined, 1, false) OVER ({_IN_TEXT})",
         stutters=f"entity <=> lead(IF(joined, entity, NULL)) OVER ({_IN_TEXT})",
@@ -94,7 +106,7 @@ def find_names(mentions: DataFrame, texts: DataFrame, given_names: Mapping[int,
         shaped="shaped AND NOT any(public OR stutters) OVER (PARTITION BY key, run)",
         surname="place = max(place) OVER (PARTITION BY key, run) AND (listed IS NULL OR continues)",
     )
-    starts = "eligible AND (titled IS NOT NULL OR listed IS NOT NULL OR caseless OR shaped)"
+    starts = "eligible AND (titled IS NOT NULL OR listed IS NOT NULL OR caseless OR shaped OR greeted OR inverted)"
     words = extend(
         words,
         named=f"any({starts}) OVER (PARTITION BY key, run {_SO_FAR})",

@@ -35,6 +35,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _MAILBOX = rf"(?<![0-9A-Za-z][._%+-]){_IN_WORD}[._%+\-{_IN_WORD}]*+|(?=\p{{Lo}})(?<![{_UNSPACED}])[{_UNSPACED}]++"
 _DOMAIN = rf"(?:[-{_IN_WORD}]++\.(?={_IN_WORD}))++(?!\d){_IN_WORD}{{2,}}+|[{_UNSPACED}]++\.(?:[a-z]++|\p{{Lo}}{{2}})"
+_ACCOUNT_GROUP = r" (?=[A-Z]{0,3}\d)[A-Z\d]"
+_STREET_WORD = r" \p{Lu}\p{Ll}++"
 
 # How issuers start their keys. A surrogate keeps this part.
 KEY_PREFIX = r"A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abp]-|[rs]k_(?:live|test)_|sk-|hf_|AIza|eyJ"
@@ -44,30 +46,53 @@ FORMS = {
     "email": f"(?:{_MAILBOX})@(?:{_DOMAIN})",
     "access_key": rf"(?<![_-])(?:{KEY_PREFIX})(?=[\w-]{{16}})(?=[a-z_-]*+[A-Z\d])[\w-]++(?:\.[\w-]{{8,}}+)*+",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+    "ipv6": (
+        rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}|{_HEXTET}:(?::{_HEXTET}){{2,6}}"
+    ),
+    "hardware_address": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
+    "iban": (
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{4}(?=[A-Z]?\d{5})[A-Z\d]{7,26}"
+        rf"| [A-Z\d]{{4}}(?:{_ACCOUNT_GROUP}{{4}}){{1,6}}{_ACCOUNT_GROUP}{{1,4}})"
+    ),
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\) ?\d{3,5}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+        r"|(?<!\d[ .-])(?:0\d{2,3}[ -]\d{3,4}[ -]\d{4}|0[1-9](?:[ .]\d\d){4}|\d\d 9\d{4}-\d{4})(?![ .-]\d)"
+    ),
+    "street": (
+        rf"\d{{1,5}}[A-Z]?(?:{_STREET_WORD}){{1,3}}? {one_of(lists.STREETS_AFTER)}"
+        rf"|{one_of(lists.STREETS_BEFORE)}(?:(?: {one_of(lists.PARTICLES)}){{0,2}}{_STREET_WORD}){{1,4}},? \d{{1,5}}"
     ),
 }
 
 # Values that only the label before them gives away, as (kind, label, value). Unquoted after a colon, a plain word
 # such as "required" is prose; any other password runs to the next space or quote, whatever symbols it holds.
-_PASSWORD = """(?i:password|passphrase|passwort|passwd|pwd|senha|contraseña)["']? ?"""
-_SPOKEN = " password is "
+_PADDING = r"[ \t]{0,8}"
+_PASSWORD = f"""(?i:password|passphrase|passwort|passwd|pwd|senha|contraseña)["']?{_PADDING}"""
+_SPOKEN, _OPTION = " password is ", "--password "
+_PLAIN_WORD = r"\p{L}\p{Ll}*+\p{P}?(?!\S)"
 _UNQUOTED = r"""(?!["'])\S*[^\s"',;.)]"""
 _TOKEN = r"""(?=[^\s"']{8})(?=[^\s"'\d=:]*+\d)[^\s"']*[^\s"',;.)]"""
+_BASE64 = "[A-Za-z0-9+/=]"
 LABELLED = [
-    ("secret", f'{_PASSWORD}[=:] ?"', r'[^"\n]++'),
-    ("secret", f"{_PASSWORD}[=:] ?'", r"[^'\n]++"),
-    ("secret", f"{_PASSWORD}= ?", f"(?!=){_UNQUOTED}"),
-    ("secret", f"(?:{_PASSWORD}: ?|{_SPOKEN})", rf"(?!\p{{L}}\p{{Ll}}*+\p{{P}}?(?!\S)){_UNQUOTED}"),
-    ("secret", """(?i:(?:secret|token|key)["']? ?[=:] ?["']?|bearer )""", _TOKEN),
-    ("national_id", r"(?i:cpf|ssn|dni|nif|passport)[ :#=] ?", r"\d{8,}+"),
+    ("secret", f'{_PASSWORD}[=:]{_PADDING}"', r'[^"\n]++'),
+    ("secret", f"{_PASSWORD}[=:]{_PADDING}'", r"[^'\n]++"),
+    ("secret", f"{_PASSWORD}={_PADDING}", f"(?!=){_UNQUOTED}"),
+    ("secret", f"(?:{_PASSWORD}:{_PADDING}|{_SPOKEN}|{_OPTION})", f"(?!--|{_PLAIN_WORD}){_UNQUOTED}"),
+    ("secret", f"""(?i:(?:secret|token|key)["']?{_PADDING}[=:]{_PADDING}["']?|bearer )""", _TOKEN),
+    ("secret", "(?i:authorization: basic )", f"{_BASE64}{{8,}}+"),
+    ("national_id", r"(?i:cpf|ssn|dni|nif|passport)[ :#=] ?", r"(?:\d{8,}+|[A-Z]{1,2}\d{6,}+|\d{3} \d\d \d{4})"),
     ("phone", r"(?i:phone|tel|telefone|teléfono|mobile|celular|fax)[ .:=] ?", r"\d(?:[ .-]?\d){6,}+"),
 ]
 
+# Secrets within a larger form, as (what precedes, value): the password in a url, and the lines of a private key.
+_NEW_LINE = r"(?:\r?\n|\\n)\h*+"
+_ENCLOSED = [
+    (r"://[\w.%+-]{0,32}:", r"""[^\s/?"']+(?=@)"""),
+    ("PRIVATE KEY-----", rf"(?={_NEW_LINE}{_BASE64}{{16}})(?:{_NEW_LINE}{_BASE64}++(?![^\r\n\\]))++"),
+]
+
 # Kinds in which only the digits matter, however they are grouped.
 NUMBERS = ["card", "national_id", "phone"]
 
@@ -86,10 +111,10 @@ JOINER = rf"(?:[ \xa0]{one_of(lists.PARTICLES + lists.CASELESS_PARTICLES)}(?=[ \
 
 # Quick looks that spare the long alternatives. Most places are inside a word, or start a plain one in running prose.
 _MAY_START = (
-    r"(?<![a-zß-ÿ])(?!(?<=[^=] )[a-zß-ÿ]++[,.]?\s)"
+    r"(?<![a-zß-ÿ])(?!(?<=[^= \t] )[a-zß-ÿ]++[,.]?\s)"
     rf"(?!(?=[^\x00-\xff])(?:(?<=\p{{Ll}})|(?<=\p{{IsHan}})[\p{{IsHan}}&&[^{lists.CHINESE_SURNAMES}]]))"
 )
-_MAY_BE_LABELLED = r"""(?:(?=\d)|(?<=[=:"']|[=:sSrR] ))"""
+_MAY_BE_LABELLED = r"""(?=\S)(?:(?=\d)(?<!\d)|(?=[A-Z]{1,2}\d)(?<!\w)|(?<=[=:"'\t]|[=:sSrRcCd \t] ))"""
 # Any identifier or caseless name has one of the first characters, or is a key whose prefix has one of the last three.
 _SUSPECT = r"[\d@:=_\p{Lo}AJ-](?:(?<![AJ-])|[\w-]{16})"
 
@@ -101,7 +126,8 @@ class Scanner:
         listed = list(chain(*given_names.values()))
         labelled = "|".join(f"(?<={label}){value}" for _, label, value in LABELLED)
         formed = "|".join(FORMS.values())
-        certain = f"{_MAY_BE_LABELLED}(?:{labelled})|{_START}(?:{formed}){_END}|{_caseless_name(listed)}"
+        enclosed = "|".join(f"(?<={opening[-1]})(?<={opening}){value}" for opening, value in _ENCLOSED)
+        certain = f"{enclosed}|{_MAY_BE_LABELLED}(?:{labelled})|{_START}(?:{formed}){_END}|{_caseless_name(listed)}"
         given = f"(?iu:{one_of(name for name in listed if name != name.lower())}){_END}"
         capital = rf"(?=\p{{Lu}}){_START}"
         introduced = rf"(?<=[^.] )(?<=(?i:{one_of(lists.INTRODUCTIONS)}) )"
@@ -111,7 +137,7 @@ class Scanner:
 
     def is_promising(self, text: Column) -> Column:
         """False for a text whose only mentions are lone capitalised words that nothing marks as names."""
-        suspect = text.rlike(_SUSPECT) | text.contains(_SPOKEN)
+        suspect = text.rlike(_SUSPECT) | text.contains(_SPOKEN) | text.contains(_OPTION)
         return suspect & text.rlike(self._certain) | text.rlike(self._telling)
 
     def mentions(self, text: Column) -> Column:
@@ -143,16 +169,18 @@ def kind_of(mention: Column, before: Column) -> Column:
     kinds = [F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMS.items()]
     for kind, label, value in LABELLED:
         kinds.append(F.when(before.rlike(rf"{label}\z") & mention.rlike(f"^(?:{value})$"), kind))
-    is_plain = mention.rlike(r"^\p{Lu}\p{Ll}*+$") & ~F.right(before, F.lit(2)).rlike("[=\"']")
+    is_plain = mention.rlike(r"^\p{Lu}\p{Ll}*+$") & ~before.rlike(rf"""[="']{_PADDING}\z""")
+    is_enclosed = before.rlike("|".join(rf"{opening}\z" for opening, _ in _ENCLOSED))
     rest = F.when(mention.rlike(r"^[\p{Lu}\p{Lo}][\p{L}\p{M}'’. ]*+$"), "name").otherwise("secret")
-    return F.when(is_plain, "name").otherwise(F.coalesce(*kinds, rest))
+    return F.when(is_enclosed, "secret").when(is_plain, "name").otherwise(F.coalesce(*kinds, rest))
 
 
 def entity_of(mention: Column, kind: Column) -> Column:
     """What all ways of writing one entity have in common."""
     digits = _digits(mention)
     line = F.right(digits, F.lit(_LINE_DIGITS))
-    return F.when(kind == "phone", line).when(kind.isin(NUMBERS), digits).otherwise(F.lower(mention))
+    spelling = F.lower(F.when(kind == "iban", F.replace(mention, F.lit(" "))).otherwise(mention))
+    return F.when(kind == "phone", line).when(kind.isin(NUMBERS), digits).otherwise(spelling)
 
 
 def dialling_prefix(mention: Column, kind: Column) -> Column:

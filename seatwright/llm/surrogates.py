@@ -2,8 +2,9 @@
 
 A surrogate is drawn from a keyed hash of its entity, so all mentions of an entity agree throughout the corpus, and
 nobody without the secret can test a guess. An identifier keeps its length, punctuation, case and script, an address
-its top-level domain, a key its issuer's prefix, a number its dialling prefix and first digit, and a card its Luhn
-result. Each word of a name is an entity with a script, a role and a gender, which all its mentions vote on.
+its top-level domain, a key its issuer's prefix, a number its dialling prefix and first digit, a card its Luhn
+result, a bank account its country and validity, and a street its kind.
+Each word of a name is an entity with a script, a role and a gender, which all its mentions vote on.
 A draw that equals any real entity of its kind, or another's surrogate, is drawn again, so entities stay distinct.
 """
 
@@ -25,7 +26,7 @@ from seatwright.operators.joins import lookup
 from seatwright.sources.scratch import materialize
 
 _MAX_DRAWS = 40
-_CONTEXT_CHARS = 24
+_CONTEXT_CHARS = 36
 # So many patterns in one generated method make it larger than the JVM will compile.
 _SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
