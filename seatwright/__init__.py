@@ -1,7 +1,9 @@
 """Enrolment planning and seat allocation for a network of schools, on Apache Spark."""
 
 from seatwright.errors import InvalidInput, InvalidSetting, SchemaMismatch
+from seatwright.plans.amending import amend_plan
 from seatwright.plans.draft import Draft
+from seatwright.plans.history import record_history
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.repair import repair_draft
@@ -23,7 +25,9 @@ __all__ = [
     "SchemaMismatch",
     "Settings",
     "Tables",
+    "amend_plan",
     "build_session",
+    "record_history",
     "repair_draft",
     "replan",
     "run_plan",

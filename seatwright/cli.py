@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.errors import InvalidInput
+from seatwright.plans.amending import amend_plan
 from seatwright.plans.draft import SEAT_LISTS, Draft
+from seatwright.plans.history import record_history, standings_at
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.repair import repair_draft
@@ -81,12 +83,28 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> int:
     return OK
 
 
+def _amend(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fit the published plan to new inputs or settings, leaving everyone in their class who can stay."""
+    moves = amend_plan(spark, _tables(spark, args), args.output, dict(args.set))
+    if moves is None:
+        return REJECTED
+    _show_or_save(moves, args.save)
+    return OK
+
+
 def _changes(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the students whose grade or seat status the last planning run changed."""
     _show_or_save(latest_changes(ReleaseStore(spark, args.location)), args.save)
     return OK
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Record every student's standing over all planning runs so far, and list it."""
+    spells = record_history(ReleaseStore(spark, args.location))
+    _show_or_save(spells if args.release is None else standings_at(spells, args.release), args.save)
+    return OK
+
+
 def _rollover(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn this year's plan into next year's input tables."""
     plan = Plan(open_checked(spark, _tables(spark, args), dict(args.set)))
@@ -193,7 +211,11 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--tolerance", type=float, default=0.0, help="accept a plan proven this close to the best")
     plan.add_argument("--rosters", action="store_true", help="keep both rosters beside the results from now on")
     plan.add_argument("--database", help="keep views of the results and rosters in this catalog database from now on")
+    command("amend", _amend, job, settings, saving)
     command("changes", _changes, saving).add_argument("location", help="where plans with rosters were published")
+    history = command("history", _history, saving)
+    history.add_argument("location", help="where plans with rosters were published")
+    history.add_argument("--release", type=int, help="list only how things stood at this release")
     command("rollover", _rollover, job, settings)
     command("audit", _audit, job, settings)
     command("backfill", _backfill, job, settings)

@@ -16,7 +16,9 @@ from seatwright.session import concurrently
 from seatwright.sources.schemas import BLOCK, CELL, CONTACT
 from seatwright.sources.scratch import materialize
 
-_SEAT_COLUMNS = ["id", "cpf", "nome", *CONTACT, "turma_id"]
+REPORT_COLUMNS = f"budget LONG, score {SCORE_TYPE}, upper_bound {SCORE_TYPE}, objective DOUBLE, proven_optimal BOOLEAN"
+CLASS_COLUMNS = ["turma_id", "nome", *CELL, "qtd_alunos", *classes.STAFFING, "aprova"]
+SEAT_COLUMNS = ["id", "cpf", "nome", *CONTACT, "turma_id"]
 _CLASS_FACTS = ["candidates", "salas", "ids_before", "runs"]
 
 
@@ -109,7 +111,7 @@ class Plan:
         return summary_frame(
             self.network.spark,
             [(self.budget, Decimal(self.score), Decimal(self.score + self.gap), self.objective, self.gap == 0)],
-            f"budget BIGINT, score {SCORE_TYPE}, upper_bound {SCORE_TYPE}, objective DOUBLE, proven_optimal BOOLEAN",
+            REPORT_COLUMNS,
         )
 
     def class_opening(self) -> DataFrame:
@@ -142,16 +144,14 @@ class Plan:
 
     def placed_enrolled(self) -> DataFrame:
         """The table ``sol_alunos``."""
-        return rosters.with_details(self.enrolled_seats, self.network.tables["aluno"]).selectExpr(*_SEAT_COLUMNS)
+        return rosters.with_details(self.enrolled_seats, self.network.tables["aluno"]).selectExpr(*SEAT_COLUMNS)
 
     def admitted_applicants(self) -> DataFrame:
         """The table ``sol_priorizacao_formulario``."""
         detailed = rosters.with_details(self.applicant_seats, self.network.tables["formulario_inscricao"])
-        return detailed.selectExpr(*_SEAT_COLUMNS, "CAST(NULL AS INT) AS status_id")
+        return detailed.selectExpr(*SEAT_COLUMNS, "CAST(NULL AS INT) AS status_id")
 
     def opened_classes(self) -> DataFrame:
         """The table ``sol_turmas``. A plan opens no empty class, so its seats name all of them."""
         named = self.network.with_name_stem(self.head_counts(), "turma_id", counted_by=self.applicant_seats)
-        return classes.describe_classes(named, self.network.settings).selectExpr(
-            "turma_id", "nome", *CELL, "qtd_alunos", *classes.STAFFING, "aprova"
-        )
+        return classes.describe_classes(named, self.network.settings).selectExpr(*CLASS_COLUMNS)

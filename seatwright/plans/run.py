@@ -86,10 +86,10 @@ def publish_plan(plan: Plan, store: ReleaseStore, keep_rosters: bool = False) ->
     network, held = plan.network, store.tables()
     network.prepare()
     results = _plan_tables(plan)
-    rosters = _roster_tables(network) if keep_rosters or held.intersection(ROSTER_VIEWS) else {}
+    rosters = roster_tables(network) if keep_rosters or held.intersection(ROSTER_VIEWS) else {}
     if not plan.feasible:
         if rosters and held.isdisjoint(results):
-            _offer_views(store.publish(rosters))
+            offer_views(store.publish(rosters))
             rosters = {}
         diagnoses = ReleaseStore(network.spark, f"{store.location}/infeasible")
         diagnosis = diagnoses.publish({"feasibility": plan.feasibility(), **rosters})
@@ -97,7 +97,7 @@ def publish_plan(plan: Plan, store: ReleaseStore, keep_rosters: bool = False) ->
         return Outcome(plan)
 
     release = store.publish(results | rosters)
-    _offer_views(release)
+    offer_views(release)
     if not rosters:
         network.publish_roster_views()
     outcome = Outcome(plan, release)
@@ -111,16 +111,16 @@ def publish_table(plan: Plan, table: str, store: ReleaseStore) -> DataFrame:
     Class ids mean something only within one plan, and seats only beside the rosters that they were drawn from. So
     every other plan table and roster that ``store`` holds is replaced too.
     """
-    tables = _plan_tables(plan) | _roster_tables(plan.network)
+    tables = _plan_tables(plan) | roster_tables(plan.network)
     if not plan.feasible:
         return tables[table]()
     wanted = {table, *store.tables()}
     release = store.publish({name: rows for name, rows in tables.items() if name in wanted})
-    _offer_views(release)
+    offer_views(release)
     return release.read(table)
 
 
-def _roster_tables(network: Network) -> dict[str, Rows]:
+def roster_tables(network: Network) -> dict[str, Rows]:
     return dict(zip(ROSTER_VIEWS, (network.enrolled_roster, network.applicant_roster)))
 
 
@@ -136,6 +136,6 @@ def _plan_tables(plan: Plan) -> dict[str, Rows]:
     }
 
 
-def _offer_views(release: Release) -> None:
+def offer_views(release: Release) -> None:
     for table in {*ROSTER_VIEWS, *RESULT_TABLES, "indicadores"}.intersection(release.tables()):
         release.read(table).createOrReplaceTempView(table)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwright.functions.scoring import SCORE_TYPE
 from seatwright.operators import rosters, seating
 from seatwright.operators.frames import stack, summary_frame
-from seatwright.plans import drills, replanning, rollover
+from seatwright.plans import drills, history, replanning, rollover
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.run import RESULT_TABLES, open_checked, publish_table, run_plan
@@ -140,6 +140,15 @@ def roster_rerun_agreement(spark: SparkSession, data_dir: str, output: str | Non
     return drills.rehearse_roster_replacement(spark, data_dir, empty_location(spark, output, "rosters"))
 
 
+def seat_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Plan without new classes, with them and mid-year in turn, and list each student's spells of one standing."""
+    store = ReleaseStore(spark, empty_location(spark, output, "plan"))
+    for overrides in ({"possibilita_abertura_novas_turmas": 0}, {}, {"otimiza_dentro_do_ano": 1}):
+        with scratch_scope(spark):
+            run_plan(spark, data_dir, store, overrides, keep_rosters=True)
+    return history.record_history(store)
+
+
 def year_rollover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish next year's inputs from this year's plan, and list the students, forms and classes that they hold."""
     plan = Plan(open_checked(spark, data_dir))

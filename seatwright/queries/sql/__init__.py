@@ -51,6 +51,20 @@ ROSTER_RERUN_AGREEMENT = f"""
     SELECT unnest([1, 4]) AS run, * FROM ({statement("roster_agreement")})
     UNION ALL SELECT unnest([2, 3]), * FROM ({statement("roster_agreement", otimiza_dentro_do_ano=1)})"""
 
+# Holds if the second and third plans are feasible. A spell ends at the first later run without its standing.
+SEAT_HISTORY = f"""
+    WITH runs AS (
+        SELECT 1::BIGINT AS run, * FROM ({statement("lasting_roster_views", possibilita_abertura_novas_turmas=0)})
+        UNION ALL SELECT 2, * FROM ({statement("lasting_roster_views")})
+        UNION ALL SELECT 3, * FROM ({statement("lasting_roster_views", otimiza_dentro_do_ano=1)})
+    ), held AS (
+        SELECT cod, escola_id, serie_id, IF(seated, 'seated', 'waiting') AS status, list(run) AS held_in
+        FROM runs GROUP BY ALL
+    )
+    SELECT cod, escola_id, serie_id, status, run AS since_release,
+           list_min([later FOR later IN range(run + 1, 4) IF NOT list_contains(held_in, later)]) AS until_release
+    FROM (SELECT *, unnest(held_in) AS run FROM held) WHERE NOT list_contains(held_in, run - 1)"""
+
 CLASS_SIZE_SWEEP = " UNION ALL ".join(
     f"SELECT * FROM ({statement('unconstrained_totals', qtd_max_alunos=size)})" for size in (12, 16, 20, 24)
 )

@@ -62,6 +62,10 @@ class Release:
     def tables(self) -> list[str]:
         return sorted(self.holders)
 
+    def wrote(self, table: str) -> bool:
+        """Whether this release replaced the table, instead of carrying it over or lacking it."""
+        return self.holders.get(table) == posixpath.basename(self.path)
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.load(self._table_path(table), "parquet", self.schemas.get(table))
 

@@ -81,3 +81,38 @@ def check_release(release: Release, folder: str) -> None:
         release.read("indicadores"), "qtd_alunos_matriculados", "qtd_alunos_formulario", "qtd_turmas_abertas"
     )
     assert totals == (len(enrolled), len(applicants), len(classes))
+
+
+def check_amendment(before: Release, after: Release, folder: str, moves: DataFrame) -> None:
+    """The amended plan keeps every rule, wastes no seat that it can pay for, and lists exactly who was disturbed."""
+
+    def seats(release: Release) -> dict[str, int]:
+        lists = {"matriculado": "sol_alunos", "formulario": "sol_priorizacao_formulario"}
+        found = [(f"{kind}_{r['id']}", r["turma_id"]) for kind, name in lists.items() for r in rows(release.read(name))]
+        assert len(dict(found)) == len(found)
+        return dict(found)
+
+    (settings,) = sql_rows(statement("settings"), folder)
+    enrolled, applicants = (sql_rows(statement(name), folder) for name in ("enrolled_roster", "queues"))
+    students = {student["cod"]: student for student in enrolled + applicants}
+    old, new = seats(before), seats(after)
+    classes, loads = {row["turma_id"]: row for row in rows(after.read("sol_turmas"))}, Counter(new.values())
+    assert set(loads) == set(classes) and max(loads.values()) <= settings["class_size"]
+    assert all(cell(classes[turma]) == cell(students[cod]) for cod, turma in new.items())
+    homes = {(cell(student), student["cluster"], new[student["cod"]]) for student in enrolled}
+    assert len(homes) == len({home[:2] for home in homes})
+
+    cost = len(new) * settings["student_cost"] + len(classes) * settings["class_cost"]
+    assert tuples(after.read("indicadores"), "qtd_alunos", "custo_total") == [(len(new), cost)]
+    assert cost <= settings["cost_limit"]
+    queueing = set()
+    for student in sorted(applicants, key=lambda student: student["queue_place"]):
+        if student["cod"] not in new:
+            queueing.add(cell(student))
+        else:
+            assert student["cod"] in old or cell(student) not in queueing
+    roomy = {cell(classes[turma]) for turma, load in loads.items() if load < settings["class_size"]}
+    assert roomy.isdisjoint(queueing) or cost + settings["student_cost"] > settings["cost_limit"]
+
+    disturbed = sorted((cod, old.get(cod), new.get(cod)) for cod in {*old, *new} if old.get(cod) != new.get(cod))
+    assert tuples(moves, "cod", "turma_before", "turma_after") == disturbed
