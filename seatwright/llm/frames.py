@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
@@ -66,7 +68,7 @@ def map_rows(
     aliases = {name: f"_kept_{place}" for place, name in enumerate(kept)} | {name: name for name in reads}
     inputs = frame.select(*(column(name).alias(alias) for name, alias in aliases.items()))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = kernel.build() if isinstance(kernel, PerTask) else kernel
         for batch in slices(batches, reads[0]):
             found = compute(batch)
@@ -75,12 +77,21 @@ def map_rows(
                 carried = [values.take(found[ROW]) for values in carried]
             computed = [pa.array(found[field.name], field.type) for field in fields]
             yield pa.record_batch(carried + computed, kept + added.names)
-        # The worker outlives its task, and would hold on to Arrow's freed memory while it waits for the next.
-        pa.default_memory_pool().release_unused()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from apply(batches)
+        _return_freed_memory()
 
     return inputs.mapInArrow(run, StructType([*(frame.schema[name] for name in kept), *added]))
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and Arrow and the C library would keep what the kernel and its batches freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about two megabytes of the column ``name``."""
     for batch in batches:
