@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,6 +32,7 @@ from pyspark.sql.types import StructType
 from seatwright.errors import InvalidInput
 from seatwright.session import concurrently
 from seatwright.sources.files import Folder
+from seatwright.sources.views import quoted, switch_views
 
 log = logging.getLogger(__name__)
 
@@ -70,11 +72,17 @@ class Release:
         return self.spark.read.load(self._table_path(table), "parquet", self.schemas.get(table))
 
     def expose(self, database: str | None = None) -> None:
-        """Offer each table to SQL users by name: as a lasting view in the catalog's ``database``, or in the session."""
-        for table in self.tables():
-            view = f"VIEW {database}.`{table}`" if database else f"TEMPORARY VIEW `{table}`"
-            files = Folder(self.spark, self._table_path(table)).uri.replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM parquet.`{files}`")
+        """Offer each table to SQL users by name: as a lasting view in the catalog's ``database``, or in the session.
+
+        The lasting views of a location all move to this release in one step.
+        """
+        folders = {table: Folder(self.spark, self._table_path(table)).uri for table in self.tables()}
+        if database:
+            location = Folder(self.spark, posixpath.dirname(self.path)).uri
+            switch_views(self.spark, database, f"release_{crc32(location.encode()):08x}", folders)
+            return
+        for table, uri in folders.items():
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(table)} AS SELECT * FROM parquet.{quoted(uri)}")
 
     def _table_path(self, table: str) -> str:
         return f"{posixpath.dirname(self.path)}/{self.holders[table]}/{table}"
