@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.errors import InvalidInput
 from seatwright.plans.amending import amend_plan
+from seatwright.plans.causes import explained_changes
 from seatwright.plans.draft import SEAT_LISTS, Draft
 from seatwright.plans.history import record_history, standings_at
 from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.repair import repair_draft
-from seatwright.plans.replanning import latest_changes
+from seatwright.plans.replanning import around_latest_run, latest_changes
 from seatwright.plans.rollover import roll_over
 from seatwright.plans.run import open_checked, run_plan
 from seatwright.queries import allocation, budget, classes, drafts, inputs, people, predictions, reports, rosters
@@ -94,7 +95,8 @@ def _amend(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _changes(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the students whose grade or seat status the last planning run changed."""
-    _show_or_save(latest_changes(ReleaseStore(spark, args.location)), args.save)
+    store = ReleaseStore(spark, args.location)
+    _show_or_save(explained_changes(*around_latest_run(store)) if args.causes else latest_changes(store), args.save)
     return OK
 
 
@@ -212,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--rosters", action="store_true", help="keep both rosters beside the results from now on")
     plan.add_argument("--database", help="keep views of the results and rosters in this catalog database from now on")
     command("amend", _amend, job, settings, saving)
-    command("changes", _changes, saving).add_argument("location", help="where plans with rosters were published")
+    changes = command("changes", _changes, saving)
+    changes.add_argument("location", help="where plans with rosters were published")
+    changes.add_argument("--causes", action="store_true", help="also say what brought each change about")
     history = command("history", _history, saving)
     history.add_argument("location", help="where plans with rosters were published")
     history.add_argument("--release", type=int, help="list only how things stood at this release")

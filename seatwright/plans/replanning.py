@@ -43,13 +43,18 @@ def replan(
 
 
 def latest_changes(store: ReleaseStore) -> DataFrame:
-    """The :func:`changes` of the last run that replaced the rosters; none if it was the first.
+    """The :func:`changes` of the last run that replaced the rosters; none if it was the first."""
+    return changes(*around_latest_run(store))
+
+
+def around_latest_run(store: ReleaseStore) -> tuple[Release, Release]:
+    """The tables before and after the last run that replaced the rosters; the same twice if it was the first.
 
     Audits and other jobs that have published to the location since make no difference.
     """
     current, view = _with_rosters(store), ROSTER_VIEWS[0]
     earlier = (release for release in store.history() if release.holders.get(view) not in (None, current.holders[view]))
-    return changes(next(earlier, current), current)
+    return next(earlier, current), current
 
 
 def changes(before: Release, after: Release) -> DataFrame:
