@@ -40,9 +40,13 @@ _STEP_SETTINGS = {
 
 
 class PerTask(NamedTuple):
-    """A kernel with tables or caches of its own. Each task builds one, and frees it as soon as it ends."""
+    """A kernel with tables or caches of its own. Each task builds one, and frees it as soon as it ends.
+
+    One whose tables are large makes room for them with fewer ``slice_bytes`` at a time.
+    """
 
     build: Callable[[], Kernel]
+    slice_bytes: int = _SLICE_BYTES
 
 
 def map_texts(
@@ -69,8 +73,8 @@ def map_rows(
     inputs = frame.select(*(column(name).alias(alias) for name, alias in aliases.items()))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = kernel.build() if isinstance(kernel, PerTask) else kernel
-        for batch in slices(batches, reads[0]):
+        compute, size = (kernel.build(), kernel.slice_bytes) if isinstance(kernel, PerTask) else (kernel, _SLICE_BYTES)
+        for batch in slices(batches, reads[0], size):
             found = compute(batch)
             carried = [batch[aliases[name]] for name in kept]
             if ROW in found:
@@ -92,14 +96,14 @@ def _return_freed_memory() -> None:
         trim(0)
 
 
-def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about two megabytes of the column ``name``."""
+def slices(batches: Iterable[pa.RecordBatch], name: str, size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of the column ``name``."""
     for batch in batches:
         values = batch[name]
         is_vector = pa.types.is_nested(values.type)
         sizes = pc.multiply(pc.list_value_length(values), 8) if is_vector else pc.binary_length(values)
         offsets = bounds_of(sizes.fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES)[:-1]
-        starts = np.flatnonzero(np.diff(offsets // _SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(offsets // size, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 

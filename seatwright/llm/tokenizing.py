@@ -20,7 +20,8 @@ from seatwright.llm.vocabularies import read_vocabulary
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_SLICE_BYTES = 1 << 20
+_REMEMBERED_WORDS = 300_000
 _PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
 # The white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
@@ -37,7 +38,7 @@ def cut_into_pieces(
     A null or empty text is one piece that holds only ``end_id``. Repeated rows stay repeated; no rows give none.
     A very long text is tokenized whole, with some 40 times its size in one task's memory.
     """
-    cutter = PerTask(partial(_Cutter, read_vocabulary(tokenizer_file).decode(), max_length, end_id))
+    cutter = PerTask(partial(_Cutter, read_vocabulary(tokenizer_file).decode(), max_length, end_id), _SLICE_BYTES)
     return map_texts(docs, cutter, "piece int, start long, length long, ids binary", keep)
 
 
@@ -71,7 +72,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
         if len(self._words) > _REMEMBERED_WORDS or len(self._ids) > 16 * _REMEMBERED_WORDS:
-            self._forget()
+            self._keep_earliest(_REMEMBERED_WORDS // 2)
         data, text_bounds = bytes_of(self._fold_case(texts))
         plain_spaces = _WIDE_SPACE.sub(lambda space: b"\n" * len(space[0]), data.tobytes())
         word_bounds = cut_between(np.frombuffer(plain_spaces, np.uint8), text_bounds, self._separable)
@@ -124,6 +125,12 @@ class WordEncoder:
         letters = (code for code in range(256) if _PLAIN_WORD.fullmatch(f" {chr(code)}"))
         return {ord(" "): space, **{code: spell(f" {chr(code)}").removeprefix(space) for code in letters}}
 
+    def _keep_earliest(self, words: int) -> None:
+        """Frequent words are met early, so the later ones make room. Those kept have at most 16 ids on average."""
+        bounds = bounds_of(self._sizes[:words])
+        kept = np.searchsorted(bounds, 16 * words, "right") - 1
+        self._words, self._sizes, self._ids = self._words[:kept], self._sizes[:kept], self._ids[: bounds[kept]]
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._sizes = np.empty(0, np.int64)
