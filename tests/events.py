@@ -27,6 +27,11 @@ class Work:
     def rows_read(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for tasks in self.stages.values() for task in tasks)
 
+    def shuffled(self, unit: str) -> int:
+        """The ``Records`` or ``Bytes`` that all tasks wrote to shuffles."""
+        written = (task["Shuffle Write Metrics"] for tasks in self.stages.values() for task in tasks)
+        return sum(metrics[f"Shuffle {unit} Written"] for metrics in written)
+
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
