@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seatwright.operators.frames import extend, stack, summary_frame
-from seatwright.plans.network import Network
 from seatwright.plans.plan import Plan
 from seatwright.plans.replanning import agreement
 from seatwright.plans.run import RESULT_TABLES, open_checked, publish_plan, publish_table, run_plan
@@ -62,7 +61,7 @@ def rehearse_roster_replacement(spark: SparkSession, source: str | Tables, locat
     :func:`~seatwright.plans.replanning.agreement`.
     """
     network = open_checked(spark, source)
-    mid_year = Network(network.tables, network.settings.replace(otimiza_dentro_do_ano=1))
+    mid_year = network.under(network.settings.replace(otimiza_dentro_do_ano=1))
     concurrently(spark, network.prepare, mid_year.prepare)
     store, plan = ReleaseStore(spark, location), Plan(network)
     runs = [

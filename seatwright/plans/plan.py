@@ -14,7 +14,7 @@ from seatwright.plans.network import Network
 from seatwright.plans.stage import stage
 from seatwright.session import concurrently
 from seatwright.sources.schemas import BLOCK, CELL, CONTACT
-from seatwright.sources.scratch import materialize
+from seatwright.sources.scratch import materialize, materialize_by_id
 
 REPORT_COLUMNS = f"budget LONG, score {SCORE_TYPE}, upper_bound {SCORE_TYPE}, objective DOUBLE, proven_optimal BOOLEAN"
 CLASS_COLUMNS = ["turma_id", "nome", *CELL, "qtd_alunos", *classes.STAFFING, "aprova"]
@@ -132,7 +132,8 @@ class Plan:
     @stage
     def applicant_seats(self) -> DataFrame:
         cells = self._planned_cells
-        return materialize(seating.seat_applicants(self.network.queue, cells), "applicant-seats")
+        seats = seating.seat_applicants(self.network.queue, cells)
+        return materialize_by_id(seats, "applicant-seats", self.network.records.form_buckets)
 
     def seat_lists(self) -> list[DataFrame]:
         """The seats of the enrolled students and those of the applicants."""
@@ -144,11 +145,11 @@ class Plan:
 
     def placed_enrolled(self) -> DataFrame:
         """The table ``sol_alunos``."""
-        return rosters.with_details(self.enrolled_seats, self.network.tables["aluno"]).selectExpr(*SEAT_COLUMNS)
+        return rosters.with_details(self.enrolled_seats, self.network.records.students).selectExpr(*SEAT_COLUMNS)
 
     def admitted_applicants(self) -> DataFrame:
         """The table ``sol_priorizacao_formulario``."""
-        detailed = rosters.with_details(self.applicant_seats, self.network.tables["formulario_inscricao"])
+        detailed = rosters.with_details(self.applicant_seats, self.network.records.forms)
         return detailed.selectExpr(*SEAT_COLUMNS, "CAST(NULL AS INT) AS status_id")
 
     def opened_classes(self) -> DataFrame:
