@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 
 from seatwright.errors import InvalidInput
 from seatwright.operators.frames import aggregate, extend, stack
+from seatwright.operators.rosters import pool
 from seatwright.plans.network import ROSTER_VIEWS
-from seatwright.plans.replanning import standings
+from seatwright.plans.replanning import KINDS, statuses
 from seatwright.sources.releases import Release, ReleaseStore
 from seatwright.sources.schemas import CELL
 
@@ -72,5 +73,5 @@ def standings_at(history: DataFrame, release: int) -> DataFrame:
 
 
 def _seen_in(run: Release, place: int) -> DataFrame:
-    listed = extend(standings(run.read, run.tables()), status="IF(seated, 'seated', 'waiting')")
+    listed = pool(*(statuses(run, kind) for kind in KINDS))
     return listed.selectExpr("cod", *_STANDING, f"{run.number}L AS since_release", f"{place} AS place")

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatwright.errors import InvalidInput
 from seatwright.operators.frames import extend, stack, summary_frame
-from seatwright.plans.network import ROSTER_VIEWS
+from seatwright.operators.rosters import student_code
+from seatwright.plans.network import ROSTER_VIEWS, Network
 from seatwright.plans.run import RESULT_TABLES, run_plan
 from seatwright.sources.releases import Release, ReleaseStore
-from seatwright.sources.schemas import CELL
+from seatwright.sources.schemas import APPLICANT, CELL, ENROLLED
 from seatwright.sources.scratch import scratch_scope
 from seatwright.sources.tables import Tables
 
+KINDS = (ENROLLED, APPLICANT)
+"""The kinds of student, in the order of their rosters and of their seat tables."""
+
 CHANGE_COLUMNS = (
     "cod STRING, escola_id BIGINT, serie_before BIGINT, serie_after BIGINT, status_before STRING, status_after STRING"
 )
@@ -26,7 +30,7 @@ CHANGE_COLUMNS = (
 
 def replan(
     spark: SparkSession,
-    source: str | Tables,
+    source: str | Tables | Network,
     location: str,
     overrides: Mapping[str, int] | None = None,
     funding_percent: int | None = None,
@@ -63,13 +67,16 @@ def changes(before: Release, after: Release) -> DataFrame:
     The grade is null where a student is absent. Class ids are not compared, because they belong to one plan.
     """
 
-    def side(release: Release, name: str) -> DataFrame:
-        status = f"IF(seated, 'seated', 'waiting') AS status_{name}"
-        listed = standings(release.read, release.tables())
-        return listed.selectExpr("cod", f"escola_id AS escola_{name}", f"serie_id AS serie_{name}", status)
+    def side(release: Release, kind: str, name: str) -> DataFrame:
+        names = {"escola_id": f"escola_{name}", "serie_id": f"serie_{name}", "status": f"status_{name}"}
+        return statuses(release, kind).withColumnsRenamed(names)
+
+    def compared(kind: str) -> DataFrame:
+        # Both sides are already dealt out by id, so this join moves nothing.
+        sides = side(before, kind, "before").join(side(after, kind, "after"), "id", "full")
+        return extend(sides, cod=student_code(kind))
 
-    both = side(before, "before").join(side(after, "after"), "cod", "full")
-    both = both.fillna("absent", ["status_before", "status_after"])
+    both = stack(*map(compared, KINDS)).fillna("absent", ["status_before", "status_after"])
     return both.where("status_before <> status_after OR serie_before <> serie_after").selectExpr(
         "cod",
         "coalesce(escola_after, escola_before) AS escola_id",
@@ -82,13 +89,21 @@ def changes(before: Release, after: Release) -> DataFrame:
 
 def standings(read: Callable[[str], DataFrame], published: Collection[str]) -> DataFrame:
     """Everyone on either roster, and whether they are ``seated``. Without ``published`` results nobody is."""
-    listings = []
-    for view, seats in zip(ROSTER_VIEWS, RESULT_TABLES):
-        roster = read(view).selectExpr(f"'{view}' AS view_name", "cod", "id", "cpf", *CELL)
-        seated = read(seats) if seats in published else roster.where("false")
-        marked = roster.join(seated.selectExpr("id", "true AS seated"), "id", "left")
-        listings.append(marked.selectExpr(*roster.columns, "seated IS NOT NULL AS seated"))
-    return stack(*listings)
+    return stack(*(_standings_of(kind, read, published) for kind in KINDS))
+
+
+def statuses(release: Release, kind: str) -> DataFrame:
+    """The ``id``, cell and ``status``, seated or waiting, of everyone on the roster of one ``kind`` of student."""
+    listed = _standings_of(kind, release.read, release.tables())
+    return listed.selectExpr("id", *CELL, "IF(seated, 'seated', 'waiting') AS status")
+
+
+def _standings_of(kind: str, read: Callable[[str], DataFrame], published: Collection[str]) -> DataFrame:
+    view, seats = ROSTER_VIEWS[KINDS.index(kind)], RESULT_TABLES[KINDS.index(kind)]
+    roster = read(view).selectExpr(f"'{view}' AS view_name", "cod", "id", "cpf", *CELL)
+    seated = read(seats) if seats in published else roster.where("false")
+    marked = roster.join(seated.selectExpr("id", "true AS seated"), "id", "left")
+    return marked.selectExpr(*roster.columns, "seated IS NOT NULL AS seated")
 
 
 def agreement(release: Release) -> DataFrame:

@@ -44,7 +44,7 @@ class Outcome:
 
 def run_plan(
     spark: SparkSession,
-    source: str | Tables,
+    source: str | Tables | Network,
     output: str | ReleaseStore,
     overrides: Mapping[str, int] | None = None,
     funding_percent: int | None = None,
@@ -57,6 +57,9 @@ def run_plan(
     cost of the continuing students plus that share of what full funding would add. ``keep_rosters`` also
     publishes both rosters, so that they outlive the session; later runs into that location then replace them
     unasked. Bad schemas, settings or ids raise :class:`~seatwright.errors.InvalidInput` before anything is published.
+
+    ``source`` may be the network of an earlier run on the same inputs. What that run stored is then used again
+    where the settings allow, so its scratch scope must still be open.
     """
     network = open_checked(spark, source, overrides)
     budget = None if funding_percent is None else network.funding.budget_at(funding_percent)
@@ -64,8 +67,12 @@ def run_plan(
     return publish_plan(Plan(network, budget, tolerance), store, keep_rosters)
 
 
-def open_checked(spark: SparkSession, source: str | Tables, overrides: Mapping[str, int] | None = None) -> Network:
+def open_checked(
+    spark: SparkSession, source: str | Tables | Network, overrides: Mapping[str, int] | None = None
+) -> Network:
     """Open a network after checking the schemas, all nine settings and the ids of its seven tables."""
+    if isinstance(source, Network):
+        return source.under(open_checked(spark, source.tables, overrides).settings)
     tables = source if isinstance(source, Tables) else Tables.in_folder(spark, source)
     _, network, _ = concurrently(
         spark,

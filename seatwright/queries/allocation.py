@@ -143,9 +143,10 @@ def roster_rerun_agreement(spark: SparkSession, data_dir: str, output: str | Non
 def seat_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Plan without new classes, with them and mid-year in turn, and list each student's spells of one standing."""
     store = ReleaseStore(spark, empty_location(spark, output, "plan"))
-    for overrides in ({"possibilita_abertura_novas_turmas": 0}, {}, {"otimiza_dentro_do_ano": 1}):
-        with scratch_scope(spark):
-            run_plan(spark, data_dir, store, overrides, keep_rosters=True)
+    source: str | Network = data_dir
+    with scratch_scope(spark):
+        for overrides in ({"possibilita_abertura_novas_turmas": 0}, {}, {"otimiza_dentro_do_ano": 1}):
+            source = run_plan(spark, source, store, overrides, keep_rosters=True).plan.network
     return history.record_history(store)
 
 

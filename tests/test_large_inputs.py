@@ -67,3 +67,9 @@ def test_reruns_over_rosters_shuffle_no_names(wide_spark, long_names, tmp_path):
     assert found == [(0, 0)] * 8
     assert work.shuffled("Bytes") < 5 * NAME_BYTES
     assert not [table for table in wide_spark.catalog.listTables() if table.name.startswith("seatwright_")]
+
+
+def test_a_history_screens_each_distinct_roster_once(spark, two_schools, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        assert not allocation.seat_history(spark.newSession(), two_schools).isEmpty()
+    assert plans_with(work, "partial_min_by") == 4
