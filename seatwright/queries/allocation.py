@@ -131,8 +131,8 @@ def budget_cut_changes(spark: SparkSession, data_dir: str, output: str | None =
     """Publish the plan, plan again with half the money for applicants, and list whose seat status that changes."""
     location = empty_location(spark, output, "plan")
     with scratch_scope(spark):
-        run_plan(spark, data_dir, location, keep_rosters=True)
-    return replanning.replan(spark, data_dir, location, funding_percent=TIGHT_PERCENT)
+        network = run_plan(spark, data_dir, location, keep_rosters=True).plan.network
+        return replanning.replan(spark, network, location, funding_percent=TIGHT_PERCENT)
 
 
 def roster_rerun_agreement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

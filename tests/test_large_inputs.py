@@ -73,3 +73,15 @@ def test_a_history_screens_each_distinct_roster_once(spark, two_schools, tmp_pat
     with recorded(spark, tmp_path) as work:
         assert not allocation.seat_history(spark.newSession(), two_schools).isEmpty()
     assert plans_with(work, "partial_min_by") == 4
+
+
+def test_a_budget_cut_screens_the_rosters_once(spark, two_schools, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        found = tuples(allocation.budget_cut_changes(spark.newSession(), two_schools), "status_before", "status_after")
+    assert set(found) == {("seated", "waiting")}
+    assert plans_with(work, "partial_min_by") == 2
+
+
+def test_releases_are_compared_by_id(releases, capsys):
+    changes(*releases).explain("formatted")
+    assert not re.search(r"(Left|Right) keys \[1\]: \[cod#", capsys.readouterr().out)
