@@ -15,7 +15,7 @@ from seatwright.operators.sequences import running_totals
 from seatwright.plans.network import ROSTER_VIEWS
 from seatwright.plans.replanning import changes
 from seatwright.sources.releases import Release
-from seatwright.sources.schemas import CELL
+from seatwright.sources.schemas import APPLICANT, CELL
 from seatwright.sources.scratch import materialize
 
 _CELL_CHANGES = ["capacity_change", "enrolled_change"]
@@ -40,7 +40,12 @@ def explained_changes(before: Release, after: Release) -> DataFrame:
     furthest in the direction of the change, the first of equal ones; if none did, only ``funding`` is left.
     """
     changed = changes(before, after)
-    placed = changed.join(_places(before, "before"), "cod", "left").join(_places(after, "after"), "cod", "left")
+    # Queues are joined on the id, which is far shorter than the code.
+    placed = extend(changed, id="try_cast(substring_index(cod, '_', -1) AS BIGINT)")
+    for release, side in ((before, "before"), (after, "after")):
+        queue = _places(release, side)
+        same = (placed["id"] == queue["id"]) & placed["cod"].startswith(APPLICANT)
+        placed = placed.join(queue, same, "left").drop(queue["id"])
     cells = aggregate(stack(*_cell_counts(before, -1), *_cell_counts(after, 1)), CELL, **sums(*_CELL_CHANGES))
     located = extend(placed, serie_id="coalesce(serie_after, serie_before)")
     rosters = stack(*(release.read(view).select(*CELL) for release in (before, after) for view in ROSTER_VIEWS))
@@ -58,9 +63,9 @@ def explained_changes(before: Release, after: Release) -> DataFrame:
 
 
 def _places(release: Release, side: str) -> DataFrame:
-    applicants = release.read(ROSTER_VIEWS[1]).select("cod", "id", *CELL, "signup_rank")
+    applicants = release.read(ROSTER_VIEWS[1]).select("id", *CELL, "signup_rank")
     queue = running_totals(applicants, CELL, ["-signup_rank", "id"], {"place": "1"})
-    return queue.selectExpr("cod", f"escola_id AS escola_{side}", f"BIGINT(place) AS place_{side}")
+    return queue.selectExpr("id", f"escola_id AS escola_{side}", f"BIGINT(place) AS place_{side}")
 
 
 def _cell_counts(release: Release, sign: int) -> list[DataFrame]:

@@ -82,6 +82,11 @@ def test_a_budget_cut_screens_the_rosters_once(spark, two_schools, tmp_path):
     assert plans_with(work, "partial_min_by") == 2
 
 
+def test_queue_places_are_joined_without_student_codes(releases, capsys):
+    explained_changes(*releases).explain("formatted")
+    assert not re.search(r"ReadSchema: struct<cod:", capsys.readouterr().out)
+
+
 def test_releases_are_compared_by_id(releases, capsys):
     changes(*releases).explain("formatted")
     assert not re.search(r"(Left|Right) keys \[1\]: \[cod#", capsys.readouterr().out)
