@@ -103,17 +103,17 @@ def _further_admissions(network: Network, kept: DataFrame, weights: Weights) ->
 
 def _results(network: Network, seats: DataFrame, weights: Weights, before: Release) -> dict[str, DataFrame]:
     """All tables of a planning run. The report claims no bound, because an amendment does not seek the best score."""
-    settings, tables = network.settings, network.tables
+    settings, records = network.settings, network.records
     students = rosters.pool(network.enrolled, network.ranked_applicants).join(seats.drop(*CELL), ["kind", "id"], "left")
-    students = materialize(students.select(*_SEAT, "has_cpf", "signup_rank"), "students")
+    students = materialize(students.select(*_SEAT, "has_cpf", "signup_rank"), "students", compact=True)
     seated = students.where("turma_id IS NOT NULL")
     allocation = materialize(_allocation(students, network, weights), "allocation")
     score = int(aggregate(allocation, [], **sums("score")).first()[0])
 
-    placed = rosters.with_details(seated.where(f"kind = '{ENROLLED}'"), tables["aluno"])
+    placed = rosters.with_details(seated.where(f"kind = '{ENROLLED}'"), records.students)
     statuses = before.read(_APPLICANT_SEATS).select("id", "status_id")
     admitted = seated.where(f"kind = '{APPLICANT}'").join(statuses, "id", "left")
-    admitted = rosters.with_details(admitted, tables["formulario_inscricao"])
+    admitted = rosters.with_details(admitted, records.forms)
     classes = aggregate(seated, ["turma_id", *CELL], qtd_alunos="count_if(has_cpf)")
     classes = classes.join(before.read(_CLASSES).select("turma_id", "nome", "aprova"), "turma_id", "left")
     report = (settings.budget, Decimal(score), None, weights.objective(score), False)

@@ -87,6 +87,13 @@ def test_queue_places_are_joined_without_student_codes(releases, capsys):
     assert not re.search(r"ReadSchema: struct<cod:", capsys.readouterr().out)
 
 
+def test_an_amendment_shuffles_no_names(wide_spark, long_names, tmp_path):
+    run_plan(wide_spark, long_names, str(tmp_path / "out"))
+    with recorded(wide_spark, tmp_path) as work:
+        assert amend_plan(wide_spark, long_names, str(tmp_path / "out")).isEmpty()
+    assert work.shuffled("Bytes") < 5 * NAME_BYTES
+
+
 def test_releases_are_compared_by_id(releases, capsys):
     changes(*releases).explain("formatted")
     assert not re.search(r"(Left|Right) keys \[1\]: \[cod#", capsys.readouterr().out)
