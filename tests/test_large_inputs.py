@@ -97,3 +97,9 @@ def test_an_amendment_shuffles_no_names(wide_spark, long_names, tmp_path):
 def test_releases_are_compared_by_id(releases, capsys):
     changes(*releases).explain("formatted")
     assert not re.search(r"(Left|Right) keys \[1\]: \[cod#", capsys.readouterr().out)
+
+
+def test_applicants_are_ranked_once_for_the_queue_and_the_roster(wide_spark, long_names, tmp_path):
+    with recorded(wide_spark, tmp_path) as work:
+        run_plan(wide_spark, long_names, str(tmp_path / "out"), keep_rosters=True)
+    assert plans_with(work, r"shiftrightunsigned|seconds#\d+L >>> ") == 1
