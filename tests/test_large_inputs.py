@@ -103,3 +103,9 @@ def test_applicants_are_ranked_once_for_the_queue_and_the_roster(wide_spark, lon
     with recorded(wide_spark, tmp_path) as work:
         run_plan(wide_spark, long_names, str(tmp_path / "out"), keep_rosters=True)
     assert plans_with(work, r"shiftrightunsigned|seconds#\d+L >>> ") == 1
+
+
+def test_a_binding_limit_shuffles_no_names(wide_spark, long_names, tmp_path):
+    with recorded(wide_spark, tmp_path) as work:
+        assert run_plan(wide_spark, long_names, str(tmp_path / "out"), {"limite_custo": 500}).status == "optimal"
+    assert work.shuffled("Bytes") < 5 * NAME_BYTES
