@@ -13,7 +13,7 @@ from seatwright.operators.sequences import running_totals
 from seatwright.plans.plan import Plan
 from seatwright.sources.releases import Release, ReleaseStore
 from seatwright.sources.schemas import APPLICANT, CELL, PLANNING_TABLES, SCHEMAS
-from seatwright.sources.scratch import materialize
+from seatwright.sources.scratch import materialize, materialize_by_id
 from seatwright.sources.tables import Tables
 
 ORIGINS = "origins"
@@ -31,13 +31,15 @@ def roll_over(plan: Plan, store: ReleaseStore) -> Release:
     is still waiting carry over. Only the plan's own inputs are read, so a rerun enrols nobody twice.
     """
     tables, year = plan.network.tables, plan.network.settings.year
-    forms = tables["formulario_inscricao"]
+    records, forms = plan.network.records, tables["formulario_inscricao"]
+    if records.form_buckets > 1:
+        forms = materialize_by_id(forms, "whole-forms", records.form_buckets)
     enrolled, admitted = plan.seat_lists()
     students = rosters.pool(
-        rosters.with_details(extend(enrolled, new_id="id"), tables["aluno"]),
+        rosters.with_details(extend(enrolled, new_id="id"), records.students),
         rosters.with_details(_with_unused_ids(admitted, tables["aluno"], plan.network.summary.applicants), forms),
     )
-    students = materialize(extend(students, id="new_id", reprova="0", continua="1"), "next-students")
+    students = materialize(extend(students, id="new_id", reprova="0", continua="1"), "next-students", compact=True)
 
     seated = students.select(clean_cpf().alias("number")).dropna().distinct()
     waiting = forms.join(admitted, "id", "left_anti").withColumn("number", clean_cpf())

@@ -109,3 +109,10 @@ def test_a_binding_limit_shuffles_no_names(wide_spark, long_names, tmp_path):
     with recorded(wide_spark, tmp_path) as work:
         assert run_plan(wide_spark, long_names, str(tmp_path / "out"), {"limite_custo": 500}).status == "optimal"
     assert work.shuffled("Bytes") < 5 * NAME_BYTES
+
+
+def test_a_rollover_shuffles_only_the_names_of_those_who_wait(spark, wide_spark, long_names, tmp_path):
+    expected = tuples(allocation.year_rollover(spark.newSession(), long_names))
+    with recorded(wide_spark, tmp_path) as work:
+        assert tuples(allocation.year_rollover(wide_spark, long_names)) == expected
+    assert shuffles_of("nome", work) == 1
