@@ -10,7 +10,9 @@ from pyspark.sql.types import StringType, StructField
 from seatwright.errors import InvalidInput
 from seatwright.functions.signup_time import signup_time
 from seatwright.operators.frames import aggregate, extend, stack
+from seatwright.operators.joins import lookup
 from seatwright.sources.schemas import ID_COLUMNS, SCHEMAS
+from seatwright.sources.scratch import materialize
 from seatwright.sources.tables import Tables
 
 # For each table, the tables that it points to. The pointing column is named like the other table's id.
@@ -90,15 +92,39 @@ def signup_times(forms: DataFrame) -> DataFrame:
 
 
 def conflicting_forms(forms: DataFrame) -> DataFrame:
-    """People whose forms name several schools or ages, or whose kept form is not their earliest."""
+    """People whose forms name several schools or ages, or whose kept form is not their earliest.
+
+    A person's lowest and highest school and age show whether the forms disagree. Only then are the values counted.
+    """
+    described = extend(forms, cohort="CAST(serie_id AS DECIMAL(20)) - ano_referencia")
     people = aggregate(
-        forms.withColumn("signed_up", signup_time()),
+        described.withColumn("signed_up", signup_time()),
         ["cpf"],
         kept_id="min(id)",
         forms="count(*)",
-        schools="count(DISTINCT escola_id)",
-        cohorts="count(DISTINCT CAST(serie_id AS DECIMAL(20)) - ano_referencia)",
+        schools="BIGINT(min(escola_id) IS NOT NULL)",
+        cohorts="BIGINT(min(cohort) IS NOT NULL)",
+        disagree="min(escola_id) < max(escola_id) OR min(cohort) < max(cohort)",
         earliest_signup="min(signed_up)",
         loses_priority="min(signed_up) IS DISTINCT FROM min_by(signed_up, id)",
     )
-    return people.where("schools > 1 OR cohorts > 1 OR loses_priority").selectExpr("kept_id", "* EXCEPT (kept_id)")
+    person = "coalesce(concat('=', cpf), '')"
+    found = materialize(people.where("disagree OR loses_priority"), "conflicts")
+    disagreeing = found.where("disagree").selectExpr(f"{person} AS person", "forms")
+    theirs = lookup(extend(described, person=person), disagreeing, ["person"], "inner", counted_by="forms")
+    counted = aggregate(
+        theirs, ["person"], all_schools="count(DISTINCT escola_id)", all_cohorts="count(DISTINCT cohort)"
+    )
+    return (
+        extend(found, person=person)
+        .join(counted, "person", "left")
+        .selectExpr(
+            "kept_id",
+            "cpf",
+            "forms",
+            "coalesce(all_schools, schools) AS schools",
+            "coalesce(all_cohorts, cohorts) AS cohorts",
+            "earliest_signup",
+            "loses_priority",
+        )
+    )

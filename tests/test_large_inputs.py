@@ -116,3 +116,12 @@ def test_a_rollover_shuffles_only_the_names_of_those_who_wait(spark, wide_spark,
     with recorded(wide_spark, tmp_path) as work:
         assert tuples(allocation.year_rollover(wide_spark, long_names)) == expected
     assert shuffles_of("nome", work) == 1
+
+
+def test_forms_are_counted_out_only_for_people_whose_forms_disagree(spark, tmp_path):
+    forms = [{"id": n, "cpf": str(n), "escola_id": 1, "serie_id": 2, "ano_referencia": 2020} for n in range(500)]
+    forms += [{"id": 500 + n, "escola_id": n % 3, "serie_id": n % 2, "ano_referencia": 1} for n in range(9)]
+    with recorded(spark, tmp_path) as work:
+        found = quality.conflicting_forms(networks.as_frame(spark, FORMS, forms))
+        assert tuples(found, "kept_id", "forms", "schools", "cohorts") == [(500, 9, 3, 2)]
+    assert work.shuffled("Records") < 1.2 * len(forms)
