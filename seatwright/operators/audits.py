@@ -67,11 +67,13 @@ def cohorts_whole(enrolled: DataFrame, seats: DataFrame) -> DataFrame:
     """All members of a block must be seated, in the same class."""
     members = enrolled.selectExpr("id", *BLOCK)
     held = lookup(seats.where(f"kind = '{ENROLLED}'"), members, ["id"], "inner", spread_by="turma_id")
+    # Counting both distinct students and distinct classes in one aggregate would hold every row three times.
+    seated = held.select("id", *BLOCK).distinct().selectExpr(*BLOCK, "1 AS seated")
     blocks = aggregate(
-        stack(members.selectExpr(*BLOCK, "1 AS member"), held),
+        stack(members.selectExpr(*BLOCK, "1 AS member"), seated, held.select(*BLOCK, "turma_id")),
         BLOCK,
         size="count(member)",
-        unseated="count(member) - count(DISTINCT id)",
+        unseated="count(member) - count(seated)",
         classes="count(DISTINCT turma_id)",
     )
     return extend(blocks, ok="unseated = 0 AND classes = 1")

@@ -125,3 +125,13 @@ def test_forms_are_counted_out_only_for_people_whose_forms_disagree(spark, tmp_p
         found = quality.conflicting_forms(networks.as_frame(spark, FORMS, forms))
         assert tuples(found, "kept_id", "forms", "schools", "cohorts") == [(500, 9, 3, 2)]
     assert work.shuffled("Records") < 1.2 * len(forms)
+
+
+def test_cohorts_are_audited_without_multiplying_their_rows(spark, capsys):
+    columns = "id BIGINT, escola_id BIGINT, serie_id BIGINT, cluster BIGINT"
+    enrolled = summary_frame(spark, [(n, 1, 1, n // 2) for n in range(4)], columns)
+    held = [(ENROLLED, 0, 7), (ENROLLED, 0, 8), (ENROLLED, 2, 9), (ENROLLED, 3, 9)]
+    found = audits.cohorts_whole(enrolled, summary_frame(spark, held, "kind STRING, id BIGINT, turma_id BIGINT"))
+    assert tuples(found, "cluster", "size", "unseated", "classes") == [(0, 2, 1, 2), (1, 2, 0, 1)]
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
