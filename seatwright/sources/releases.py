@@ -89,12 +89,12 @@ class Release:
 
 
 class ReleaseStore:
-    """The releases at one location. ``options`` go to the Parquet writer."""
+    """The releases at one location. ``options`` go to the Parquet writer, which by default uses Zstandard."""
 
     def __init__(self, spark: SparkSession, location: str, options: Mapping[str, str | int] | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._options = options or {}
+        self._options = {"compression": "zstd", **(options or {})}
         self.location = self._folder.path
 
     def history(self) -> Iterator[Release]:

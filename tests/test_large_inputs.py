@@ -135,3 +135,14 @@ def test_cohorts_are_audited_without_multiplying_their_rows(spark, capsys):
     assert tuples(found, "cluster", "size", "unseated", "classes") == [(0, 2, 1, 2), (1, 2, 0, 1)]
     found.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_bucketed_runs_publish_the_same_tables_in_zstandard(spark, wide_spark, long_names, tmp_path):
+    plain, bucketed = (
+        run_plan(session, long_names, str(tmp_path / name), keep_rosters=True).release
+        for name, session in (("plain", spark.newSession()), ("bucketed", wide_spark))
+    )
+    for table in plain.tables():
+        assert bucketed.read(table).schema == plain.read(table).schema
+        assert tuples(bucketed.read(table)) == tuples(plain.read(table))
+    assert all(name.endswith(".zstd.parquet") for name in bucketed.read("base_formulario").inputFiles())
