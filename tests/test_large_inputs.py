@@ -146,3 +146,15 @@ def test_bucketed_runs_publish_the_same_tables_in_zstandard(spark, wide_spark, l
         assert bucketed.read(table).schema == plain.read(table).schema
         assert tuples(bucketed.read(table)) == tuples(plain.read(table))
     assert all(name.endswith(".zstd.parquet") for name in bucketed.read("base_formulario").inputFiles())
+
+
+def test_seats_meet_their_rosters_bucket_by_bucket(spark, tmp_path):
+    folder = networks.write(tmp_path / "in", networks.drafted(enrolled=[(1, 2), (99, 1)], applicants=[(1, 77)]))
+    plain, session = ReleaseStore(spark, str(tmp_path / "plain")), large(spark)
+    expected = tuples(Draft(Network.open(spark, folder)).audit(plain))
+    bucketed = ReleaseStore(session, str(tmp_path / "bucketed"))
+    with recorded(session, tmp_path) as work:
+        assert tuples(Draft(Network.open(session, folder)).audit(bucketed)) == expected
+    assert tuples(bucketed.current().read("violations")) == tuples(plain.current().read("violations"))
+    assert not plans_with(work, r"hashpartitioning\(kind#\d+, id#\d+L, \d+\)")
+    assert plans_with(work, "Bucketed: true")
