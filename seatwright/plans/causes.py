@@ -13,7 +13,7 @@ from seatwright.operators.frames import aggregate, extend, stack, sums
 from seatwright.operators.joins import lookup
 from seatwright.operators.sequences import running_totals
 from seatwright.plans.network import ROSTER_VIEWS
-from seatwright.plans.replanning import changes
+from seatwright.plans.replanning import keyed_changes
 from seatwright.sources.releases import Release
 from seatwright.sources.schemas import APPLICANT, CELL
 from seatwright.sources.scratch import materialize
@@ -39,12 +39,12 @@ def explained_changes(before: Release, after: Release) -> DataFrame:
     student's own entry changed. Otherwise it is whichever of ``capacity``, ``continuing_students`` and ``queue`` moved
     furthest in the direction of the change, the first of equal ones; if none did, only ``funding`` is left.
     """
-    changed = changes(before, after)
     # Queues are joined on the id, which is far shorter than the code.
-    placed = extend(changed, id="try_cast(substring_index(cod, '_', -1) AS BIGINT)")
+    placed = materialize(keyed_changes(before, after), "changes")
+    changed = placed.drop("kind", "id")
     for release, side in ((before, "before"), (after, "after")):
         queue = _places(release, side)
-        same = (placed["id"] == queue["id"]) & placed["cod"].startswith(APPLICANT)
+        same = (placed["id"] == queue["id"]) & (placed["kind"] == APPLICANT)
         placed = placed.join(queue, same, "left").drop(queue["id"])
     cells = aggregate(stack(*_cell_counts(before, -1), *_cell_counts(after, 1)), CELL, **sums(*_CELL_CHANGES))
     located = extend(placed, serie_id="coalesce(serie_after, serie_before)")

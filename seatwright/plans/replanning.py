@@ -66,18 +66,26 @@ def changes(before: Release, after: Release) -> DataFrame:
 
     The grade is null where a student is absent. Class ids are not compared, because they belong to one plan.
     """
+    return keyed_changes(before, after).drop("kind", "id")
+
+
+def keyed_changes(before: Release, after: Release) -> DataFrame:
+    """The :func:`changes` with each student's ``kind`` and ``id``, by which other tables are joined to them."""
 
     def side(release: Release, kind: str, name: str) -> DataFrame:
         names = {"escola_id": f"escola_{name}", "serie_id": f"serie_{name}", "status": f"status_{name}"}
-        return statuses(release, kind).withColumnsRenamed(names)
+        # A published code is shuffled only where it does not follow from the id.
+        return statuses(release, kind, f"nullif(cod, {student_code(kind)}) AS cod_{name}").withColumnsRenamed(names)
 
     def compared(kind: str) -> DataFrame:
         # Both sides are already dealt out by id, so this join moves nothing.
         sides = side(before, kind, "before").join(side(after, kind, "after"), "id", "full")
-        return extend(sides, cod=student_code(kind))
+        return extend(sides, kind=f"'{kind}'", cod=f"coalesce(cod_after, cod_before, {student_code(kind)})")
 
     both = stack(*map(compared, KINDS)).fillna("absent", ["status_before", "status_after"])
     return both.where("status_before <> status_after OR serie_before <> serie_after").selectExpr(
+        "kind",
+        "id",
         "cod",
         "coalesce(escola_after, escola_before) AS escola_id",
         "serie_before",
@@ -92,10 +100,10 @@ def standings(read: Callable[[str], DataFrame], published: Collection[str]) -> D
     return stack(*(_standings_of(kind, read, published) for kind in KINDS))
 
 
-def statuses(release: Release, kind: str) -> DataFrame:
+def statuses(release: Release, kind: str, *further: str) -> DataFrame:
     """The ``id``, cell and ``status``, seated or waiting, of everyone on the roster of one ``kind`` of student."""
     listed = _standings_of(kind, release.read, release.tables())
-    return listed.selectExpr("id", *CELL, "IF(seated, 'seated', 'waiting') AS status")
+    return listed.selectExpr("id", *CELL, "IF(seated, 'seated', 'waiting') AS status", *further)
 
 
 def _standings_of(kind: str, read: Callable[[str], DataFrame], published: Collection[str]) -> DataFrame:
